@@ -26,7 +26,8 @@ def csv_lines(document: Column | str, separator: str = ";") -> Column:
     """
     sep = _literal(separator)
     field = rf'(?:(?:"[^"]*+")++|[^"{sep}\r\n]*+)'
-    line = rf"(?=[^\r\n])({field}(?:{sep}{field})*+)"
+    # A line without quotes and a run of plainly quoted fields are shortcuts through the same rule.
+    line = rf'(?=[^\r\n])([^"\r\n]++|(?:"[^"]*+"{sep})*+{field}(?:{sep}{field})*+)'
     pattern = rf"(?s)(?:\A\x{{FEFF}})?+(?:\r?\n)*+{line}(?:(?:\r?\n)++|\z)|.++"
     return F.regexp_extract_all(document, F.lit(pattern), 1)
 
@@ -39,7 +40,7 @@ def is_readable(lines: Column | str) -> Column:
 def csv_fields(line: Column, separator: str = ";") -> Column:
     """The fields of a well-formed line, without outer quotes but with inner ones still doubled."""
     sep = _literal(separator)
-    pattern = rf'"?+((?<=")(?:[^"]++|"")*+|[^{sep}]*+)"?+{sep}'
+    pattern = rf'"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^{sep}]*+)"?+{sep}'
     return F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(pattern), 1)
 
 

@@ -46,7 +46,7 @@ def words(text: Column | str) -> Column:
 
 
 def substrings(text: Column, size: Column | int) -> Column:
-    """The distinct substrings of `size` characters; null if the text is shorter than that."""
+    """All substrings of `size` characters, in order; null if the text is shorter than that."""
     last_start = F.length(text) - size + 1
     pieces = F.transform(F.sequence(F.lit(1), last_start), lambda at: F.substring(text, at, size))
-    return F.when(last_start >= 1, F.array_distinct(pieces))
+    return F.when(last_start >= 1, pieces)

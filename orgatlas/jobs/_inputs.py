@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orgatlas.parallel import concurrently
 from orgatlas.pipelines.refresh import LookUp
 from orgatlas.plans.directory import directory
 from orgatlas.plans.lookups import answers_for, latest
@@ -16,9 +17,14 @@ from orgatlas.sources.tables import read_table, read_tables
 URL_TEMPLATE = "https://register.example/enhet/{identifier}.csv"
 
 
+def read_stored(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The participant table and the address table as earlier runs left them."""
+    return read_tables(spark, data_dir, "stored_participants", "stored_addresses")
+
+
 def read_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory of the two stored input tables."""
-    return directory(*read_tables(spark, data_dir, "stored_participants", "stored_addresses"))
+    return directory(*read_stored(spark, data_dir))
 
 
 def landed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +52,6 @@ def live_store(spark: SparkSession, data_dir: str, output: str | None, *tables:
     absent = [name for name in tables if name not in store.snapshot()]
     if absent:
         with store.update() as update:
-            for name in absent:
-                update.replace(name, read_table(spark, data_dir, f"stored_{name}"))
+            copies = {name: read_table(spark, data_dir, f"stored_{name}") for name in absent}
+            concurrently(spark, *(partial(update.replace, *copy) for copy in copies.items()))
     return store

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgatlas.functions.encoders import html_row
-from orgatlas.jobs._inputs import read_directory
+from orgatlas.jobs._inputs import read_directory, read_stored
 from orgatlas.operators.ordering import numbered
 from orgatlas.pipelines.publishing import publish_differences
 from orgatlas.plans.directory import after_refresh, differences, in_export_order
@@ -57,7 +57,7 @@ def directory_delta_export(
 
 def mailing_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Address labels for the directory, a folder per country, in batches of 500 by postcode."""
-    labels = mailing_labels(read_directory(spark, data_dir))
+    labels = mailing_labels(*read_stored(spark, data_dir))
     with Store(spark, output).export("mailing_labels_csv") as folder:
         in_order = labels.sortWithinPartitions("landkode", "batch_no", "place")
         exports.write_csv(in_order, folder, by=["landkode"])

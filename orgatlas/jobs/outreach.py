@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orgatlas.jobs._inputs import read_directory
-from orgatlas.operators.sampling import draw_stratified
+from orgatlas.jobs._inputs import read_directory, read_stored
 from orgatlas.plans import reports
 from orgatlas.sources.tables import read_table, read_tables
 
@@ -32,11 +31,9 @@ def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_employers_per_county(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory's ten largest employers in each county."""
     units, postcodes = read_tables(spark, data_dir, "register_units", "postcodes")
-    return reports.top_employers(read_directory(spark, data_dir), units, postcodes)
+    return reports.top_employers(*read_stored(spark, data_dir), units, postcodes)
 
 
 def stratified_directory_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted tenth of each town's organisations, to send a questionnaire to."""
-    return draw_stratified(
-        read_directory(spark, data_dir), ["landkode", "poststed"], "identifier", one_in=10
-    )
+    return reports.sample_by_town(*read_stored(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orgatlas.jobs._inputs import read_stored
 from orgatlas.plans import address_lines, addresses, names, quality
 from orgatlas.sources.store import Store
 from orgatlas.sources.tables import read_table, read_tables
@@ -41,8 +42,7 @@ def postcode_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the stored participants and addresses contradict each other."""
-    tables = read_tables(spark, data_dir, "stored_participants", "stored_addresses")
-    return quality.integrity_issues(*tables)
+    return quality.integrity_issues(*read_stored(spark, data_dir))
 
 
 def register_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,14 @@
 """Logistic regression over named traits and a few numbers, and the rule for holding rows out."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orgatlas.scratch import settle
+from orgatlas.scratch import checkpoint, settle
 
 HOLD_OUT_ONE_IN = 5
 
@@ -30,15 +30,17 @@ def traits(**values: Column | str) -> Column:
     return F.array(*(F.format_string(f"{name}=%s", value) for name, value in values.items()))
 
 
-def with_scores(rows: DataFrame, row_traits: Column, numbers: Mapping[str, Column]) -> DataFrame:
-    """Fit to the `label` (0 or 1) of the rows where `learn` holds; give the others a `score`.
+def score_unseen(
+    rows: DataFrame, columns: Sequence[str], row_traits: Column, numbers: Mapping[str, Column]
+) -> DataFrame:
+    """Fit to the `label` (0 or 1) where `learn` holds; return the others' `columns` and `score`.
 
     The score is the estimated chance of label 1. `numbers` must never be null. If the training
     rows do not have both labels, every score is their smoothed mean.
     """
-    columns = [name for name in rows.columns if name != "learn"]
+    kept = dict.fromkeys([*columns, "learn", "label", "_traits", *numbers])
     rows, counted = settle(
-        rows.withColumns({"_traits": row_traits, **numbers}),
+        rows.withColumns({"_traits": row_traits, **numbers}).select(*kept),
         n_rows=F.count_if("learn"),
         n_positive=F.expr("count_if(learn AND label = 1)"),
     )
@@ -46,22 +48,25 @@ def with_scores(rows: DataFrame, row_traits: Column, numbers: Mapping[str, Colum
     if counted["n_positive"] in (0, counted["n_rows"]):
         mean = (counted["n_positive"] + 1) / (counted["n_rows"] + 2)
         return unseen.select(*columns, F.lit(mean).alias("score"))
-    steps = [
-        CountVectorizer(
-            inputCol="_traits",
-            outputCol="_indicators",
-            vocabSize=_MAX_TRAITS,
-            minDF=_MIN_ROWS_PER_TRAIT,
-            binary=True,
-        ),
-        VectorAssembler(inputCols=["_indicators", *numbers], outputCol="features"),
-        GeneralizedLinearRegression(
-            family="binomial",
-            predictionCol="score",
-            regParam=_PRIOR_ROWS / counted["n_rows"],
-            maxIter=15,
-            tol=0.01,
-        ),
-    ]
-    model = Pipeline(stages=steps).fit(rows.where("learn"))
-    return model.transform(unseen).select(*columns, "score")
+    # Rows with equal features and label become one weighted row before the repeated passes.
+    training = rows.where("learn")
+    vectorizer = CountVectorizer(
+        inputCol="_traits",
+        outputCol="_indicators",
+        vocabSize=_MAX_TRAITS,
+        minDF=max(_MIN_ROWS_PER_TRAIT, counted["n_rows"] // 5_000),
+        binary=True,
+    ).fit(training)
+    encoder = PipelineModel(
+        [vectorizer, VectorAssembler(inputCols=["_indicators", *numbers], outputCol="features")]
+    )
+    regression = GeneralizedLinearRegression(
+        family="binomial",
+        weightCol="count",
+        predictionCol="score",
+        regParam=_PRIOR_ROWS / counted["n_rows"],
+        maxIter=15,
+        tol=0.05,
+    )
+    model = regression.fit(checkpoint(encoder.transform(training).groupBy("features", "label").count()))
+    return model.transform(encoder.transform(unseen)).select(*columns, "score")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgatlas.functions.text import fold
-from orgatlas.models.classifier import is_held_out, traits, with_scores
+from orgatlas.models.classifier import is_held_out, score_unseen, traits
 from orgatlas.operators.dedup import first_per_key
 from orgatlas.operators.edit_distance import near_matches
 from orgatlas.operators.joins import spread_join, with_presence
@@ -39,7 +39,9 @@ def link_lines(feed: DataFrame, units: DataFrame, min_score: float = MIN_SCORE)
     official = claims.selectExpr("navn AS name", "identifier AS unit", "claimed")
     owners = checkpoint(first_per_key(official, ["name"], ["claimed", "unit"]))
 
-    strays = lines.select("name", "learn", F.when(F.col("learn"), F.col("navn")).alias("meant"))
+    strays = lines.where("navn IS NOT NULL OR NOT learn").selectExpr(
+        "name", "learn", "if(learn, navn, NULL) AS meant"
+    )
     strays = checkpoint(strays.distinct().join(owners, "name", "left_anti"))
     matches = owners.select("name", "unit").union(_best_guesses(strays, owners, min_score))
     return spread_join(lines.where("NOT learn"), matches, ["name"], ["line_no"], "left").selectExpr(
@@ -47,28 +49,24 @@ def link_lines(feed: DataFrame, units: DataFrame, min_score: float = MIN_SCORE)
     )
 
 
-def _without_legal_form(name: str) -> Column:
+def _stem(name: str) -> Column:
+    """A folded name without its legal form, which feeds often add, change or leave out."""
     return F.regexp_replace(name, rf" (?:{'|'.join(LEGAL_FORMS)})\z", "")
 
 
-def _spellings(names: DataFrame, column: str, alias: str) -> DataFrame:
-    """Each distinct name as it is and without its legal form, which is often added or left out."""
-    both = F.array_distinct(F.array(column, _without_legal_form(column)))
-    return names.select(column).distinct().withColumn(alias, F.explode(both))
-
-
 def _best_guesses(strays: DataFrame, owners: DataFrame, min_score: float) -> DataFrame:
     """The `unit` for each `name` that is not official and not for learning, if one is credible."""
     strays = strays.withColumn("listed", fold("name"))
     folded = owners.select(fold("name").alias("official"), "unit", "claimed")
-    targets = checkpoint(first_per_key(folded, ["official"], ["claimed", "unit"]))
-    near = near_matches(
-        _spellings(strays, "listed", "probe"), "probe", _spellings(targets, "official", "target"), "target"
-    )
+    targets = first_per_key(folded, ["official"], ["claimed", "unit"])
+    targets = checkpoint(targets.withColumn("target", _stem("official")))
+    # A short last word may be a misspelled legal form, so the name is tried without it too.
+    stems = F.array(_stem("listed"), F.regexp_replace("listed", r" \S{1,4}\z", ""))
+    probes = strays.select("listed", F.explode(stems).alias("probe")).distinct()
     proposals = (
-        near.groupBy("listed", "official")
+        near_matches(probes, "probe", targets, "target")
+        .groupBy("listed", "official", "unit", "claimed")
         .agg(F.min("distance").alias("distance"))
-        .join(targets, "official")
         .join(strays, "listed")
         .withColumns({
             "label": (F.col("official") == fold("meant")).cast("int"),
@@ -76,8 +74,9 @@ def _best_guesses(strays: DataFrame, owners: DataFrame, min_score: float) -> Dat
         })
     )
     first_words = (F.substring_index(name, " ", 1) for name in ("listed", "official"))
-    scored = with_scores(
+    scored = score_unseen(
         proposals,
+        ["name", "unit", "claimed", "edits"],
         traits(
             distance="distance",
             edits="edits",

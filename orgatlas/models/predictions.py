@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgatlas.functions.text import words
-from orgatlas.models.classifier import is_held_out, traits, with_scores
+from orgatlas.models.classifier import is_held_out, score_unseen, traits
 from orgatlas.plans.lookups import FOUND, GONE, latest
 from orgatlas.plans.participants import first_lines, identified
 from orgatlas.plans.quality import number_flaw
@@ -43,12 +43,12 @@ def lookup_failures(feed: DataFrame, responses: DataFrame) -> DataFrame:
         undated=F.isnull("registered_on"),
         **{capability: capability for capability in CAPABILITIES},
     )
-    scored = with_scores(
+    return score_unseen(
         rows.withColumn("learn", F.isnotnull("label") & ~is_held_out("identifier")),
+        ["identifier", "label"],
         F.concat(line_traits, words(F.coalesce("name", F.lit("")))),
         {"registered": _decades_from_2020("registered_on")},
     )
-    return scored.select("identifier", "label", "score")
 
 
 def lacking_capability(units: DataFrame, feed: DataFrame) -> DataFrame:
@@ -65,12 +65,12 @@ def lacking_capability(units: DataFrame, feed: DataFrame) -> DataFrame:
         undated=F.isnull("stiftelsesdato"),
         independent=F.isnull("overordnet_enhet"),
     )
-    scored = with_scores(
+    return score_unseen(
         rows.withColumn("learn", F.isnotnull("label") & ~is_held_out(UNIT_NUMBER)),
+        [UNIT_NUMBER, "label"],
         unit_traits,
         {"size": log_employees(), "founded": _decades_from_2020("stiftelsesdato")},
     )
-    return scored.select(UNIT_NUMBER, "label", "score")
 
 
 def industries(units: DataFrame) -> DataFrame:

@@ -24,10 +24,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, measured = settle(proper.distinct(), step, n_edges=F.count("*"))
         if measured["n_edges"] == 0:
             break
-        merge, measured = settle(_best_neighbours(edges, step), step, n_nodes=F.count("*"))
-        merges.append((merge, measured["n_nodes"]))
+        merge, max_nodes = _best_neighbours(edges, step), 2 * measured["n_edges"]
+        merges.append((merge, max_nodes))
         for _ in ("a", "b"):
-            relabelled = look_up(edges.toDF("node", "b"), merge, measured["n_nodes"], "node", ["b"])
+            relabelled = look_up(edges.toDF("node", "b"), merge, max_nodes, "node", ["b"])
             edges = relabelled.selectExpr("b AS a", "component AS b")
     if not merges:
         return edges.toDF("node", "component")

@@ -11,12 +11,38 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orgatlas.parallel import fan_out
+
 MAX_EDITS = 2
 _SEGMENTS = 7
 
 _Layout = tuple[int, int, int, int]
 
 
+def near_matches(probes: DataFrame, probe: str, targets: DataFrame, target: str) -> DataFrame:
+    """Join the rows whose texts are at most two edits apart, and add their `distance`.
+
+    `probe` and `target` name the text columns. A distinct probe gives 165 keys and a distinct
+    target 21, so the smaller side should probe. Both sides are read twice.
+    """
+    target_layouts, probe_layouts = _layouts()
+    candidates = (
+        _keys(probes, probe, probe_layouts)
+        .toDF("_probe", "_key")
+        # The optimizer does not see that the layouts multiply the rows, and might broadcast them.
+        .join(_keys(targets, target, target_layouts).toDF("_target", "_key").hint("merge"), "_key")
+        .select("_probe", "_target")
+        .distinct()
+    )
+    return (
+        candidates.join(probes.withColumn("_probe", F.xxhash64(probe)), "_probe")
+        .join(targets.withColumn("_target", F.xxhash64(target)), "_target")
+        .withColumn("distance", F.levenshtein(probe, target, MAX_EDITS))
+        .where(F.col("distance") >= 0)
+        .drop("_probe", "_target")
+    )
+
+
 def _layouts() -> tuple[list[_Layout], list[_Layout]]:
     """For targets and for probes: the two segments left out, and how much each of them grew."""
     targets, probes = [], []
@@ -30,37 +56,20 @@ def _layouts() -> tuple[list[_Layout], list[_Layout]]:
     return targets, probes
 
 
-def _keyed(texts: DataFrame, column: str, layouts: list[_Layout]) -> DataFrame:
-    """One row per text and layout, with a hash of what lies outside the two segments."""
+def _keys(rows: DataFrame, column: str, layouts: list[_Layout]) -> DataFrame:
+    """For each distinct text and layout, hashes of the text and of what the layout leaves of it."""
 
     def cut(segment: str) -> str:
-        return f"CAST(({segment}) * _size DIV {_SEGMENTS} AS INT)"
+        return f"int(({segment}) * size DIV {_SEGMENTS})"
 
-    head = f"substring({column}, 1, {cut('_i')})"
-    middle = f"substring({column}, {cut('_i + 1')} + _grew_i + 1, {cut('_j')} - {cut('_i + 1')})"
-    tail = f"substring({column}, {cut('_j + 1')} + _grew_i + _grew_j + 1)"
+    head = f"substring(text, 1, {cut('i')})"
+    middle = f"substring(text, {cut('i + 1')} + grew_i + 1, {cut('j')} - {cut('i + 1')})"
+    tail = f"substring(text, {cut('j + 1')} + grew_i + grew_j + 1)"
     table = ", ".join(f"struct{layout}" for layout in layouts)
     return (
-        texts.selectExpr("*", f"CAST(length({column}) AS BIGINT) AS _length")
-        .selectExpr("*", f"inline(array({table})) AS (_i, _j, _grew_i, _grew_j)")
-        .selectExpr("*", "_length - _grew_i - _grew_j AS _size")
-        .selectExpr(*texts.columns, f"xxhash64(_size, _i, _j, {head}, {middle}, {tail}) AS _key")
-    )
-
-
-def near_matches(probes: DataFrame, probe: str, targets: DataFrame, target: str) -> DataFrame:
-    """The distinct pairs of rows whose texts are at most two edits apart, with their `distance`.
-
-    `probe` and `target` name the text columns. Pass each text once and keep the rows narrow: a
-    probe is shuffled 165 times and a target 21 times.
-    """
-    target_layouts, probe_layouts = _layouts()
-    return (
-        _keyed(probes, probe, probe_layouts)
-        # The optimizer does not see that the layouts multiply the rows, and might broadcast them.
-        .join(_keyed(targets, target, target_layouts).hint("merge"), "_key")
-        .withColumn("distance", F.levenshtein(probe, target, MAX_EDITS))
-        .where(F.col("distance") >= 0)
-        .drop("_key")
-        .distinct()
+        fan_out(rows.select(F.col(column).alias("text")).distinct(), "text")
+        .selectExpr("text", "bigint(length(text)) AS length")
+        .selectExpr("*", f"inline(array({table})) AS (i, j, grew_i, grew_j)")
+        .selectExpr("*", "length - grew_i - grew_j AS size")
+        .selectExpr("xxhash64(text)", f"xxhash64(size, i, j, {head}, {middle}, {tail})")
     )

@@ -10,8 +10,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orgatlas.operators import joins
 from orgatlas.operators.columns import union_by_name
-from orgatlas.operators.joins import look_up, spread_join
 from orgatlas.scratch import settle
 
 
@@ -34,13 +34,16 @@ def follow_chains(links: DataFrame) -> DataFrame:
             "node AS end", "struct(end, before_end, hops, done) AS ahead"
         )
         finished.append(moved.where("done"))
-        jumped = look_up(moved.where("NOT done"), ahead, n_links, "end", ["node"]).selectExpr(
-            "node",
-            "coalesce(ahead.end, end) AS end",
-            "coalesce(ahead.before_end, before_end) AS before_end",
-            "hops + coalesce(ahead.hops, 0) AS hops",
-            "coalesce(ahead.done, true) AS done",
-        )
+        jumped = moved.where("NOT done")
+        # Jumps through a broadcast table need no shuffle, so a step may as well make several.
+        for _ in range(4 if n_links <= joins.BROADCAST_ROWS else 1):
+            jumped = joins.look_up(jumped, ahead, n_links, "end", ["node"]).selectExpr(
+                "node",
+                "coalesce(ahead.end, end) AS end",
+                "coalesce(ahead.before_end, before_end) AS before_end",
+                "hops + coalesce(ahead.hops, 0) AS hops",
+                "coalesce(ahead.done, true) AS done",
+            )
         moved, measured = settle(jumped, step, n_open=F.count_if(~F.col("done")))
         # While any open chain has an end, every step finishes at least one node on it.
         if measured["n_open"] == n_open:
@@ -54,10 +57,11 @@ def follow_chains(links: DataFrame) -> DataFrame:
 def totals_below(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
     """Sum integer `weights` over everything below each node of `nodes` (node, parent, weights).
 
-    One row per node that is some node's parent. A node is never below itself; a member of a loop
+    One row per node that is another's parent. A node is never below itself; a member of a loop
     has every other node that leads into the loop below it, once. Totals are handed upwards
     instead of listing ancestor pairs, which would be quadratic in the depth.
     """
+    nodes = nodes.withColumn("parent", F.nullif("parent", "node"))
     sums = [F.sum(name).alias(name) for name in weights]
     children = nodes.groupBy(F.col("parent").alias("node")).agg(*sums)
     own = nodes.select("node", "parent", F.struct(*weights).alias("own"))
@@ -70,7 +74,7 @@ def totals_below(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
     # Every node that leads into a loop is the direct child of exactly one parent that does.
     looping = state.where("jump IS NOT NULL").select("node", "reached", "loop").join(parents, "node")
     members = looping.where("reached").select("node", "loop", "own")
-    on_loops = spread_join(members, looping.groupBy("loop").agg(*sums), ["loop"], ["node"])
+    on_loops = joins.spread_join(members, looping.groupBy("loop").agg(*sums), ["loop"], ["node"])
     without_own = [(F.col(name) - F.col("own")[name]).alias(name) for name in weights]
     return in_trees.unionByName(on_loops.select("node", *without_own))
 
@@ -85,7 +89,7 @@ def _hand_upwards(parents: DataFrame, weights: Sequence[str], n_rows: int) -> tu
     n_reached = None
     for step in count(1):
         ahead = state.selectExpr("node AS jump", "jump AS next_jump", "least AS loop")
-        moved = look_up(state.drop("loop"), ahead, n_rows, "jump", ["node"]).selectExpr(
+        moved = joins.look_up(state.drop("loop"), ahead, n_rows, "jump", ["node"]).selectExpr(
             "node", "next_jump AS jump", "least AS least_before", "loop", "false AS reached", *weights
         )
         handed = state.where("jump IS NOT NULL").selectExpr(

@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orgatlas.parallel import shuffle_partitions
+
 # Most rows of a few numbers each that are sent to every executor: some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
@@ -22,8 +24,8 @@ def salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
 
     It is a hash of the `spread_by` columns, so a retried task salts its rows the same way.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), 4 * partitions))
+    n_salts = 4 * shuffle_partitions(rows.sparkSession)
+    return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), n_salts))
 
 
 def spread_join(

@@ -7,22 +7,25 @@ and the two meet in an equi-join on it. Only these pairs are checked against all
 
 import operator
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from orgatlas.functions.patterns import matches
 from orgatlas.functions.text import fold_ascii, substrings
-from orgatlas.operators.joins import SALT, salted, spread_join
+from orgatlas.operators.joins import BROADCAST_ROWS, SALT, salted, spread_join
 from orgatlas.operators.ordering import with_row_ids
-from orgatlas.scratch import checkpoint
+from orgatlas.parallel import concurrently
+from orgatlas.scratch import checkpoint, settle
 
 # Rows list an anchor for every length that some search uses, so only a few lengths are allowed.
 # They decide how many pairs are checked, never which pairs match.
 _AFFIX_LENGTHS = (1, 2, 3, 4, 6, 8, 12, 16)
 _SUBSTRING_LENGTHS = (1, 2, 3, 6)
 
+_ANCHOR = "xxhash64(scope, column, kind, text) AS _anchor"
+
 
 def folded_values(patterns: Sequence[str]) -> Column:
     """The text columns that patterns apply to, as a struct, with A-Z lowered."""
@@ -45,12 +48,25 @@ def pattern_join(
     a number to equal, a pattern with A-Z lowered, or null for no filter. `scope` is a label on
     both sides, out of a few, by which several pairs of tables share one join.
     """
-    searches = with_row_ids(searches, "_search")
-    rows = with_row_ids(rows.withColumn("_folded", folded_values(patterns)), "_row")
-    offers = checkpoint(_offers(searches, numbers, patterns))
-    # At most scopes x columns x kinds x lengths, whatever the number of searches.
-    shapes = offers.select("scope", "column", "kind", "size").distinct().collect()
-    postings = salted(_postings(rows, sorted(shapes), patterns), ["_row"])
+    searches, rows = concurrently(
+        rows.sparkSession,
+        partial(with_row_ids, searches, "_search"),
+        partial(with_row_ids, rows.withColumn("_folded", folded_values(patterns)), "_row"),
+    )
+    # There are at most scopes x columns x kinds x lengths shapes, however many searches there are.
+    offers, measured = settle(
+        _offers(searches, numbers, patterns),
+        shapes=F.to_json(F.sort_array(F.collect_set(F.struct("scope", "column", "kind", "size")))),
+        n_substrings=F.count_if(F.col("kind") == "substring"),
+    )
+    postings = _postings(rows, measured["shapes"], numbers, patterns)
+    if measured["n_substrings"] <= BROADCAST_ROWS:
+        # Substrings are most of the rows' anchors, and few of them are ever asked for.
+        asked = offers.where("kind = 'substring'").selectExpr("_anchor", "true AS asked").distinct()
+        postings = postings.join(F.broadcast(asked), "_anchor", "left").where(
+            "asked OR kind != 'substring'"
+        )
+    postings = salted(checkpoint(postings.select("_anchor", "_row").distinct()), ["_row"])
 
     reach = postings.groupBy("_anchor").agg(
         F.count("*").alias("_n_rows"), F.collect_set(SALT).alias("_salts")
@@ -76,10 +92,6 @@ def pattern_join(
     )
 
 
-def _anchor(scope: Column, column: Column, kind: Column, text: Column) -> Column:
-    return F.xxhash64(scope, column, kind, text)
-
-
 def _longest_allowed(text: Column, lengths: Sequence[int]) -> Column:
     return F.coalesce(*(F.when(F.length(text) >= n, n) for n in reversed(lengths)))
 
@@ -111,38 +123,34 @@ def _offers(searches: DataFrame, numbers: Sequence[str], patterns: Sequence[str]
         .when(F.array_size(literals) == 1, F.array(offer("whole", head)))
         .otherwise(F.concat(affixes, F.flatten(F.transform(inner, substring_offers))))
     )
-    column, kind, text = F.coalesce("column", F.lit("")), F.col("kind"), F.col("text")
     return (
         arguments.select("_search", "scope", "column", F.inline(offered))
-        .where(text != "")
-        .select(
-            "_search",
-            "scope",
-            column.alias("column"),
-            kind,
-            F.when(kind == "whole", 0).otherwise(F.length(text)).alias("size"),
-            _anchor(F.col("scope"), column, kind, text).alias("_anchor"),
-        )
+        .where("text != ''")
+        .fillna({"column": ""})
+        .selectExpr("*", "if(kind = 'whole', 0, length(text)) AS size", _ANCHOR)
+        .drop("text")
     )
 
 
-def _postings(rows: DataFrame, shapes: Sequence[Row], patterns: Sequence[str]) -> DataFrame:
-    """Each row's anchors of the shapes that some search offers, each anchor once."""
-
-    def anchors(scope: str, column: str, kind: str, size: int) -> Column:
-        if kind == "any":
-            value = F.lit("*")
-        else:
-            value = F.col("_folded")[column] if column in patterns else F.col(column).cast("string")
-        label = F.lit(scope), F.lit(column), F.lit(kind)
-        if kind == "substring":
-            found = F.transform(substrings(value, size), lambda piece: _anchor(*label, piece))
-        elif kind in ("prefix", "suffix"):
-            found = F.array(_anchor(*label, value.substr(1 if kind == "prefix" else -size, size)))
-        else:
-            found = F.array(_anchor(*label, value))
-        return F.when((F.col("scope") == scope) & value.isNotNull(), found)
-
-    lists = F.array(*(anchors(*shape) for shape in shapes)).cast("array<array<bigint>>")
-    distinct = F.array_distinct(F.flatten(F.array_compact(lists)))
-    return rows.select("_row", F.explode(distinct).alias("_anchor"))
+def _postings(
+    rows: DataFrame, shapes: str, numbers: Sequence[str], patterns: Sequence[str]
+) -> DataFrame:
+    """Each row's anchors of the `shapes` (as JSON) that some search offers."""
+    values = {name: f"string({name})" for name in numbers}
+    values |= {name: f"_folded.{name}" for name in patterns}
+    cases = " ".join(f"WHEN '{name}' THEN {value}" for name, value in values.items())
+    schema = "array<struct<scope: string, column: string, kind: string, size: int>>"
+    return (
+        rows.withColumn("_shape", F.explode(F.from_json(F.lit(shapes), schema)))
+        .where("scope = _shape.scope")
+        .selectExpr("_row", "_shape.*", f"CASE _shape.column {cases} ELSE '*' END AS value")
+        .withColumn("last_start", F.expr("length(value) - size + 1"))
+        .where("last_start >= 1")
+        .selectExpr(
+            "*",
+            "explode(CASE kind WHEN 'substring' THEN sequence(1, last_start)"
+            " WHEN 'suffix' THEN array(last_start) ELSE array(1) END) AS start",
+        )
+        .withColumn("text", F.expr("if(kind = 'whole', value, substring(value, start, size))"))
+        .selectExpr("_row", "kind", _ANCHOR)
+    )

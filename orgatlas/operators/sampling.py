@@ -28,12 +28,12 @@ def draw(rows: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) -> Data
 def draw_stratified(
     rows: DataFrame, strata: Sequence[str], key: str, one_in: int, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """One of every `one_in` distinct keys of each stratum; a remainder earns one more.
+    """One of every `one_in` members of each stratum; a remainder earns one more.
 
-    Returns the strata, the key, `draw_no`, the stratum's `n_members`, and the `weight` by which
-    the drawn members add up to the stratum.
+    `rows` has each key at most once per stratum. Returns the strata, the key, `draw_no`, the
+    stratum's `n_members`, and the `weight` by which the drawn members add up to the stratum.
     """
-    members = rows.select(*strata, key).distinct().withColumn("_ticket", draw_ticket(key, seed))
+    members = rows.select(*strata, key).withColumn("_ticket", draw_ticket(key, seed))
     ranked = OrderedGroups.of(members, strata, ["_ticket", key]).measure(
         _before=sum_before(1), _after=sum_after(1)
     )

@@ -8,13 +8,16 @@ rarest tokens, and what many sets have in common never brings them together. No
 import math
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgatlas.functions.numbers import ceil_div
-from orgatlas.operators.joins import with_group_totals
 from orgatlas.scratch import checkpoint
 
+_FREQUENCY_BUCKETS = 2**18
+
 # Larger sets have too many combinations to list, and meet on single tokens instead.
 _MAX_SIZE_FOR_COMBINATIONS = 48
 
@@ -23,7 +26,7 @@ TILE_SIZE = 1_000
 
 
 def similar_sets(sets: DataFrame, threshold: float, shared: int = 2) -> DataFrame:
-    """The pairs of `sets` (id, tokens: distinct values) with a similarity of at least `threshold`.
+    """The pairs of `sets` (id, tokens: distinct 64-bit hashes) at least `threshold` similar.
 
     Returns `id_a`, `id_b` and `similarity`, each pair once. `shared` is the k above: raising it
     costs more join keys per set and gives fewer false candidates, and never changes the result.
@@ -31,29 +34,43 @@ def similar_sets(sets: DataFrame, threshold: float, shared: int = 2) -> DataFram
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     limit = Fraction(str(threshold))
-    ranked = checkpoint(_ranked(sets))
+    ranked = checkpoint(_ranked(checkpoint(sets)))
     candidates = _candidates(ranked, limit, shared)
     pairs = candidates.join(ranked.selectExpr("id AS id_a", "tokens AS a"), "id_a").join(
         ranked.selectExpr("id AS id_b", "tokens AS b"), "id_b"
     )
-    common = F.array_size(F.array_intersect("a", "b")).cast("bigint")
-    union = F.array_size("a") + F.array_size("b") - common
-    return pairs.where(common * limit.denominator >= union * limit.numerator).select(
-        "id_a", "id_b", (common / union).alias("similarity")
+    common = F.array_size(F.array_intersect("a", "b"))
+    total = F.array_size("a").cast("bigint") + F.array_size("b")
+    return pairs.where(common >= _times(total, limit / (1 + limit))).select(
+        "id_a", "id_b", (common / (total - common)).alias("similarity")
     )
 
 
 def _ranked(sets: DataFrame) -> DataFrame:
-    """Each set with its tokens from rare to common, its `size`, and a 64-bit sketch of them."""
-    tokens = sets.select("id", F.explode("tokens").alias("token"))
-    return (
-        with_group_totals(tokens, ["token"], ["id"], size="frequency")
-        .groupBy("id")
-        .agg(
-            F.expr("sort_array(collect_list(struct(frequency, token))).token AS tokens"),
-            F.expr("count(*) AS size"),
-            F.expr("bit_xor(shiftleft(1L, hash(token) & 63)) AS sketch"),
-        )
+    """Each set with its tokens from rare to common, its `size`, and a 64-bit sketch of them.
+
+    Any order that all sets agree on gives the right pairs, so frequencies need only be rough. They
+    are counted in a fixed number of hash buckets, which keeps the broadcast table at 2 MB.
+    """
+    bucket = F.pmod(F.col("col"), _FREQUENCY_BUCKETS).alias("bucket")
+    counted = sets.select(F.explode("tokens")).groupBy(bucket).count().toArrow()
+    histogram = np.zeros(_FREQUENCY_BUCKETS, np.int64)
+    histogram[counted["bucket"].to_numpy()] = counted["count"].to_numpy()
+    frequencies = sets.sparkSession.sparkContext.broadcast(histogram)
+
+    @F.arrow_udf("array<bigint>")
+    def rarest_first(lists: pa.Array) -> pa.Array:
+        tokens = lists.flatten().to_numpy()
+        frequency = frequencies.value[tokens % len(frequencies.value)]
+        order = np.lexsort((tokens, frequency, lists.value_parent_indices().to_numpy()))
+        offsets = lists.offsets.to_numpy()
+        return pa.ListArray.from_arrays(offsets - offsets[0], tokens[order])
+
+    return sets.select(
+        "id",
+        rarest_first("tokens").alias("tokens"),
+        F.expr("bigint(size(tokens)) AS size"),
+        F.expr("reduce(tokens, 0L, (bits, token) -> bits ^ (1L << int(token >>> 58))) AS sketch"),
     )
 
 

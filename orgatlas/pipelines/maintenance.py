@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orgatlas.parallel import concurrently
 from orgatlas.pipelines.refresh import ADDRESSES, PARTICIPANTS, LookUp
 from orgatlas.plans import addresses, participants
 from orgatlas.plans.directory import with_names
@@ -41,7 +42,7 @@ def top_up(store: Store, look_up: LookUp) -> DataFrame:
     """
     with store.update() as update:
         listed, known = update.read(PARTICIPANTS), update.read(ADDRESSES)
-        has_address = known.select("identifier").distinct()
+        has_address = checkpoint(known.select("identifier").distinct())
         pending = participants.candidates(listed).join(has_address, "identifier", "left_anti")
         found = addresses.addresses_in(look_up(pending.select("identifier")))
         added = update.append(ADDRESSES, found.join(has_address, "identifier", "left_anti"))
@@ -58,8 +59,11 @@ def append_addresses(store: Store, answers: DataFrame) -> DataFrame:
     are dropped; those with a key or postcode that is not a number go to quarantine.
     """
     screened = checkpoint(addresses.screen(answers.select("identifier", "status", "body")))
+    set_aside = screened.where(F.col("reason").isin("bad_key", "bad_postcode"))
     with store.update() as update:
-        update.append(ADDRESSES, addresses.accepted(screened), verify=True)
-        set_aside = screened.where(F.col("reason").isin("bad_key", "bad_postcode"))
-        update.append(ADDRESS_QUARANTINE, set_aside.drop("status", "missing_fields"))
+        concurrently(
+            store.spark,
+            lambda: update.append(ADDRESSES, addresses.accepted(screened), verify=True),
+            lambda: update.append(ADDRESS_QUARANTINE, set_aside.drop("status", "missing_fields")),
+        )
         return update.read(ADDRESSES)

@@ -1,11 +1,14 @@
 """Exports for people outside the platform. Each takes the place of the previous one on commit."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orgatlas.functions.encoders import FORMATS, content_type, format_of
 from orgatlas.operators.columns import union_by_name
 from orgatlas.operators.ordering import OrderedGroups, sum_before, with_row_ids
+from orgatlas.parallel import concurrently, fan_out
 from orgatlas.plans.directory import EXPORT_ORDER
 from orgatlas.plans.search import interpret, run_searches
 from orgatlas.schemas import DIRECTORY_COLUMNS
@@ -17,25 +20,32 @@ ADDED = "directory_added_csv"
 WITHDRAWN = "directory_withdrawn_csv"
 ANSWERS = "search_answers"
 
-# A row that must be written more often than this is dealt out to several tasks.
-_COPIES_PER_TASK = 100_000
+COPIES_PER_BLOCK = 100_000
 
 
 def publish_differences(store: Store, differences: DataFrame) -> DataFrame:
     """Write the rows to add and the rows to withdraw, each as often as it differs, as two exports."""
     differences = checkpoint(differences)
+    added, withdrawn = _repeated(differences, "n_new - n_old"), _repeated(differences, "n_old - n_new")
     with store.update() as update:
-        for name, surplus in ((ADDED, "n_new - n_old"), (WITHDRAWN, "n_old - n_new")):
-            rows = differences.withColumn("copies", F.expr(surplus)).where("copies > 0")
-            exports.write_csv(_repeated(rows), update.replace_export(name))
+        concurrently(
+            store.spark,
+            lambda: exports.write_csv(added, update.replace_export(ADDED)),
+            lambda: exports.write_csv(withdrawn, update.replace_export(WITHDRAWN)),
+        )
     return differences
 
 
-def _repeated(rows: DataFrame) -> DataFrame:
+def _repeated(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row `copies` times. What exceeds a block is dealt out to all tasks, block by block."""
+    rows = rows.withColumn("copies", F.expr(copies)).where("copies > 0")
+    further_blocks = rows.where(F.col("copies") > COPIES_PER_BLOCK).selectExpr(
+        "*", f"explode(sequence({COPIES_PER_BLOCK + 1}, copies, {COPIES_PER_BLOCK})) AS start"
+    )
     return (
-        rows.selectExpr("*", f"explode(sequence(1, copies, {_COPIES_PER_TASK})) AS start")
-        .repartition("identifier", "start")
-        .selectExpr("*", f"explode(sequence(start, least(copies, start + {_COPIES_PER_TASK - 1})))")
+        rows.withColumn("start", F.lit(1))
+        .union(fan_out(further_blocks, "start"))
+        .selectExpr("*", f"explode(sequence(start, least(copies, start + {COPIES_PER_BLOCK - 1})))")
         .select(*DIRECTORY_COLUMNS)
     )
 
@@ -76,14 +86,24 @@ def publish_answers(store: Store, searches: DataFrame, directory: DataFrame) ->
 
 def _write_answers(accepted: DataFrame, matches: DataFrame, folder: str) -> None:
     order = [*EXPORT_ORDER, "row_id"]
-    for name, write in (("csv", exports.write_csv), ("json", exports.write_json)):
+    is_html = F.col("format") == "html"
+
+    def write_records(name: str, write: Callable) -> None:
         rows = matches.where(F.col("format") == name).orderBy("search_id", *order)
         write(rows.select("search_id", *DIRECTORY_COLUMNS), f"{folder}/format={name}", ["search_id"])
 
-    is_html = F.col("format") == "html"
-    tables = OrderedGroups.of(matches.where(is_html), ["search_id"], order)
-    indexed = tables.measure(**{exports.ROW_INDEX: sum_before(1)}).rows.drop("format", "row_id")
-    exports.write_html(indexed, f"{folder}/format=html", accepted.where(is_html).select("search_id"))
+    def write_tables() -> None:
+        tables = OrderedGroups.of(matches.where(is_html), ["search_id"], order)
+        indexed = tables.measure(**{exports.ROW_INDEX: sum_before(1)}).rows
+        searches = accepted.where(is_html).select("search_id")
+        exports.write_html(indexed.drop("format", "row_id"), f"{folder}/format=html", searches)
+
+    concurrently(
+        matches.sparkSession,
+        lambda: write_records("csv", exports.write_csv),
+        lambda: write_records("json", exports.write_json),
+        write_tables,
+    )
 
     # Spark writes no folder for a search without rows. It gets a lone header, or a blank line.
     unmatched = accepted.where(~is_html).join(

@@ -10,8 +10,9 @@ from orgatlas.operators.columns import count_rows
 from orgatlas.operators.dedup import first_per_key
 from orgatlas.operators.joins import BROADCAST_ROWS
 from orgatlas.operators.sampling import DEFAULT_SEED, draw
+from orgatlas.parallel import concurrently
 from orgatlas.plans.addresses import body_records, clean
-from orgatlas.plans.directory import directory, in_export_order, marked
+from orgatlas.plans.directory import directory, in_export_order, marked, with_names
 from orgatlas.plans.lookups import failed_lookups
 from orgatlas.plans.participants import (
     FILE_ORDER,
@@ -20,7 +21,7 @@ from orgatlas.plans.participants import (
     screen_records,
     seed_flag_if_none,
 )
-from orgatlas.schemas import ADDRESS_FIELDS, FLAG, MARKED, PARTICIPANT_SCHEMA, UNMARKED
+from orgatlas.schemas import ADDRESS_COLUMNS, FLAG, MARKED, PARTICIPANT_SCHEMA, UNMARKED
 from orgatlas.scratch import checkpoint
 from orgatlas.sources.exports import write_csv
 from orgatlas.sources.store import Snapshot, Store, Update
@@ -66,10 +67,14 @@ def load_feed_files(store: Store, files: DataFrame) -> DataFrame:
     """
     records = checkpoint(screen_records(files))
     usable = F.expr("problem IS NULL OR problem = 'missing_identifier'")
+    first_records = first_per_key(records.where(usable), ["identifier"], FILE_ORDER)
     with store.update() as update:
-        update.replace(FEED_QUARANTINE, records.where(~usable))
-        first_records = first_per_key(records.where(usable), ["identifier"], FILE_ORDER)
-        return load_participants(update, first_records)
+        loaded, _ = concurrently(
+            store.spark,
+            lambda: load_participants(update, first_records),
+            lambda: update.replace(FEED_QUARANTINE, records.where(~usable).hint("rebalance")),
+        )
+    return loaded
 
 
 def refresh(
@@ -104,19 +109,22 @@ def refresh(
         answers = look_up(F.broadcast(keys) if is_few else keys).select("identifier", "status", "body")
         if is_few:
             answers = checkpoint(answers)
-        update.replace(FAILED_LOOKUPS, failed_lookups(chosen, answers))
 
         parsed, cleaned = Observation(), Observation()
         records = body_records(answers).observe(parsed, F.count("*").alias("n"))
-        complete = clean(records).select("identifier", *ADDRESS_FIELDS)
-        addresses = update.replace(
-            ADDRESSES, complete.observe(cleaned, F.count("*").alias("n")), verify=True
+        complete = clean(records).observe(cleaned, F.count("*").alias("n"))
+        addresses, _ = concurrently(
+            store.spark,
+            lambda: update.replace(ADDRESSES, complete.select(*ADDRESS_COLUMNS), verify=True),
+            lambda: update.replace(FAILED_LOOKUPS, failed_lookups(chosen, answers)),
         )
         on_written(ADDRESSES)
 
-        update.replace(PARTICIPANTS, mark_sanitized(loaded, addresses))
+        last_steps = [lambda: update.replace(PARTICIPANTS, mark_sanitized(loaded, addresses))]
         if export:
-            write_csv(in_export_order(stored_directory(update)), update.replace_export(REPORT))
+            report = with_names(loaded, addresses)
+            last_steps.append(lambda: write_csv(in_export_order(report), update.replace_export(REPORT)))
+        concurrently(store.spark, *last_steps)
     return Refresh(update, parsed.get["n"], cleaned.get["n"])
 
 

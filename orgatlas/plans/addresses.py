@@ -17,7 +17,7 @@ from orgatlas.operators.columns import drop_incomplete, strip_from_names
 from orgatlas.operators.documents import parse_documents
 from orgatlas.operators.joins import with_presence
 from orgatlas.plans.lookups import FOUND, GONE, found, latest
-from orgatlas.schemas import ADDRESS_FIELDS, ADDRESS_PREFIX, UNIT_NUMBER
+from orgatlas.schemas import ADDRESS_COLUMNS, ADDRESS_FIELDS, ADDRESS_PREFIX, UNIT_NUMBER
 from orgatlas.scratch import checkpoint
 
 ADDRESS_HEADERS = (UNIT_NUMBER, *(ADDRESS_PREFIX + field for field in ADDRESS_FIELDS))
@@ -55,7 +55,7 @@ def clean(records: DataFrame, strict: bool = False) -> DataFrame:
 
 def addresses_in(responses: DataFrame) -> DataFrame:
     """The rows that these responses contribute to the address table, repeats included."""
-    return clean(body_records(responses)).select("identifier", *ADDRESS_FIELDS)
+    return clean(body_records(responses)).select(*ADDRESS_COLUMNS)
 
 
 def own_addresses(responses: DataFrame) -> DataFrame:
@@ -128,9 +128,9 @@ def merge_lookups(stored: DataFrame, responses: DataFrame) -> DataFrame:
     complete addresses gets those (`outcome` is `inserted` or `replaced`). All else is `kept`.
     """
     deciding = latest(responses.where(F.col("status").isin(FOUND, *GONE)))
-    fresh = checkpoint(own_addresses(deciding).select("identifier", *ADDRESS_FIELDS))
+    fresh = checkpoint(own_addresses(deciding).select(*ADDRESS_COLUMNS))
     gone = deciding.where(F.col("status").isin(*GONE))
-    settled = gone.select("identifier").union(fresh.select("identifier").distinct())
+    settled = gone.select("identifier").union(fresh.select("identifier"))
     kept = stored.select(*fresh.columns).join(settled, "identifier", "left_anti")
     added = with_presence(fresh, stored, "identifier", "known").selectExpr(
         *fresh.columns, "if(known, 'replaced', 'inserted') AS outcome"

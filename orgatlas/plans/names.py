@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orgatlas.functions.text import fold, substrings, words
 from orgatlas.operators.joins import with_group_totals
 from orgatlas.operators.set_similarity import pair_members, similar_sets
+from orgatlas.parallel import fan_out
 from orgatlas.schemas import UNIT_NUMBER
 from orgatlas.scratch import settle
 
@@ -65,7 +66,8 @@ def similar_names(participants: DataFrame, threshold: float = SIMILARITY_THRESHO
     )
     bearers = bearers.where(F.length("folded") >= 3)
     names = bearers.where("identifier = id")
-    trigrams = names.select("id", substrings(F.col("folded"), 3).alias("tokens"))
+    hashes = F.transform(substrings(F.col("folded"), 3), lambda trigram: F.xxhash64(trigram))
+    trigrams = fan_out(names, "id").select("id", F.array_distinct(hashes).alias("tokens"))
     alike = similar_sets(trigrams, threshold, 3 if counted["n_names"] >= _NAMES_FOR_TRIPLES else 2)
     equal = names.where("n_members > 1").selectExpr("id AS id_a", "id AS id_b", "1D AS similarity")
     members = bearers.selectExpr("id", "identifier AS member", "n_members")

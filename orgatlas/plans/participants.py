@@ -5,7 +5,7 @@ has an identifier and whose credit note flag is exactly `Nei`. Deduplication alw
 the flag is looked at, because repeated lines can disagree.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,9 +60,19 @@ def feed_candidates(feed: DataFrame) -> DataFrame:
     return first_lines(lines).where("lacks").select("identifier", "name")
 
 
+def _parse_files(files: DataFrame, headers: Mapping[str, str], diagnose: bool = False) -> DataFrame:
+    """Parse whole files or pieces of them; `record_no` counts through the file either way."""
+    if "records_before" not in files.columns:
+        files = files.withColumn("records_before", F.lit(0))
+    documents = files.select("file_id", "records_before", "content")
+    in_file = F.expr("if(record_no = 0, 0, records_before + record_no)")
+    records = parse_documents(documents, "content", headers, diagnose=diagnose)
+    return records.withColumn("record_no", in_file)
+
+
 def scan_records(files: DataFrame) -> DataFrame:
     """Every record of the feed's files (file_id, content), typed, whatever each file's layout."""
-    records = parse_documents(files.select("file_id", "content"), "content", KNOWN_HEADERS)
+    records = _parse_files(files, KNOWN_HEADERS)
     _, *others = KNOWN_HEADERS
     return records.withColumn("registered_on", to_iso_date(F.col("registered_on"))).select(
         *FILE_ORDER,
@@ -77,8 +87,7 @@ def screen_records(files: DataFrame) -> DataFrame:
 
     The problems are `unreadable_file`, `missing_identifier` and `bad_identifier` (not a number).
     """
-    files = files.select("file_id", "content")
-    records = parse_documents(files, "content", REQUIRED_HEADERS, diagnose=True)
+    records = _parse_files(files, REQUIRED_HEADERS, diagnose=True)
     problem = (
         F.when(~F.col("readable"), "unreadable_file")
         .when(F.isnull("identifier_text"), "missing_identifier")

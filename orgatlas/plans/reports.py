@@ -7,6 +7,8 @@ from orgatlas.functions.numbers import floor_div
 from orgatlas.functions.text import fold
 from orgatlas.operators.dedup import first_per_key
 from orgatlas.operators.ordering import OrderedGroups, sum_before
+from orgatlas.operators.sampling import draw_stratified
+from orgatlas.plans.directory import marked, with_names
 from orgatlas.plans.participants import first_lines, identified, is_lacking
 from orgatlas.plans.quality import HOME_COUNTRY
 from orgatlas.schemas import CAPABILITIES, CAPABLE, UNIT_NUMBER
@@ -107,16 +109,21 @@ def shared_addresses(directory: DataFrame) -> DataFrame:
 
 
 def top_employers(
-    directory: DataFrame, units: DataFrame, postcodes: DataFrame, top: int = TOP_EMPLOYERS
+    participants: DataFrame,
+    addresses: DataFrame,
+    units: DataFrame,
+    postcodes: DataFrame,
+    top: int = TOP_EMPLOYERS,
 ) -> DataFrame:
     """The directory's `top` organisations by employees in each county where they have an address."""
     employers = units.selectExpr(f"{UNIT_NUMBER} AS identifier", "antall_ansatte").dropna()
-    located = (
-        directory.where(F.col("landkode") == HOME_COUNTRY)
+    counties = (
+        addresses.where(F.col("landkode") == HOME_COUNTRY)
         .join(postcodes.select("postnummer", "fylke"), "postnummer")
-        .select("fylke", "identifier", "name")
+        .select("identifier", "fylke")
         .distinct()
     )
+    located = with_names(marked(participants), counties)
     # Spark applies the rank limit in every task before the shuffle, so no county is gathered whole.
     by_size = Window.partitionBy("fylke").orderBy(F.desc("antall_ansatte"), "identifier")
     return (
@@ -127,11 +134,19 @@ def top_employers(
     )
 
 
-def mailing_labels(directory: DataFrame, batch_size: int = LABELS_PER_BATCH) -> DataFrame:
+def sample_by_town(participants: DataFrame, addresses: DataFrame, one_in: int = 10) -> DataFrame:
+    """A repeatable, weighted draw of the directory's organisations from every town."""
+    town = ["landkode", "poststed"]
+    members = with_names(marked(participants), addresses.select("identifier", *town).distinct())
+    return draw_stratified(members, town, "identifier", one_in)
+
+
+def mailing_labels(
+    participants: DataFrame, addresses: DataFrame, batch_size: int = LABELS_PER_BATCH
+) -> DataFrame:
     """One label per organisation, sorted by country and postcode and cut into numbered batches."""
-    one_each = first_per_key(
-        directory, ["identifier"], ["landkode", "postnummer", "adresse", "poststed", "land"]
-    )
+    preference = ["landkode", "postnummer", "adresse", "poststed", "land"]
+    one_each = with_names(marked(participants), first_per_key(addresses, ["identifier"], preference))
     digits = F.col("postnummer").cast("string")
     postcode = F.lpad(digits, F.greatest(F.length(digits), F.lit(4)), F.lit("0"))
     label = F.concat_ws(

@@ -6,7 +6,7 @@ patterns over the whole value that ignore the case of A-Z. Arguments are always
 """
 
 import operator
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from orgatlas.functions.text import fold_ascii
 from orgatlas.operators.columns import union_by_name
 from orgatlas.operators.joins import spread_join
 from orgatlas.operators.pattern_join import folded_values, passes, pattern_join
+from orgatlas.parallel import concurrently
 from orgatlas.schemas import DIRECTORY_COLUMNS
 from orgatlas.scratch import checkpoint
 
@@ -113,7 +114,11 @@ def count_matches(requests: DataFrame, directory: DataFrame) -> DataFrame:
     Requests with equal filters are answered once. Searches by place alone, which are the broad
     ones, run against counts per place instead of against every row.
     """
-    requests = checkpoint(interpret(requests.select("request_id", *FILTERS).distinct()))
+    requests, rows = concurrently(
+        requests.sparkSession,
+        partial(checkpoint, interpret(requests.select("request_id", *FILTERS).distinct())),
+        partial(checkpoint, directory.selectExpr("*", "1L AS n_rows", "identifier AS min_identifier")),
+    )
     by_place = reduce(
         operator.and_, (F.isnull(f"filters.{name}") for name in FILTERS if name not in _PLACE_FILTERS)
     )
@@ -123,8 +128,6 @@ def count_matches(requests: DataFrame, directory: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("scope", F.when(by_place, "places").otherwise("rows"))
     )
-    rows = directory.groupBy(*DIRECTORY_COLUMNS).agg(F.count("*").alias("n_rows"))
-    rows = checkpoint(rows.withColumn("min_identifier", F.col("identifier")))
     totals = F.sum("n_rows").alias("n_rows"), F.min("min_identifier").alias("min_identifier")
     targets = union_by_name(
         rows.withColumn("scope", F.lit("rows")),

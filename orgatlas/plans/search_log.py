@@ -94,8 +94,8 @@ def name_suggestions(requests: DataFrame, directory: DataFrame) -> DataFrame:
         .agg(F.count_distinct("request_id").alias("n_requests"))
         .join(names, F.col("term") == F.col("folded"), "left_anti")
     )
-    near = near_matches(terms.select("term"), "term", names.select("folded"), "folded")
-    nearest = first_per_key(near.join(names, "folded"), ["term"], ["distance", "identifier"])
+    near = near_matches(terms.select("term"), "term", names, "folded")
+    nearest = first_per_key(near, ["term"], ["distance", "identifier"])
     return terms.join(nearest, "term", "left").select(
         "term", "n_requests", "identifier", "name", "distance"
     )

@@ -13,6 +13,7 @@ UNMARKED = "no"
 
 # Street line, postcode, post town, country code and country.
 ADDRESS_FIELDS = ("adresse", "postnummer", "poststed", "landkode", "land")
+ADDRESS_COLUMNS = ("identifier", *ADDRESS_FIELDS)
 DIRECTORY_COLUMNS = ("identifier", "name", *ADDRESS_FIELDS)
 
 # The register's name for the organisation number, and the prefix of its business address columns.

@@ -4,7 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
+# Streaming state on local disk instead of the heap, with only its changes uploaded per batch.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -14,10 +20,6 @@ SETTINGS = {
     # Unlike the default INT96, these timestamps have statistics by which filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression slows planning severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

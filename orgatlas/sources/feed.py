@@ -11,11 +11,21 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orgatlas.sources.files import FileSystem
+from orgatlas.sources.large_files import read_in_pieces
+
 # The task function below travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+MAX_WHOLE_FILE_BYTES = 64 * 1024 * 1024
+
+_WHOLE_FILES = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary",
+    "recursiveFileLookup": "true",
+}
 # `17.csv`, or the one file inside `file_id=17/`.
-_FILE_ID = r"[/=](-?[0-9]+)(?:\.csv|/part-[^/]*)\z"
+_FILE_ID = r"(?:/(?=[^/]*\.csv\z)|/file_id=)(-?[0-9]+)(?:\.csv|/[^/]*)\z"
 
 
 def land_files(files: DataFrame, folder: str) -> None:
@@ -24,7 +34,9 @@ def land_files(files: DataFrame, folder: str) -> None:
     Spark does not see files of zero bytes, so empty content lands as one blank line.
     """
     files = files.select("file_id", "content")
-    mount_path = _mount_path(files.sparkSession, folder)
+    file_system = FileSystem(files.sparkSession, folder)
+    file_system.make_folder(folder)
+    mount_path = file_system.mount_path(folder)
     if mount_path is None:
         land_through_spark(files, folder)
     else:
@@ -40,33 +52,38 @@ def land_through_spark(files: DataFrame, folder: str) -> None:
     files.write.mode("append").partitionBy("file_id").text(folder, lineSep="\r\n")
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed files, one row each: `file_id`, `content`."""
-    return _with_file_id(spark.read.text(folder, wholetext=True, recursiveFileLookup=True))
+def read_files(
+    spark: SparkSession, folder: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The landed files as documents: `file_id`, `records_before`, `content`.
+
+    A file is one document, unless it is so large that many tasks should share it. It then comes
+    in pieces, and `records_before` counts the file's records in the earlier ones.
+    """
+    files = spark.read.load(folder, **_WHOLE_FILES)
+    is_large = F.col("length") > max_whole_bytes
+    documents = _as_documents(files.where(~is_large))
+    # Spark holds the list of all files already, so these names are no more than that.
+    large = [row.path for row in files.where(is_large).select("path").collect()]
+    if large:
+        documents = documents.unionByName(read_in_pieces(spark, large))
+    return _with_file_id(documents)
 
 
 def stream_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The same rows as `read_files`, as a stream that follows the folder."""
-    reader = spark.readStream.options(**options)
-    return _with_file_id(reader.text(folder, wholetext=True, recursiveFileLookup=True))
-
-
-def _with_file_id(texts: DataFrame) -> DataFrame:
-    path = F.col("_metadata.file_path")
-    file_id = F.coalesce(
-        F.regexp_extract(path, _FILE_ID, 1).try_cast("bigint"),
-        F.raise_error(F.concat(F.lit("feed files must be named <number>.csv: "), path)),
-    )
-    return texts.select(file_id.alias("file_id"), F.col("value").alias("content"))
-
-
-def _mount_path(spark: SparkSession, folder: str) -> str | None:
-    """Create the folder. Returns its plain path if it is on a mounted file system."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    file_system.mkdirs(path)
-    uri = file_system.makeQualified(path).toUri()
-    return uri.getPath() if uri.getScheme() == "file" else None
+    """Follow a landing folder as a stream of the same documents. Files are always read whole."""
+    return _with_file_id(_as_documents(spark.readStream.load(folder, **_WHOLE_FILES, **options)))
+
+
+def _as_documents(files: DataFrame) -> DataFrame:
+    return files.selectExpr("path", "0L AS records_before", "string(content) AS content")
+
+
+def _with_file_id(documents: DataFrame) -> DataFrame:
+    """A numbered file name gives its place in the download. Other names get a repeatable one."""
+    number = F.regexp_extract("path", _FILE_ID, 1).try_cast("bigint")
+    file_id = F.coalesce(number, F.xxhash64("path"))
+    return documents.select(file_id.alias("file_id"), "records_before", "content")
 
 
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,0 +1,81 @@
+"""Read CSV files that are too large for one task, although their fields may hold line breaks.
+
+Spark's CSV reader either splits a file or allows quoted line breaks. Here the file is split into
+physical lines, and a running count of quotes tells which of them begin a record.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orgatlas.functions.csv_text import csv_lines, is_readable
+from orgatlas.functions.numbers import ceil_div
+from orgatlas.operators.columns import union_by_name
+from orgatlas.operators.joins import spread_join
+from orgatlas.operators.ordering import OrderedGroups, sum_before
+from orgatlas.scratch import checkpoint, stage
+
+RECORDS_PER_PIECE = 10_000
+
+
+def read_in_pieces(
+    spark: SparkSession,
+    paths: Sequence[str],
+    separator: str = ";",
+    records_per_piece: int = RECORDS_PER_PIECE,
+) -> DataFrame:
+    """Cut files into small documents that repeat the header: `path`, `records_before`, `content`.
+
+    A file that breaks the syntax anywhere gives a single row with null content.
+    """
+    lines = _numbered_lines(spark, paths)
+    verdicts = stage(_verdicts(lines, separator))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
+    pieces = checkpoint(
+        lines.join(verdicts.where("readable"), "path", "left_semi")
+        .groupBy("path", ceil_div(F.greatest("record_no", F.lit(0)), records_per_piece).alias("piece"))
+        .agg(F.array_join(in_order, "").alias("text"))
+    )
+    # Piece 0 is the header. On its own it is a document without records.
+    headers = pieces.where("piece = 0").selectExpr("path", "text AS header")
+    documents = spread_join(pieces, headers, ["path"], ["piece"]).selectExpr(
+        "path",
+        f"greatest(piece - 1, 0) * {records_per_piece} AS records_before",
+        "if(piece = 0, header, header || text) AS content",
+    )
+    unreadable = verdicts.where("NOT readable").selectExpr("path", "0 AS records_before")
+    return union_by_name(documents, unreadable)
+
+
+def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each physical line with the `record_no` it belongs to, the header being number 0."""
+    lines = spark.read.text(list(paths), lineSep="\n").selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_size",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+        r"value || '\n' AS text",
+        """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
+    )
+    begins_record = F.expr(r"int(quotes_before % 2 = 0 AND text NOT IN ('\n', '\r\n'))")
+    counted = (
+        OrderedGroups.of(lines, ["path"], ["place"])
+        .measure(quotes_before=sum_before(F.col("quotes")))
+        .where(F.lit(True))
+        .measure(begun_before=sum_before(begins_record))
+    )
+    return counted.rows.withColumn("record_no", F.col("begun_before") + begins_record - 1)
+
+
+def _verdicts(lines: DataFrame, separator: str) -> DataFrame:
+    """Whether each file is `readable`. A line is checked alone, with any open quote supplied."""
+    opening = F.when(F.col("quotes_before") % 2 == 1, '"').otherwise(separator)
+    closing = F.expr("""if((quotes_before + quotes) % 2 = 1, '"', '')""")
+    well_formed = is_readable(csv_lines(F.concat(opening, "text", closing), separator))
+    # The reader hides whether the last line had its LF, and drops a byte-order mark of 3 bytes.
+    ends_in_lone_cr = F.expr(
+        r"endswith(max_by(text, place), '\r\n')"
+        " AND sum(octet_length(text)) - max(file_size) IN (1, -2)"
+    )
+    complete = F.expr("sum(quotes) % 2 = 0 AND max(record_no) >= 0") & ~ends_in_lone_cr
+    return lines.groupBy("path").agg((F.bool_and(well_formed) & complete).alias("readable"))

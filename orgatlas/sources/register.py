@@ -123,7 +123,7 @@ class RegisterClient:
 
 
 def land_answers(store: Store, client: RegisterClient, keys: DataFrame, waves: int = 2) -> DataFrame:
-    """Fetch the distinct `keys` that have no answer in the store yet; return all landed answers.
+    """The answers for the distinct `keys`, fetching only those that the store does not have yet.
 
     The keys go out in `waves` that are committed one by one, so a run that is stopped and started
     again repeats at most one wave. Reading the result makes no request.
@@ -131,10 +131,12 @@ def land_answers(store: Store, client: RegisterClient, keys: DataFrame, waves: i
     wave_of_key = F.pmod(F.xxhash64("identifier"), waves)
     with store.update() as update:
         pending = keys.select("identifier")
-        if ANSWERS in update:
+        is_resumed = ANSWERS in update
+        if is_resumed:
             pending = pending.join(update.read(ANSWERS), "identifier", "left_anti")
         pending = update.replace("requested_keys", pending)
     for wave in range(waves):
         with store.update() as update:
             update.append(ANSWERS, client.fetch(pending.where(wave_of_key == wave)))
-    return store.read(ANSWERS)
+    landed = store.read(ANSWERS)
+    return landed.join(keys, "identifier", "left_semi") if is_resumed else landed

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from orgatlas.operators.columns import conform
 from orgatlas.scratch import new_folder
+from orgatlas.sources.files import FileSystem
 
 
 class ReadBackError(RuntimeError):
@@ -120,8 +121,7 @@ class Store:
         """Open the store at `root`, or a new one in the cluster's shared folder."""
         self.spark = spark
         self.root = str(root or new_folder(spark, "store")).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = FileSystem(spark, self.root)
 
     def snapshot(self) -> Snapshot:
         """The tables as last committed."""
@@ -154,33 +154,29 @@ class Store:
         """Folders of past commits and stopped runs that the current snapshot does not use."""
         current = self.snapshot()
         in_use = {folder for entry in current.entries.values() for folder in entry["folders"]}
-        found = self._files.globStatus(self._path(f"{self.root}/*/v{'[0-9]' * 8}-*")) or []
-        names = [status.getPath().toString().rsplit("/", 2)[1:] for status in found]
+        paths = self._files.glob(f"{self.root}/*/v{'[0-9]' * 8}-*")
         return [
             f"{self.root}/{table}/{folder}"
-            for table, folder in names
+            for table, folder in (path.rsplit("/", 2)[1:] for path in paths)
             if f"{table}/{folder}" not in in_use and int(folder[1:9]) <= current.version
         ]
 
     def _last_commit(self) -> tuple[int, dict]:
-        commits = self._files.globStatus(self._path(f"{self.root}/_commits/*.json"))
-        if not commits:
+        last = self._files.last(f"{self.root}/_commits/*.json")
+        if last is None:
             return 0, {}
-        path = commits[len(commits) - 1].getPath()
-        stream = self._files.open(path)
-        try:
-            return int(path.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        manifest = json.loads(self._files.read(last))
+        return manifest["version"], manifest
 
     def _commit(self, update: Update) -> None:
-        manifest = {"properties": update.properties, "entries": update.entries}
-        draft = self._path(f"{self.root}/_commits/{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        manifest = {
+            "version": update.version,
+            "properties": update.properties,
+            "entries": update.entries,
+        }
+        draft = f"{self.root}/_commits/{uuid.uuid4().hex}.draft"
+        self._files.write(draft, json.dumps(manifest, indent=1).encode())
         try:
-            stream.write(json.dumps(manifest, indent=1).encode())
-        finally:
-            stream.close()
-        final = self._path(f"{self.root}/_commits/{update.version:08d}.json")
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise ConcurrentUpdateError(f"{self.root} already has a version {update.version}")
+            self._files.rename(draft, f"{self.root}/_commits/{update.version:08d}.json")
+        except FileExistsError as error:
+            raise ConcurrentUpdateError(f"{self.root} was changed by another writer") from error

@@ -1,13 +1,36 @@
 """What all streaming pipelines share: one commit per micro-batch, and restart without loss."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from orgatlas.session import STATE_STORE_SETTINGS
 from orgatlas.sources.store import Store, Update
 
 _LAST_BATCH = "last_batch"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_STARTING = Lock()
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for a query to copy as it starts, wherever the session has not made its own choice."""
+    # A batch of more than 32 files would otherwise be listed with one task per file.
+    listing = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+    defaults = STATE_STORE_SETTINGS | listing
+    with _STARTING:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, defaults[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 class StreamPipeline(ABC):
@@ -38,9 +61,10 @@ class StreamPipeline(ABC):
             self.prepare(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.store.root}/_stream")
-            .foreachBatch(self._commit_batch)
+            .foreachBatch(self.commit_batch)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _stream_defaults(stream.sparkSession):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""
@@ -50,7 +74,8 @@ class StreamPipeline(ABC):
             with self.store.update() as update:
                 self.apply(update.spark.createDataFrame([], self.prepare(stream).schema), update)
 
-    def _commit_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply a batch in one commit, unless the store has it already."""
         if batch_id <= self.store.snapshot().properties.get(_LAST_BATCH, -1):
             # Stateful operators save their state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()

@@ -1,11 +1,11 @@
 """Streams over the register's responses."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orgatlas.functions.times import DAY, micros_between
 from orgatlas.operators.columns import union_by_name
-from orgatlas.operators.joins import spread_join
+from orgatlas.operators.joins import look_up
 from orgatlas.operators.ordering import OrderedGroups, following, sum_before
 from orgatlas.operators.sequences import as_of_join
 from orgatlas.plans.addresses import own_addresses
@@ -15,9 +15,9 @@ from orgatlas.plans.lookups import TIME_ORDER, is_found, is_transient
 from orgatlas.plans.participants import candidates, identified
 from orgatlas.schemas import ADDRESS_FIELDS, DIRECTORY_COLUMNS
 from orgatlas.scratch import checkpoint
-from orgatlas.sources.store import Store, Update
+from orgatlas.sources.store import Snapshot, Store, Update
 from orgatlas.streaming.base import StreamPipeline
-from orgatlas.streaming.tables import EventLog, KeyedTable, MergedTable
+from orgatlas.streaming.tables import Arrivals, EventLog, KeyedTable, MergedTable
 
 FAILURES_PER_ALERT = 3
 
@@ -55,9 +55,9 @@ class DirectoryEnrichment(StreamPipeline):
 class LookupHealth(StreamPipeline):
     """Counts lookups and failures in periods of an hour that start every quarter of an hour.
 
-    Copies are dropped and periods kept in Spark's state store. By default a row counts however
-    late it is, so that state only grows; use RocksDB for it, as `orgatlas.session` does. A
-    `max_delay` such as `"14 days"` lets older state go, and ignores rows later than that.
+    Copies are dropped and periods kept in Spark's state store, on disk. By default a row counts
+    however late it is, so that state only grows. A `max_delay` such as `"14 days"` lets older
+    state go, and ignores rows that are later than that.
     """
 
     table = KeyedTable("periods", ("period_start",))
@@ -117,17 +117,15 @@ class ChangeLookupMatch(StreamPipeline):
         )
 
     def apply(self, batch: DataFrame, update: Update) -> None:
-        new, days = self.log.record(update, batch)
-        nearby = self.log.on_days(update, {day + shift for day in days for shift in (-1, 0, 1)})
-        notices = checkpoint(
-            nearby.where("is_notice")
-            .join(new, "identifier", "left_semi")
-            .selectExpr("id AS change_id", "identifier", "at AS changed_at")
+        new = self.log.record(update, batch)
+        nearby = self.log.on_days(update, {day + step for day in new.days for step in (-1, 0, 1)})
+        touched = new.rows.selectExpr("identifier", "true AS touched").distinct()
+        events = look_up(nearby, touched, new.at_most, "identifier", ["id"]).where("touched")
+        notices = events.where("is_notice").selectExpr(
+            "id AS change_id", "identifier", "at AS changed_at"
         )
-        lookups = (
-            nearby.where("NOT is_notice")
-            .join(notices, "identifier", "left_semi")
-            .selectExpr("identifier", "at AS fetched_at", "id AS response_id", "status")
+        lookups = events.where("NOT is_notice").selectExpr(
+            "identifier", "at AS fetched_at", "id AS response_id", "status"
         )
         paired = as_of_join(notices, lookups, "identifier", "changed_at", TIME_ORDER, forward=True)
         in_time = micros_between("changed_at", "match.fetched_at") <= DAY
@@ -138,6 +136,11 @@ class ChangeLookupMatch(StreamPipeline):
         return matches.select("*", "match.response_id", "match.fetched_at", "match.status").drop("match")
 
 
+def _moment() -> Column:
+    """A lookup's place in time, with ties broken."""
+    return F.struct(*TIME_ORDER).alias("moment")
+
+
 def failure_runs(lookups: DataFrame, alert_at: int = FAILURES_PER_ALERT) -> DataFrame:
     """The runs of consecutive transient lookups among distinct (identifier, moment, transient).
 
@@ -175,23 +178,30 @@ class FailureAlerts(StreamPipeline):
         return stream.select("identifier", *TIME_ORDER, is_transient().alias("transient"))
 
     def apply(self, batch: DataFrame, update: Update) -> None:
-        moment = F.struct(*TIME_ORDER).alias("moment")
-        new, days = self.log.record(update, batch)
-        if self.table.name not in update:
-            self.table.upsert(update, failure_runs(new.select("identifier", moment, "transient")))
-            return
-        starts = new.groupBy("identifier").agg(F.min(moment).alias("start"))
+        new = self.log.record(update, batch)
+        lookups, reopened = new.rows, None
+        if new.days and self.table.name in update:
+            lookups, reopened = self._affected_by(new, update)
+        timeline = lookups.select("identifier", _moment(), "transient")
+        self.table.upsert(update, failure_runs(timeline), withdrawn=reopened)
+
+    def _affected_by(self, new: Arrivals, tables: Snapshot) -> tuple[DataFrame, DataFrame]:
+        """The logged lookups to go through again, and the runs that this reopens."""
+
+        def with_start(rows: DataFrame, moments: DataFrame, spread_by: str) -> DataFrame:
+            starts = moments.groupBy("identifier").agg(F.min("moment").alias("start"))
+            return look_up(rows, starts, new.at_most, "identifier", [spread_by])
+
+        arrived = new.rows.select("identifier", _moment())
         reopened = checkpoint(
-            spread_join(self.table.read(update), starts, ["identifier"], ["opened"])
-            .where("closed IS NULL OR closed > start")
+            with_start(self.table.read(tables), arrived, "opened")
+            .where("start IS NOT NULL AND (closed IS NULL OR closed > start)")
             .select("identifier", "opened")
         )
-        starts = starts.union(reopened).groupBy("identifier").agg(F.min("start").alias("start"))
         # Whatever a reopened run holds from before the batch's first day is a failure.
-        recent = self.log.since(update, min(days, default=0), or_where="transient")
-        lookups = recent.select("identifier", moment, "transient")
-        affected = spread_join(lookups, starts, ["identifier"], ["moment"]).where("moment >= start")
-        self.table.upsert(update, failure_runs(affected.drop("start")), withdrawn=reopened)
+        recent = self.log.since(tables, min(new.days), or_where="transient")
+        lookups = with_start(recent, arrived.union(reopened), "response_id")
+        return lookups.where(_moment() >= F.col("start")), reopened
 
     def result(self) -> DataFrame:
         return self.table.read(self.store.snapshot()).where("raised IS NOT NULL").selectExpr(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orgatlas.operators.columns import union_by_name
 from orgatlas.operators.dedup import last_per_key
+from orgatlas.parallel import concurrently
 from orgatlas.plans.history import CHANGE_ORDER, is_removal
 from orgatlas.plans.participants import FILE_ORDER, identified, screen_records
 from orgatlas.schemas import FLAG, UNMARKED
@@ -35,9 +36,13 @@ class FeedIngest(StreamPipeline):
 
     def apply(self, batch: DataFrame, update: Update) -> None:
         records = checkpoint(batch)
-        update.append(QUARANTINE, records.where("problem IS NOT NULL"))
         usable = records.where("problem IS NULL").withColumn("n_records", F.lit(1))
-        self.table.add(update, _first_records(usable))
+        left_out = records.where("problem IS NOT NULL").hint("rebalance")
+        concurrently(
+            update.spark,
+            lambda: self.table.add(update, _first_records(usable)),
+            lambda: update.append(QUARANTINE, left_out),
+        )
 
     def result(self) -> DataFrame:
         return self.table.read(self.store.snapshot()).drop("record_no")
@@ -64,14 +69,17 @@ class ParticipantChanges(StreamPipeline):
         self.initial = initial
 
     def apply(self, batch: DataFrame, update: Update) -> None:
-        update.append(QUARANTINE, batch.where("identifier IS NULL"))
         changes = identified(batch).select(
             "identifier", *CHANGE_ORDER, "name", FLAG, is_removal().alias("removed")
         )
         rows = last_per_key(changes, ["identifier"], CHANGE_ORDER)
         if self.table.name not in update:
             rows = union_by_name(rows, identified(self.initial))
-        self.table.add(update, rows)
+        concurrently(
+            update.spark,
+            lambda: self.table.add(update, rows),
+            lambda: update.append(QUARANTINE, batch.where("identifier IS NULL")),
+        )
 
     def result(self) -> DataFrame:
         return (

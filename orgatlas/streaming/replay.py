@@ -6,12 +6,15 @@ part after the first is a restart from the checkpoint.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orgatlas.parallel import concurrently
 from orgatlas.scratch import new_folder
 from orgatlas.sources.feed import land_files, stream_files
+from orgatlas.sources.files import FileSystem
 from orgatlas.streaming.base import StreamPipeline
 
 DELIVERIES = 3
@@ -36,24 +39,33 @@ class Inbox:
             rest = rest.where(self.arrival >= start)
         return [*parts, rest]
 
-    def deliver(self, rows: DataFrame) -> None:
-        """Let some rows arrive."""
-        rows.write.mode("append").parquet(self.folder)
+    def write(self, rows: DataFrame, number: int) -> None:
+        """Prepare a delivery under a name that the stream ignores."""
+        self._write(rows, f"{self.folder}/_{number}")
+
+    def release(self, number: int) -> None:
+        """Let a prepared delivery arrive."""
+        files = FileSystem(self.table.sparkSession, self.folder)
+        files.rename(f"{self.folder}/_{number}", f"{self.folder}/{number}")
 
     def stream(self) -> DataFrame:
         """Follow the folder."""
-        return self.table.sparkSession.readStream.schema(self.table.schema).parquet(self.folder)
+        reader = self.table.sparkSession.readStream.schema(self.table.schema)
+        return reader.parquet(self.folder, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
 
 
 class FeedInbox(Inbox):
     """A folder in which the rows of a table of feed files land as the CSV files they were."""
 
-    def deliver(self, rows: DataFrame) -> None:
-        land_files(rows, self.folder)
-
     def stream(self) -> DataFrame:
         return stream_files(self.table.sparkSession, self.folder)
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        land_files(rows, folder)
+
 
 def replay(
     pipeline: StreamPipeline,
@@ -62,8 +74,14 @@ def replay(
     deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Deliver all rows and return the pipeline's result. `combine` makes one stream of several."""
-    for parts in zip(*(inbox.parts(deliveries) for inbox in inboxes)):
-        for inbox, rows in zip(inboxes, parts):
-            inbox.deliver(rows)
+    writes = [
+        partial(inbox.write, rows, number)
+        for inbox in inboxes
+        for number, rows in enumerate(inbox.parts(deliveries))
+    ]
+    concurrently(pipeline.store.spark, *writes)
+    for number in range(deliveries):
+        for inbox in inboxes:
+            inbox.release(number)
         pipeline.catch_up(combine(*(inbox.stream() for inbox in inboxes)))
     return pipeline.result()

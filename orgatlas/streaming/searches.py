@@ -48,17 +48,17 @@ class SearchSessions(StreamPipeline):
         )
 
     def apply(self, batch: DataFrame, update: Update) -> None:
-        new, days = self.log.record(update, batch)
+        new = self.log.record(update, batch)
         half_hour = period_number("received_at", SESSION_GAP).alias("half_hour")
-        spans = new.groupBy("caller_id", half_hour).agg(
+        spans = new.rows.groupBy("caller_id", half_hour).agg(
             F.min("received_at").alias("started_at"),
             F.max("received_at").alias("ended_at"),
             F.count("*").alias("n_requests"),
             F.count_if("unfiltered").alias("n_unfiltered"),
         )
         spans, reopened = spans.drop("half_hour"), None
-        if days and self.table.name in update:
-            in_reach = F.col("ended_at") >= F.timestamp_micros(F.lit(min(days) * DAY - SESSION_GAP))
+        if new.days and self.table.name in update:
+            in_reach = F.col("ended_at") >= F.timestamp_micros(F.lit(min(new.days) * DAY - SESSION_GAP))
             recent = self.table.read(update).where(in_reach)
             reopened = checkpoint(recent.join(spans, "caller_id", "left_semi"))
             spans = spans.unionByName(reopened)
@@ -86,7 +86,7 @@ class IdentifierAnswers(StreamPipeline):
     def apply(self, batch: DataFrame, update: Update) -> None:
         if "directory" not in update:
             update.replace("directory", self.directory)
-        new, _ = self.log.record(update, batch)
+        new = self.log.record(update, batch).rows
         update.append("answers", answer_by_identifier(new, update.read("directory")))
 
     def result(self) -> DataFrame:

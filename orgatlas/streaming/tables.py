@@ -67,6 +67,15 @@ class KeyedTable:
         return MergedTable(self.name, current, self.compact_after)
 
 
+@dataclass(frozen=True)
+class Arrivals:
+    """A batch's new events, of which there are `at_most` so many, and the days that it touches."""
+
+    rows: DataFrame
+    at_most: int
+    days: list[int]
+
+
 @dataclass(frozen=True)
 class EventLog:
     """Every event seen so far, once, ordered by its UTC day so that a batch reads only its own days.
@@ -78,14 +87,18 @@ class EventLog:
     keys: tuple[str, ...]
     time: str
 
-    def record(self, update: Update, events: DataFrame) -> tuple[DataFrame, list[int]]:
-        """Log the events not seen before. Returns them, and the days that the batch touches."""
-        dated = events.distinct().withColumn("_day", period_number(self.time, DAY))
-        unseen, measured = settle(dated, days=F.to_json(F.collect_set("_day")))
+    def record(self, update: Update, events: DataFrame) -> Arrivals:
+        """Log the events that have not been seen before."""
+        unseen, measured = settle(
+            events.distinct().withColumn("_day", period_number(self.time, DAY)),
+            days=F.to_json(F.collect_set("_day")),
+            n_rows=F.count("*"),
+        )
         days = json.loads(measured["days"])
         if self.name in update:
             unseen = unseen.join(self.on_days(update, days), list(self.keys), "left_anti")
-        return update.append(self.name, unseen.sortWithinPartitions("_day")).drop("_day"), days
+        logged = update.append(self.name, unseen.sortWithinPartitions("_day"))
+        return Arrivals(logged.drop("_day"), measured["n_rows"], days)
 
     def on_days(self, tables: Snapshot, days: Collection[int]) -> DataFrame:
         """The events of those days, counted from the epoch."""

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from orgatlas.session import build_session
+from tests.awkward import awkward_tables
+from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +30,16 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def folders(spark, data_root, tmp_path_factory) -> dict[str, str]:
+    """Three data folders: the sample data, tables full of odd rows, and tables without rows."""
+    return {
+        "sample": str(data_root / "sf0.01"),
+        "awkward": write_inputs(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1)),
+        "empty": write_inputs(tmp_path_factory.mktemp("empty"), {}),
+    }
+
+
 @pytest.fixture(scope="session")
 def scattered(spark):
     """A session that treats small data as if it were large, far from the UTC time zone.

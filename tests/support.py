@@ -1,5 +1,6 @@
 """Helpers for comparing results and for writing small input folders."""
 
+import csv
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -10,10 +11,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from orgatlas.schemas import INPUT_SCHEMAS
+from orgatlas.schemas import DIRECTORY_COLUMNS, INPUT_SCHEMAS
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -31,6 +33,29 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_share(frame: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = Counter(row[0] for row in frame.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def part_files(folder: str | Path) -> list[Path]:
+    """The data files of an output, in the order of their names."""
+    return sorted(Path(folder).glob("part-*"))
+
+
+def csv_rows(folder: str | Path) -> list[tuple]:
+    """The records of a directory export, in order. Every file must have the header."""
+    rows = []
+    assert part_files(folder)
+    for path in part_files(folder):
+        with path.open(newline="", encoding="utf-8") as file:
+            header, *records = map(tuple, csv.reader(file, strict=True))
+        assert header == DIRECTORY_COLUMNS
+        rows += records
+    return rows
+
+
 def write_inputs(folder: Path, tables: Mapping[str, list[tuple]]) -> str:
     """A data folder with the given rows. Tables that are not given are empty. Needs a session."""
     folder.mkdir(parents=True, exist_ok=True)
