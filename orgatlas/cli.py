@@ -92,7 +92,9 @@ def _run(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     spark = build_session("refresh")
-    client = RegisterClient(options.url, connections=options.connections, pause_seconds=options.pause)
+    client = RegisterClient(
+        options.url, connections=options.connections, pause_seconds=options.pause
+    )
     run = refresh(
         Store(spark, options.store),
         first_records(read_files(spark, options.feed)),

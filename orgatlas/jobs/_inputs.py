@@ -8,7 +8,7 @@ from orgatlas.parallel import concurrently
 from orgatlas.pipelines.refresh import LookUp
 from orgatlas.plans.directory import directory
 from orgatlas.plans.lookups import answers_for, latest
-from orgatlas.scratch import checkpoint, new_folder
+from orgatlas.scratch import checkpoint, working_folder
 from orgatlas.sources.feed import land_files, read_files
 from orgatlas.sources.register import RecordedTransport, RegisterClient, request_url
 from orgatlas.sources.store import Store
@@ -29,7 +29,7 @@ def read_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the archived download as CSV files, and read those."""
-    folder = new_folder(spark, "landing")
+    folder = working_folder(spark, "landing")
     land_files(read_table(spark, data_dir, "feed_files"), folder)
     return read_files(spark, folder)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orgatlas.functions.encoders import html_row
 from orgatlas.jobs._inputs import read_directory, read_stored
 from orgatlas.operators.ordering import numbered
-from orgatlas.pipelines.publishing import publish_differences
+from orgatlas.pipelines.publishing import publish_differences, publish_labels
 from orgatlas.plans.directory import after_refresh, differences, in_export_order
 from orgatlas.plans.reports import mailing_labels
 from orgatlas.schemas import DIRECTORY_COLUMNS
@@ -15,7 +15,9 @@ from orgatlas.sources.store import Store
 from orgatlas.sources.tables import read_tables
 
 
-def directory_export_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def directory_export_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Export the directory as CSV, sorted by identifier; returns the records as they were written.
 
     The export goes live only if its files parse back to the directory.
@@ -52,13 +54,12 @@ def directory_delta_export(
 ) -> DataFrame:
     """Export only the rows that a full refresh would add to the directory or withdraw from it."""
     new = after_refresh(*read_tables(spark, data_dir, "participant_feed", "register_responses"))
-    return publish_differences(Store(spark, output), differences(read_directory(spark, data_dir), new))
+    changed = differences(read_directory(spark, data_dir), new)
+    return publish_differences(Store(spark, output), changed)
 
 
 def mailing_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Address labels for the directory, a folder per country, in batches of 500 by postcode."""
     labels = mailing_labels(*read_stored(spark, data_dir))
-    with Store(spark, output).export("mailing_labels_csv") as folder:
-        in_order = labels.sortWithinPartitions("landkode", "batch_no", "place")
-        exports.write_csv(in_order, folder, by=["landkode"])
+    publish_labels(Store(spark, output), labels)
     return labels

@@ -10,7 +10,7 @@ from orgatlas.sources.tables import read_table, read_tables
 
 
 def mark_sanitized(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Mark every stored participant that has a stored address, so that it shows in the directory."""
+    """Mark every stored participant that has a stored address, so it shows in the directory."""
     store = live_store(spark, data_dir, output, PARTICIPANTS)
     return maintenance.mark_participants(store, read_table(spark, data_dir, "stored_addresses"))
 

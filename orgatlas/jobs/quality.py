@@ -8,7 +8,9 @@ from orgatlas.sources.store import Store
 from orgatlas.sources.tables import read_table, read_tables
 
 
-def feed_file_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def feed_file_validation(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """A verdict on each downloaded file before it is loaded; those not `ok` are quarantined."""
     files = read_table(spark, data_dir, "feed_files")
     with Store(spark, output).update() as update:
@@ -40,6 +42,12 @@ def postcode_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.postcode_problems(*read_tables(spark, data_dir, "stored_addresses", "postcodes"))
 
 
+def outdated_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored addresses that differ from the bulk extract's, found without spending a lookup."""
+    stored, units = read_tables(spark, data_dir, "stored_addresses", "register_units")
+    return quality.outdated_addresses(stored, units)
+
+
 def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the stored participants and addresses contradict each other."""
     return quality.integrity_issues(*read_stored(spark, data_dir))
@@ -56,6 +64,6 @@ def register_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def address_line_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored address line split into care-of name, street, house number, floor and post box."""
+    """Each stored address line split into care-of name, street, number, floor and post box."""
     stored = read_table(spark, data_dir, "stored_addresses")
     return address_lines.split_lines(stored.select("identifier", "adresse"))

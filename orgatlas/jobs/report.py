@@ -69,10 +69,11 @@ def lookup_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_reconciliation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Refresh the tables for all candidates and keep an audit of the rows at each of nine stages."""
+    """Refresh the tables for all candidates and keep an audit of the rows at each stage."""
     store = Store(spark, output)
     feed = read_table(spark, data_dir, "participant_feed")
-    run = refresh(store, participants.first_lines(feed), logged_answers(spark, data_dir), export=False)
+    listed = participants.first_lines(feed)
+    run = refresh(store, listed, logged_answers(spark, data_dir), export=False)
     return store.write("run_audit", stage_counts(feed, run))
 
 

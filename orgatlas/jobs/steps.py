@@ -59,7 +59,8 @@ def _without_dots(rows: DataFrame) -> DataFrame:
 
 def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three required columns of the landed `;`-separated files."""
-    return participants.scan_records(landed_feed(spark, data_dir)).select("identifier", "name", FLAG)
+    records = participants.scan_records(landed_feed(spark, data_dir))
+    return records.select("identifier", "name", FLAG)
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +171,9 @@ def rebuild_tables(spark: SparkSession, data_dir: str, output: str | None = None
         return load_participants(update, dedup_by_key(spark, data_dir))
 
 
-def append_with_defaults(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def append_with_defaults(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The stored participants plus the feed's newcomers, whose `sanitized` takes its default."""
     stored = _stored(spark, data_dir)
     newcomers = participants.identified(dedup_by_key(spark, data_dir)).join(
@@ -184,7 +187,7 @@ def append_with_defaults(spark: SparkSession, data_dir: str, output: str | None
 
 
 def append_or_create(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An address table that comes into being with the stored rows and grows by the looked-up ones."""
+    """An address table that the stored rows create and to which the looked-up ones are added."""
     with Store(spark).update() as update:
         update.append(ADDRESSES, read_table(spark, data_dir, "stored_addresses"))
         update.append(ADDRESSES, addresses.addresses_in(lookup_join(spark, data_dir)))
@@ -234,7 +237,8 @@ def _search_by(spark: SparkSession, data_dir: str, *filters: str) -> DataFrame:
     searches = read_table(spark, data_dir, "saved_searches").withColumns(
         {name: F.lit("") for name in search.FILTERS if name not in filters}
     )
-    return search.run_searches(searches.where(search.is_filtered()), read_directory(spark, data_dir))
+    filtered = searches.where(search.is_filtered())
+    return search.run_searches(filtered, read_directory(spark, data_dir))
 
 
 def search_postnummer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,6 @@ def score_unseen(
     if counted["n_positive"] in (0, counted["n_rows"]):
         mean = (counted["n_positive"] + 1) / (counted["n_rows"] + 2)
         return unseen.select(*columns, F.lit(mean).alias("score"))
-    # Rows with equal features and label become one weighted row before the repeated passes.
     training = rows.where("learn")
     vectorizer = CountVectorizer(
         inputCol="_traits",
@@ -68,5 +67,7 @@ def score_unseen(
         maxIter=15,
         tol=0.05,
     )
-    model = regression.fit(checkpoint(encoder.transform(training).groupBy("features", "label").count()))
+    # Rows with equal features and label become one weighted row before the repeated passes.
+    weighted = encoder.transform(training).groupBy("features", "label").count()
+    model = regression.fit(checkpoint(weighted))
     return model.transform(encoder.transform(unseen)).select(*columns, "score")

@@ -51,7 +51,7 @@ def link_lines(feed: DataFrame, units: DataFrame, min_score: float = MIN_SCORE)
 
 def _stem(name: str) -> Column:
     """A folded name without its legal form, which feeds often add, change or leave out."""
-    return F.regexp_replace(name, rf" (?:{'|'.join(LEGAL_FORMS)})\z", "")
+    return F.regexp_replace(name, rf"(?: (?:{'|'.join(LEGAL_FORMS)})){{1,2}}\z", "")
 
 
 def _best_guesses(strays: DataFrame, owners: DataFrame, min_score: float) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Predictions for organisations. Each returns the rows it did not learn from, with any true label."""
+"""Predictions for organisations. Each returns the rows it did not learn from, with any label."""
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
@@ -91,11 +91,13 @@ def industries(units: DataFrame) -> DataFrame:
     steps = [
         StringIndexer(inputCol="division", outputCol="label"),
         CountVectorizer(
-            inputCol="words", outputCol="features", minDF=min(3, counted["n_rows"]), binary=True
+            inputCol="words", outputCol="features", minDF=min(2, counted["n_rows"]), binary=True
         ),
         NaiveBayes(smoothing=0.3, probabilityCol="", rawPredictionCol=""),
     ]
     indexer, vectorizer, bayes = Pipeline(stages=steps).fit(named.where("learn")).stages
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_division", labels=indexer.labels)
+    naming = IndexToString(
+        inputCol="prediction", outputCol="predicted_division", labels=indexer.labelsArray[0]
+    )
     predicted = naming.transform(bayes.transform(vectorizer.transform(unseen)))
     return predicted.select(UNIT_NUMBER, "division", "predicted_division")

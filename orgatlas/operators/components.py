@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         merge, max_nodes = _best_neighbours(edges, step), 2 * measured["n_edges"]
         merges.append((merge, max_nodes))
-        for _ in ("a", "b"):
+        # Relabel one end and swap the ends, twice.
+        for _ in range(2):
             relabelled = look_up(edges.toDF("node", "b"), merge, max_nodes, "node", ["b"])
             edges = relabelled.selectExpr("b AS a", "component AS b")
     if not merges:
@@ -42,6 +43,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _best_neighbours(edges: DataFrame, step: int) -> DataFrame:
     """For each node, the first of itself and its neighbours in this step's order."""
-    ranked = [F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("id")) for end in ("a", "b")]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
-    return offers.groupBy("node").agg(F.min_by("best.id", "best.col1").alias("component"))
+    ranked = [
+        F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("id"))
+        for end in ("a", "b")
+    ]
+    offers = edges.select(
+        F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best")
+    )
+    return offers.groupBy("node").agg(F.min_by("best.id", "best.rank").alias("component"))

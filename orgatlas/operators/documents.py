@@ -48,7 +48,7 @@ def explode_records(split: DataFrame, separator: str = ";", keep_empty: bool = F
 
 
 def field_value(index: Column, missing: Sequence[str] = MISSING_TOKENS) -> Column:
-    """The value at a 0-based index of `fields`; null if the record is too short or it is missing."""
+    """The value at a 0-based index of `fields`; null if it is missing or the record too short."""
     return undouble_quotes(null_if_missing(F.get("fields", index), missing))
 
 

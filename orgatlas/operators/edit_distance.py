@@ -6,7 +6,9 @@ gives one join key. A key covers most of the text, so a word that many texts sha
 them candidates, and the number of keys does not depend on the length. No pair is missed.
 """
 
+import json
 from itertools import combinations, product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,14 @@ from orgatlas.parallel import fan_out
 MAX_EDITS = 2
 _SEGMENTS = 7
 
-_Layout = tuple[int, int, int, int]
+
+class _Layout(NamedTuple):
+    """The two segments that are left out, and by how many characters the edits grew each."""
+
+    i: int
+    j: int
+    grew_i: int = 0
+    grew_j: int = 0
 
 
 def near_matches(probes: DataFrame, probe: str, targets: DataFrame, target: str) -> DataFrame:
@@ -44,15 +53,15 @@ def near_matches(probes: DataFrame, probe: str, targets: DataFrame, target: str)
 
 
 def _layouts() -> tuple[list[_Layout], list[_Layout]]:
-    """For targets and for probes: the two segments left out, and how much each of them grew."""
+    """The layouts of targets and of probes. Adjacent segments are one gap, with one growth."""
     targets, probes = [], []
     for first, second in combinations(range(_SEGMENTS), 2):
-        targets.append((first, second, 0, 0))
+        targets.append(_Layout(first, second))
         if second == first + 1:
             growths = [(0, total) for total in range(-MAX_EDITS, MAX_EDITS + 1)]
         else:
             growths = product((-1, 0, 1), repeat=2)
-        probes.extend((first, second, *growth) for growth in growths)
+        probes.extend(_Layout(first, second, *growth) for growth in growths)
     return targets, probes
 
 
@@ -65,11 +74,14 @@ def _keys(rows: DataFrame, column: str, layouts: list[_Layout]) -> DataFrame:
     head = f"substring(text, 1, {cut('i')})"
     middle = f"substring(text, {cut('i + 1')} + grew_i + 1, {cut('j')} - {cut('i + 1')})"
     tail = f"substring(text, {cut('j + 1')} + grew_i + grew_j + 1)"
-    table = ", ".join(f"struct{layout}" for layout in layouts)
+    table = F.from_json(
+        F.lit(json.dumps([layout._asdict() for layout in layouts])),
+        "array<struct<i: int, j: int, grew_i: int, grew_j: int>>",
+    )
     return (
         fan_out(rows.select(F.col(column).alias("text")).distinct(), "text")
         .selectExpr("text", "bigint(length(text)) AS length")
-        .selectExpr("*", f"inline(array({table})) AS (i, j, grew_i, grew_j)")
+        .select("*", F.inline(table))
         .selectExpr("*", "length - grew_i - grew_j AS size")
         .selectExpr("xxhash64(text)", f"xxhash64(size, i, j, {head}, {middle}, {tail})")
     )

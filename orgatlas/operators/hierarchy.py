@@ -72,7 +72,7 @@ def totals_below(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
         return in_trees
 
     # Every node that leads into a loop is the direct child of exactly one parent that does.
-    looping = state.where("jump IS NOT NULL").select("node", "reached", "loop").join(parents, "node")
+    looping = parents.join(state.where("jump IS NOT NULL").drop(*weights), "node")
     members = looping.where("reached").select("node", "loop", "own")
     on_loops = joins.spread_join(members, looping.groupBy("loop").agg(*sums), ["loop"], ["node"])
     without_own = [(F.col(name) - F.col("own")[name]).alias(name) for name in weights]
@@ -90,7 +90,12 @@ def _hand_upwards(parents: DataFrame, weights: Sequence[str], n_rows: int) -> tu
     for step in count(1):
         ahead = state.selectExpr("node AS jump", "jump AS next_jump", "least AS loop")
         moved = joins.look_up(state.drop("loop"), ahead, n_rows, "jump", ["node"]).selectExpr(
-            "node", "next_jump AS jump", "least AS least_before", "loop", "false AS reached", *weights
+            "node",
+            "next_jump AS jump",
+            "least AS least_before",
+            "loop",
+            "false AS reached",
+            *weights,
         )
         handed = state.where("jump IS NOT NULL").selectExpr(
             "jump AS node", "true AS reached", *weights
@@ -100,7 +105,8 @@ def _hand_upwards(parents: DataFrame, weights: Sequence[str], n_rows: int) -> tu
             .groupBy("node")
             .agg(
                 *(F.max(name).alias(name) for name in ("jump", "least_before", "loop", "reached")),
-                *(F.sum(name).alias(name) for name in weights),
+                # On a loop the totals double at every step. They are not used, and may overflow.
+                *(F.try_sum(name).alias(name) for name in weights),
             )
             .where("least_before IS NOT NULL")
             .withColumn("least", F.least("least_before", "loop"))

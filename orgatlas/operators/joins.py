@@ -58,7 +58,7 @@ def spread_join(
 def look_up(
     many: DataFrame, table: DataFrame, table_rows: int, on: str, spread_by: Sequence[str]
 ) -> DataFrame:
-    """Left-join a table of a few numbers per row: broadcast if its counted rows allow, else spread."""
+    """Left-join a table of a few numbers per row: broadcast if its count allows, else spread."""
     if table_rows <= BROADCAST_ROWS:
         return many.join(F.broadcast(table), on, "left")
     return spread_join(many, table, [on], spread_by, "left")

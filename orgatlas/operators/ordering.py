@@ -122,8 +122,12 @@ class OrderedGroups:
         return self._rows.drop(_SLICE, _PLACE, _GROUP)
 
     def where(self, condition: Column) -> OrderedGroups:
-        """Keep some rows, to be measured again without another sort."""
-        return replace(self, _rows=checkpoint(self._rows.where(condition)))
+        """Keep some rows, which can be measured again without another sort."""
+        return replace(self, _rows=self._rows.where(condition))
+
+    def checkpoint(self) -> OrderedGroups:
+        """Compute the measures so far, so that further ones do not repeat them."""
+        return replace(self, _rows=checkpoint(self._rows))
 
     def measure(self, **measures: Measure) -> OrderedGroups:
         """Add a column for each measure."""
@@ -134,7 +138,7 @@ class OrderedGroups:
             carried = self._carried(measures)
             rows = rows.join(F.broadcast(carried), self._piece() == carried["_piece"], "left")
             parts = {name: [F.col(name), F.col("_carried")[name]] for name in measures}
-        piece = Window.partitionBy(_SLICE, *self._keys)
+        piece = Window.partitionBy(*self._keys, _SLICE)
         # Measures that look ahead sort backwards. They go first, so the rows end up ascending.
         for looks_ahead in (True, False):
             rows = rows.withColumns({
@@ -143,7 +147,7 @@ class OrderedGroups:
                 if measure.looks_ahead == looks_ahead
             })
         rows = rows.withColumns({name: measures[name].combine(parts[name]) for name in measures})
-        in_order = rows.sortWithinPartitions(_SLICE, *self._keys, _PLACE)
+        in_order = rows.sortWithinPartitions(*self._keys, _SLICE, _PLACE)
         return replace(self, _rows=in_order.drop("_piece", "_carried"))
 
     def _piece(self) -> Column:

@@ -9,7 +9,7 @@ import operator
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgatlas.functions.patterns import matches
@@ -32,7 +32,9 @@ def folded_values(patterns: Sequence[str]) -> Column:
     return F.struct(*(fold_ascii(name).alias(name) for name in patterns))
 
 
-def passes(filters: Column, folded: Column, numbers: Sequence[str], patterns: Sequence[str]) -> Column:
+def passes(
+    filters: Column, folded: Column, numbers: Sequence[str], patterns: Sequence[str]
+) -> Column:
     """Whether a row passes every non-null field of the `filters` struct."""
     tests = {name: F.col(name) == filters[name] for name in numbers}
     tests |= {name: matches(folded[name], filters[name]) for name in patterns}

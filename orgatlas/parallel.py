@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
@@ -21,5 +22,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def fan_out(rows: DataFrame, *by: str) -> DataFrame:
-    """Spread rows that are about to multiply. Adaptive execution would pack them by present size."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *by)
+    """Spread rows that are about to multiply. Adaptive execution packs them by present size."""
+    # Partitioning by the bare columns would be dropped as redundant after an aggregation by them.
+    return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*by))

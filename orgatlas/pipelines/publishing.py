@@ -10,7 +10,7 @@ from orgatlas.operators.columns import union_by_name
 from orgatlas.operators.ordering import OrderedGroups, sum_before, with_row_ids
 from orgatlas.parallel import concurrently, fan_out
 from orgatlas.plans.directory import EXPORT_ORDER
-from orgatlas.plans.search import interpret, run_searches
+from orgatlas.plans.search import is_rejected, run_searches
 from orgatlas.schemas import DIRECTORY_COLUMNS
 from orgatlas.scratch import checkpoint
 from orgatlas.sources import exports
@@ -19,14 +19,27 @@ from orgatlas.sources.store import Store
 ADDED = "directory_added_csv"
 WITHDRAWN = "directory_withdrawn_csv"
 ANSWERS = "search_answers"
+LABELS = "mailing_labels_csv"
 
 COPIES_PER_BLOCK = 100_000
 
 
+def publish_labels(store: Store, labels: DataFrame) -> None:
+    """Write mailing labels in order, a folder per country. Odd country codes share one folder."""
+    code = F.col("landkode")
+    country = F.when(code.rlike(r"\A[A-Z]{2}\z"), code).otherwise("other")
+    in_order = labels.withColumn("country", country).sortWithinPartitions(
+        "country", "landkode", "batch_no", "place"
+    )
+    with store.export(LABELS) as folder:
+        exports.write_csv(in_order, folder, by=["country"])
+
+
 def publish_differences(store: Store, differences: DataFrame) -> DataFrame:
-    """Write the rows to add and the rows to withdraw, each as often as it differs, as two exports."""
+    """Export the rows to add and the rows to withdraw, each as many times as it differs by."""
     differences = checkpoint(differences)
-    added, withdrawn = _repeated(differences, "n_new - n_old"), _repeated(differences, "n_old - n_new")
+    added = _repeated(differences, "n_new - n_old")
+    withdrawn = _repeated(differences, "n_old - n_new")
     with store.update() as update:
         concurrently(
             store.spark,
@@ -56,7 +69,9 @@ def publish_answers(store: Store, searches: DataFrame, directory: DataFrame) ->
     Returns one row per search, with figures taken from the files as read back. All searches of a
     format share one write, so the number of jobs does not grow with the number of searches.
     """
-    requests = interpret(searches).select("search_id", format_of("encoding").alias("format"), "rejected")
+    requests = searches.select(
+        "search_id", format_of("encoding").alias("format"), is_rejected().alias("rejected")
+    )
     accepted = requests.where("NOT rejected").drop("rejected")
     matches = with_row_ids(run_searches(searches, directory).join(accepted, "search_id"), "row_id")
     with store.update() as update:
@@ -90,7 +105,7 @@ def _write_answers(accepted: DataFrame, matches: DataFrame, folder: str) -> None
 
     def write_records(name: str, write: Callable) -> None:
         rows = matches.where(F.col("format") == name).orderBy("search_id", *order)
-        write(rows.select("search_id", *DIRECTORY_COLUMNS), f"{folder}/format={name}", ["search_id"])
+        write(rows.drop("format", "row_id"), f"{folder}/format={name}", by=["search_id"])
 
     def write_tables() -> None:
         tables = OrderedGroups.of(matches.where(is_html), ["search_id"], order)

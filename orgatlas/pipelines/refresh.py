@@ -100,15 +100,7 @@ def refresh(
         on_written(PARTICIPANTS)
         if seed_if_none:
             loaded = seed_flag_if_none(loaded, seed=seed).drop("seeded")
-
-        chosen = candidates(loaded)
-        if sample_size is not None:
-            chosen = checkpoint(draw(chosen, "identifier", sample_size, seed))
-        keys = chosen.select("identifier")
-        is_few = sample_size is not None and sample_size <= BROADCAST_ROWS
-        answers = look_up(F.broadcast(keys) if is_few else keys).select("identifier", "status", "body")
-        if is_few:
-            answers = checkpoint(answers)
+        chosen, answers = _look_up_candidates(loaded, look_up, sample_size, seed)
 
         parsed, cleaned = Observation(), Observation()
         records = body_records(answers).observe(parsed, F.count("*").alias("n"))
@@ -122,12 +114,28 @@ def refresh(
 
         last_steps = [lambda: update.replace(PARTICIPANTS, mark_sanitized(loaded, addresses))]
         if export:
-            report = with_names(loaded, addresses)
-            last_steps.append(lambda: write_csv(in_export_order(report), update.replace_export(REPORT)))
+            last_steps.append(lambda: _export_report(update, with_names(loaded, addresses)))
         concurrently(store.spark, *last_steps)
     return Refresh(update, parsed.get["n"], cleaned.get["n"])
 
 
+def _look_up_candidates(
+    participants: DataFrame, look_up: LookUp, sample_size: int | None, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """All candidates or a draw of them, and their answers."""
+    chosen = candidates(participants)
+    if sample_size is not None:
+        chosen = checkpoint(draw(chosen, "identifier", sample_size, seed))
+    keys, columns = chosen.select("identifier"), ["identifier", "status", "body"]
+    if sample_size is None or sample_size > BROADCAST_ROWS:
+        return chosen, look_up(keys).select(*columns)
+    return chosen, checkpoint(look_up(F.broadcast(keys)).select(*columns))
+
+
+def _export_report(update: Update, rows: DataFrame) -> None:
+    write_csv(in_export_order(rows), update.replace_export(REPORT))
+
+
 def stage_counts(feed: DataFrame, run: Refresh) -> DataFrame:
     """The number of rows at each stage of a refresh over all candidates: `stage`, `n_rows`."""
     participants = run.tables.read(PARTICIPANTS)

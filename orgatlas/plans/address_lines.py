@@ -60,6 +60,7 @@ def split_lines(addresses: DataFrame) -> DataFrame:
     parsed = addresses
     for columns in steps:
         parsed = parsed.withColumns(columns)
+    left_over = F.concat(F.array_except(pieces, F.array(place)), "_offices", "_notes")
     return parsed.select(
         *addresses.columns,
         "care_of",
@@ -67,5 +68,5 @@ def split_lines(addresses: DataFrame) -> DataFrame:
         F.replace(F.get(_all(place, _NUMBERED_STREET, 2), 0), F.lit(" ")).alias("house_number"),
         F.col("floor").cast("int"),
         "post_box",
-        _listed(F.concat(F.array_except(pieces, F.array(place)), "_offices", "_notes")).alias("remainder"),
+        _listed(left_over).alias("remainder"),
     )

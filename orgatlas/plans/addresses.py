@@ -77,9 +77,9 @@ def record_union(responses: DataFrame) -> DataFrame:
     """All records of all successful responses in one wide table of text, whatever their layout."""
     key, *address = ADDRESS_HEADERS
     responses = responses.select("response_id", "identifier", "status", "body")
-    records = strip_from_names(body_records(responses, [key, *FACT_HEADERS, *address]), ADDRESS_PREFIX)
+    records = body_records(responses, [key, *FACT_HEADERS, *address])
     # Copies are dropped after parsing, when the headers no longer have to be shuffled.
-    return records.select(
+    return strip_from_names(records, ADDRESS_PREFIX).select(
         "response_id", "record_no", "requested", key, *FACT_HEADERS, *ADDRESS_FIELDS
     ).distinct()
 
@@ -117,7 +117,12 @@ def discarded(responses: DataFrame) -> DataFrame:
     """What cleaning throws away from each identifier's latest response, with the `raw_body`."""
     screened = screen(latest(responses).withColumn("raw_body", F.col("body")))
     return screened.where(F.isnotnull("reason")).selectExpr(
-        "response_id", "record_no", "requested AS identifier", "reason", "missing_fields", "raw_body"
+        "response_id",
+        "record_no",
+        "requested AS identifier",
+        "reason",
+        "missing_fields",
+        "raw_body",
     )
 
 

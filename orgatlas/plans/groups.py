@@ -65,7 +65,7 @@ def lacking_below(candidates: DataFrame, units: DataFrame) -> DataFrame:
 
 
 def successors(responses: DataFrame) -> DataFrame:
-    """The identifiers that the register answers with another number, followed to the current one."""
+    """The identifiers that the register answers with another number, followed to the last one."""
     first_records = body_records(latest(found(responses)), [UNIT_NUMBER]).where("record_no = 1")
     links = checkpoint(
         first_records.select(
@@ -91,7 +91,8 @@ def address_clusters(units: DataFrame) -> DataFrame:
     tenancies = checkpoint(
         units.select(F.col(UNIT_NUMBER).alias("node"), F.explode(addresses).alias("address"))
         .where("address IS NOT NULL")
-        .select("node", "address.landkode", "address.postnummer", fold("address.adresse").alias("line"))
+        .withColumn("line", fold("address.adresse"))
+        .select("node", "address.landkode", "address.postnummer", "line")
     )
     place = ["landkode", "postnummer", "line"]
     stars = checkpoint(

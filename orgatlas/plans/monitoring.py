@@ -3,10 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orgatlas.functions.times import HOUR, period_number, utc_day, utc_week_start
+from orgatlas.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    micros_between,
+    period_number,
+    utc_day,
+    utc_week_start,
+)
 from orgatlas.operators.joins import look_up
-from orgatlas.operators.ordering import numbered
-from orgatlas.plans.lookups import found, is_found, is_transient
+from orgatlas.operators.ordering import OrderedGroups, following, numbered
+from orgatlas.plans.lookups import TIME_ORDER, found, is_found, is_transient
 
 MIN_LOOKUPS_PER_DOWN_HOUR = 3
 TRAILING_DAYS = 30
@@ -16,6 +24,7 @@ _SKETCH_BITS = 15
 # Percentiles are off by at most one place in this many.
 _PERCENTILE_ACCURACY = 5_000
 _PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
+_WAITS = {"up_to_a_minute": MINUTE, "up_to_an_hour": HOUR, "up_to_a_day": DAY}
 
 
 def outages(responses: DataFrame, min_lookups: int = MIN_LOOKUPS_PER_DOWN_HOUR) -> DataFrame:
@@ -50,6 +59,29 @@ def outages(responses: DataFrame, min_lookups: int = MIN_LOOKUPS_PER_DOWN_HOUR)
     return periods.join(affected, "outage").drop("outage")
 
 
+def retry_outcomes(responses: DataFrame) -> DataFrame:
+    """How often a transient failure was followed by a definite answer, by status and by wait.
+
+    `waited` is the time until the same identifier's next lookup, or `never` if there was none.
+    """
+    lookups = responses.select("identifier", *TIME_ORDER, "status").distinct()
+    timeline = OrderedGroups.of(lookups, ["identifier"], TIME_ORDER).measure(
+        next=following(F.struct("fetched_at", is_transient().alias("transient")))
+    )
+    wait = micros_between("fetched_at", "next.fetched_at")
+    waited = F.when(wait.isNull(), "never")
+    for label, limit in _WAITS.items():
+        waited = waited.when(wait <= limit, label)
+    return (
+        timeline.rows.where(is_transient())
+        .groupBy("status", waited.otherwise("longer").alias("waited"))
+        .agg(
+            F.count("*").alias("n_failures"),
+            F.count_if(~F.col("next.transient")).alias("n_recovered"),
+        )
+    )
+
+
 def distinct_lookups(responses: DataFrame) -> DataFrame:
     """Estimated numbers of organisations found each day and over the 30 days that end with it.
 
@@ -72,7 +104,7 @@ def distinct_lookups(responses: DataFrame) -> DataFrame:
 
 
 def latency_percentiles(responses: DataFrame) -> DataFrame:
-    """Approximate median and tail response times by UTC week and by whether the lookup succeeded."""
+    """Approximate median and tail response times by UTC week and by the lookup's success."""
     timed = responses.where("elapsed_ms IS NOT NULL").select(
         "response_id",
         utc_week_start("fetched_at").alias("week_start"),

@@ -53,7 +53,7 @@ def mismatches(participants: DataFrame, units: DataFrame) -> DataFrame:
 
 
 def similar_names(participants: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
-    """All pairs of participants whose names' trigram sets reach a Jaccard similarity of `threshold`.
+    """All pairs of participants whose names' trigrams reach a Jaccard similarity of `threshold`.
 
     Each distinct name is compared once, however many participants bear it.
     """

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from orgatlas.functions.csv_text import undouble_quotes
 from orgatlas.functions.numbers import has_nine_digits, passes_check_digit, to_number
+from orgatlas.functions.text import fold
 from orgatlas.operators.documents import explode_records, field_value, split_documents
 from orgatlas.operators.joins import with_group_totals
+from orgatlas.plans.addresses import unit_address
 from orgatlas.plans.lookups import found
 from orgatlas.plans.participants import REQUIRED_HEADERS, identified, is_lacking
-from orgatlas.schemas import ADDRESS_FIELDS, FLAG, MARKED, UNIT_NUMBER
+from orgatlas.schemas import ADDRESS_FIELDS, FLAG, HOME_COUNTRY, MARKED, UNIT_NUMBER
 from orgatlas.scratch import checkpoint
 
-HOME_COUNTRY = "NO"
-
 
 def file_verdicts(files: DataFrame) -> DataFrame:
     """One row per feed file: whether it can be loaded, its flawed records, and what it repeats."""
@@ -107,6 +107,29 @@ def postcode_problems(addresses: DataFrame, postcodes: DataFrame) -> DataFrame:
     )
 
 
+def outdated_addresses(addresses: DataFrame, units: DataFrame) -> DataFrame:
+    """Stored addresses that the bulk extract contradicts, with the business address it has instead.
+
+    `difference` is the first of `country`, `postcode` and `street` that differs. Case and spacing
+    do not count, and neither does a unit that is absent or has no complete address.
+    """
+    current = units.select(
+        F.col(UNIT_NUMBER).alias("identifier"), unit_address("forretningsadresse").alias("current")
+    ).where("current IS NOT NULL")
+    difference = (
+        F.when(F.col("landkode") != F.col("current.landkode"), "country")
+        .when(F.col("postnummer") != F.col("current.postnummer"), "postcode")
+        .when(fold("adresse") != fold("current.adresse"), "street")
+    )
+    compared = addresses.join(current, "identifier").select(
+        "identifier",
+        difference.alias("difference"),
+        *ADDRESS_FIELDS,
+        *(F.col(f"current.{name}").alias(f"current_{name}") for name in ADDRESS_FIELDS),
+    )
+    return compared.where("difference IS NOT NULL")
+
+
 def integrity_issues(participants: DataFrame, addresses: DataFrame) -> DataFrame:
     """Where the participant and address tables disagree: one row per identifier and `issue`."""
     held = (

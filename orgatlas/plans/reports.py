@@ -10,8 +10,7 @@ from orgatlas.operators.ordering import OrderedGroups, sum_before
 from orgatlas.operators.sampling import draw_stratified
 from orgatlas.plans.directory import marked, with_names
 from orgatlas.plans.participants import first_lines, identified, is_lacking
-from orgatlas.plans.quality import HOME_COUNTRY
-from orgatlas.schemas import CAPABILITIES, CAPABLE, UNIT_NUMBER
+from orgatlas.schemas import CAPABILITIES, CAPABLE, HOME_COUNTRY, UNIT_NUMBER
 
 TOP_EMPLOYERS = 10
 LABELS_PER_BATCH = 500
@@ -115,7 +114,7 @@ def top_employers(
     postcodes: DataFrame,
     top: int = TOP_EMPLOYERS,
 ) -> DataFrame:
-    """The directory's `top` organisations by employees in each county where they have an address."""
+    """The directory's `top` organisations by employees in each county they have an address in."""
     employers = units.selectExpr(f"{UNIT_NUMBER} AS identifier", "antall_ansatte").dropna()
     counties = (
         addresses.where(F.col("landkode") == HOME_COUNTRY)
@@ -146,11 +145,16 @@ def mailing_labels(
 ) -> DataFrame:
     """One label per organisation, sorted by country and postcode and cut into numbered batches."""
     preference = ["landkode", "postnummer", "adresse", "poststed", "land"]
-    one_each = with_names(marked(participants), first_per_key(addresses, ["identifier"], preference))
+    preferred = first_per_key(addresses, ["identifier"], preference)
+    one_each = with_names(marked(participants), preferred)
     digits = F.col("postnummer").cast("string")
     postcode = F.lpad(digits, F.greatest(F.length(digits), F.lit(4)), F.lit("0"))
     label = F.concat_ws(
-        "\n", F.coalesce("name", F.lit("")), "adresse", F.concat_ws(" ", postcode, "poststed"), "land"
+        "\n",
+        F.coalesce("name", F.lit("")),
+        "adresse",
+        F.concat_ws(" ", postcode, "poststed"),
+        "land",
     )
     labels = one_each.select("identifier", "landkode", "postnummer", label.alias("label"))
     in_order = OrderedGroups.of(labels, ["landkode"], ["postnummer", "identifier"])

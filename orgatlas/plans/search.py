@@ -114,13 +114,14 @@ def count_matches(requests: DataFrame, directory: DataFrame) -> DataFrame:
     Requests with equal filters are answered once. Searches by place alone, which are the broad
     ones, run against counts per place instead of against every row.
     """
+    weighted = directory.selectExpr("*", "1L AS n_rows", "identifier AS min_identifier")
     requests, rows = concurrently(
         requests.sparkSession,
         partial(checkpoint, interpret(requests.select("request_id", *FILTERS).distinct())),
-        partial(checkpoint, directory.selectExpr("*", "1L AS n_rows", "identifier AS min_identifier")),
+        partial(checkpoint, weighted),
     )
     by_place = reduce(
-        operator.and_, (F.isnull(f"filters.{name}") for name in FILTERS if name not in _PLACE_FILTERS)
+        operator.and_, (F.isnull(f"filters.{name}") for name in ("identifier", "name", "adresse"))
     )
     searches = (
         requests.where("NOT rejected")

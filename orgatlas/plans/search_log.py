@@ -20,7 +20,8 @@ FREQUENT_PERCENT = 1
 def _problem(argument: str) -> Column:
     value = F.col(argument)
     if argument in NUMBERS:
-        return F.when(~is_active(argument), "ignored").when(to_number(value).isNull(), "not_a_number")
+        is_number = to_number(value).isNotNull()
+        return F.when(~is_active(argument), "ignored").when(~is_number, "not_a_number")
     if argument in PATTERNS:
         return F.when(value.contains('"'), "quote")
     return F.when(~fold_ascii(value).isin(*FORMATS), "unknown_encoding")
@@ -30,7 +31,9 @@ def argument_problems(requests: DataFrame) -> DataFrame:
     """The arguments that do not do what their caller meant, or that try to break out of a quote."""
     checks = [
         F.struct(
-            F.lit(name).alias("argument"), F.col(name).alias("value"), _problem(name).alias("problem")
+            F.lit(name).alias("argument"),
+            F.col(name).alias("value"),
+            _problem(name).alias("problem"),
         )
         for name in (*FILTERS, "encoding")
     ]

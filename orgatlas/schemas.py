@@ -16,6 +16,9 @@ ADDRESS_FIELDS = ("adresse", "postnummer", "poststed", "landkode", "land")
 ADDRESS_COLUMNS = ("identifier", *ADDRESS_FIELDS)
 DIRECTORY_COLUMNS = ("identifier", "name", *ADDRESS_FIELDS)
 
+# The country that the official postcode list covers.
+HOME_COUNTRY = "NO"
+
 # The register's name for the organisation number, and the prefix of its business address columns.
 UNIT_NUMBER = "organisasjonsnummer"
 ADDRESS_PREFIX = "forretningsadresse."

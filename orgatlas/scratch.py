@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from orgatlas.sources.files import FileSystem
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`; only a local session may go without one."""
@@ -28,6 +30,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/orgatlas/{label}-{uuid.uuid4().hex}"
 
 
+def working_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder for intermediate files, which goes away when the application ends."""
+    folder = new_folder(spark, label)
+    FileSystem(spark, folder).make_temporary_folder(folder)
+    return folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, keeping their partitions and their order."""
     shared_folder(rows.sparkSession)
@@ -37,8 +46,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once, as a Parquet table, whose true size the optimizer can see."""
     spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
-    rows.write.parquet(folder)
+    folder = working_folder(spark, "stage")
+    rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,11 +1,11 @@
-"""A Spark session with the settings that suit these jobs. Results do not depend on them."""
+"""Spark sessions with the settings that suit these jobs. Results do not depend on them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 # Streaming state on local disk instead of the heap, with only its changes uploaded per batch.
-STATE_STORE_SETTINGS = {
+_STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -20,12 +20,30 @@ SETTINGS = {
     # Unlike the default INT96, these timestamps have statistics by which filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression slows planning severalfold.
+    # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    **_STATE_STORE,
 }
 
 
-def build_session(name: str = "orgatlas", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and `spark.checkpoint.dir` come from the cluster."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def streaming_session(spark: SparkSession) -> SparkSession:
+    """A session for a file stream: the settings of `spark`, over defaults for many small files."""
+    defaults = {
+        # A batch of more than 32 files would otherwise be listed with one task per file.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+            spark.sparkContext.defaultParallelism
+        ),
+        "spark.sql.files.openCostInBytes": "512k",
+        **_STATE_STORE,
+    }
+    session = spark.newSession()
+    for key, value in {**defaults, **spark.conf.getAll}.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session

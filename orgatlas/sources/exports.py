@@ -128,9 +128,9 @@ def read_html(
     """The rows of an HTML export. A cell that shows `None` is null."""
     files = _texts(spark, folder, by, whole=True)
     rows = F.regexp_extract_all("value", F.lit(r"(?s)<tr><th>[0-9]+</th><td>(.*?)</td></tr>"), 1)
-    cells = files.withColumn("row", F.explode(rows)).withColumn("cells", F.split("row", "</td><td>"))
+    cells = files.withColumn("row", F.explode(rows)).withColumn("row", F.split("row", "</td><td>"))
     values = [
-        encoders.html_unescape(F.nullif(F.get("cells", index), F.lit(encoders.HTML_NULL)))
+        encoders.html_unescape(F.nullif(F.get("row", index), F.lit(encoders.HTML_NULL)))
         .cast(field.dataType)
         .alias(field.name)
         for index, field in enumerate(schema)

@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orgatlas.session import streaming_session
 from orgatlas.sources.files import FileSystem
 from orgatlas.sources.large_files import read_in_pieces
 
@@ -19,6 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
+_BYTES_PER_TASK = 16 * 1024 * 1024
 _WHOLE_FILES = {
     "format": "binaryFile",
     "schema": "path string, modificationTime timestamp, length bigint, content binary",
@@ -62,9 +64,14 @@ def read_files(
     """
     files = spark.read.load(folder, **_WHOLE_FILES)
     is_large = F.col("length") > max_whole_bytes
-    documents = _as_documents(files.where(~is_large))
-    # Spark holds the list of all files already, so these names are no more than that.
-    large = [row.path for row in files.where(is_large).select("path").collect()]
+    cores = spark.sparkContext.defaultParallelism
+    # Spark holds the list of all files already, so the names of the large ones add little.
+    large, other_bytes = files.coalesce(cores).agg(
+        F.collect_list(F.when(is_large, F.col("path"))), F.sum(F.when(~is_large, F.col("length")))
+    ).first()
+    # Left alone, Spark gives a task no more than 32 files, however small they are.
+    n_tasks = max(cores, (other_bytes or 0) // _BYTES_PER_TASK)
+    documents = _as_documents(files.where(~is_large).coalesce(n_tasks))
     if large:
         documents = documents.unionByName(read_in_pieces(spark, large))
     return _with_file_id(documents)
@@ -72,7 +79,8 @@ def read_files(
 
 def stream_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """Follow a landing folder as a stream of the same documents. Files are always read whole."""
-    return _with_file_id(_as_documents(spark.readStream.load(folder, **_WHOLE_FILES, **options)))
+    files = streaming_session(spark).readStream.load(folder, **_WHOLE_FILES, **options)
+    return _with_file_id(_as_documents(files))
 
 
 def _as_documents(files: DataFrame) -> DataFrame:

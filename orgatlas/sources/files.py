@@ -16,6 +16,13 @@ class FileSystem:
         """Create a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(path))
 
+    def make_temporary_folder(self, path: str) -> None:
+        """Create a folder that does not exist yet, and have it removed when the JVM ends."""
+        if self._system.exists(self._path(path)):
+            raise FileExistsError(path)
+        self.make_folder(path)
+        self._system.deleteOnExit(self._path(path))
+
     def mount_path(self, path: str) -> str | None:
         """The operating system's name for the path; None on HDFS or an object store."""
         uri = self._system.makeQualified(self._path(path)).toUri()

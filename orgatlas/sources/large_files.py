@@ -32,9 +32,10 @@ def read_in_pieces(
     lines = _numbered_lines(spark, paths)
     verdicts = stage(_verdicts(lines, separator))
     in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
+    piece = ceil_div(F.greatest("record_no", F.lit(0)), records_per_piece)
     pieces = checkpoint(
         lines.join(verdicts.where("readable"), "path", "left_semi")
-        .groupBy("path", ceil_div(F.greatest("record_no", F.lit(0)), records_per_piece).alias("piece"))
+        .groupBy("path", piece.alias("piece"))
         .agg(F.array_join(in_order, "").alias("text"))
     )
     # Piece 0 is the header. On its own it is a document without records.
@@ -61,7 +62,7 @@ def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     counted = (
         OrderedGroups.of(lines, ["path"], ["place"])
         .measure(quotes_before=sum_before(F.col("quotes")))
-        .where(F.lit(True))
+        .checkpoint()
         .measure(begun_before=sum_before(begins_record))
     )
     return counted.rows.withColumn("record_no", F.col("begun_before") + begins_record - 1)

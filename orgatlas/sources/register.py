@@ -122,7 +122,9 @@ class RegisterClient:
                 time.sleep(self.pause_seconds)
 
 
-def land_answers(store: Store, client: RegisterClient, keys: DataFrame, waves: int = 2) -> DataFrame:
+def land_answers(
+    store: Store, client: RegisterClient, keys: DataFrame, waves: int = 2
+) -> DataFrame:
     """The answers for the distinct `keys`, fetching only those that the store does not have yet.
 
     The keys go out in `waves` that are committed one by one, so a run that is stopped and started

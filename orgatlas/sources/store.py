@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -52,10 +52,13 @@ class Snapshot:
         (folder,) = self.folders(name)
         return folder
 
+    def schema(self, name: str) -> StructType:
+        """A table's columns."""
+        return StructType.fromJson(self.entries[name]["schema"])
+
     def read(self, name: str) -> DataFrame:
         """A table in full."""
-        schema = StructType.fromJson(self.entries[name]["schema"])
-        return self.spark.read.schema(schema).parquet(*self.folders(name))
+        return self.spark.read.schema(self.schema(name)).parquet(*self.folders(name))
 
 
 class Update(Snapshot):
@@ -79,8 +82,7 @@ class Update(Snapshot):
         With `verify`, the number of rows read back must equal the number written.
         """
         if name in self:
-            entry = self.entries[name]
-            rows = conform(rows, StructType.fromJson(entry["schema"]), entry["defaults"])
+            rows = conform(rows, self.schema(name), self.entries[name]["defaults"])
         else:
             self.create(name, rows.schema)
         folder = self._add_folder(name)
@@ -104,6 +106,12 @@ class Update(Snapshot):
             self.entries[name]["schema"] = read_back.drop(*hidden).schema.jsonValue()
         return read_back
 
+    def compact(self, name: str, count: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the table's last `count` appends as one, passing their rows through `merge`."""
+        rows = self.spark.read.schema(self.schema(name)).parquet(*self.folders(name)[-count:])
+        del self.entries[name]["folders"][-count:]
+        self.append(name, merge(rows))
+
     def replace_export(self, name: str) -> str:
         """A folder to write an export to. It takes the earlier export's place on commit."""
         self.entries[name] = {"folders": []}

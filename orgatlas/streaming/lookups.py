@@ -1,5 +1,7 @@
 """Streams over the register's responses."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +17,9 @@ from orgatlas.plans.lookups import TIME_ORDER, is_found, is_transient
 from orgatlas.plans.participants import candidates, identified
 from orgatlas.schemas import ADDRESS_FIELDS, DIRECTORY_COLUMNS
 from orgatlas.scratch import checkpoint
-from orgatlas.sources.store import Snapshot, Store, Update
+from orgatlas.sources.store import Store, Update
 from orgatlas.streaming.base import StreamPipeline
-from orgatlas.streaming.tables import Arrivals, EventLog, KeyedTable, MergedTable
+from orgatlas.streaming.tables import EventLog, KeyedTable, StreamTable
 
 FAILURES_PER_ALERT = 3
 
@@ -35,7 +37,7 @@ class DirectoryEnrichment(StreamPipeline):
     Failed and empty responses take nothing away.
     """
 
-    table = MergedTable("report", lambda rows: _from_latest_response(rows.distinct()))
+    table = StreamTable("report", lambda rows: _from_latest_response(rows.distinct()))
 
     def __init__(self, store: Store, participants: DataFrame):
         super().__init__(store)
@@ -60,7 +62,7 @@ class LookupHealth(StreamPipeline):
     state go, and ignores rows that are later than that.
     """
 
-    table = KeyedTable("periods", ("period_start",))
+    table = KeyedTable("periods", ["period_start"])
 
     def __init__(self, store: Store, max_delay: str | None = None):
         super().__init__(store)
@@ -102,17 +104,23 @@ class ChangeLookupMatch(StreamPipeline):
     days. A match can only get earlier, so the best of all batches is the answer.
     """
 
-    log = EventLog("events", ("is_notice", "id"), "at")
-    table = MergedTable("matches", _earliest_matches)
+    log = EventLog("events", ["is_notice", "id"], "at")
+    table = StreamTable("matches", _earliest_matches)
 
     @staticmethod
     def events(changes: DataFrame, responses: DataFrame) -> DataFrame:
         """The one stream that this pipeline takes, made of the two."""
         notices = identified(changes).where(reports_lacking())
         return union_by_name(
-            notices.selectExpr("true AS is_notice", "change_id AS id", "identifier", "changed_at AS at"),
+            notices.selectExpr(
+                "true AS is_notice", "change_id AS id", "identifier", "changed_at AS at"
+            ),
             responses.selectExpr(
-                "false AS is_notice", "response_id AS id", "identifier", "fetched_at AS at", "status"
+                "false AS is_notice",
+                "response_id AS id",
+                "identifier",
+                "fetched_at AS at",
+                "status",
             ),
         )
 
@@ -133,7 +141,8 @@ class ChangeLookupMatch(StreamPipeline):
 
     def result(self) -> DataFrame:
         matches = self.table.read(self.store.snapshot())
-        return matches.select("*", "match.response_id", "match.fetched_at", "match.status").drop("match")
+        lookup = ("match.response_id", "match.fetched_at", "match.status")
+        return matches.select("change_id", "identifier", "changed_at", *lookup)
 
 
 def _moment() -> Column:
@@ -150,7 +159,7 @@ def failure_runs(lookups: DataFrame, alert_at: int = FAILURES_PER_ALERT) -> Data
     timeline = OrderedGroups.of(lookups, ["identifier"], ["moment"]).measure(
         position=sum_before(1), closed=following(F.when(~F.col("transient"), F.col("moment")))
     )
-    failures = timeline.where(F.col("transient")).rows
+    failures = timeline.where(F.col("transient")).checkpoint().rows
     runs = failures.groupBy("identifier", "closed").agg(
         F.min("moment").alias("opened"),
         F.count("*").alias("n_failures"),
@@ -171,37 +180,33 @@ class FailureAlerts(StreamPipeline):
     not ended before its rows, and works out the identifier's runs again from there on.
     """
 
-    log = EventLog("lookups", ("response_id",), "fetched_at")
-    table = KeyedTable("failure_runs", ("identifier", "opened"))
+    log = EventLog("lookups", ["response_id"], "fetched_at")
+    table = KeyedTable("failure_runs", ["identifier", "opened"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("identifier", *TIME_ORDER, is_transient().alias("transient"))
 
     def apply(self, batch: DataFrame, update: Update) -> None:
         new = self.log.record(update, batch)
-        lookups, reopened = new.rows, None
-        if new.days and self.table.name in update:
-            lookups, reopened = self._affected_by(new, update)
-        timeline = lookups.select("identifier", _moment(), "transient")
-        self.table.upsert(update, failure_runs(timeline), withdrawn=reopened)
-
-    def _affected_by(self, new: Arrivals, tables: Snapshot) -> tuple[DataFrame, DataFrame]:
-        """The logged lookups to go through again, and the runs that this reopens."""
 
-        def with_start(rows: DataFrame, moments: DataFrame, spread_by: str) -> DataFrame:
+        def from_first(moments: DataFrame, spread_by: str, rows: DataFrame) -> DataFrame:
+            """The rows of the identifiers in `moments`, with their first moment as `start`."""
             starts = moments.groupBy("identifier").agg(F.min("moment").alias("start"))
-            return look_up(rows, starts, new.at_most, "identifier", [spread_by])
-
-        arrived = new.rows.select("identifier", _moment())
-        reopened = checkpoint(
-            with_start(self.table.read(tables), arrived, "opened")
-            .where("start IS NOT NULL AND (closed IS NULL OR closed > start)")
-            .select("identifier", "opened")
-        )
+            joined = look_up(rows, starts, new.at_most, "identifier", [spread_by])
+            return joined.where("start IS NOT NULL")
+
+        failures, reopened = new.rows.where("transient").select("identifier", _moment()), None
+        if self.table.name in update:
+            touched = partial(from_first, new.rows.select("identifier", _moment()), "opened")
+            runs = self.table.read(update, touched).where("closed IS NULL OR closed > start")
+            reopened = checkpoint(runs.select("identifier", "opened"))
+            failures = failures.union(reopened)
         # Whatever a reopened run holds from before the batch's first day is a failure.
-        recent = self.log.since(tables, min(new.days), or_where="transient")
-        lookups = with_start(recent, arrived.union(reopened), "response_id")
-        return lookups.where(_moment() >= F.col("start")), reopened
+        recent = self.log.since(update, min(new.days, default=0), or_where="transient")
+        timeline = recent.select("identifier", _moment(), "transient")
+        lookups = from_first(failures, "moment", timeline)
+        affected = lookups.where("moment >= start").drop("start")
+        self.table.upsert(update, failure_runs(affected), withdrawn=reopened)
 
     def result(self) -> DataFrame:
         return self.table.read(self.store.snapshot()).where("raised IS NOT NULL").selectExpr(

@@ -12,13 +12,14 @@ from orgatlas.schemas import FLAG, UNMARKED
 from orgatlas.scratch import checkpoint
 from orgatlas.sources.store import Store, Update
 from orgatlas.streaming.base import StreamPipeline
-from orgatlas.streaming.tables import MergedTable
+from orgatlas.streaming.tables import StreamTable
 
-QUARANTINE = "quarantine"
+QUARANTINE = StreamTable("quarantine")
 
 
 def _first_records(rows: DataFrame) -> DataFrame:
-    kept = (F.min_by(name, F.struct(*FILE_ORDER)).alias(name) for name in (*FILE_ORDER, "name", FLAG))
+    place = F.struct(*FILE_ORDER)
+    kept = (F.min_by(name, place).alias(name) for name in (*FILE_ORDER, "name", FLAG))
     return rows.groupBy("identifier").agg(*kept, F.sum("n_records").alias("n_records"))
 
 
@@ -29,7 +30,7 @@ class FeedIngest(StreamPipeline):
     files and records without a usable identifier go to quarantine.
     """
 
-    table = MergedTable("participants", _first_records)
+    table = StreamTable("participants", _first_records)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return screen_records(stream)
@@ -41,7 +42,7 @@ class FeedIngest(StreamPipeline):
         concurrently(
             update.spark,
             lambda: self.table.add(update, _first_records(usable)),
-            lambda: update.append(QUARANTINE, left_out),
+            lambda: QUARANTINE.add(update, left_out),
         )
 
     def result(self) -> DataFrame:
@@ -62,7 +63,7 @@ class ParticipantChanges(StreamPipeline):
     arrives afterwards does not bring anyone back. Notices without an identifier go to quarantine.
     """
 
-    table = MergedTable("participants", _deciding_changes)
+    table = StreamTable("participants", _deciding_changes)
 
     def __init__(self, store: Store, initial: DataFrame):
         super().__init__(store)
@@ -78,7 +79,7 @@ class ParticipantChanges(StreamPipeline):
         concurrently(
             update.spark,
             lambda: self.table.add(update, rows),
-            lambda: update.append(QUARANTINE, batch.where("identifier IS NULL")),
+            lambda: QUARANTINE.add(update, batch.where("identifier IS NULL")),
         )
 
     def result(self) -> DataFrame:

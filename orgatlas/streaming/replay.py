@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orgatlas.parallel import concurrently
-from orgatlas.scratch import new_folder
+from orgatlas.scratch import working_folder
+from orgatlas.session import streaming_session
 from orgatlas.sources.feed import land_files, stream_files
 from orgatlas.sources.files import FileSystem
 from orgatlas.streaming.base import StreamPipeline
@@ -27,7 +28,7 @@ class Inbox:
         """`arrival` names a never-null number or timestamp that grows as the rows arrive."""
         self.table = table
         self.arrival = F.col(arrival).cast("bigint")
-        self.folder = new_folder(table.sparkSession, "inbox")
+        self.folder = working_folder(table.sparkSession, "inbox")
 
     def parts(self, count: int) -> list[DataFrame]:
         """The whole table in `count` consecutive parts of about equal size."""
@@ -50,7 +51,7 @@ class Inbox:
 
     def stream(self) -> DataFrame:
         """Follow the folder."""
-        reader = self.table.sparkSession.readStream.schema(self.table.schema)
+        reader = streaming_session(self.table.sparkSession).readStream.schema(self.table.schema)
         return reader.parquet(self.folder, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, folder: str) -> None:

@@ -8,7 +8,7 @@ from orgatlas.plans.search import FILTERS, answer_by_identifier, is_active, is_f
 from orgatlas.scratch import checkpoint
 from orgatlas.sources.store import Store, Update
 from orgatlas.streaming.base import StreamPipeline
-from orgatlas.streaming.tables import EventLog, KeyedTable
+from orgatlas.streaming.tables import EventLog, KeyedTable, StreamTable
 
 SESSION_GAP = 30 * MINUTE
 
@@ -39,8 +39,8 @@ class SearchSessions(StreamPipeline):
     48 rows a day into a window. A late request can unite sessions that are already in the table.
     """
 
-    log = EventLog("requests", ("request_id",), "received_at")
-    table = KeyedTable("sessions", ("caller_id", "ended_at"))
+    log = EventLog("requests", ["request_id"], "received_at")
+    table = KeyedTable("sessions", ["caller_id", "ended_at"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where("caller_id IS NOT NULL").select(
@@ -58,7 +58,8 @@ class SearchSessions(StreamPipeline):
         )
         spans, reopened = spans.drop("half_hour"), None
         if new.days and self.table.name in update:
-            in_reach = F.col("ended_at") >= F.timestamp_micros(F.lit(min(new.days) * DAY - SESSION_GAP))
+            horizon = F.timestamp_micros(F.lit(min(new.days) * DAY - SESSION_GAP))
+            in_reach = F.col("ended_at") >= horizon
             recent = self.table.read(update).where(in_reach)
             reopened = checkpoint(recent.join(spans, "caller_id", "left_semi"))
             spans = spans.unionByName(reopened)
@@ -74,7 +75,8 @@ class IdentifierAnswers(StreamPipeline):
     The directory is stored with the first batch, so later batches do not repeat its join.
     """
 
-    log = EventLog("requests", ("request_id",), "received_at")
+    log = EventLog("requests", ["request_id"], "received_at")
+    table = StreamTable("answers")
 
     def __init__(self, store: Store, directory: DataFrame):
         super().__init__(store)
@@ -87,7 +89,7 @@ class IdentifierAnswers(StreamPipeline):
         if "directory" not in update:
             update.replace("directory", self.directory)
         new = self.log.record(update, batch).rows
-        update.append("answers", answer_by_identifier(new, update.read("directory")))
+        self.table.add(update, answer_by_identifier(new, update.read("directory")))
 
     def result(self) -> DataFrame:
-        return self.store.read("answers")
+        return self.table.read(self.store.snapshot())

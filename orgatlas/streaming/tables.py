@@ -1,7 +1,7 @@
-"""Tables that a micro-batch changes by appending, so that it never rewrites what it did not touch."""
+"""Tables that a micro-batch changes by appending, so it never rewrites what it did not touch."""
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,58 +13,58 @@ from orgatlas.operators.dedup import last_per_key
 from orgatlas.scratch import settle
 from orgatlas.sources.store import Snapshot, Update
 
-COMPACT_AFTER = 16
+COMPACT_EVERY = 8
 
 
-@dataclass(frozen=True)
-class MergedTable:
-    """Partial results that `merge` combines when the table is read.
+class StreamTable:
+    """Partial results, one lot per batch, that `merge` combines when the table is read.
 
-    `merge` must give the same for its own output as for the rows behind it. Once `compact_after`
-    appends have gathered, they are replaced by their merge, which bounds the cost of reading.
+    Every eight lots are compacted into one, every eight of those into one, and so on. Both the
+    number of folders and the number of times a row is rewritten thus grow only logarithmically.
+    `merge` must give the same whether or not some of its rows have been merged before.
     """
 
-    name: str
-    merge: Callable[[DataFrame], DataFrame]
-    compact_after: int = COMPACT_AFTER
+    def __init__(self, name: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows):
+        self.name = name
+        self.merge = merge
 
-    def add(self, update: Update, rows: DataFrame) -> None:
-        """Add one batch's partial results."""
-        if self.name in update and len(update.folders(self.name)) >= self.compact_after:
-            update.replace(self.name, self.merge(union_by_name(update.read(self.name), rows)))
-        else:
-            update.append(self.name, rows)
+    def add(self, update: Update, rows: DataFrame) -> DataFrame:
+        """Add one batch's rows. Returns them as read back."""
+        added = update.append(self.name, rows)
+        counter = f"lots_of_{self.name}"
+        lots = update.properties[counter] = update.properties.get(counter, 0) + 1
+        while lots % COMPACT_EVERY == 0:
+            update.compact(self.name, COMPACT_EVERY, self.merge)
+            lots //= COMPACT_EVERY
+        return added
 
     def read(self, tables: Snapshot) -> DataFrame:
         """The merged rows."""
         return self.merge(tables.read(self.name))
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """Rows that later batches may replace or withdraw by their `keys`."""
 
-    name: str
-    keys: tuple[str, ...]
-    compact_after: int = COMPACT_AFTER
+    def __init__(self, name: str, keys: Sequence[str]):
+        self.name = name
+        self._keys = keys
+        self._versions = StreamTable(name, lambda rows: last_per_key(rows, keys, ["_at", "_live"]))
 
     def upsert(self, update: Update, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
         """Withdraw the keys of `withdrawn`, then insert or replace `rows`."""
         changes = rows.withColumn("_live", F.lit(True))
         if withdrawn is not None:
-            tombstones = withdrawn.select(*self.keys, F.lit(False).alias("_live"))
+            tombstones = withdrawn.select(*self._keys, F.lit(False).alias("_live"))
             changes = union_by_name(changes, tombstones)
-        self._versions().add(update, changes.withColumn("_version", F.lit(update.version)))
-
-    def read(self, tables: Snapshot) -> DataFrame:
-        """The current rows. Filters on the keys reach the files."""
-        return self._versions().read(tables).drop("_live", "_version")
-
-    def _versions(self) -> MergedTable:
-        def current(rows: DataFrame) -> DataFrame:
-            return last_per_key(rows, self.keys, ["_version", "_live"]).where("_live")
+        self._versions.add(update, changes.withColumn("_at", F.lit(update.version)))
 
-        return MergedTable(self.name, current, self.compact_after)
+    def read(
+        self, tables: Snapshot, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The current rows. `narrow` may pick rows by their keys before versions are compared."""
+        current = self._versions.merge(narrow(tables.read(self.name)))
+        return current.where("_live").drop("_live", "_at")
 
 
 @dataclass(frozen=True)
@@ -76,35 +76,35 @@ class Arrivals:
     days: list[int]
 
 
-@dataclass(frozen=True)
 class EventLog:
-    """Every event seen so far, once, ordered by its UTC day so that a batch reads only its own days.
+    """Every event seen so far, once, sorted by UTC day so that a batch reads only its own days.
 
-    Events with equal `keys` are copies, and so have the same `time` too.
+    Events with equal `keys` are copies, and so have the same `time` too. Days count from the epoch.
     """
 
-    name: str
-    keys: tuple[str, ...]
-    time: str
+    def __init__(self, name: str, keys: Sequence[str], time: str):
+        self._keys = list(keys)
+        self._time = time
+        self._table = StreamTable(name)
 
     def record(self, update: Update, events: DataFrame) -> Arrivals:
         """Log the events that have not been seen before."""
         unseen, measured = settle(
-            events.distinct().withColumn("_day", period_number(self.time, DAY)),
+            events.distinct().withColumn("_day", period_number(self._time, DAY)),
             days=F.to_json(F.collect_set("_day")),
             n_rows=F.count("*"),
         )
         days = json.loads(measured["days"])
-        if self.name in update:
-            unseen = unseen.join(self.on_days(update, days), list(self.keys), "left_anti")
-        logged = update.append(self.name, unseen.sortWithinPartitions("_day"))
+        if self._table.name in update:
+            unseen = unseen.join(self.on_days(update, days), self._keys, "left_anti")
+        logged = self._table.add(update, unseen.sortWithinPartitions("_day"))
         return Arrivals(logged.drop("_day"), measured["n_rows"], days)
 
     def on_days(self, tables: Snapshot, days: Collection[int]) -> DataFrame:
-        """The events of those days, counted from the epoch."""
+        """The events of those days."""
         wanted = f"_day IN ({', '.join(map(str, sorted(days)))})" if days else "false"
-        return tables.read(self.name).where(wanted).drop("_day")
+        return self._table.read(tables).where(wanted).drop("_day")
 
     def since(self, tables: Snapshot, day: int, or_where: str = "false") -> DataFrame:
         """The events from that day on, and any earlier ones that meet `or_where`."""
-        return tables.read(self.name).where(f"_day >= {day} OR {or_where}").drop("_day")
+        return self._table.read(tables).where(f"_day >= {day} OR {or_where}").drop("_day")

@@ -19,16 +19,19 @@ NAMES = [
 ]
 FLAGS = ["Nei"] * 6 + ["Ja"] * 3 + [None, "nei", "Nei ", ""]
 STREETS = [
-    "Kaia 1", "KAIA  1 ", "kaia\n1", "Torget 2", 'Bygg "A"; Veien 3', "Åsen 4, 2. etasje", " ", "a\\",
+    "Kaia 1", "KAIA  1 ", "kaia\n1", "Torget 2", 'Bygg "A"; Veien 3', "Åsen 4, 2. etasje", " ",
+    "a\\",
 ]
 POSTCODES = ["0250", "250", " 5003 ", "9999", "123456", "0250", "5003"]
 TOWNS = ["OSLO", "Oslo ", "FØRDE", "førde"]
 COUNTRIES = [("NO", "Norge")] * 4 + [("no", "Norge"), ("SE", "Sverige"), ("NA", "Namibia")]
+CHANGE_KINDS = ["register", "update", "update", "remove", "REMOVE", None]
+DATES = ["2024-02-29", "2023-02-29", "2024-2-9", "2024-02-09 ", "09.02.2024", None]
 STATUSES = [200] * 9 + [None, None, 204, 400, 404, 410, 429, 500, 503]
 PATTERNS = [
-    "%", "_", "%%", "__%", "fjord bygg as", "fjord%", "% as", "%bygg%", "%rØr", "%rør", "a_b", "a\\b",
-    "%\\", "f%b%g%s", '%"%', "kaia _", "%1", "o_lo", "n_", "no", "norge", "%\N{FISH}", "_ fisk _",
-    "fjord byggg as", "blå ror", "[a-z]%", "name", "abc", "lang " * 60 + "sa",
+    "%", "_", "%%", "__%", "fjord bygg as", "fjord%", "% as", "%bygg%", "%rØr", "%rør", "a_b",
+    "a\\b", "%\\", "f%b%g%s", '%"%', "kaia _", "%1", "o_lo", "n_", "no", "norge", "%\N{FISH}",
+    "_ fisk _", "fjord byggg as", "blå ror", "[a-z]%", "name", "abc", "lang " * 60 + "sa",
 ]
 START = datetime(2025, 3, 29, 22, tzinfo=timezone.utc)
 
@@ -42,7 +45,8 @@ class _Maker(random.Random):
 
     def instant(self) -> datetime:
         days = self.choice([0, 0, 0, 1, 1, 2, 30, 31])
-        return START + timedelta(days, minutes=30 * self.randrange(8), microseconds=self.randrange(2))
+        minutes = 30 * self.randrange(8)
+        return START + timedelta(days, minutes=minutes, microseconds=self.randrange(2))
 
     def address(self) -> list[str | None]:
         fields = [self.choice(STREETS), self.choice(POSTCODES), self.choice(TOWNS)]
@@ -50,7 +54,8 @@ class _Maker(random.Random):
         return [self.maybe(v, self.choice(junk), 0.95) for v in (*fields, *self.choice(COUNTRIES))]
 
     def number_text(self, number: int) -> str | None:
-        return self.maybe(str(number), self.choice([None, f" 0{number} ", "NaN", "12x", "1.0"]), 0.85)
+        odd = [None, f" 0{number} ", "NaN", "12x", "1.0"]
+        return self.maybe(str(number), self.choice(odd), 0.85)
 
     def field(self, value: str | None) -> str:
         value = value or ""
@@ -67,25 +72,25 @@ class _Maker(random.Random):
         end = self.choice(["\n", "\r\n", "\n\n"])
         text = end.join(";".join(map(self.field, line)) for line in lines) + self.choice(["", end])
         text = self.choice(["", "", "\N{ZERO WIDTH NO-BREAK SPACE}", "\n"]) + text
-        broken = [None, "", "\n", text[: self.randrange(len(text) + 1)], text + "\r", "<p>\nFeil\n</p>"]
+        cut_off = text[: self.randrange(len(text) + 1)]
+        broken = [None, "", "\n", cut_off, text + "\r", "<p>\nFeil\n</p>"]
         return self.maybe(text, self.choice(broken), 0.88)
 
     def body(self, requested: int) -> str | None:
         records = [
-            [self.number_text(self.maybe(requested, self.choice(IDENTIFIERS), 0.7)), *self.address(), name]
+            [self.number_text(self.maybe(requested, self.choice(IDENTIFIERS), 0.7)),
+             *self.address(), name]
             for name in self.choices(NAMES, k=self.choice([0, 1, 1, 1, 1, 2, 3]))
         ]
         return self.document([*ADDRESS_HEADERS, "navn"], records + self.maybe([], records))
 
     def feed_file(self) -> str | None:
         records = [
-            [self.number_text(self.identifier()), name, self.choice(FLAGS), self.choice(self.DATES)]
+            [self.number_text(self.identifier()), name, self.choice(FLAGS), self.choice(DATES)]
             for name in self.choices(NAMES, k=self.randrange(12))
         ]
         return self.document(["identifier", "name", "EHF_CREDITNOTE_2_0", "registered_on"], records)
 
-    DATES = ["2024-02-29", "2023-02-29", "2024-2-9", "2024-02-09 ", "09.02.2024", None]
-
     def arguments(self) -> list[str | None]:
         def argument(values: list[str], chance: float) -> str | None:
             return self.maybe(self.choice(values), self.choice([None, ""]), chance)
@@ -94,7 +99,7 @@ class _Maker(random.Random):
             argument(["0250", " 250", "00250", "5003", "abc", " ", "+250"], 0.2),
             argument(PATTERNS, 0.5),
             *(argument(PATTERNS, 0.1) for _ in range(4)),
-            argument([str(self.identifier()), str(self.identifier()), " 12345678", "1 OR 1=1 "], 0.3),
+            argument([*(str(self.identifier()) for _ in range(2)), " 12345678", "1 OR 1=1 "], 0.3),
             argument(["csv", "CSV", "Html", "json", "xml", "csv "], 0.8),
         ]
 
@@ -109,6 +114,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     make = _Maker(seed)
     pick, maybe = make.choice, make.maybe
     contents = [make.feed_file() for _ in range(24)]
+    contents += [*contents[:4], None, None]
     asked = [make.identifier() for _ in range(300)]
     return {
         "participant_feed": [
@@ -118,20 +124,22 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         ],
         "feed_files": [
             (file_id, make.instant(), content)
-            for file_id, content in zip(make.sample(range(-2, 120), 30), contents + contents[:4] + [None] * 2)
+            for file_id, content in zip(make.sample(range(-2, 120), 30), contents)
         ],
         "participant_changes": make.with_copies([
             (change_id, maybe(make.identifier()), make.instant(), make.instant(),
-             pick(["register", "update", "update", "remove", "REMOVE", None]), pick(NAMES), pick(FLAGS))
+             pick(CHANGE_KINDS), pick(NAMES), pick(FLAGS))
             for change_id in range(200)
         ]),
         "register_responses": make.with_copies([
-            (response_id, number, make.instant(), pick(STATUSES), maybe(make.randrange(900)), make.body(number))
+            (response_id, number, make.instant(), pick(STATUSES), maybe(make.randrange(900)),
+             make.body(number))
             for response_id, number in enumerate(asked)
         ]),
         "register_units": [
-            (number, pick(NAMES), pick(["AS", "ENK", None]), pick(["43.110", "68.2", "4", "", None]),
-             pick([None, 0, 5, 5, 2_000_000_000]), maybe(date(1999, 1, 1)), pick([True, False, None]),
+            (number, pick(NAMES), pick(["AS", "ENK", None]),
+             pick(["43.110", "68.2", "4", "", None]), pick([None, 0, 5, 5, 2_000_000_000]),
+             maybe(date(1999, 1, 1)), pick([True, False, None]),
              maybe(make.identifier(), None, 0.85), maybe(tuple(make.address()), None, 0.6),
              maybe(tuple(make.address()), None, 0.3))
             for number in make.sample(IDENTIFIERS, 44)

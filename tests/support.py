@@ -76,7 +76,10 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
 
 def _comparable(table: pa.Table) -> pa.Table:
     """Timestamps as microseconds, so that the time zones of the two engines do not matter."""
-    fields = [(f.name, pa.int64() if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
+    fields = [
+        (field.name, pa.int64() if pa.types.is_timestamp(field.type) else field.type)
+        for field in table.schema
+    ]
     return table.cast(pa.schema(fields))
 
 
@@ -91,7 +94,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 @contextmanager
 def in_background(work: Callable, keys: Iterable) -> Iterator[dict[object, Future]]:
-    """Start `work` for every key. Small Spark jobs mostly wait, so several run well side by side."""
+    """Start `work` for every key. Small Spark jobs mostly wait, so they run well side by side."""
     pool = ThreadPoolExecutor(max_workers=6)
     try:
         yield {key: pool.submit(work, key) for key in keys}

@@ -17,7 +17,7 @@ CASES = {
     "Nordre gård": (None, "Nordre gård", None, None, None, None),
     "Postboks 2365 Sentrum": (None, None, None, None, "2365", "Sentrum"),
     "Kaia 1, pb. 07": (None, "Kaia", "1", None, "07", None),
-    "c/o Tall Regnskap AS Storm plass 7": ("Tall Regnskap AS", "Storm plass", "7", None, None, None),
+    "c/o Tall & Co AS Storm plass 7": ("Tall & Co AS", "Storm plass", "7", None, None, None),
     "C/O Test Testesen Kaia 3": ("Test Testesen", "Kaia", "3", None, None, None),
     "c/o Test Testesen, Postboks 9": ("Test Testesen", None, None, None, "9", None),
     "v/ En AS, v/ To AS,Kaia 3": ("En AS, To AS", "Kaia", "3", None, None, None),

@@ -28,7 +28,7 @@ def test_from_one_downloaded_file_to_a_search(spark, tmp_path, monkeypatch):
             return 200, f"{header}\n{request['identifier']};Kaia 1;0250;OSLO;NO;Norge"
 
     monkeypatch.setattr(cli, "RegisterClient", partial(RegisterClient, transport=MadeUpRegister()))
-    feed, store, answer = tmp_path / "participants.csv", str(tmp_path / "store"), tmp_path / "answer"
+    feed, store, answer = tmp_path / "download.csv", str(tmp_path / "store"), tmp_path / "answer"
     feed.write_text('"identifier";"name";"EHF_CREDITNOTE_2_0"\n1;A AS;Nei\n2;B AS;Ja\n3;C DA;Nei\n')
     url = "https://register.example/{identifier}.csv"
     assert cli.main(["refresh", "--feed", str(feed), "--url", url, "--store", store]) == 0

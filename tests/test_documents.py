@@ -144,8 +144,8 @@ def test_files_cut_into_pieces_parse_like_whole_ones(spark, tmp_path):
     pieces = read_in_pieces(session, [str(tmp_path)], records_per_piece=70)
     parsed = parse_documents(pieces, "content", ["a", "b"], diagnose=True)
     actual = parsed.where("record_no > 0 OR NOT readable").selectExpr(
-        "int(substring_index(path, '/', -1))", "records_before + record_no", "a", "b", "readable", "ragged"
+        "int(substring_index(path, '/', -1))", "records_before + record_no", *parsed.columns[-4:]
     )
-    expected = [row for n, text in enumerate(texts) for row in expected_records(n, text, ["a", "b"])]
+    expected = [row for file in enumerate(texts) for row in expected_records(*file, ["a", "b"])]
     assert_rows(actual, [row for row in expected if row[1] > 0 or not row[4]])
     assert pieces.agg(F.max(F.length("content"))).first()[0] < 2_000

@@ -88,12 +88,13 @@ def test_html_fragments_form_one_table(exported, select):
 
 def test_every_accepted_search_has_a_folder_in_its_format(exported, select):
     root = exported(search_response_export, publishing.ANSWERS)
-    found = {folder.name.removeprefix("search_id="): folder for folder in root.glob("*/search_id=*")}
+    found = {path.name.removeprefix("search_id="): path for path in root.glob("*/search_id=*")}
     accepted = select("SELECT id FROM active_filters WHERE source = 'saved' AND NOT rejected")
     assert sorted(found) == sorted(search_id for (search_id,) in accepted)
 
     readers = {"format=csv": csv_rows, "format=json": json_rows, "format=html": html_rows}
-    query = f"SELECT * EXCLUDE (source) FROM search_matches WHERE source = 'saved' {IN_EXPORT_ORDER}"
+    saved = "SELECT * EXCLUDE (source) FROM search_matches WHERE source = 'saved'"
+    query = f"{saved} {IN_EXPORT_ORDER}"
     for name, read in readers.items():
         matches = select(query, null="" if read is csv_rows else "None")
         answers = {key: read(folder) for key, folder in found.items() if folder.parent.name == name}
@@ -101,7 +102,7 @@ def test_every_accepted_search_has_a_folder_in_its_format(exported, select):
         assert any(answers.values()) and not all(answers.values())
 
 
-def test_the_delta_turns_the_old_export_into_the_new(spark, exported, select, tmp_path, monkeypatch):
+def test_the_delta_turns_old_into_new(spark, exported, select, tmp_path, monkeypatch):
     monkeypatch.setattr(publishing, "COPIES_PER_BLOCK", 2)
     added = exported(jobs.directory_delta_export, publishing.ADDED)
     withdrawn = Path(Store(spark, str(tmp_path)).snapshot().export_folder(publishing.WITHDRAWN))
@@ -111,14 +112,13 @@ def test_the_delta_turns_the_old_export_into_the_new(spark, exported, select, tm
 
 
 def test_labels_are_written_by_country_in_order(exported):
-    countries = list(exported(jobs.mailing_batches, "mailing_labels_csv").glob("landkode=*"))
-    assert len(countries) > 1
-    for folder in countries:
+    root = exported(jobs.mailing_batches, publishing.LABELS)
+    for name, code in {"NO": "NO", "SE": "SE", "other": "no"}.items():
         places = []
-        for path in part_files(folder):
+        for path in part_files(root / f"country={name}"):
             with path.open(newline="", encoding="utf-8") as file:
-                places += [int(row["place"]) for row in csv.DictReader(file)]
-        assert places == list(range(1, len(places) + 1))
+                places += [(row["landkode"], int(row["place"])) for row in csv.DictReader(file)]
+        assert places and places == [(code, index + 1) for index in range(len(places))]
 
 
 @pytest.mark.parametrize(

@@ -56,7 +56,8 @@ def test_missing_tokens_are_exact(spark):
 
 def test_folding_and_words(spark):
     check(spark, text.fold_ascii, {"FØRDE As": "fØrde as"})
-    check(spark, text.fold, {" BLÅ \t\r\nRØR\n": "blå rør", "a\N{NO-BREAK SPACE}": "a\N{NO-BREAK SPACE}"})
+    hard_space = "\N{NO-BREAK SPACE}"
+    check(spark, text.fold, {" BLÅ \t\r\nRØR\n": "blå rør", hard_space: hard_space})
     check(spark, text.words, {"Blå_Rør A/S 24": ["blå", "rør", "a", "s", "24"], "&": []})
 
 
@@ -77,7 +78,8 @@ def test_dates_must_be_exact(spark):
 
 def test_every_short_pattern_against_every_short_value(spark):
     def texts(alphabet, longest):
-        return ["".join(t) for n in range(longest + 1) for t in itertools.product(alphabet, repeat=n)]
+        sizes = range(longest + 1)
+        return ["".join(t) for n in sizes for t in itertools.product(alphabet, repeat=n)]
 
     pairs = list(itertools.product(texts("a\\\n\N{FISH}", 3), texts("a\\%_.", 4)))
     frame = spark.createDataFrame(pairs, "value string, pattern string")
@@ -85,7 +87,9 @@ def test_every_short_pattern_against_every_short_value(spark):
     assert_rows(matched, [pair for pair in pairs if fits(*pair)])
 
 
-@pytest.mark.parametrize("pattern", ["a\\b", "%\\", "a_b", "%a%b%c%", "[a-z]%", "%$_(%_%", "\N{FISH}%"])
+@pytest.mark.parametrize(
+    "pattern", ["a\\b", "%\\", "a_b", "%a%b%c%", "[a-z]%", "%$_(%_%", "\N{FISH}%"]
+)
 def test_literal_patterns(spark, pattern):
     values = ["a\\b", "a\nb", "ab\\", "xaxbxc", "cba", "[a-z]", "$1(ab", "\N{FISH}"]
     check(spark, lambda v: patterns.matches(v, pattern), {v: fits(v, pattern) for v in values})

@@ -77,16 +77,16 @@ def test_linking_without_anything_to_learn_from(spark):
     # Made-up names, one of them mistyped on purpose.
     lines = [(1, None, "Fjord Byg A/S"), (2, None, "HELT ANNET AS"), (3, None, None)]
     feed = spark.createDataFrame(lines, "line_no long, identifier long, name string")
-    units = spark.createDataFrame([(7, "FJORD BYGG AS"), (8, None)], "organisasjonsnummer long, navn string")
+    official = [(7, "FJORD BYGG AS"), (8, None)]
+    units = spark.createDataFrame(official, "organisasjonsnummer long, navn string")
     assert_rows(linkage.link_lines(feed, units), [(1, None, 7), (2, None, None)])
 
 
 def test_segments_are_more_alike_than_the_whole(result_of):
     members = result_of(learning.outreach_segments)
     known = members[members.segment > 0]
-    numbers = pd.DataFrame(
-        {"size": np.log1p(known.antall_ansatte), "year": pd.to_datetime(known.stiftelsesdato).dt.year}
-    )
+    founded = pd.to_datetime(known.stiftelsesdato)
+    numbers = pd.DataFrame({"size": np.log1p(known.antall_ansatte), "year": founded.dt.year})
     categories = pd.get_dummies(known[["organisasjonsform", "division"]], dtype=float)
     features = pd.concat([(numbers - numbers.mean()) / numbers.std() / 2, categories], axis=1)
     within = features - features.groupby(known.segment).transform("mean")

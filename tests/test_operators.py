@@ -24,7 +24,8 @@ from tests.support import assert_rows, largest_share, rows_of
 
 
 def test_flat_names_with_dots(spark):
-    frame = spark.createDataFrame([("x", None, 1), (None, "y", 2)], "`a.b` string, `a.c` string, n int")
+    rows = [("x", None, 1), (None, "y", 2)]
+    frame = spark.createDataFrame(rows, "`a.b` string, `a.c` string, n int")
     kept = columns.drop_incomplete(columns.project(frame, ["n", "a.b"]))
     assert columns.strip_from_names(kept, "a.").columns == ["n", "b"]
     assert_rows(kept, [(1, "x")])
@@ -91,7 +92,8 @@ def by_key(rows):
 def test_measures_carry_across_slices(request, session, history):
     # With a single value, some slices have none of their own and must pass it on.
     history = [(key, at, value if key != "hot" or at < 30 else None) for key, at, value in history]
-    frame = request.getfixturevalue(session).createDataFrame(history, "key string, at int, value int")
+    session = request.getfixturevalue(session)
+    frame = session.createDataFrame(history, "key string, at int, value int")
     value = F.col("value")
     measured = OrderedGroups.of(frame, ["key"], ["at"]).measure(
         count=sum_before(1), rest=sum_after(value), before=previous(value), after=following(value)

@@ -70,7 +70,8 @@ def test_the_report_leaves_the_same_tables_and_export_every_time(spark, small, s
             [(4, "bad_status"), (5, "never_looked_up")],
         )
         exported = csv_rows(tables.export_folder(refresh.REPORT))
-        assert exported == [(str(n), " AB"[n], f"Kaia {n}", "250", "OSLO", "NO", "Norge") for n in (1, 1, 2)]
+        assert exported == [tuple(map(str, row)) for row in rows_of(result)]
+        assert exported[2] == ("2", "B", "Kaia 2", "250", "OSLO", "NO", "Norge")
 
 
 def test_the_report_seeds_candidates_only_if_it_has_none(spark, tmp_path):
@@ -111,7 +112,8 @@ def test_loading_quarantines_what_it_cannot_use(spark, small, store):
 
 def test_addresses_are_appended_and_odd_postcodes_set_aside(spark, small, store):
     assert ingest.address_load(spark, small, store.root).count() == 3
-    assert_rows(store.read(ADDRESS_QUARANTINE).select("postnummer", "reason"), [("SW1A", "bad_postcode")])
+    set_aside = store.read(ADDRESS_QUARANTINE)
+    assert_rows(set_aside.select("postnummer", "reason"), [("SW1A", "bad_postcode")])
     assert ingest.address_load(spark, small, store.root).count() == 6
     quality.address_quarantine(spark, small, store.root)
     assert "SW1A" in store.read("discarded_records").first().raw_body
@@ -147,5 +149,6 @@ def test_a_stop_between_append_and_marking_doubles_nothing(spark, folders, store
         patch.setattr(participants, "mark_sanitized", stop)
         maintenance.incremental_enrichment(spark, folders["sample"], store.root)
     restarted = maintenance.incremental_enrichment(spark, folders["sample"], store.root)
-    assert rows_of(restarted) == rows_of(maintenance.incremental_enrichment(spark, folders["sample"]))
+    unbroken = maintenance.incremental_enrichment(spark, folders["sample"])
+    assert rows_of(restarted) == rows_of(unbroken)
     assert restarted.where("appended").count() > 0

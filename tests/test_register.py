@@ -13,7 +13,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from orgatlas.sources.register import ANSWERS, HttpTransport, RegisterClient, Transport, land_answers
+from orgatlas.sources.register import (
+    ANSWERS,
+    HttpTransport,
+    RegisterClient,
+    Transport,
+    land_answers,
+)
 from orgatlas.sources.store import Store
 from tests.support import assert_rows
 
@@ -43,7 +49,8 @@ def requests_in(folder: Path) -> Counter:
 
 def expected_answers(count: int) -> list[tuple]:
     urls = {key: URL.format(identifier=key) for key in range(count)}
-    return [(key, url, *((None, None) if key == 3 else (200, url.upper()))) for key, url in urls.items()]
+    answers = {key: (200, url.upper()) for key, url in urls.items()} | {3: (None, None)}
+    return [(key, url, *answers[key]) for key, url in urls.items()]
 
 
 def test_each_key_is_requested_once_and_a_failed_connection_is_a_row(spark, tmp_path):

@@ -2,7 +2,7 @@
 
 import random
 from contextlib import suppress
-from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,7 +18,13 @@ from tests.awkward import awkward_tables
 from tests.support import assert_same_table, in_background, run_sql, write_inputs
 
 DELIVERIES = 4
-CHANGES, RESPONSES, REQUESTS = "participant_changes", "register_responses", "search_requests"
+ARRIVAL_COLUMNS = {
+    "feed_files": "landed_at",
+    "participant_changes": "landed_at",
+    "register_responses": "response_id",
+    "search_requests": "request_id",
+}
+FILES, CHANGES, RESPONSES, REQUESTS = ARRIVAL_COLUMNS
 
 
 def stored(spark, folder):
@@ -27,7 +33,7 @@ def stored(spark, folder):
 
 # For each stream: its pipeline, the readers of the tables it starts from, and the streamed tables.
 STREAMS = {
-    "stream_feed_ingest": (participants.FeedIngest, [], ["feed_files"]),
+    "stream_feed_ingest": (participants.FeedIngest, [], [FILES]),
     "stream_participant_changes": (participants.ParticipantChanges, [stored], [CHANGES]),
     "stream_directory_enrichment": (lookups.DirectoryEnrichment, [stored], [RESPONSES]),
     "stream_lookup_health": (lookups.LookupHealth, [], [RESPONSES]),
@@ -47,12 +53,14 @@ def crash_once_after(pipeline, method: str) -> None:
     setattr(pipeline, method, crashing)
 
 
-def run_roughly(spark, name: str, tables: dict, folder: str):
+def run_roughly(spark, tables: dict, folder: str, name: str):
     """Deliver the rows at random. Crash once before a batch is committed, and once just after."""
     kind, readers, streamed = STREAMS[name]
     store = Store(spark)
     inboxes = {
-        table: (FeedInbox if table == "feed_files" else Inbox)(read_table(spark, folder, table), "unused")
+        table: (FeedInbox if table == FILES else Inbox)(
+            read_table(spark, folder, table), ARRIVAL_COLUMNS[table]
+        )
         for table in streamed
     }
     for number in range(DELIVERIES):
@@ -61,8 +69,6 @@ def run_roughly(spark, name: str, tables: dict, folder: str):
             inbox.write(spark.createDataFrame(rows, INPUT_SCHEMAS[table]).coalesce(2), number)
             inbox.release(number)
         pipeline = kind(store, *(read(spark, folder) for read in readers))
-        if hasattr(pipeline, "table"):
-            pipeline.table = replace(pipeline.table, compact_after=2)
         streams = [inbox.stream() for inbox in inboxes.values()]
         stream = kind.events(*streams) if len(streams) > 1 else streams[0]
         if method := {1: "apply", 2: "commit_batch"}.get(number):
@@ -87,8 +93,10 @@ def folder(spark, tables, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, tables, folder):
-    with in_background(lambda name: run_roughly(spark, name, tables, folder), STREAMS) as futures:
-        yield futures
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("orgatlas.streaming.tables.COMPACT_EVERY", 2)
+        with in_background(partial(run_roughly, spark, tables, folder), STREAMS) as futures:
+            yield futures
 
 
 @pytest.mark.parametrize("name", STREAMS)
