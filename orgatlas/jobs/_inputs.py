@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orgatlas.parallel import concurrently
+from orgatlas.parallel import concurrently, use_all_cores
 from orgatlas.pipelines.refresh import LookUp
 from orgatlas.plans.directory import directory
 from orgatlas.plans.lookups import answers_for, latest
@@ -27,6 +27,11 @@ def read_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory(*read_stored(spark, data_dir))
 
 
+def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table all of whose CSV documents are about to be parsed."""
+    return use_all_cores(read_table(spark, data_dir, name))
+
+
 def landed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the archived download as CSV files, and read those."""
     folder = working_folder(spark, "landing")

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orgatlas.jobs._inputs import landed_feed, recorded_register
+from orgatlas.jobs._inputs import landed_feed, read_documents, recorded_register
 from orgatlas.pipelines.maintenance import append_addresses
 from orgatlas.pipelines.refresh import load_feed_files
 from orgatlas.plans import addresses, lookups, participants
 from orgatlas.sources.register import RegisterClient, land_answers
 from orgatlas.sources.store import Store
-from orgatlas.sources.tables import read_table, read_tables
+from orgatlas.sources.tables import read_table
 
 
 def feed_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,10 +29,9 @@ def feed_dedup_sorted(spark: SparkSession, data_dir: str, output: str | None = N
 
 def feed_download_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who joined, left or changed between the earlier download and the later one."""
-    feed, files = read_tables(spark, data_dir, "participant_feed", "feed_files")
-    return participants.compare_downloads(
-        participants.first_lines(feed), participants.first_records(files)
-    )
+    earlier = participants.first_lines(read_table(spark, data_dir, "participant_feed"))
+    later = participants.first_records(read_documents(spark, data_dir, "feed_files"))
+    return participants.compare_downloads(earlier, later)
 
 
 def register_fetch(
@@ -58,4 +57,4 @@ def address_load(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def register_record_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all successful responses as one wide table of text, whatever their layout."""
-    return addresses.record_union(read_table(spark, data_dir, "register_responses"))
+    return addresses.record_union(read_documents(spark, data_dir, "register_responses"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orgatlas.jobs._inputs import read_stored
+from orgatlas.jobs._inputs import read_documents, read_stored
 from orgatlas.plans import address_lines, addresses, names, quality
 from orgatlas.sources.store import Store
 from orgatlas.sources.tables import read_table, read_tables
@@ -12,7 +12,7 @@ def feed_file_validation(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """A verdict on each downloaded file before it is loaded; those not `ok` are quarantined."""
-    files = read_table(spark, data_dir, "feed_files")
+    files = read_documents(spark, data_dir, "feed_files")
     with Store(spark, output).update() as update:
         verdicts = update.replace("file_verdicts", quality.file_verdicts(files))
         refused = verdicts.where("verdict != 'ok'").select("file_id", "verdict")

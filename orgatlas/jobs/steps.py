@@ -10,7 +10,13 @@ from orgatlas.functions import encoders
 from orgatlas.functions.numbers import to_number
 from orgatlas.functions.patterns import matches_ignoring_ascii_case
 from orgatlas.functions.text import null_if_missing
-from orgatlas.jobs._inputs import landed_feed, live_store, read_directory, recorded_register
+from orgatlas.jobs._inputs import (
+    landed_feed,
+    live_store,
+    read_directory,
+    read_documents,
+    recorded_register,
+)
 from orgatlas.operators import columns
 from orgatlas.operators.documents import parse_documents
 from orgatlas.operators.ordering import numbered
@@ -46,7 +52,7 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _address_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = addresses.body_records(_responses(spark, data_dir))
+    records = addresses.body_records(read_documents(spark, data_dir, "register_responses"))
     return columns.project(records, addresses.ADDRESS_HEADERS)
 
 
@@ -65,7 +71,7 @@ def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both downloads in one table; each has columns that the other lacks."""
-    later = participants.scan_records(read_table(spark, data_dir, "feed_files"))
+    later = participants.scan_records(read_documents(spark, data_dir, "feed_files"))
     return columns.union_by_name(_feed(spark, data_dir), later)
 
 
@@ -123,7 +129,8 @@ def filter_lookup_ok(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_csv_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organisations that the logged bodies describe, whatever their status."""
-    bodies = _responses(spark, data_dir).select("response_id", "status", "body")
+    responses = read_documents(spark, data_dir, "register_responses")
+    bodies = responses.select("response_id", "status", "body")
     return parse_documents(bodies, "body", [UNIT_NUMBER, "navn"])
 
 
@@ -232,13 +239,10 @@ def like_ascii_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("identifier", "name", "navn", is_found.alias("found"))
 
 
-def _search_by(spark: SparkSession, data_dir: str, *filters: str) -> DataFrame:
-    """The saved searches that use any of `filters`, with their other filters left out."""
-    searches = read_table(spark, data_dir, "saved_searches").withColumns(
-        {name: F.lit("") for name in search.FILTERS if name not in filters}
-    )
-    filtered = searches.where(search.is_filtered())
-    return search.run_searches(filtered, read_directory(spark, data_dir))
+def _search_by(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Run one filter of the saved searches that use it."""
+    searches = read_table(spark, data_dir, "saved_searches").where(search.is_active(name))
+    return search.run_searches(searches.select("search_id", name), read_directory(spark, data_dir))
 
 
 def search_postnummer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from orgatlas.scratch import checkpoint
 
 _SLICE, _PLACE, _GROUP, _TIE = "_slice", "_place", "_group", "_tie"
+# `monotonically_increasing_id` counts within a partition in this many low bits.
+_PLACE_BITS = 33
 
 
 def with_row_ids(rows: DataFrame, name: str) -> DataFrame:
@@ -152,19 +154,22 @@ class OrderedGroups:
 
     def _piece(self) -> Column:
         """Identifies a slice's part of a group. Structs compare null keys as equal."""
-        return F.struct(_SLICE, *self._keys)
+        return F.struct(F.struct(*self._keys).alias("group"), _SLICE)
 
     def _carried(self, measures: dict[str, Measure]) -> DataFrame:
-        """What the other slices add to each slice's first and last group: two rows per slice."""
+        """What the other slices add to each piece of a group that may have been cut.
+
+        Such a group opens some slice, so there are at most two of these pieces per slice.
+        """
         rows = self._rows.withColumn("_piece", self._piece())
-        ends = F.array(F.min_by("_piece", _PLACE), F.max_by("_piece", _PLACE))
-        at_cuts = rows.groupBy(_SLICE).agg(F.explode(ends).alias("_piece"))
+        opens_slice = F.col(_PLACE) == F.shiftleft(F.col(_SLICE).cast("bigint"), _PLACE_BITS)
+        openers = rows.where(opens_slice).selectExpr("_piece.group AS opener")
         summaries = (
-            rows.join(F.broadcast(at_cuts.select("_piece")), "_piece", "left_semi")
+            rows.join(F.broadcast(openers), F.expr("_piece.group = opener"), "left_semi")
             .groupBy("_piece")
             .agg(*(measure.summary().alias(name) for name, measure in measures.items()))
         )
-        group = Window.partitionBy(*(F.col("_piece")[key] for key in self._keys))
+        group = Window.partitionBy("_piece.group")
         carried = [
             measure.over(F.col(name), group, f"_piece.{_SLICE}").alias(name)
             for name, measure in measures.items()

@@ -8,6 +8,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A cluster that adds executors on demand reports hardly any cores while it is idle.
+_MIN_PARTITIONS = 16
+
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent actions side by side and return their results. Any failure is raised."""
@@ -17,11 +20,21 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session is set to divide a shuffle among."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks to divide a shuffle among: the session's choice, or one per core."""
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or max(spark.sparkContext.defaultParallelism, _MIN_PARTITIONS))
 
 
 def fan_out(rows: DataFrame, *by: str) -> DataFrame:
     """Spread rows that are about to multiply. Adaptive execution packs them by present size."""
     # Partitioning by the bare columns would be dropped as redundant after an aggregation by them.
     return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*by))
+
+
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that would leave most cores idle during costly work on each row.
+
+    A scan that fills the cluster already is left alone, so large inputs pay no extra shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

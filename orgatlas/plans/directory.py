@@ -54,11 +54,15 @@ def after_refresh(feed: DataFrame, responses: DataFrame) -> DataFrame:
 
 def differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows that two directories hold a different number of times: `n_old` and `n_new`."""
-    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    # Grouping by the row as one struct keeps Spark from reusing the joins' partitioning by
+    # identifier, which would leave all rows of a hot identifier in one task.
+    row = F.struct(*DIRECTORY_COLUMNS).alias("row")
+    both = old.select(row, F.lit(False).alias("is_new")).union(new.select(row, F.lit(True)))
     return (
-        both.groupBy(*DIRECTORY_COLUMNS)
+        both.groupBy("row")
         .agg(F.count_if(~F.col("is_new")).alias("n_old"), F.count_if("is_new").alias("n_new"))
         .where("n_old != n_new")
+        .select("row.*", "n_old", "n_new")
     )
 
 

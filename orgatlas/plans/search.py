@@ -55,10 +55,13 @@ def is_rejected() -> Column:
 
 
 def interpret(searches: DataFrame) -> DataFrame:
-    """Replace the seven argument columns by `rejected` and a struct of normalised `filters`.
+    """Replace the argument columns by `rejected` and a struct of normalised `filters`.
 
-    A filter is null if it is not active, so searches that mean the same have equal structs.
+    A filter is null if it is not active or has no column, so searches that mean the same have
+    equal structs.
     """
+    absent = {name: F.lit("") for name in FILTERS if name not in searches.columns}
+    searches = searches.withColumns(absent)
     values = {name: to_number(F.col(name)) for name in NUMBERS}
     values |= {name: fold_ascii(name) for name in PATTERNS}
     filters = F.struct(*(F.when(is_active(name), values[name]).alias(name) for name in FILTERS))

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from orgatlas.parallel import shuffle_partitions
+
 # Streaming state on local disk instead of the heap, with only its changes uploaded per batch.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -41,6 +43,8 @@ def streaming_session(spark: SparkSession) -> SparkSession:
             spark.sparkContext.defaultParallelism
         ),
         "spark.sql.files.openCostInBytes": "512k",
+        # Every partition has state stores to commit in every batch, however small the batch is.
+        "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
         **_STATE_STORE,
     }
     session = spark.newSession()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orgatlas.functions.times import DAY, micros_between
 from orgatlas.operators.columns import union_by_name
+from orgatlas.operators.dedup import thin_out_copies
 from orgatlas.operators.joins import look_up
 from orgatlas.operators.ordering import OrderedGroups, following, sum_before
 from orgatlas.operators.sequences import as_of_join
@@ -70,10 +71,10 @@ class LookupHealth(StreamPipeline):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         lookups = stream.select(*TIME_ORDER, "status", "elapsed_ms")
-        if self.max_delay:
-            lookups = lookups.withWatermark("fetched_at", self.max_delay)
         return (
-            lookups.dropDuplicates(list(TIME_ORDER))
+            thin_out_copies(lookups)
+            .transform(self._with_watermark)
+            .dropDuplicates(list(TIME_ORDER))
             .groupBy(F.window("fetched_at", "1 hour", "15 minutes"))
             .agg(
                 F.count("*").alias("n_lookups"),
@@ -86,6 +87,9 @@ class LookupHealth(StreamPipeline):
             .drop("window")
         )
 
+    def _with_watermark(self, lookups: DataFrame) -> DataFrame:
+        return lookups.withWatermark("fetched_at", self.max_delay) if self.max_delay else lookups
+
     def apply(self, batch: DataFrame, update: Update) -> None:
         self.table.upsert(update, batch)
 
