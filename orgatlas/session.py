@@ -1,6 +1,7 @@
 """Spark sessions with the settings that suit these jobs. Results do not depend on them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,19 +36,22 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def streaming_session(spark: SparkSession) -> SparkSession:
-    """A session for a file stream: the settings of `spark`, over defaults for many small files."""
+@contextmanager
+def stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Within the block, fill in the settings for file streams that the session has not chosen."""
+    tasks = str(shuffle_partitions(spark))
     defaults = {
         # A batch of more than 32 files would otherwise be listed with one task per file.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        ),
-        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
         # Every partition has state stores to commit in every batch, however small the batch is.
-        "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
+        "spark.sql.shuffle.partitions": tasks,
         **_STATE_STORE,
     }
-    session = spark.newSession()
-    for key, value in {**defaults, **spark.conf.getAll}.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
-    return session
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -11,7 +11,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgatlas.session import streaming_session
 from orgatlas.sources.files import FileSystem
 from orgatlas.sources.large_files import read_in_pieces
 
@@ -79,7 +78,7 @@ def read_files(
 
 def stream_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """Follow a landing folder as a stream of the same documents. Files are always read whole."""
-    files = streaming_session(spark).readStream.load(folder, **_WHOLE_FILES, **options)
+    files = spark.readStream.load(folder, **_WHOLE_FILES, **options)
     return _with_file_id(_as_documents(files))
 
 

@@ -53,8 +53,11 @@ class HttpTransport(Transport):
         except urllib.error.HTTPError as refusal:
             response = refusal
         with response:
-            charset = response.headers.get_content_charset("utf-8")
-            return response.status, response.read().decode(charset, errors="replace")
+            body, charset = response.read(), response.headers.get_content_charset("utf-8")
+        try:
+            return response.status, body.decode(charset, errors="replace")
+        except LookupError:
+            return response.status, body.decode(errors="replace")
 
 
 class RecordedTransport(Transport):

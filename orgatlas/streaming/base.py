@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from orgatlas.session import stream_defaults
 from orgatlas.sources.store import Store, Update
 
 _LAST_BATCH = "last_batch"
@@ -44,7 +45,8 @@ class StreamPipeline(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        with stream_defaults(stream.sparkSession):
+            self.start(stream, availableNow=True).awaitTermination()
         if self.store.snapshot().version == 0:
             # Nothing has arrived yet. An empty batch creates the tables, so they can be read.
             with self.store.update() as update:
