@@ -62,15 +62,15 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--data", help="a folder of input tables")
     for name in FILTERS:
         find.add_argument(f"--{name}")
-    find.add_argument("--encoding", help="json (the default), csv or html")
+    find.add_argument("--encoding", help="how to save: json (the default), csv or html")
     find.add_argument("--save", help="a new folder for the answer, instead of a preview")
     find.set_defaults(command=_search)
     return parser
 
 
 def _list(options: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
-        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+    summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
+    sys.stdout.write("".join(f"{name:32}{summary}\n" for name, summary in summaries.items()))
 
 
 def _run(options: argparse.Namespace) -> None:

@@ -1,82 +1,125 @@
 """Read CSV files that are too large for one task, although their fields may hold line breaks.
 
-Spark's CSV reader either splits a file or allows quoted line breaks. Here the file is split into
-physical lines, and a running count of quotes tells which of them begin a record.
+Spark's CSV reader either splits a file or allows quoted line breaks. Here a file is cut into
+pieces at physical line ends, and a running count of quotes tells which pieces begin in the middle
+of a record. That *lead* is handed back to the piece in which the record began. The text is
+shuffled and written once; all bookkeeping is done on one small row per piece.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgatlas.functions.csv_text import csv_lines, is_readable
-from orgatlas.functions.numbers import ceil_div
 from orgatlas.operators.columns import union_by_name
 from orgatlas.operators.joins import spread_join
-from orgatlas.operators.ordering import OrderedGroups, sum_before
+from orgatlas.operators.ordering import OrderedGroups, previous, sum_before
 from orgatlas.scratch import checkpoint, stage
 
-RECORDS_PER_PIECE = 10_000
+LINES_PER_PIECE = 16_384
+
+# The rest of a quoted field that is already open, and of the record that it is in.
+_LEAD = r'\A[^"]*+"?+(?:[^"\n]++|"[^"]*+"?+)*+\n?+'
+_PIECE = ["path", "place"]
 
 
 def read_in_pieces(
     spark: SparkSession,
     paths: Sequence[str],
     separator: str = ";",
-    records_per_piece: int = RECORDS_PER_PIECE,
+    lines_per_piece: int = LINES_PER_PIECE,
 ) -> DataFrame:
     """Cut files into small documents that repeat the header: `path`, `records_before`, `content`.
 
     A file that breaks the syntax anywhere gives a single row with null content.
     """
-    lines = _numbered_lines(spark, paths)
-    verdicts = stage(_verdicts(lines, separator))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
-    piece = ceil_div(F.greatest("record_no", F.lit(0)), records_per_piece)
-    pieces = checkpoint(
-        lines.join(verdicts.where("readable"), "path", "left_semi")
-        .groupBy("path", piece.alias("piece"))
-        .agg(F.array_join(in_order, "").alias("text"))
+    pieces = checkpoint(_pieces(spark, paths, lines_per_piece))
+    facts = _examine(pieces, separator)
+    verdicts = _verdicts(facts)
+    # Unreadable files go first: after a stray quote, the whole rest would count as one record.
+    plans = stage(_plans(spread_join(facts, verdicts.where("readable"), ["path"], ["place"])))
+
+    texts = pieces.select(*_PIECE, "text")
+    body = F.expr("concat_ws('', substring(text, lead_length + 1), continuation)")
+    headers = texts.join(plans.where("lines_before = 0"), _PIECE).select(
+        "path", F.get(csv_lines(body, separator), 0).alias("header")
     )
-    # Piece 0 is the header. On its own it is a document without records.
-    headers = pieces.where("piece = 0").selectExpr("path", "text AS header")
-    documents = spread_join(pieces, headers, ["path"], ["piece"]).selectExpr(
+    plans = stage(spread_join(plans, stage(headers), ["path"], ["place"]))
+    documents = texts.join(plans, _PIECE).select(
         "path",
-        f"greatest(piece - 1, 0) * {records_per_piece} AS records_before",
-        "if(piece = 0, header, header || text) AS content",
+        F.expr("greatest(lines_before - 1, 0) AS records_before"),
+        F.concat_ws("\n", F.expr("if(lines_before > 0, header, NULL)"), body).alias("content"),
     )
     unreadable = verdicts.where("NOT readable").selectExpr("path", "0 AS records_before")
     return union_by_name(documents, unreadable)
 
 
-def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each physical line with the `record_no` it belongs to, the header being number 0."""
+def _joined(order: str, text: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "")
+
+
+def _pieces(spark: SparkSession, paths: Sequence[str], lines_per_piece: int) -> DataFrame:
+    """Runs of consecutive physical lines; `place` orders them within their file."""
+    # A split's lines are always read in the same order, so a retried task numbers them alike.
     lines = spark.read.text(list(paths), lineSep="\n").selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_size",
-        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
-        r"value || '\n' AS text",
-        """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
+        "_metadata.file_block_start",
+        "monotonically_increasing_id() AS line_id",
+        r"value || '\n' AS line",
     )
-    begins_record = F.expr(r"int(quotes_before % 2 = 0 AND text NOT IN ('\n', '\r\n'))")
-    counted = (
-        OrderedGroups.of(lines, ["path"], ["place"])
-        .measure(quotes_before=sum_before(F.col("quotes")))
-        .checkpoint()
-        .measure(begun_before=sum_before(begins_record))
+    place = F.expr(f"struct(file_block_start, line_id DIV {lines_per_piece} AS run)")
+    return (
+        lines.groupBy("path", "file_size", place.alias("place"))
+        .agg(_joined("line_id", "line").alias("text"))
+        .withColumn("quotes", F.expr("""octet_length(text) - octet_length(replace(text, '"'))"""))
     )
-    return counted.rows.withColumn("record_no", F.col("begun_before") + begins_record - 1)
 
 
-def _verdicts(lines: DataFrame, separator: str) -> DataFrame:
-    """Whether each file is `readable`. A line is checked alone, with any open quote supplied."""
-    opening = F.when(F.col("quotes_before") % 2 == 1, '"').otherwise(separator)
-    closing = F.expr("""if((quotes_before + quotes) % 2 = 1, '"', '')""")
-    well_formed = is_readable(csv_lines(F.concat(opening, "text", closing), separator))
+def _examine(pieces: DataFrame, separator: str) -> DataFrame:
+    """Check each piece on its own, supplying the quotes that are open at its two ends."""
+    in_order = OrderedGroups.of(pieces.select(*_PIECE, "quotes"), ["path"], ["place"])
+    counts = stage(in_order.measure(quotes_before=sum_before(F.col("quotes"))).rows.drop("quotes"))
+    starts_open = F.expr("quotes_before % 2 = 1")
+    opening = F.when(starts_open, '"').otherwise("-\n")
+    closing = F.when(F.expr("(quotes_before + quotes) % 2 = 1"), '"').otherwise("")
+    lines = csv_lines(F.concat(opening, "text", closing), separator)
+    facts = pieces.join(counts, _PIECE).withColumn("lines", lines).select(
+        *_PIECE,
+        "file_size",
+        "quotes",
+        is_readable("lines").alias("well_formed"),
+        (F.array_size("lines") - 1).alias("lines_begun"),
+        F.when(starts_open, F.regexp_extract("text", _LEAD, 0)).alias("lead"),
+        F.octet_length("text").alias("n_bytes"),
+        F.col("text").endswith("\r\n").alias("ends_in_cr"),
+    )
+    return stage(facts)
+
+
+def _verdicts(facts: DataFrame) -> DataFrame:
+    """Whether each file is `readable`."""
     # The reader hides whether the last line had its LF, and drops a byte-order mark of 3 bytes.
-    ends_in_lone_cr = F.expr(
-        r"endswith(max_by(text, place), '\r\n')"
-        " AND sum(octet_length(text)) - max(file_size) IN (1, -2)"
+    lone_cr = F.expr("max_by(ends_in_cr, place) AND sum(n_bytes) - max(file_size) IN (1, -2)")
+    sound = F.expr("every(well_formed) AND sum(quotes) % 2 = 0 AND sum(lines_begun) > 0")
+    return facts.groupBy("path").agg((sound & ~lone_cr).alias("readable"))
+
+
+def _plans(facts: DataFrame) -> DataFrame:
+    """For each piece in which a line begins: how much to drop at its start, and what to append."""
+    begins_lines = F.col("lines_begun") > 0
+    in_order = OrderedGroups.of(facts, ["path"], ["place"]).measure(
+        lines_before=sum_before(F.col("lines_begun")),
+        owner=previous(F.when(begins_lines, F.col("place"))),
+    )
+    continuations = (
+        in_order.rows.where("lead IS NOT NULL")
+        .groupBy("path", "owner")
+        .agg(_joined("place", "lead").alias("continuation"))
+        .withColumnRenamed("owner", "place")
+    )
+    owners = in_order.rows.where(begins_lines).selectExpr(
+        *_PIECE, "lines_before", "coalesce(length(lead), 0) AS lead_length"
     )
-    complete = F.expr("sum(quotes) % 2 = 0 AND max(record_no) >= 0") & ~ends_in_lone_cr
-    return lines.groupBy("path").agg((F.bool_and(well_formed) & complete).alias("readable"))
+    return owners.join(continuations, _PIECE, "left")

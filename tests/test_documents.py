@@ -128,7 +128,8 @@ def test_landed_files_give_the_same_records(scattered, feed_files, tmp_path, lan
     assert rows_of(screen_records(landed)) == rows_of(screen_records(feed_files))
 
 
-def test_files_cut_into_pieces_parse_like_whole_ones(spark, tmp_path):
+@pytest.mark.parametrize("lines_per_piece", [1, 70])
+def test_files_cut_into_pieces_parse_like_whole_ones(spark, tmp_path, lines_per_piece):
     chance = random.Random(3)
     records = ['1;"x\n\ny"', "2;b", '"3";"""q"";\r\n"', "", '4;"\n"\r', "\r"]
     long_text = "a;b\n" + "\n".join(chance.choices(records, k=3_000))
@@ -141,7 +142,7 @@ def test_files_cut_into_pieces_parse_like_whole_ones(spark, tmp_path):
     session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     session.conf.set("spark.sql.files.openCostInBytes", "64")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    pieces = read_in_pieces(session, [str(tmp_path)], records_per_piece=70)
+    pieces = read_in_pieces(session, [str(tmp_path)], lines_per_piece=lines_per_piece)
     parsed = parse_documents(pieces, "content", ["a", "b"], diagnose=True)
     actual = parsed.where("record_no > 0 OR NOT readable").selectExpr(
         "int(substring_index(path, '/', -1))", "records_before + record_no", *parsed.columns[-4:]
