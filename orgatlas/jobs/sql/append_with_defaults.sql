@@ -1,3 +1,4 @@
+-- The stored participants plus the feed's newcomers, whose `sanitized` takes its default.
 SELECT * FROM stored_participants
 UNION ALL
 SELECT identifier, name, ehf_creditnote_2_0, 'no'

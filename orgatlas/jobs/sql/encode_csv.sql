@@ -1 +1,2 @@
+-- Each directory row as a CSV record.
 SELECT line FROM csv_lines

@@ -1 +1,2 @@
+-- The candidates among the stored participants.
 SELECT * FROM stored_candidates

@@ -1 +1,2 @@
+-- The whole directory.
 SELECT * FROM directory

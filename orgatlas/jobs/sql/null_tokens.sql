@@ -1,3 +1,4 @@
+-- The bulk extract's business addresses, with markers such as `N/A` made null.
 SELECT organisasjonsnummer, fields[1] AS adresse, fields[2] AS postnummer, fields[3] AS poststed,
        fields[4] AS landkode, fields[5] AS land
 FROM (

@@ -1,3 +1,4 @@
+-- The organisations that the logged bodies describe, whatever their status.
 SELECT response_id, status, record_no,
        fields[list_position(header, 'organisasjonsnummer')] AS organisasjonsnummer,
        fields[list_position(header, 'navn')] AS navn

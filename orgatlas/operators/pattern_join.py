@@ -12,18 +12,21 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orgatlas.functions.numbers import ceil_div
 from orgatlas.functions.patterns import matches
 from orgatlas.functions.text import fold_ascii, substrings
-from orgatlas.operators.joins import BROADCAST_ROWS, SALT, salted, spread_join
+from orgatlas.operators.joins import BROADCAST_ROWS, spread_join
 from orgatlas.operators.ordering import with_row_ids
 from orgatlas.parallel import concurrently
-from orgatlas.scratch import checkpoint, settle
+from orgatlas.scratch import settle
 
 # Rows list an anchor for every length that some search uses, so only a few lengths are allowed.
 # They decide how many pairs are checked, never which pairs match.
 _AFFIX_LENGTHS = (1, 2, 3, 4, 6, 8, 12, 16)
 _SUBSTRING_LENGTHS = (1, 2, 3, 6)
 
+ROWS_PER_LANE = 1_000
+
 _ANCHOR = "xxhash64(scope, column, kind, text) AS _anchor"
 
 
@@ -68,30 +71,39 @@ def pattern_join(
         postings = postings.join(F.broadcast(asked), "_anchor", "left").where(
             "asked OR kind != 'substring'"
         )
-    postings = salted(checkpoint(postings.select("_anchor", "_row").distinct()), ["_row"])
-
-    reach = postings.groupBy("_anchor").agg(
-        F.count("*").alias("_n_rows"), F.collect_set(SALT).alias("_salts")
-    )
-    rarest = (
-        spread_join(offers.select("_search", "_anchor"), reach, ["_anchor"], ["_search"], "left")
-        .groupBy("_search")
-        .agg(F.min_by(F.struct("_anchor", "_salts"), F.expr("coalesce(_n_rows, 0)")).alias("best"))
-    )
-    probes = searches.join(rarest, "_search").select(
-        *searches.drop("_search", "scope").columns,
-        F.col("scope").alias("_wanted_scope"),
-        "best._anchor",
-        F.explode("best._salts").alias(SALT),
-    )
+    probes, postings = _on_rarest_anchor(offers, postings.select("_anchor", "_row"))
+    probes = probes.join(searches.withColumnRenamed("scope", "_wanted_scope"), "_search")
     accepted = passes(F.col("filters"), F.col("_folded"), numbers, patterns)
     return (
-        # The optimizer does not see that the anchors multiply the rows, and might broadcast them.
-        probes.join(postings.hint("merge"), ["_anchor", SALT])
+        probes.join(postings, ["_anchor", "_lane"])
         .join(rows, "_row")
         .where((F.col("scope") == F.col("_wanted_scope")) & accepted)
-        .drop("_anchor", SALT, "_row", "_folded", "_wanted_scope")
+        .drop("_anchor", "_lane", "_search", "_row", "_folded", "_wanted_scope")
+    )
+
+
+def _on_rarest_anchor(offers: DataFrame, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each search with its rarest anchor, and the postings, both with a `_lane` to meet in.
+
+    The rows of a common anchor are dealt into lanes, and its searches are copied to each lane.
+    """
+    postings, measured = settle(postings, n_postings=F.count("*"))
+    # With lanes of this size, at most BROADCAST_ROWS anchors can need more than one.
+    lane_size = max(ROWS_PER_LANE, measured["n_postings"] // BROADCAST_ROWS)
+    reach = postings.groupBy("_anchor").count()
+    reach = reach.withColumn("lanes", ceil_div(F.col("count"), lane_size))
+    laned = postings.join(F.broadcast(reach.where("lanes > 1")), "_anchor", "left").selectExpr(
+        "_anchor", "_row", "pmod(xxhash64(_row), coalesce(lanes, 1)) AS _lane"
+    )
+    probes = (
+        spread_join(offers.select("_search", "_anchor"), reach, ["_anchor"], ["_search"], "left")
+        .fillna(0)
+        .groupBy("_search")
+        .agg(F.min_by("_anchor", "count").alias("_anchor"), F.min("lanes").alias("lanes"))
+        .where("lanes > 0")
+        .selectExpr("_search", "_anchor", "explode(sequence(0, lanes - 1)) AS _lane")
     )
+    return probes, laned
 
 
 def _longest_allowed(text: Column, lengths: Sequence[int]) -> Column:
@@ -137,7 +149,7 @@ def _offers(searches: DataFrame, numbers: Sequence[str], patterns: Sequence[str]
 def _postings(
     rows: DataFrame, shapes: str, numbers: Sequence[str], patterns: Sequence[str]
 ) -> DataFrame:
-    """Each row's anchors of the `shapes` (as JSON) that some search offers."""
+    """Each row's anchors of the `shapes` (as JSON) that some search offers, each anchor once."""
     values = {name: f"string({name})" for name in numbers}
     values |= {name: f"_folded.{name}" for name in patterns}
     cases = " ".join(f"WHEN '{name}' THEN {value}" for name, value in values.items())
@@ -154,5 +166,6 @@ def _postings(
             " WHEN 'suffix' THEN array(last_start) ELSE array(1) END) AS start",
         )
         .withColumn("text", F.expr("if(kind = 'whole', value, substring(value, start, size))"))
+        .where("kind != 'substring' OR instr(value, text) = start")
         .selectExpr("_row", "kind", _ANCHOR)
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orgatlas.functions.csv_text import undouble_quotes
 from orgatlas.functions.numbers import has_nine_digits, passes_check_digit, to_number
 from orgatlas.functions.text import fold
+from orgatlas.operators.dedup import first_per_key
 from orgatlas.operators.documents import explode_records, field_value, split_documents
 from orgatlas.operators.joins import with_group_totals
 from orgatlas.plans.addresses import unit_address
@@ -160,7 +161,7 @@ def integrity_issues(participants: DataFrame, addresses: DataFrame) -> DataFrame
 
 def column_profile(responses: DataFrame) -> DataFrame:
     """Every header name in the register's documents: when it was seen and how well it is filled."""
-    documents = found(responses).select("response_id", "fetched_at", "body").distinct()
+    documents = first_per_key(found(responses), ["response_id"], ["fetched_at"])
     split = split_documents(documents, "body").select("fetched_at", "header", "records")
     cells = (
         explode_records(split, keep_empty=True)

@@ -19,7 +19,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
-_BYTES_PER_TASK = 16 * 1024 * 1024
 _WHOLE_FILES = {
     "format": "binaryFile",
     "schema": "path string, modificationTime timestamp, length bigint, content binary",
@@ -63,14 +62,10 @@ def read_files(
     """
     files = spark.read.load(folder, **_WHOLE_FILES)
     is_large = F.col("length") > max_whole_bytes
-    cores = spark.sparkContext.defaultParallelism
+    documents = _as_documents(files.where(~is_large))
     # Spark holds the list of all files already, so the names of the large ones add little.
-    large, other_bytes = files.coalesce(cores).agg(
-        F.collect_list(F.when(is_large, F.col("path"))), F.sum(F.when(~is_large, F.col("length")))
-    ).first()
-    # Left alone, Spark gives a task no more than 32 files, however small they are.
-    n_tasks = max(cores, (other_bytes or 0) // _BYTES_PER_TASK)
-    documents = _as_documents(files.where(~is_large).coalesce(n_tasks))
+    names = files.where(is_large).select("path").coalesce(spark.sparkContext.defaultParallelism)
+    large = [row.path for row in names.collect()]
     if large:
         documents = documents.unionByName(read_in_pieces(spark, large))
     return _with_file_id(documents)

@@ -12,13 +12,17 @@ class FileSystem:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._system.exists(self._path(path))
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(path))
 
     def make_temporary_folder(self, path: str) -> None:
         """Create a folder that does not exist yet, and have it removed when the JVM ends."""
-        if self._system.exists(self._path(path)):
+        if self.exists(path):
             raise FileExistsError(path)
         self.make_folder(path)
         self._system.deleteOnExit(self._path(path))
@@ -30,12 +34,8 @@ class FileSystem:
 
     def glob(self, pattern: str) -> list[str]:
         """The matching paths, in order."""
-        return [status.getPath().toString() for status in self._matches(pattern)]
-
-    def last(self, pattern: str) -> str | None:
-        """The last matching path, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+        matches = self._system.globStatus(self._path(pattern)) or []
+        return [status.getPath().toString() for status in matches]
 
     def read(self, path: str) -> bytes:
         """The whole of a small file."""
@@ -49,10 +49,7 @@ class FileSystem:
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that nothing has yet."""
-        if self._system.exists(self._path(target)):
+        if self.exists(target):
             raise FileExistsError(target)
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
-
-    def _matches(self, pattern: str):
-        return self._system.globStatus(self._path(pattern)) or []

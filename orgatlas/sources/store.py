@@ -130,6 +130,7 @@ class Store:
         self.spark = spark
         self.root = str(root or new_folder(spark, "store")).rstrip("/")
         self._files = FileSystem(spark, self.root)
+        self._version = 0
 
     def snapshot(self) -> Snapshot:
         """The tables as last committed."""
@@ -169,22 +170,26 @@ class Store:
             if f"{table}/{folder}" not in in_use and int(folder[1:9]) <= current.version
         ]
 
+    def _commit_path(self, version: int) -> str:
+        return f"{self.root}/_commits/{version:08d}.json"
+
     def _last_commit(self) -> tuple[int, dict]:
-        last = self._files.last(f"{self.root}/_commits/*.json")
-        if last is None:
+        """Versions have no gaps, so the newest is found by probing instead of listing them all."""
+        stride = 1
+        while stride:
+            if self._files.exists(self._commit_path(self._version + stride)):
+                self._version, stride = self._version + stride, stride * 2
+            else:
+                stride //= 2
+        if self._version == 0:
             return 0, {}
-        manifest = json.loads(self._files.read(last))
-        return manifest["version"], manifest
+        return self._version, json.loads(self._files.read(self._commit_path(self._version)))
 
     def _commit(self, update: Update) -> None:
-        manifest = {
-            "version": update.version,
-            "properties": update.properties,
-            "entries": update.entries,
-        }
+        manifest = {"properties": update.properties, "entries": update.entries}
         draft = f"{self.root}/_commits/{uuid.uuid4().hex}.draft"
         self._files.write(draft, json.dumps(manifest, indent=1).encode())
         try:
-            self._files.rename(draft, f"{self.root}/_commits/{update.version:08d}.json")
+            self._files.rename(draft, self._commit_path(update.version))
         except FileExistsError as error:
             raise ConcurrentUpdateError(f"{self.root} was changed by another writer") from error

@@ -131,12 +131,17 @@ class ChangeLookupMatch(StreamPipeline):
     def apply(self, batch: DataFrame, update: Update) -> None:
         new = self.log.record(update, batch)
         nearby = self.log.on_days(update, {day + step for day in new.days for step in (-1, 0, 1)})
-        touched = new.rows.selectExpr("identifier", "true AS touched").distinct()
-        events = look_up(nearby, touched, new.at_most, "identifier", ["id"]).where("touched")
-        notices = events.where("is_notice").selectExpr(
-            "id AS change_id", "identifier", "at AS changed_at"
+
+        def of_identifiers(events: DataFrame, others: DataFrame) -> DataFrame:
+            wanted = others.selectExpr("identifier", "true AS wanted").distinct()
+            return look_up(events, wanted, new.at_most, "identifier", ["id"]).where("wanted")
+
+        notices = checkpoint(
+            of_identifiers(nearby.where("is_notice"), new.rows).selectExpr(
+                "id AS change_id", "identifier", "at AS changed_at"
+            )
         )
-        lookups = events.where("NOT is_notice").selectExpr(
+        lookups = of_identifiers(nearby.where("NOT is_notice"), notices).selectExpr(
             "identifier", "at AS fetched_at", "id AS response_id", "status"
         )
         paired = as_of_join(notices, lookups, "identifier", "changed_at", TIME_ORDER, forward=True)

@@ -1,6 +1,7 @@
 import pytest
 
 from orgatlas.jobs.steps import join_directory
+from orgatlas.operators import pattern_join
 from orgatlas.plans.search import RejectedSearch, run_searches, search
 from orgatlas.schemas import DIRECTORY_SCHEMA
 from orgatlas.sources.tables import read_table
@@ -58,8 +59,12 @@ def test_a_number_reaches_both_scans(spark, folders):
     assert len(scans) == 2 and all("EqualTo(identifier" in scan for scan in scans)
 
 
-@pytest.mark.parametrize("data_set", ["sample", "awkward"])
-def test_many_searches_give_the_same_rows_by_join(spark, folders, data_set):
+@pytest.mark.parametrize(
+    ("data_set", "limit"), [("sample", 10**6), ("sample", 20), ("awkward", 10**6)]
+)
+def test_many_searches_give_the_same_rows_by_join(spark, folders, monkeypatch, data_set, limit):
+    monkeypatch.setattr(pattern_join, "ROWS_PER_LANE", 3)
+    monkeypatch.setattr(pattern_join, "BROADCAST_ROWS", limit)
     searches = read_table(spark, folders[data_set], "saved_searches")
     rows = join_directory(spark, folders[data_set])
     by_join = run_searches(searches, rows, max_inline=0)

@@ -43,6 +43,13 @@ def test_a_table_can_be_rewritten_from_itself_while_it_is_read(spark, store):
     assert_rows(store.read("t"), [(10,), (11,)])
 
 
+def test_a_reopened_store_finds_its_last_commit(spark, store):
+    for number in range(1, 14):
+        with store.update() as update:
+            update.properties["number"] = number
+        assert Store(spark, store.root).snapshot().properties == {"number": number}
+
+
 def test_the_slower_of_two_writers_is_refused(spark, store):
     with pytest.raises(ConcurrentUpdateError), store.update() as update:
         update.replace("t", spark.range(1))
