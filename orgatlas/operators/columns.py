@@ -28,6 +28,17 @@ def drop_incomplete(rows: DataFrame, names: Sequence[str] | None = None) -> Data
     return rows.dropna(subset=[quoted(name) for name in names or rows.columns])
 
 
+def evaluate_once(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Keep later filters from repeating the costly expressions behind the named columns.
+
+    Catalyst pushes a filter through a projection by copying its expressions, but not through a
+    generator, even one that gives a single row.
+    """
+    single_row = F.inline(F.array(F.struct(*map(quoted, names))))
+    others = (quoted(name) for name in rows.columns if name not in names)
+    return project(rows.select(*others, single_row), rows.columns)
+
+
 def union_by_name(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, aligned by column name; a column that a table lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orgatlas.functions.csv_text import csv_fields, csv_lines, is_readable, undouble_quotes
 from orgatlas.functions.text import MISSING_TOKENS, null_if_missing
+from orgatlas.operators.columns import evaluate_once
 
 
 def split_documents(documents: DataFrame, column: str, separator: str = ";") -> DataFrame:
@@ -32,19 +33,13 @@ def explode_records(split: DataFrame, separator: str = ";", keep_empty: bool = F
     With `keep_empty`, a document without records gives one row with number 0 and null fields.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    # Filters are pushed through projections but not through generators. Exploding an expression
-    # instead of a bare column, and the fields as a one-element array, keeps Catalyst from
-    # repeating the regular expressions inside every later filter.
-    records = F.coalesce("records", F.array())
-    return (
-        split.select("*", explode(records).alias("_at", "_line"))
-        .select(
-            "*",
-            F.coalesce(F.col("_at") + 1, F.lit(0)).cast("bigint").alias("record_no"),
-            F.explode(F.array(csv_fields(F.col("_line"), separator))).alias("fields"),
-        )
-        .drop("records", "_at", "_line")
-    )
+    # For a bare column Catalyst would infer a filter on its size, and cut the lines again for it.
+    records = explode(F.coalesce("records", F.array())).alias("_at", "_line")
+    exploded = split.select("*", records).withColumns({
+        "record_no": F.expr("coalesce(_at + 1L, 0L)"),
+        "fields": csv_fields(F.col("_line"), separator),
+    })
+    return evaluate_once(exploded.drop("records", "_at", "_line"), ["fields"])
 
 
 def field_value(index: Column, missing: Sequence[str] = MISSING_TOKENS) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orgatlas.functions.numbers import to_number
 from orgatlas.functions.text import MISSING_TOKENS, null_if_missing
-from orgatlas.operators.columns import drop_incomplete, strip_from_names
+from orgatlas.operators.columns import drop_incomplete, evaluate_once, strip_from_names
 from orgatlas.operators.documents import parse_documents
 from orgatlas.operators.joins import with_presence
 from orgatlas.plans.lookups import FOUND, GONE, found, latest
@@ -49,6 +49,7 @@ def clean(records: DataFrame, strict: bool = False) -> DataFrame:
     A key or postcode that is not a number drops the record, or fails the job when `strict`.
     """
     numbers = {name: to_number(F.col(name), strict) for name in ("identifier", "postnummer")}
+    records = evaluate_once(records, ADDRESS_HEADERS)
     filled = with_table_names(drop_incomplete(records, ADDRESS_HEADERS))
     return drop_incomplete(filled.withColumns(numbers), list(numbers))
 
