@@ -39,9 +39,11 @@ def passes(
     filters: Column, folded: Column, numbers: Sequence[str], patterns: Sequence[str]
 ) -> Column:
     """Whether a row passes every non-null field of the `filters` struct."""
-    tests = {name: F.col(name) == filters[name] for name in numbers}
-    tests |= {name: matches(folded[name], filters[name]) for name in patterns}
-    return reduce(operator.and_, (filters[name].isNull() | test for name, test in tests.items()))
+    equal = (filters[name].isNull() | (F.col(name) == filters[name]) for name in numbers)
+    # A loop, because a test spelled out per column gives a method too long for the JVM to compile.
+    pairs = (F.struct(folded[n].alias("value"), filters[n].alias("pattern")) for n in patterns)
+    fit = F.forall(F.array(*pairs), lambda p: p.pattern.isNull() | matches(p.value, p.pattern))
+    return reduce(operator.and_, [*equal, fit])
 
 
 def pattern_join(
