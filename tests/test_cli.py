@@ -1,4 +1,6 @@
+import re
 from functools import partial
+from pathlib import Path
 
 from orgatlas import cli
 from orgatlas.catalog import all_jobs
@@ -13,6 +15,11 @@ def test_every_job_is_listed_with_a_description(capsys):
     assert list(listed) == list(all_jobs())
 
 
+def test_every_job_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^(?:### |\| `)(\w+)", text, re.MULTILINE)) == set(all_jobs())
+
+
 def test_a_jobs_result_can_be_saved(spark, folders, tmp_path):
     command = ["run", "capability_flag_counts", "--data", folders["sample"]]
     assert cli.main([*command, "--save", str(tmp_path / "counts")]) == 0

@@ -104,6 +104,23 @@ def test_disorder_and_crashes_change_nothing(results, folder, name):
     assert_same_table(results[name].result(timeout=600), run_sql(statements()[name], folder))
 
 
+def test_a_running_stream_follows_its_folder(spark, folder):
+    pipeline = participants.ParticipantChanges(Store(spark), stored(spark, folder))
+    inbox = Inbox(read_table(spark, folder, CHANGES), "landed_at")
+    query = pipeline.start(inbox.stream(), processingTime="100 milliseconds")
+    try:
+        for number, rows in enumerate(inbox.parts(2)):
+            inbox.write(rows, number)
+            inbox.release(number)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = run_sql(statements()["stream_participant_changes"], folder)
+    assert_same_table(pipeline.result().toArrow(), expected)
+    quarantined = participants.QUARANTINE.read(pipeline.store.snapshot())
+    assert_same_table(quarantined.toArrow(), inbox.table.where("identifier IS NULL").toArrow())
+
+
 def test_a_generous_delay_limit_gives_the_same_health(spark, folder):
     inbox = Inbox(read_table(spark, folder, RESPONSES), "fetched_at")
     result = replay(lookups.LookupHealth(Store(spark), max_delay="2 days"), inbox)
