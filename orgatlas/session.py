@@ -1,7 +1,7 @@
 """Spark sessions with the settings that suit these jobs. Results do not depend on them."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,16 +37,8 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 
 @contextmanager
-def stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Within the block, fill in the settings for file streams that the session has not chosen."""
-    tasks = str(shuffle_partitions(spark))
-    defaults = {
-        # A batch of more than 32 files would otherwise be listed with one task per file.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
-        # Every partition has state stores to commit in every batch, however small the batch is.
-        "spark.sql.shuffle.partitions": tasks,
-        **_STATE_STORE,
-    }
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, fill in those of the settings that the session has not chosen."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     try:
         for key in unset:
@@ -55,3 +47,15 @@ def stream_defaults(spark: SparkSession) -> Iterator[None]:
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def stream_defaults(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, fill in the settings for file streams that the session has not chosen."""
+    tasks = str(shuffle_partitions(spark))
+    return default_settings(spark, {
+        # A batch of more than 32 files would otherwise be listed with one task per file.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+        # Every partition has state stores to commit in every batch, however small the batch is.
+        "spark.sql.shuffle.partitions": tasks,
+        **_STATE_STORE,
+    })
