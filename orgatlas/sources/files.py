@@ -27,6 +27,10 @@ class FileSystem:
         self.make_folder(path)
         self._system.deleteOnExit(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The path in full and percent-encoded, as Spark's `_metadata.file_path` spells it."""
+        return self._system.makeQualified(self._path(path)).toUri().toString()
+
     def mount_path(self, path: str) -> str | None:
         """The operating system's name for the path; None on HDFS or an object store."""
         uri = self._system.makeQualified(self._path(path)).toUri()
