@@ -1,11 +1,42 @@
 """Each operator applied, with its default settings, to the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orgatlas.llm import embedding_dedup, mixing, quality, warc
+from orgatlas.llm.decontamination import find_leaks
+from orgatlas.llm.language_id import language_of, train_language_model
+from orgatlas.llm.lm_scoring import score_documents
+from orgatlas.llm.secret_scan import BASE_PATTERNS, secret_spans
 from orgatlas.llm.simhash_dedup import simhash_groups
 from orgatlas.llm.substring_dedup import remove_repeated_substrings
 from orgatlas.llm.tables import read_corpus_table
+from orgatlas.parallel import use_all_cores
+from orgatlas.scratch import working_folder
+
+# What `archived_pages` returns, in DuckDB's SQL.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+           sha256(coalesce(html, '')) AS payload_digest
+    FROM pages
+), linked AS (
+    SELECT *, CASE WHEN payload_bytes >= 100
+                   THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id)
+              END AS refers_to
+    FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest,
+       CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
+FROM linked
+"""
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links, at cosine 0.93 within its label, and its group."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    found = embedding_dedup.near_duplicate_vectors(vectors, label_col="label")
+    return found.members.withColumn("audited_recall", F.lit(found.audited_recall))
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +51,91 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a model that never saw a seventh of them."""
+    return score_documents(read_corpus_table(spark, data_dir, "documents"), _in_fold(2, of=7))
+
+
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id in its group of near duplicates."""
     groups = simhash_groups(read_corpus_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The pages, written as WARC files under `output` and listed as the salvage reader finds them."""
+    output = output or working_folder(spark, "warc")
+    warc.write_archives(read_corpus_table(spark, data_dir, "pages"), f"{output}/archives")
+    stretches = warc.read_archives(spark, f"{output}/archives")
+    return warc.catalogue(stretches, quarantine=f"{output}/gaps").drop("url")
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's sampling rate in the mix of `balanced_mixture`."""
+    return balanced_mixture(read_corpus_table(spark, data_dir, "documents")).rates
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, learned without the labels of a third of them."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = _in_fold(1, of=3)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    model = quality.train_quality_model(quality.trusted_documents(documents, labels), documents)
+    scored = use_all_cores(documents).select(
+        "doc_id", held_out.alias("held_out"), quality.quality_score(F.col("text"), model).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds benchmark items, which ones and how closely."""
+    documents, benchmark = (read_corpus_table(spark, data_dir, n) for n in ("documents", "benchmark"))
+    return find_leaks(documents, benchmark).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+        F.coalesce(F.array_max("leaks.similarity"), F.lit(0.0)).alias("similarity"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language, learned without a quarter of them."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    guess = language_of(F.col("text"), train_language_model(documents.where(~held_out)))
+    guessed = use_all_cores(documents).select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
+    return guessed.select("doc_id", "held_out", "guess.*").withColumnRenamed("lang", "lang_pred")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's findings, with counts and a digest of those of the fixed patterns."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("found", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return documents.select("doc_id", secret_spans(F.col("text")).alias("found")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_PATTERNS),
+        F.sha2(listed(of_kind(*BASE_PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+def balanced_mixture(documents: DataFrame) -> mixing.Mixture:
+    """A mix of the corpus's size with equal tokens per language and square-root shares per source.
+
+    The rows that have a `lang` are the labelled table from which the memberships are learned.
+    """
+    classifier = train_language_model(documents)
+    sources = mixing.tempered_weights(documents, "source")
+    targets = mixing.Targets(dict.fromkeys(classifier.classes, 1.0), sources)
+    return mixing.fit_mixture(documents, classifier, targets)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a document belongs to one of so many folds. A null id belongs to none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
