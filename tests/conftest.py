@@ -11,6 +11,8 @@ from tests.support import write_inputs
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data at its three scales."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

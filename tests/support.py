@@ -69,8 +69,9 @@ def write_inputs(folder: Path, tables: Mapping[str, list[tuple]]) -> str:
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run a DuckDB statement over the input tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
