@@ -7,10 +7,33 @@ possessive: matching takes linear time and constant stack, whatever the document
 """
 
 import re
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orgatlas.functions.text import MISSING_TOKENS
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """How CSV files are written: character set, field separator and spellings of "no value"."""
+
+    encoding: str = "UTF-8"
+    separator: str = ";"
+    missing: Sequence[str] = MISSING_TOKENS
+
+    def __post_init__(self):
+        _literal(self.separator)
+        if self.newline.strip(b"\0") != b"\n":
+            raise ValueError(f"cannot split files in {self.encoding}; name a byte order, if any")
+
+    @property
+    def newline(self) -> bytes:
+        """A line feed in this character set."""
+        return "\n".encode(self.encoding)
+
 
 def _literal(separator: str) -> str:
     if len(separator) != 1 or separator in '"\r\n':

@@ -10,10 +10,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orgatlas.functions.csv_text import Dialect
 from orgatlas.functions.numbers import to_number
 from orgatlas.functions.times import to_iso_date
 from orgatlas.operators.dedup import first_per_key
-from orgatlas.operators.documents import parse_documents
+from orgatlas.operators.documents import parse_documents, split_documents
 from orgatlas.operators.joins import with_presence
 from orgatlas.operators.ordering import numbered
 from orgatlas.operators.sampling import DEFAULT_SEED, draw
@@ -29,7 +30,8 @@ KNOWN_HEADERS = {
     **{capability: capability.upper() for capability in CAPABILITIES},
     "merknad": "merknad",
 }
-FILE_ORDER = ("file_id", "record_no")
+# Files without a number in their name come first, in the order of their names.
+FILE_ORDER = ("file_id", "file", "record_no")
 SEEDED_ROWS = 100
 
 
@@ -60,36 +62,57 @@ def feed_candidates(feed: DataFrame) -> DataFrame:
     return first_lines(lines).where("lacks").select("identifier", "name")
 
 
-def _parse_files(files: DataFrame, headers: Mapping[str, str], diagnose: bool = False) -> DataFrame:
+def _as_documents(files: DataFrame) -> DataFrame:
+    """What the feed reader gives, or a table of whole files (file_id, content) in the same form."""
+    if "file" in files.columns:
+        return files
+    return files.selectExpr(
+        "file_id", "string(NULL) AS file", "0 AS records_before", "content", "false AS undecodable"
+    )
+
+
+def _parse_files(
+    files: DataFrame, headers: Mapping[str, str], dialect: Dialect, diagnose: bool = False
+) -> DataFrame:
     """Parse whole files or pieces of them; `record_no` counts through the file either way."""
-    if "records_before" not in files.columns:
-        files = files.withColumn("records_before", F.lit(0))
-    documents = files.select("file_id", "records_before", "content")
-    in_file = F.expr("if(record_no = 0, 0, records_before + record_no)")
-    records = parse_documents(documents, "content", headers, diagnose=diagnose)
-    return records.withColumn("record_no", in_file)
+    records = parse_documents(
+        _as_documents(files),
+        "content",
+        headers,
+        separator=dialect.separator,
+        missing=dialect.missing,
+        diagnose=diagnose,
+    )
+    return records.withColumn(
+        "record_no", F.expr("if(record_no = 0, 0, records_before + record_no)")
+    )
+
+
+def _file_problem(readable: Column) -> Column:
+    return F.when(F.col("undecodable"), "undecodable").when(~readable, "unreadable")
 
 
-def scan_records(files: DataFrame) -> DataFrame:
-    """Every record of the feed's files (file_id, content), typed, whatever each file's layout."""
-    records = _parse_files(files, KNOWN_HEADERS)
+def scan_records(files: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
+    """Every record of the feed's files, typed, whatever each file's layout."""
+    records = _parse_files(files, KNOWN_HEADERS, dialect)
     _, *others = KNOWN_HEADERS
     return records.withColumn("registered_on", to_iso_date(F.col("registered_on"))).select(
-        *FILE_ORDER,
+        "file_id",
+        "record_no",
         "identifier_text",
         to_number(F.col("identifier_text")).alias("identifier"),
         *others,
     )
 
 
-def screen_records(files: DataFrame) -> DataFrame:
-    """The records' required columns and their `problem`, if any; an unreadable file is one row.
+def screen_records(files: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
+    """The records' required columns and their `problem`: `missing_identifier` or `bad_identifier`.
 
-    The problems are `unreadable_file`, `missing_identifier` and `bad_identifier` (not a number).
+    A file that is `undecodable` or otherwise `unreadable` is one row with `record_no` 0.
     """
-    records = _parse_files(files, REQUIRED_HEADERS, diagnose=True)
+    records = _parse_files(files, REQUIRED_HEADERS, dialect, diagnose=True)
     problem = (
-        F.when(~F.col("readable"), "unreadable_file")
+        _file_problem(F.col("readable"))
         .when(F.isnull("identifier_text"), "missing_identifier")
         .when(F.isnull("identifier"), "bad_identifier")
     )
@@ -100,10 +123,19 @@ def screen_records(files: DataFrame) -> DataFrame:
     )
 
 
-def first_records(files: DataFrame) -> DataFrame:
-    """The participants in the feed's files: the first record of each numeric identifier."""
-    records = identified(screen_records(files))
-    return first_per_key(records, ["identifier"], FILE_ORDER).select("identifier", "name", FLAG)
+def damaged_files(files: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
+    """Each file whose `problem` is that it is `undecodable`, `unreadable` or `lacks_column`."""
+    split = split_documents(_as_documents(files), "content", dialect.separator)
+    absent = F.array_except(F.lit(list(REQUIRED_HEADERS.values())), "header")
+    problem = _file_problem(F.isnotnull("header")).when(F.array_size(absent) > 0, "lacks_column")
+    problems = split.groupBy("file_id", "file").agg(F.min(problem).alias("problem"))
+    return problems.where("problem IS NOT NULL").withColumn("record_no", F.lit(0))
+
+
+def first_records(records: DataFrame) -> DataFrame:
+    """The participants among screened records: the first record of each numeric identifier."""
+    firsts = first_per_key(identified(records), ["identifier"], FILE_ORDER)
+    return firsts.select("identifier", "name", FLAG)
 
 
 def sorted_list(feed: DataFrame) -> DataFrame:

@@ -7,14 +7,6 @@ from pyspark.sql import SparkSession
 
 from orgatlas.parallel import shuffle_partitions
 
-# Streaming state on local disk instead of the heap, with only its changes uploaded per batch.
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -26,7 +18,6 @@ SETTINGS = {
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
-    **_STATE_STORE,
 }
 
 
@@ -49,13 +40,9 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def stream_defaults(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, fill in the settings for file streams that the session has not chosen."""
+def listing_defaults(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, many files are listed by a few tasks, not by one task each."""
     tasks = str(shuffle_partitions(spark))
-    return default_settings(spark, {
-        # A batch of more than 32 files would otherwise be listed with one task per file.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
-        # Every partition has state stores to commit in every batch, however small the batch is.
-        "spark.sql.shuffle.partitions": tasks,
-        **_STATE_STORE,
-    })
+    return default_settings(
+        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    )

@@ -1,99 +1,83 @@
-"""The participant feed as CSV files in a landing folder."""
+"""The participant feed as CSV files in a landing folder.
 
-import sys
-import uuid
-from collections.abc import Iterator
-from functools import partial
-from pathlib import Path
+Every file is listed, named, decompressed and decoded by one rule, whatever its size and whether it
+is read in a batch or in a stream: Spark's text reader splits it, and `pieces.py` makes documents
+of the splits.
+"""
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+import re
+from urllib.parse import urlsplit
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from orgatlas.functions.csv_text import Dialect
+from orgatlas.parallel import use_all_cores
+from orgatlas.session import listing_defaults
 from orgatlas.sources.files import FileSystem
-from orgatlas.sources.large_files import read_in_pieces
-
-# The task function below travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-MAX_WHOLE_FILE_BYTES = 64 * 1024 * 1024
+from orgatlas.sources.pieces import PIECE_BYTES, as_documents
 
-_WHOLE_FILES = {
-    "format": "binaryFile",
-    "schema": "path string, modificationTime timestamp, length bigint, content binary",
-    "recursiveFileLookup": "true",
-}
-# `17.csv`, or the one file inside `file_id=17/`.
-_FILE_ID = r"(?:/(?=[^/]*\.csv\z)|/file_id=)(-?[0-9]+)(?:\.csv|/[^/]*)\z"
+# `17.csv`, perhaps compressed, or the folder `file_id=17`.
+_FILE_ID = r"(?:\A|/)(?:file_id=(?=[^./]*\z)|(?=[^./]*\.csv))(-?[0-9]+)(?:\.csv(?:\.\w+)?)?\z"
+_LANDED_PART = r"(file_id=-?[0-9]+)/part-[^/]*\z"
 
 
-def land_files(files: DataFrame, folder: str) -> None:
-    """Write each row of `files` (file_id, content) as a file of its own, from the executors.
+def land_files(files: DataFrame, folder: str, dialect: Dialect = Dialect()) -> None:
+    """Write each row of `files` (file_id, content as text or bytes) to the folder `file_id=<id>`.
 
-    Spark does not see files of zero bytes, so empty content lands as one blank line.
+    The writer appends a line end, so even empty content lands as a file that Spark can see. CRLF
+    is the one that cannot repair a file that was cut off after a CR.
     """
-    files = files.select("file_id", "content")
-    file_system = FileSystem(files.sparkSession, folder)
-    file_system.make_folder(folder)
-    mount_path = file_system.mount_path(folder)
-    if mount_path is None:
-        land_through_spark(files, folder)
-    else:
-        landed = files.mapInArrow(partial(_write_files, mount_path), "file_id bigint")
-        landed.write.format("noop").mode("append").save()
+    contents = use_all_cores(files.selectExpr("file_id", "string(content)"))
+    line_end = "\r\n".encode(dialect.encoding).decode()
+    contents.write.mode("append").partitionBy("file_id").text(folder, lineSep=line_end)
 
 
-def land_through_spark(files: DataFrame, folder: str) -> None:
-    """Land on HDFS or an object store, with the cluster's credentials: a subfolder per file.
+def read_files(
+    spark: SparkSession, path: str, dialect: Dialect = Dialect(), piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """One file, or all under a folder, as `feed_documents`. The path is literal, not a pattern."""
+    with listing_defaults(spark):
+        return feed_documents(_lines(spark, spark.read, path, dialect), dialect, piece_bytes)
 
-    The writer appends a line end. CRLF is the one that cannot repair a file cut off after a CR.
-    """
-    files.write.mode("append").partitionBy("file_id").text(folder, lineSep="\r\n")
 
+def stream_lines(spark: SparkSession, folder: str, dialect: Dialect = Dialect()) -> DataFrame:
+    """Follow a landing folder. Each batch holds whole files, for `feed_documents` to work on."""
+    return _lines(spark, spark.readStream, folder, dialect)
 
-def read_files(
-    spark: SparkSession, folder: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
+
+def feed_documents(
+    lines: DataFrame, dialect: Dialect = Dialect(), piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
-    """The landed files as documents: `file_id`, `records_before`, `content`.
+    """Files as CSV documents: `file_id`, `file`, `records_before`, `content`, `undecodable`.
 
-    A file is one document, unless it is so large that many tasks should share it. It then comes
-    in pieces, and `records_before` counts the file's records in the earlier ones.
+    `file` is the name relative to the folder, and `file_id` its number if it is named by one.
+    A download is in the order of the two. A large file comes as several documents that repeat its
+    header, and `records_before` counts the records of the earlier ones.
     """
-    files = spark.read.load(folder, **_WHOLE_FILES)
-    is_large = F.col("length") > max_whole_bytes
-    documents = _as_documents(files.where(~is_large))
-    # Spark holds the list of all files already, so the names of the large ones add little.
-    names = files.where(is_large).select("path").coalesce(spark.sparkContext.defaultParallelism)
-    large = [row.path for row in names.collect()]
-    if large:
-        documents = documents.unionByName(read_in_pieces(spark, large))
-    return _with_file_id(documents)
-
-
-def stream_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """Follow a landing folder as a stream of the same documents. Files are always read whole."""
-    files = spark.readStream.load(folder, **_WHOLE_FILES, **options)
-    return _with_file_id(_as_documents(files))
-
-
-def _as_documents(files: DataFrame) -> DataFrame:
-    return files.selectExpr("path", "0L AS records_before", "string(content) AS content")
-
-
-def _with_file_id(documents: DataFrame) -> DataFrame:
-    """A numbered file name gives its place in the download. Other names get a repeatable one."""
-    number = F.regexp_extract("path", _FILE_ID, 1).try_cast("bigint")
-    file_id = F.coalesce(number, F.xxhash64("path"))
-    return documents.select(file_id.alias("file_id"), "records_before", "content")
-
-
-def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write under a hidden name and rename, so a lost or repeated task leaves no partial file."""
-    for batch in batches:
-        contents = batch["content"].cast(pa.large_binary())
-        for file_id, content in zip(batch["file_id"].to_pylist(), contents):
-            hidden = Path(folder, f".{file_id}.{uuid.uuid4().hex}")
-            hidden.write_bytes(content.as_py() or b"\n")
-            hidden.rename(Path(folder, f"{file_id}.csv"))
-        yield batch.select(["file_id"])
+    documents = as_documents(lines, dialect, piece_bytes)
+    name = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    file = F.regexp_replace(name, _LANDED_PART, "$1")
+    file_id = F.regexp_extract(file, _FILE_ID, 1).try_cast("bigint")
+    return documents.select(
+        file_id.alias("file_id"), file.alias("file"), "records_before", "content", "undecodable"
+    )
+
+
+def _lines(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, dialect: Dialect
+) -> DataFrame:
+    """The physical lines as bytes, each with the split of the file that it comes from."""
+    literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    lines = reader.text(literal_path, lineSep=dialect.newline.decode(), recursiveFileLookup=True)
+    depth = urlsplit(FileSystem(spark, path).uri(path)).path.rstrip("/").count("/")
+    root = rf"\A[^:]+:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/?"
+    below_root = F.nullif(F.regexp_replace("_metadata.file_path", root, ""), F.lit(""))
+    return lines.select(
+        F.coalesce(below_root, "_metadata.file_name").alias("path"),
+        "_metadata.file_size",
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_block_length").alias("split_size"),
+        F.col("value").cast("binary").alias("line"),
+    )

@@ -31,11 +31,6 @@ class FileSystem:
         """The path in full and percent-encoded, as Spark's `_metadata.file_path` spells it."""
         return self._system.makeQualified(self._path(path)).toUri().toString()
 
-    def mount_path(self, path: str) -> str | None:
-        """The operating system's name for the path; None on HDFS or an object store."""
-        uri = self._system.makeQualified(self._path(path)).toUri()
-        return uri.getPath() if uri.getScheme() == "file" else None
-
     def glob(self, pattern: str) -> list[str]:
         """The matching paths, in order."""
         matches = self._system.globStatus(self._path(pattern)) or []

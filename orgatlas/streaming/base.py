@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from orgatlas.session import stream_defaults
+from orgatlas.session import listing_defaults
 from orgatlas.sources.store import Store, Update
 
 _LAST_BATCH = "last_batch"
@@ -37,15 +37,14 @@ class StreamPipeline(ABC):
         """Start or resume, for example with `processingTime="1 minute"`."""
         writer = (
             self.prepare(stream)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.store.root}/_stream")
+            .writeStream.option("checkpointLocation", f"{self.store.root}/_stream")
             .foreachBatch(self.commit_batch)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        with stream_defaults(stream.sparkSession):
+        with listing_defaults(stream.sparkSession):
             self.start(stream, availableNow=True).awaitTermination()
         if self.store.snapshot().version == 0:
             # Nothing has arrived yet. An empty batch creates the tables, so they can be read.
@@ -55,8 +54,6 @@ class StreamPipeline(ABC):
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch in one commit, unless the store has it already."""
         if batch_id <= self.store.snapshot().properties.get(_LAST_BATCH, -1):
-            # Stateful operators save their state only if the batch is read to its end.
-            batch.write.format("noop").mode("append").save()
             return
         with self.store.update() as update:
             self.apply(batch, update)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orgatlas.functions.csv_text import Dialect
 from orgatlas.operators.columns import union_by_name
 from orgatlas.operators.dedup import last_per_key
 from orgatlas.parallel import concurrently
@@ -10,6 +11,7 @@ from orgatlas.plans.history import CHANGE_ORDER, is_removal
 from orgatlas.plans.participants import FILE_ORDER, identified, screen_records
 from orgatlas.schemas import FLAG, UNMARKED
 from orgatlas.scratch import checkpoint
+from orgatlas.sources.feed import feed_documents
 from orgatlas.sources.store import Store, Update
 from orgatlas.streaming.base import StreamPipeline
 from orgatlas.streaming.tables import StreamTable
@@ -24,7 +26,7 @@ def _first_records(rows: DataFrame) -> DataFrame:
 
 
 class FeedIngest(StreamPipeline):
-    """From landing CSV files (file_id, content) to one row per identifier, with its record count.
+    """From the `stream_lines` of landing files to one row per identifier, with its record count.
 
     The record that comes first in the download wins, even if its file lands last. Unreadable
     files and records without a usable identifier go to quarantine.
@@ -32,11 +34,12 @@ class FeedIngest(StreamPipeline):
 
     table = StreamTable("participants", _first_records)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return screen_records(stream)
+    def __init__(self, store: Store, dialect: Dialect = Dialect()):
+        super().__init__(store)
+        self.dialect = dialect
 
     def apply(self, batch: DataFrame, update: Update) -> None:
-        records = checkpoint(batch)
+        records = checkpoint(screen_records(feed_documents(batch, self.dialect), self.dialect))
         usable = records.where("problem IS NULL").withColumn("n_records", F.lit(1))
         left_out = records.where("problem IS NOT NULL").hint("rebalance")
         concurrently(
@@ -46,7 +49,7 @@ class FeedIngest(StreamPipeline):
         )
 
     def result(self) -> DataFrame:
-        return self.table.read(self.store.snapshot()).drop("record_no")
+        return self.table.read(self.store.snapshot()).drop("file", "record_no")
 
 
 def _deciding_changes(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orgatlas.parallel import concurrently
 from orgatlas.scratch import working_folder
-from orgatlas.sources.feed import land_files, stream_files
+from orgatlas.sources.feed import land_files, stream_lines
 from orgatlas.sources.files import FileSystem
 from orgatlas.streaming.base import StreamPipeline
 
@@ -61,7 +61,7 @@ class FeedInbox(Inbox):
     """A folder in which the rows of a table of feed files land as the CSV files they were."""
 
     def stream(self) -> DataFrame:
-        return stream_files(self.table.sparkSession, self.folder)
+        return stream_lines(self.table.sparkSession, self.folder)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         land_files(rows, folder)

@@ -1,6 +1,7 @@
 """Helpers for comparing results and for writing small input folders."""
 
 import csv
+import json
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -10,7 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,6 +40,31 @@ def largest_share(frame: DataFrame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
+@contextmanager
+def measured_work(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """After the block, the `rows_read` and `bytes_shuffled` of its tasks, from an event log."""
+    jvm, context, work = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
+    folder.mkdir(parents=True)
+    settings = context.getConf()
+    for setting in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
+        settings.set(setting, "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield work
+    finally:
+        context.listenerBus().waitUntilEmpty(60_000)
+        context.removeSparkListener(log)
+        log.stop()
+    for line in (folder / "events").read_bytes().splitlines():
+        if metrics := json.loads(line).get("Task Metrics"):
+            work["rows_read"] += metrics["Input Metrics"]["Records Read"]
+            work["bytes_shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+
+
 def part_files(folder: str | Path) -> list[Path]:
     """The data files of an output, in the order of their names."""
     return sorted(Path(folder).glob("part-*"))
