@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from orgatlas.parallel import concurrently, use_all_cores
 from orgatlas.pipelines.refresh import LookUp
 from orgatlas.plans.directory import directory
-from orgatlas.plans.lookups import answers_for, latest
-from orgatlas.scratch import checkpoint, working_folder
+from orgatlas.plans.lookups import answers_for
+from orgatlas.scratch import working_folder
 from orgatlas.sources.feed import land_files, read_files
-from orgatlas.sources.register import RecordedTransport, RegisterClient, request_url
+from orgatlas.sources.register import RecordedTransport, RegisterClient
 from orgatlas.sources.store import Store
 from orgatlas.sources.tables import read_table, read_tables
 
@@ -46,9 +46,7 @@ def logged_answers(spark: SparkSession, data_dir: str) -> LookUp:
 
 def recorded_register(spark: SparkSession, data_dir: str) -> RegisterClient:
     """A client that needs no network: each identifier's latest logged response answers for it."""
-    responses = latest(read_table(spark, data_dir, "register_responses"))
-    recording = responses.select(request_url(URL_TEMPLATE).alias("url"), "status", "body")
-    return RegisterClient(URL_TEMPLATE, RecordedTransport(checkpoint(recording)))
+    return RegisterClient(URL_TEMPLATE, RecordedTransport(logged_answers(spark, data_dir)))
 
 
 def live_store(spark: SparkSession, data_dir: str, output: str | None, *tables: str) -> Store:

@@ -64,6 +64,24 @@ def look_up(
     return spread_join(many, table, [on], spread_by, "left")
 
 
+def probably_among(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """All rows whose key is among the `keys`, and a few others, without shuffling the rows.
+
+    This is a Bloom filter with two bits in one word per key. It has at most `BROADCAST_ROWS` words
+    however many keys there are; beyond some tens of millions it just lets more rows through.
+    """
+    hashed = F.xxhash64(on)
+    word = F.pmod(hashed, BROADCAST_ROWS)
+    first, second = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(bits, 64).cast("int"))
+        for bits in (F.shiftright(hashed, 52), F.shiftright(hashed, 58))
+    )
+    mask = first.bitwiseOR(second)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgatlas.functions.numbers import ceil_div
-from orgatlas.operators.ordering import OrderedGroups, sum_after, sum_before
+from orgatlas.operators.ordering import OrderedGroups, numbered, sum_after, sum_before
 
 DEFAULT_SEED = 42
+MAX_GATHERED_DRAW = 10_000
 
 
 def draw_ticket(key: str, seed: int = DEFAULT_SEED) -> Column:
@@ -21,8 +22,15 @@ def draw_ticket(key: str, seed: int = DEFAULT_SEED) -> Column:
 
 
 def draw(rows: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Exactly `size` rows, or all if there are fewer. Each task passes on only its best `size`."""
-    return rows.orderBy(draw_ticket(key, seed).asc_nulls_last(), key).limit(size)
+    """Exactly `size` rows, or all if there are fewer.
+
+    For a small draw each task passes on only its best `size`. One too large for a single task to
+    gather is sorted and numbered across the cluster instead, which picks the same rows.
+    """
+    in_order = rows.orderBy(draw_ticket(key, seed).asc_nulls_last(), key)
+    if size <= MAX_GATHERED_DRAW:
+        return in_order.limit(size)
+    return numbered(in_order, "_draw_no").where(F.col("_draw_no") <= size).drop("_draw_no")
 
 
 def draw_stratified(

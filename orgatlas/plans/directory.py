@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orgatlas.operators.joins import BROADCAST_ROWS, with_presence
+from orgatlas.operators.joins import with_presence
 from orgatlas.operators.ordering import OrderedGroups, sort_evenly, sum_before
 from orgatlas.operators.sampling import DEFAULT_SEED, draw, draw_ticket
 from orgatlas.plans.addresses import addresses_in, own_addresses, unit_address
@@ -77,9 +77,9 @@ def draw_until_quota(
     keys, counted = settle(candidates.select("identifier"), n_keys=F.count("*"))
     size = 4 * quota
     while True:
-        takes_all = size >= counted["n_keys"] or size > BROADCAST_ROWS
+        takes_all = size >= counted["n_keys"]
         drawn = keys if takes_all else checkpoint(draw(keys, "identifier", size, seed))
-        answers = answers_for(responses, drawn if takes_all else F.broadcast(drawn))
+        answers = answers_for(responses, drawn)
         tried = with_presence(drawn, own_addresses(answers), "identifier", "found")
         tried, measured = settle(tried, n_found=F.count_if("found"))
         if takes_all or measured["n_found"] >= quota:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from orgatlas.functions.times import HOUR
 from orgatlas.operators.dedup import last_per_key
+from orgatlas.operators.joins import BROADCAST_ROWS, probably_among
 from orgatlas.operators.ordering import numbered
+from orgatlas.scratch import settle
 
 TIME_ORDER = ("fetched_at", "response_id")
 FOUND = 200
@@ -40,10 +42,14 @@ def latest(responses: DataFrame) -> DataFrame:
 def answers_for(responses: DataFrame, keys: DataFrame) -> DataFrame:
     """The latest response of each of the `keys` that has one: the log in place of live requests.
 
-    If the keys are few enough to broadcast, Catalyst moves the join down to the scan. Otherwise
-    the log is reduced first, so a hot identifier never meets the join.
+    The log is filtered at the scan, by the keys themselves if their count allows and else by a
+    Bloom filter. It is reduced before the exact join, so a hot identifier never meets that.
     """
-    return latest(responses).join(keys, "identifier", "left_semi")
+    keys, counted = settle(keys.select("identifier"), n_keys=F.count("*"))
+    if counted["n_keys"] <= BROADCAST_ROWS:
+        return latest(responses.join(F.broadcast(keys), "identifier", "left_semi"))
+    hopeful = latest(probably_among(responses, keys, "identifier"))
+    return hopeful.join(keys, "identifier", "left_semi")
 
 
 def failed_lookups(keys: DataFrame, answers: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import sys
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from http.client import HTTPException
 
@@ -13,6 +13,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orgatlas.operators.ordering import numbered
+from orgatlas.parallel import shuffle_partitions
+from orgatlas.scratch import stage
 from orgatlas.sources.store import Store
 
 # The client travels with the job, so executors need not have this package installed.
@@ -21,6 +24,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ANSWERS = "register_answers"
 ANSWER_SCHEMA = "identifier bigint, url string, status int, body string"
 
+KEYS_PER_WAVE = 100_000
+
 Answer = tuple[int | None, str | None]
 
 
@@ -61,20 +66,23 @@ class HttpTransport(Transport):
 
 
 class RecordedTransport(Transport):
-    """Answers from a recording (url, status, body; each url once), for runs without a network.
+    """Answers from a recording, for runs without a network.
 
-    Unknown urls get 404, and a null status is a failed connection. The recording reaches the
-    tasks through a join, so it may be of any size.
+    `recorded` gives at most one row (identifier, status, body) for each of some keys. A key without
+    one gets 404, and a null status is a failed connection. The rows reach the tasks through a join,
+    so the recording may be of any size.
     """
 
-    def __init__(self, recording: DataFrame):
-        self._recording = recording.select("url", F.struct("status", "body").alias("recorded"))
+    def __init__(self, recorded: Callable[[DataFrame], DataFrame]):
+        self._recorded = recorded
 
     def __getstate__(self) -> dict:
         return {}
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        return requests.join(self._recording, "url", "left")
+        answers = self._recorded(requests.select("identifier"))
+        recorded = answers.select("identifier", F.struct("status", "body").alias("recorded"))
+        return requests.join(recorded, "identifier", "left")
 
     def get(self, request: dict) -> Answer:
         recorded = request["recorded"]
@@ -89,21 +97,22 @@ class RecordedTransport(Transport):
 class RegisterClient:
     """Where the register is and how hard it may be pressed.
 
-    `url_template` has `{identifier}` in the place of the number. `connections` fixes the number
-    of tasks that make requests, and each waits `pause_seconds` after every request.
+    `url_template` has `{identifier}` in the place of the number. `connections` is the number of
+    tasks that make requests, by default that of a shuffle, and each waits `pause_seconds` after
+    every request. A stopped run repeats at most `keys_per_wave` requests.
     """
 
     url_template: str
     transport: Transport = HttpTransport()
     connections: int | None = None
     pause_seconds: float = 0.0
+    keys_per_wave: int = KEYS_PER_WAVE
 
     def fetch(self, keys: DataFrame) -> DataFrame:
         """One answer per key. Every action on the result repeats the requests, so write it once."""
         urls = keys.select("identifier", request_url(self.url_template).alias("url"))
-        requests = self.transport.prepare(urls)
-        if self.connections:
-            requests = requests.repartition(self.connections, "identifier")
+        connections = self.connections or shuffle_partitions(keys.sparkSession)
+        requests = self.transport.prepare(urls).repartition(connections, F.xxhash64("identifier"))
         return requests.mapInArrow(self._answer, ANSWER_SCHEMA)
 
     def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,23 +134,20 @@ class RegisterClient:
                 time.sleep(self.pause_seconds)
 
 
-def land_answers(
-    store: Store, client: RegisterClient, keys: DataFrame, waves: int = 2
-) -> DataFrame:
+def land_answers(store: Store, client: RegisterClient, keys: DataFrame) -> DataFrame:
     """The answers for the distinct `keys`, fetching only those that the store does not have yet.
 
-    The keys go out in `waves` that are committed one by one, so a run that is stopped and started
+    The keys go out in waves that are committed one by one, so a run that is stopped and started
     again repeats at most one wave. Reading the result makes no request.
     """
-    wave_of_key = F.pmod(F.xxhash64("identifier"), waves)
-    with store.update() as update:
-        pending = keys.select("identifier")
-        is_resumed = ANSWERS in update
-        if is_resumed:
-            pending = pending.join(update.read(ANSWERS), "identifier", "left_anti")
-        pending = update.replace("requested_keys", pending)
-    for wave in range(waves):
+    earlier, pending = store.snapshot(), keys.select("identifier")
+    if ANSWERS in earlier:
+        pending = pending.join(earlier.read(ANSWERS), "identifier", "left_anti")
+    # Stored in the order of their numbers, so that a wave reads only its own part of the keys.
+    pending = stage(numbered(pending, "request_no", start=0))
+    for first in range(0, max(pending.count(), 1), client.keys_per_wave):
+        wave = pending.where(F.col("request_no").between(first, first + client.keys_per_wave - 1))
         with store.update() as update:
-            update.append(ANSWERS, client.fetch(pending.where(wave_of_key == wave)))
+            update.append(ANSWERS, client.fetch(wave))
     landed = store.read(ANSWERS)
-    return landed.join(keys, "identifier", "left_semi") if is_resumed else landed
+    return landed.join(keys, "identifier", "left_semi") if ANSWERS in earlier else landed

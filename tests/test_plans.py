@@ -2,13 +2,14 @@
 
 import re
 
-from pyspark.sql import functions as F
+import pytest
 
 from orgatlas.jobs import outreach, report, steps
-from orgatlas.operators.dedup import thin_out_copies
+from orgatlas.operators import sampling
+from orgatlas.operators.joins import probably_among
 from orgatlas.plans import addresses, directory, lookups
 from orgatlas.sources.tables import read_table
-from tests.support import largest_share, plan_of
+from tests.support import largest_share, plan_of, rows_of
 
 
 def columns_read(frame) -> set[str]:
@@ -27,11 +28,26 @@ def test_parsing_needs_neither_a_shuffle_nor_python(spark, folders):
     assert "EqualTo(status,200)" in plan and not re.search("Exchange|Python|Arrow", plan)
 
 
-def test_a_few_keys_filter_the_log_before_it_is_shuffled(scattered, folders):
+@pytest.mark.parametrize("broadcast_rows", [10**6, 0])
+def test_keys_filter_the_log_before_it_is_shuffled(scattered, folders, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", broadcast_rows)
     responses = read_table(scattered, folders["sample"], "register_responses")
-    keys = F.broadcast(scattered.range(5).toDF("identifier"))
-    plan = plan_of(lookups.answers_for(responses, keys))
-    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+    keys = steps.filter_flag(scattered, folders["sample"])
+    answers = lookups.answers_for(responses, keys)
+    assert plan_of(answers).index("partial_max_by") < plan_of(answers).index("BroadcastHashJoin")
+    assert rows_of(answers) == rows_of(lookups.latest(responses).join(keys, "identifier", "semi"))
+
+
+def test_the_bloom_filter_keeps_every_key_and_few_others(spark):
+    kept = probably_among(spark.range(400_000), spark.range(0, 400_000, 4), "id")
+    assert kept.where("id % 4 = 0").count() == 100_000 and kept.count() < 100_500
+
+
+def test_a_large_draw_picks_the_same_rows_in_many_tasks(scattered, monkeypatch):
+    gathered = sampling.draw(scattered.range(1_000), "id", 900)
+    monkeypatch.setattr(sampling, "MAX_GATHERED_DRAW", 10)
+    spread = sampling.draw(scattered.range(1_000), "id", 900)
+    assert rows_of(spread) == rows_of(gathered) and largest_share(spread) < 0.5
 
 
 def test_top_employers_are_limited_before_the_shuffle(scattered, folders):
@@ -51,12 +67,6 @@ def test_the_directory_join_splits_a_hot_identifier(spark):
     assert largest_share(directory.with_names(listed, held)) < 0.3
 
 
-def test_copies_are_thinned_out_without_a_shuffle(spark):
-    rows = spark.range(9_000, numPartitions=3).selectExpr("id % 2 AS id", "int(NULL) AS status")
-    thinned = thin_out_copies(rows)
-    assert thinned.count() == 6 and "Exchange" not in plan_of(thinned)
-
-
 def test_sorted_lines_have_null_identifiers_last(scattered, folders):
     keys = [row.identifier for row in steps.sort_by_key(scattered, folders["awkward"]).collect()]
     assert keys[-1] is None and keys == sorted(keys, key=lambda key: (key is None, key or 0))
