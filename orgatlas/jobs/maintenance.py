@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orgatlas.jobs._inputs import live_store, logged_answers
 from orgatlas.pipelines import maintenance
+from orgatlas.pipelines.archive import archive
 from orgatlas.pipelines.refresh import ADDRESSES, PARTICIPANTS
 from orgatlas.plans import lookups, participants
+from orgatlas.sources.store import Store
 from orgatlas.sources.tables import read_table, read_tables
 
 
@@ -40,3 +42,10 @@ def lookup_refresh_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidates to look up next: never asked, failed for now, or older than 30 days."""
     stored, responses = read_tables(spark, data_dir, "stored_participants", "register_responses")
     return lookups.refresh_queue(participants.candidates(stored), responses)
+
+
+def response_log_archive(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Archive the lookup log without copies and with each body once, and restore it from there."""
+    return archive(Store(spark, output), read_table(spark, data_dir, "register_responses"))

@@ -10,17 +10,20 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orgatlas.operators.columns import conform
 from orgatlas.scratch import new_folder
+from orgatlas.session import listing_defaults
 from orgatlas.sources.files import FileSystem
 
+_PART = "part"
+
 
 class ReadBackError(RuntimeError):
     """What was read back differs from what was written."""
@@ -56,9 +59,13 @@ class Snapshot:
         """A table's columns."""
         return StructType.fromJson(self.entries[name]["schema"])
 
-    def read(self, name: str) -> DataFrame:
-        """A table in full."""
-        return self.spark.read.schema(self.schema(name)).parquet(*self.folders(name))
+    def read(self, name: str, parts: Collection | None = None) -> DataFrame:
+        """A table in full, or some `parts` of one that was written by `replace_parts`."""
+        folders = self.folders(name)
+        if parts is not None:
+            folders = _of_parts(folders, parts)
+        with listing_defaults(self.spark):
+            return self.spark.read.schema(self.schema(name)).parquet(*folders)
 
 
 class Update(Snapshot):
@@ -106,6 +113,27 @@ class Update(Snapshot):
             self.entries[name]["schema"] = read_back.drop(*hidden).schema.jsonValue()
         return read_back
 
+    def replace_parts(
+        self, name: str, rows: DataFrame, part: Column, only: Collection | None = None
+    ) -> DataFrame:
+        """Write the rows to a folder for each number or date that `part` gives. Returns the table.
+
+        They take the place of the whole table, or of `only` some parts; the others then stay.
+        """
+        kept = []
+        if only is not None and name in self:
+            earlier = self.entries[name]["folders"]
+            kept = set(earlier).difference(_of_parts(earlier, only))
+        self.create(name, rows.schema)
+        folder = self._add_folder(name)
+        rows.withColumn(_PART, part).hint("rebalance", _PART).write.parquet(
+            folder, partitionBy=_PART
+        )
+        written = FileSystem(self.spark, folder).glob(f"{folder}/{_PART}=*")
+        relative = ("/".join(path.split("/")[-3:]) for path in written)
+        self.entries[name]["folders"] = sorted([*kept, *relative])
+        return self.read(name)
+
     def compact(self, name: str, count: int, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the table's last `count` appends as one, passing their rows through `merge`."""
         rows = self.spark.read.schema(self.schema(name)).parquet(*self.folders(name)[-count:])
@@ -162,7 +190,8 @@ class Store:
     def superseded(self) -> list[str]:
         """Folders of past commits and stopped runs that the current snapshot does not use."""
         current = self.snapshot()
-        in_use = {folder for entry in current.entries.values() for folder in entry["folders"]}
+        listed = (folder for entry in current.entries.values() for folder in entry["folders"])
+        in_use = {folder.partition(f"/{_PART}=")[0] for folder in listed}
         paths = self._files.glob(f"{self.root}/*/v{'[0-9]' * 8}-*")
         return [
             f"{self.root}/{table}/{folder}"
@@ -193,3 +222,8 @@ class Store:
             self._files.rename(draft, self._commit_path(update.version))
         except FileExistsError as error:
             raise ConcurrentUpdateError(f"{self.root} was changed by another writer") from error
+
+
+def _of_parts(folders: Sequence[str], parts: Collection) -> list[str]:
+    names = {f"{_PART}={part}" for part in parts}
+    return [folder for folder in folders if folder.rpartition("/")[2] in names]
