@@ -7,16 +7,16 @@ from collections.abc import Sequence
 from functools import partial
 
 from orgatlas.catalog import all_jobs
+from orgatlas.functions.csv_text import Dialect
 from orgatlas.jobs.steps import join_directory
 from orgatlas.operators.sampling import DEFAULT_SEED
-from orgatlas.pipelines.refresh import REPORT, refresh, stored_directory
+from orgatlas.pipelines.refresh import REPORT, DamagedDownload, refresh_from_files, stored_directory
 from orgatlas.plans.directory import in_export_order
-from orgatlas.plans.participants import first_records
 from orgatlas.plans.search import FILTERS, RejectedSearch, search
 from orgatlas.session import build_session
 from orgatlas.sources.exports import write_encoded
 from orgatlas.sources.feed import read_files
-from orgatlas.sources.register import RegisterClient, land_answers
+from orgatlas.sources.register import KEYS_PER_WAVE, RegisterClient, land_answers
 from orgatlas.sources.store import Store
 
 
@@ -28,6 +28,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (RejectedSearch, argparse.ArgumentError) as error:
         print(f"orgatlas: {error}", file=sys.stderr)
         return 2
+    except DamagedDownload as error:
+        print(f"orgatlas: {error}. Nothing was replaced; --force goes on.", file=sys.stderr)
+        return 1
     return 0
 
 
@@ -54,6 +57,16 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--seed-if-none", action="store_true", help="invent candidates if need be")
     live.add_argument("--connections", type=int, default=8)
     live.add_argument("--pause", type=float, default=0.0, help="seconds to wait after a request")
+    live.add_argument(
+        "--keys-per-wave", type=int, default=KEYS_PER_WAVE, help="most requests that a stop repeats"
+    )
+    live.add_argument("--encoding", default=Dialect.encoding, help="the feed's character set")
+    live.add_argument("--separator", default=Dialect.separator, help="the feed's field separator")
+    live.add_argument(
+        "--missing", nargs="*", default=Dialect.missing, help='the spellings of "no value"'
+    )
+    live.add_argument("--strict", action="store_true", help="fail on a postcode that is no number")
+    live.add_argument("--force", action="store_true", help="go on even if the download is damaged")
     live.set_defaults(command=_refresh)
 
     find = commands.add_parser("search", help="search the directory")
@@ -91,23 +104,42 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    spark = build_session("refresh")
+    try:
+        dialect = Dialect(options.encoding, options.separator, options.missing)
+    except (LookupError, ValueError) as error:
+        raise argparse.ArgumentError(None, str(error)) from error
     client = RegisterClient(
-        options.url, connections=options.connections, pause_seconds=options.pause
+        options.url,
+        connections=options.connections,
+        pause_seconds=options.pause,
+        keys_per_wave=options.keys_per_wave,
     )
-    run = refresh(
+    spark = build_session("refresh")
+    files = read_files(spark, options.feed, dialect)
+    # Spark does not see files of zero bytes, so they cannot be put in quarantine.
+    if files.isEmpty() and not options.force:
+        raise argparse.ArgumentError(None, f"{options.feed} is empty; --force empties the store")
+    run = refresh_from_files(
         Store(spark, options.store),
-        first_records(read_files(spark, options.feed)),
+        files,
         partial(land_answers, Store(spark, options.answers), client),
+        dialect=dialect,
+        force=options.force,
         sample_size=options.sample,
         seed=options.seed,
         seed_if_none=options.seed_if_none,
+        missing=options.missing,
+        strict=options.strict,
     )
-    print(f"{run.n_addresses} addresses from {run.n_records} records")
-    print(run.tables.export_folder(REPORT))
+    print(f"{run.n_bad_files} damaged files")
+    print(f"{run.n_ok} lookups succeeded, {run.n_failed} failed")
+    print(f"{run.n_addresses} addresses stored and read back, from {run.n_records} records")
+    print(f"{run.n_exported} rows exported to {run.tables.export_folder(REPORT)}")
 
 
 def _search(options: argparse.Namespace) -> None:
+    if options.encoding and not options.save:
+        raise argparse.ArgumentError(None, "--encoding says how to save, so it needs --save")
     spark = build_session("search")
     if options.store:
         directory = stored_directory(Store(spark, options.store).snapshot())

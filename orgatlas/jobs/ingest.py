@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orgatlas.jobs._inputs import landed_feed, read_documents, recorded_register
-from orgatlas.pipelines.maintenance import append_addresses
+from orgatlas.pipelines.maintenance import load_addresses
 from orgatlas.pipelines.refresh import load_feed_files
 from orgatlas.plans import addresses, lookups, participants
 from orgatlas.sources.register import RegisterClient, land_answers
@@ -30,8 +30,8 @@ def feed_dedup_sorted(spark: SparkSession, data_dir: str, output: str | None = N
 def feed_download_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who joined, left or changed between the earlier download and the later one."""
     earlier = participants.first_lines(read_table(spark, data_dir, "participant_feed"))
-    later = participants.first_records(read_documents(spark, data_dir, "feed_files"))
-    return participants.compare_downloads(earlier, later)
+    records = participants.screen_records(read_documents(spark, data_dir, "feed_files"))
+    return participants.compare_downloads(earlier, participants.first_records(records))
 
 
 def register_fetch(
@@ -50,9 +50,9 @@ def register_fetch(
 
 
 def address_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append the complete addresses in each identifier's latest response to the address table."""
+    """Load the complete addresses in each identifier's latest response into a fresh table."""
     latest = lookups.latest(read_table(spark, data_dir, "register_responses"))
-    return append_addresses(Store(spark, output), latest)
+    return load_addresses(Store(spark, output), latest)
 
 
 def register_record_union(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,24 @@
 """The address report: where are the organisations that cannot receive electronic credit notes?"""
 
+from collections.abc import Sequence
 from contextlib import suppress
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgatlas.jobs._inputs import landed_feed, live_store, logged_answers
+from orgatlas.jobs._inputs import landed_feed, live_store, logged_answers, recorded_register
 from orgatlas.operators.columns import union_by_name
+from orgatlas.pipelines.backfill import backfill
 from orgatlas.pipelines.refresh import (
     ADDRESSES,
     PARTICIPANTS,
     REPORT,
     SAMPLE_SIZE,
+    DamagedDownload,
+    Refresh,
     refresh,
+    refresh_from_files,
     stage_counts,
     stored_directory,
     table_sizes,
@@ -27,13 +33,15 @@ from orgatlas.sources.tables import read_table, read_tables
 def address_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From downloaded CSV files to the business addresses of 125 repeatably drawn candidates.
 
-    Rebuilds both tables, lists the failed lookups and exports the report as CSV. Failed lookups
-    are not replaced. If the download has no candidate at all, 100 drawn participants stand in.
+    Rebuilds both tables, lists the damaged files and the failed lookups, and exports the report as
+    CSV. Failed lookups are not replaced. If the download has no candidate at all, 100 drawn
+    participants stand in.
     """
-    run = refresh(
+    run = refresh_from_files(
         Store(spark, output),
-        participants.first_records(landed_feed(spark, data_dir)),
+        landed_feed(spark, data_dir),
         logged_answers(spark, data_dir),
+        force=True,
         sample_size=SAMPLE_SIZE,
         seed_if_none=True,
     )
@@ -100,3 +108,54 @@ def full_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             refresh(store, listed, look_up, export=False, **options)
         phases.append(table_sizes(store.snapshot()).select(F.lit(phase).alias("phase"), "*"))
     return union_by_name(*phases)
+
+
+def guarded_live_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Refresh copies of the stored tables by requests: once with the guard on, once forced.
+
+    The `strict` run is refused if any file of the download is damaged. Each run gives one row with
+    what it counted, and with the sizes of the live tables afterwards.
+    """
+    store = live_store(spark, data_dir, output, PARTICIPANTS, ADDRESSES)
+    files, client = landed_feed(spark, data_dir), recorded_register(spark, data_dir)
+
+    def attempt(mode: str) -> DataFrame:
+        try:
+            run = refresh_from_files(store, files, client.fetch, force=mode == "forced")
+            return _outcome(mode, True, run)
+        except DamagedDownload as refusal:
+            return _outcome(mode, False, Refresh(store.snapshot(), n_bad_files=refusal.n_bad_files))
+
+    return attempt("strict").union(attempt("forced"))
+
+
+def _outcome(mode: str, committed: bool, run: Refresh) -> DataFrame:
+    def counted(name: str) -> Column:
+        return F.lit(getattr(run, name)).cast("bigint").alias(name)
+
+    return run.tables.read(PARTICIPANTS).agg(F.count("identifier").alias("n_participants")).select(
+        F.lit(mode).alias("mode"),
+        F.lit(committed).alias("committed"),
+        *map(counted, ("n_bad_files", "n_ok", "n_failed")),
+        "n_participants",
+        run.tables.read(ADDRESSES).agg(F.count("*")).scalar().alias("n_addresses"),
+        counted("n_exported"),
+    )
+
+
+def report_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    months: Sequence[date] | None = None,
+) -> DataFrame:
+    """The address report as it stood at the end of every month in which lookups were made.
+
+    Given the first days of some `months`, it redoes those and leaves the others in the store.
+    """
+    tables = read_tables(
+        spark, data_dir, "stored_participants", "participant_changes", "register_responses"
+    )
+    return backfill(Store(spark, output), *tables, months)

@@ -52,18 +52,18 @@ def top_up(store: Store, look_up: LookUp) -> DataFrame:
     return with_names(listed, old.unionByName(new))
 
 
-def append_addresses(store: Store, answers: DataFrame) -> DataFrame:
-    """Append the complete addresses in the answers, whatever the table holds. Returns the table.
+def load_addresses(store: Store, answers: DataFrame) -> DataFrame:
+    """Start the address table afresh with the complete addresses in the answers, and return it.
 
-    Unlike the other steps here, this one adds its rows again if it is repeated. Incomplete records
-    are dropped; those with a key or postcode that is not a number go to quarantine.
+    Incomplete records are dropped; those with a key or postcode that is not a number go to
+    quarantine.
     """
     screened = checkpoint(addresses.screen(answers.select("identifier", "status", "body")))
     set_aside = screened.where(F.col("reason").isin("bad_key", "bad_postcode"))
     with store.update() as update:
-        concurrently(
+        loaded, _ = concurrently(
             store.spark,
-            lambda: update.append(ADDRESSES, addresses.accepted(screened), verify=True),
-            lambda: update.append(ADDRESS_QUARANTINE, set_aside.drop("status", "missing_fields")),
+            lambda: update.replace(ADDRESSES, addresses.accepted(screened), verify=True),
+            lambda: update.replace(ADDRESS_QUARANTINE, set_aside.drop("status", "missing_fields")),
         )
-        return update.read(ADDRESSES)
+    return loaded

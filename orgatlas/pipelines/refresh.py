@@ -1,34 +1,41 @@
 """The full refresh: load the participants, look up the candidates, store and export addresses."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from orgatlas.operators.columns import count_rows
+from orgatlas.functions.csv_text import Dialect
+from orgatlas.functions.text import MISSING_TOKENS
+from orgatlas.operators.columns import count_rows, union_by_name
 from orgatlas.operators.dedup import first_per_key
-from orgatlas.operators.joins import BROADCAST_ROWS
 from orgatlas.operators.sampling import DEFAULT_SEED, draw
 from orgatlas.parallel import concurrently
 from orgatlas.plans.addresses import body_records, clean
 from orgatlas.plans.directory import directory, in_export_order, marked, with_names
-from orgatlas.plans.lookups import failed_lookups
+from orgatlas.plans.lookups import failed_lookups, is_found
 from orgatlas.plans.participants import (
     FILE_ORDER,
     candidates,
+    damaged_files,
+    first_records,
     mark_sanitized,
     screen_records,
     seed_flag_if_none,
 )
 from orgatlas.schemas import ADDRESS_COLUMNS, FLAG, MARKED, PARTICIPANT_SCHEMA, UNMARKED
-from orgatlas.scratch import checkpoint
+from orgatlas.scratch import checkpoint, settle
 from orgatlas.sources.exports import write_csv
+from orgatlas.sources.feed import read_files
 from orgatlas.sources.store import Snapshot, Store, Update
 
 PARTICIPANTS = "participants"
 ADDRESSES = "addresses"
 FAILED_LOOKUPS = "failed_lookups"
+FEED_RECORDS = "feed_records"
 FEED_QUARANTINE = "feed_quarantine"
 REPORT = "address_report_csv"
 
@@ -38,14 +45,34 @@ SAMPLE_SIZE = 125
 # Takes distinct keys (identifier) and gives at most one answer (identifier, status, body) each.
 LookUp = Callable[[DataFrame], DataFrame]
 
+_FILES_NAMED_IN_ERROR = 10
+
 
 @dataclass(frozen=True)
 class Refresh:
-    """A finished refresh: its tables, and what it counted on the way to the address table."""
+    """A finished refresh: its tables, and what it counted on the way.
+
+    `n_ok` and `n_failed` count lookups, and `n_records` what the successful ones held. Of those,
+    `n_addresses` were complete, stored and read back. `n_exported` counts the report's rows.
+    """
 
     tables: Snapshot
-    n_records: int
-    n_addresses: int
+    n_ok: int = 0
+    n_failed: int = 0
+    n_records: int = 0
+    n_addresses: int = 0
+    n_exported: int = 0
+    n_bad_files: int = 0
+
+
+class DamagedDownload(RuntimeError):
+    """A refresh was refused, because publishing would lose the participants of some files."""
+
+    def __init__(self, n_bad_files: int, examples: Sequence[str]):
+        super().__init__(
+            f"{n_bad_files} damaged file(s), all listed in {FEED_QUARANTINE}: {', '.join(examples)}"
+        )
+        self.n_bad_files = n_bad_files
 
 
 def stored_directory(tables: Snapshot) -> DataFrame:
@@ -59,24 +86,73 @@ def load_participants(update: Update, participants: DataFrame) -> DataFrame:
     return update.append(PARTICIPANTS, participants.select("identifier", "name", FLAG))
 
 
-def load_feed_files(store: Store, files: DataFrame) -> DataFrame:
+def load_feed_files(store: Store, files: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     """Replace the participant table by each identifier's first record in the files.
 
     Unreadable files and identifiers that are not numbers go to quarantine. Records without an
     identifier count as one participant.
     """
-    records = checkpoint(screen_records(files))
+    records = checkpoint(screen_records(files, dialect))
     usable = F.expr("problem IS NULL OR problem = 'missing_identifier'")
-    first_records = first_per_key(records.where(usable), ["identifier"], FILE_ORDER)
+    firsts = first_per_key(records.where(usable), ["identifier"], FILE_ORDER)
     with store.update() as update:
         loaded, _ = concurrently(
             store.spark,
-            lambda: load_participants(update, first_records),
+            lambda: load_participants(update, firsts),
             lambda: update.replace(FEED_QUARANTINE, records.where(~usable).hint("rebalance")),
         )
     return loaded
 
 
+def load_feed_records(store: Store, deliveries: Mapping[str, Dialect]) -> DataFrame:
+    """Replace the record table by all records under some folders, each in a dialect of its own.
+
+    No character is ever substituted. A file that is `undecodable` or otherwise `unreadable` is one
+    row with that `problem`, and is also put in quarantine. Returns the table as read back.
+    """
+
+    def records_of(folder: str) -> DataFrame:
+        dialect = deliveries[folder]
+        return screen_records(read_files(store.spark, folder, dialect), dialect)
+
+    read = concurrently(store.spark, *(partial(records_of, folder) for folder in deliveries))
+    records = union_by_name(*read).selectExpr(
+        *FILE_ORDER, "identifier", "name", FLAG, "if(record_no = 0, problem, NULL) AS problem"
+    )
+    with store.update() as update:
+        loaded = update.replace(FEED_RECORDS, records)
+        update.replace(FEED_QUARANTINE, loaded.where("problem IS NOT NULL").hint("rebalance"))
+    return loaded
+
+
+def refresh_from_files(
+    store: Store,
+    files: DataFrame,
+    look_up: LookUp,
+    *,
+    dialect: Dialect = Dialect(),
+    force: bool = False,
+    **options,
+) -> Refresh:
+    """A `refresh`, with its `options`, for the first record of each identifier in a download.
+
+    Damaged files and records without a usable identifier are put in quarantine first. If any file
+    is damaged, `DamagedDownload` is raised before the first request and the tables stay as they
+    are, unless `force` says to go on with what can be read.
+    """
+    records = checkpoint(screen_records(files, dialect))
+    left_out = union_by_name(
+        records.where("record_no > 0 AND problem IS NOT NULL"), damaged_files(files, dialect)
+    )
+    bad_files = store.write(FEED_QUARANTINE, left_out.hint("rebalance")).where("record_no = 0")
+    n_bad_files = bad_files.count()
+    if n_bad_files and not force:
+        examples = bad_files.orderBy(*FILE_ORDER).take(_FILES_NAMED_IN_ERROR)
+        raise DamagedDownload(n_bad_files, [f"{row.file} ({row.problem})" for row in examples])
+    run = refresh(store, first_records(records), look_up, **options)
+    return replace(run, n_bad_files=n_bad_files)
+
+
 def refresh(
     store: Store,
     participants: DataFrame,
@@ -85,51 +161,52 @@ def refresh(
     sample_size: int | None = None,
     seed: int = DEFAULT_SEED,
     seed_if_none: bool = False,
+    missing: Sequence[str] = MISSING_TOKENS,
+    strict: bool = False,
     export: bool = True,
     on_written: Callable[[str], None] = lambda table: None,
 ) -> Refresh:
     """Rebuild both tables, the list of failed lookups and the CSV report in one commit.
 
-    `participants` has one row per identifier. All candidates are looked up, or a draw of
-    `sample_size`. `seed_if_none` invents candidates if there are none. `on_written` is told each
-    table's name once its files are written. Until the refresh has finished, readers see the old
-    tables; after a failure, just run it again.
+    `participants` has one row per identifier. All candidates are looked up, once each, or a draw
+    of `sample_size`. `seed_if_none` invents candidates if there are none. `missing` lists the
+    register's spellings of "no value", and `strict` fails the run on a key or postcode that is not
+    a number. `on_written` is told each table's name once its files are written. Until the refresh
+    has finished, readers see the old tables; after a failure, just run it again.
     """
+    tallies: dict[str, Observation] = {}
+
+    def counted(name: str, rows: DataFrame) -> DataFrame:
+        tallies[name] = Observation()
+        return rows.observe(tallies[name], F.count("*").alias("n"))
+
     with store.update() as update:
         loaded = load_participants(update, participants)
         on_written(PARTICIPANTS)
         if seed_if_none:
             loaded = seed_flag_if_none(loaded, seed=seed).drop("seeded")
-        chosen, answers = _look_up_candidates(loaded, look_up, sample_size, seed)
-
-        parsed, cleaned = Observation(), Observation()
-        records = body_records(answers).observe(parsed, F.count("*").alias("n"))
-        complete = clean(records).observe(cleaned, F.count("*").alias("n"))
+        chosen = candidates(loaded)
+        if sample_size is not None:
+            chosen = draw(chosen, "identifier", sample_size, seed)
+        answers = look_up(chosen.select("identifier")).select("identifier", "status", "body")
+        answers, counts = settle(answers, n_ok=F.count_if(is_found()))
+
+        records = counted("n_records", body_records(answers, missing=missing))
+        complete = counted("n_addresses", clean(records, strict).select(*ADDRESS_COLUMNS))
+        failed = counted("n_failed", failed_lookups(chosen, answers))
         addresses, _ = concurrently(
             store.spark,
-            lambda: update.replace(ADDRESSES, complete.select(*ADDRESS_COLUMNS), verify=True),
-            lambda: update.replace(FAILED_LOOKUPS, failed_lookups(chosen, answers)),
+            lambda: update.replace(ADDRESSES, complete, verify=True),
+            lambda: update.replace(FAILED_LOOKUPS, failed),
         )
         on_written(ADDRESSES)
 
         last_steps = [lambda: update.replace(PARTICIPANTS, mark_sanitized(loaded, addresses))]
         if export:
-            last_steps.append(lambda: _export_report(update, with_names(loaded, addresses)))
+            report = counted("n_exported", with_names(loaded, addresses))
+            last_steps.append(lambda: _export_report(update, report))
         concurrently(store.spark, *last_steps)
-    return Refresh(update, parsed.get["n"], cleaned.get["n"])
-
-
-def _look_up_candidates(
-    participants: DataFrame, look_up: LookUp, sample_size: int | None, seed: int
-) -> tuple[DataFrame, DataFrame]:
-    """All candidates or a draw of them, and their answers."""
-    chosen = candidates(participants)
-    if sample_size is not None:
-        chosen = checkpoint(draw(chosen, "identifier", sample_size, seed))
-    keys, columns = chosen.select("identifier"), ["identifier", "status", "body"]
-    if sample_size is None or sample_size > BROADCAST_ROWS:
-        return chosen, look_up(keys).select(*columns)
-    return chosen, checkpoint(look_up(F.broadcast(keys)).select(*columns))
+    return Refresh(update, **counts, **{name: tally.get["n"] for name, tally in tallies.items()})
 
 
 def _export_report(update: Update, rows: DataFrame) -> None:
@@ -139,21 +216,21 @@ def _export_report(update: Update, rows: DataFrame) -> None:
 def stage_counts(feed: DataFrame, run: Refresh) -> DataFrame:
     """The number of rows at each stage of a refresh over all candidates: `stage`, `n_rows`."""
     participants = run.tables.read(PARTICIPANTS)
-    chosen = candidates(participants)
     stages = {
         "feed_lines": feed,
         "participants": participants,
-        "candidates": chosen,
-        "lookups_ok": chosen.join(run.tables.read(FAILED_LOOKUPS), "identifier", "left_anti"),
         "addresses_read_back": run.tables.read(ADDRESSES),
         "sanitized": marked(participants),
         "exported": stored_directory(run.tables),
     }
-    in_passing = feed.sparkSession.sql(
-        "SELECT * FROM VALUES ('records', ?), ('clean_addresses', ?) AS counts(stage, n_rows)",
-        args=[run.n_records, run.n_addresses],
-    )
-    return count_rows(stages).union(in_passing)
+    in_passing = {
+        "candidates": run.n_ok + run.n_failed,
+        "lookups_ok": run.n_ok,
+        "records": run.n_records,
+        "clean_addresses": run.n_addresses,
+    }
+    known = pa.table({"stage": list(in_passing), "n_rows": list(in_passing.values())})
+    return count_rows(stages).union(feed.sparkSession.createDataFrame(known))
 
 
 def table_sizes(tables: Snapshot) -> DataFrame:

@@ -2,11 +2,17 @@ import re
 from functools import partial
 from pathlib import Path
 
+import pytest
+
 from orgatlas import cli
 from orgatlas.catalog import all_jobs
+from orgatlas.pipelines.refresh import ADDRESSES, FEED_QUARANTINE, PARTICIPANTS
 from orgatlas.plans.addresses import ADDRESS_HEADERS
 from orgatlas.sources.register import RegisterClient, Transport
-from tests.support import csv_rows
+from orgatlas.sources.store import Store
+from tests.support import assert_rows, csv_rows
+
+DOWNLOAD = b'"identifier";"name";"EHF_CREDITNOTE_2_0"\n1;A AS;Nei\n2;B AS;Ja\n3;C DA;Nei\n'
 
 
 def test_every_job_is_listed_with_a_description(capsys):
@@ -27,20 +33,64 @@ def test_a_jobs_result_can_be_saved(spark, folders, tmp_path):
     assert cli.main([*command, "--store", str(tmp_path / "store")]) == 2
 
 
-def test_from_one_downloaded_file_to_a_search(spark, tmp_path, monkeypatch):
+@pytest.fixture
+def refresh(spark, tmp_path, monkeypatch):
+    """Runs the refresh command on one file, against a made-up register that does not know 3."""
     header = ";".join(ADDRESS_HEADERS)
+    places = {4: "9000;WINDHOEK;NA;Namibia", 5: "SW1A;LONDON;GB;Storbritannia"}
 
     class MadeUpRegister(Transport):
         def get(self, request):
-            return 200, f"{header}\n{request['identifier']};Kaia 1;0250;OSLO;NO;Norge"
+            key = request["identifier"]
+            body = f"{header}\n{key};Kaia 1;{places.get(key, '0250;OSLO;NO;Norge')}"
+            return (404, None) if key == 3 else (200, body)
+
+    def run(content: bytes, *options: str) -> int:
+        (tmp_path / "download.csv").write_bytes(content)
+        return cli.main([
+            "refresh",
+            *("--feed", str(tmp_path / "download.csv"), "--store", str(tmp_path / "store")),
+            *("--url", "https://register.example/{identifier}.csv", *options),
+        ])
 
     monkeypatch.setattr(cli, "RegisterClient", partial(RegisterClient, transport=MadeUpRegister()))
-    feed, store, answer = tmp_path / "download.csv", str(tmp_path / "store"), tmp_path / "answer"
-    feed.write_text('"identifier";"name";"EHF_CREDITNOTE_2_0"\n1;A AS;Nei\n2;B AS;Ja\n3;C DA;Nei\n')
-    url = "https://register.example/{identifier}.csv"
-    assert cli.main(["refresh", "--feed", str(feed), "--url", url, "--store", store]) == 0
-
-    search = ["search", "--store", store, "--name", "% as", "--encoding", "CSV"]
-    assert cli.main([*search, "--save", str(answer)]) == 0
-    assert csv_rows(answer) == [("1", "A AS", "Kaia 1", "250", "OSLO", "NO", "Norge")]
+    return run
+
+
+def test_from_one_downloaded_file_to_a_search(refresh, tmp_path, capsys):
+    assert refresh(DOWNLOAD) == 0
+    printed = capsys.readouterr().out
+    assert "1 lookups succeeded, 1 failed" in printed
+    assert "1 addresses stored and read back" in printed and "1 rows exported" in printed
+
+    search = ["search", "--store", str(tmp_path / "store"), "--name", "% as"]
+    assert cli.main([*search, "--encoding", "CSV", "--save", str(tmp_path / "answer")]) == 0
+    assert csv_rows(tmp_path / "answer") == [("1", "A AS", "Kaia 1", "250", "OSLO", "NO", "Norge")]
     assert cli.main([*search, "--postnummer", "abc"]) == 2
+    assert cli.main([*search, "--encoding", "csv"]) == 2
+
+
+def test_a_damaged_download_keeps_the_old_tables(spark, refresh, tmp_path, capsys):
+    store, stray_quote = Store(spark, str(tmp_path / "store")), DOWNLOAD + b'9;PIZZA 12" AS;Nei\n'
+    assert refresh(DOWNLOAD) == 0
+    assert refresh(stray_quote) == 1
+    assert "download.csv (unreadable)" in capsys.readouterr().err
+    assert refresh(b"<html>\nTry again later\n</html>") == 1
+    bad_files = store.read(FEED_QUARANTINE).where("record_no = 0")
+    assert_rows(bad_files.select("file", "problem"), [("download.csv", "lacks_column")])
+    assert refresh(b"") == 2
+    assert (store.read(PARTICIPANTS).count(), store.read(ADDRESSES).count()) == (3, 1)
+    assert refresh(stray_quote, "--force") == 0 and store.read(PARTICIPANTS).isEmpty()
+
+
+def test_dialect_and_cleaning_options(spark, refresh, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    latin = "identifier|name|EHF_CREDITNOTE_2_0\n4|FØRDE|Nei\n5|-|Nei\n".encode("latin-1")
+    dialect = ("--encoding", "latin-1", "--separator", "|")
+    assert refresh(latin, "--separator", "|") == 1
+    assert refresh(latin, "--encoding", "utf-16") == refresh(latin, "--encoding", "runes") == 2
+    assert refresh(latin, *dialect, "--missing", "", "-") == 0
+    assert_rows(store.read(PARTICIPANTS).select("name"), [("FØRDE",), (None,)])
+    assert_rows(store.read(ADDRESSES).select("landkode"), [("NA",)])
+    with pytest.raises(Exception, match="not a number: SW1A"):
+        refresh(latin, *dialect, "--strict")

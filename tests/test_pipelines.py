@@ -1,17 +1,18 @@
 """What the jobs leave in their store, and what happens when they are stopped or run again."""
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import pytest
 
 from orgatlas.jobs import ingest, maintenance, quality, report, search
-from orgatlas.pipelines import refresh
+from orgatlas.pipelines import archive, refresh
+from orgatlas.pipelines.backfill import MONTHLY_REPORTS
 from orgatlas.pipelines.maintenance import ADDRESS_QUARANTINE
 from orgatlas.plans import participants
 from orgatlas.plans.addresses import ADDRESS_HEADERS
 from orgatlas.plans.directory import draw_until_quota
 from orgatlas.schemas import FLAG, INPUT_SCHEMAS
-from orgatlas.sources.store import Store
+from orgatlas.sources.store import ReadBackError, Store
 from tests.support import assert_rows, csv_rows, rows_of, write_inputs
 
 NOW = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -69,11 +70,59 @@ def test_the_report_leaves_the_same_tables_and_export_every_time(spark, small, s
             tables.read(refresh.FAILED_LOOKUPS).select("identifier", "reason"),
             [(4, "bad_status"), (5, "never_looked_up")],
         )
+        assert_rows(
+            tables.read(refresh.FEED_QUARANTINE).select("file_id", "record_no", "problem"),
+            [(0, 0, "unreadable"), (1, 3, "bad_identifier"), (1, 4, "missing_identifier")],
+        )
         exported = csv_rows(tables.export_folder(refresh.REPORT))
         assert exported == [tuple(map(str, row)) for row in rows_of(result)]
         assert exported[2] == ("2", "B", "Kaia 2", "250", "OSLO", "NO", "Norge")
 
 
+def test_the_guard_refuses_only_a_damaged_download(spark, small, tmp_path):
+    assert_rows(
+        report.guarded_live_refresh(spark, small),
+        [("strict", False, 1, 0, 0, 0, 0, 0), ("forced", True, 1, 3, 2, 6, 3, 3)],
+    )
+    sound = {
+        "feed_files": [feed_file(1, "1;A;Nei")], "register_responses": [response(1, address(1))]
+    }
+    assert_rows(
+        report.guarded_live_refresh(spark, write_inputs(tmp_path, sound)),
+        [(mode, True, 0, 1, 0, 1, 1, 1) for mode in ("strict", "forced")],
+    )
+
+
+def test_redoing_one_month_leaves_the_others(spark, folders, store):
+    def stored() -> set[str]:
+        return set(store.snapshot().folders(MONTHLY_REPORTS))
+
+    february = [date(2025, 2, 1)]
+    whole, first = rows_of(report.report_backfill(spark, folders["sample"], store.root)), stored()
+    assert_rows(report.report_backfill(spark, folders["sample"], store.root, february), whole)
+    assert len(first) == len(stored()) == len(first & stored()) + 1 > 2
+    assert store.superseded() == []
+    emptied = report.report_backfill(spark, folders["empty"], store.root, february)
+    assert_rows(emptied, [row for row in whole if row[0] not in february])
+
+
+def test_the_archive_holds_each_body_once_and_archives_to_itself(spark, folders, store):
+    restored = maintenance.response_log_archive(spark, folders["awkward"], store.root)
+    assert rows_of(archive.archive(store, restored)) == rows_of(restored)
+    bodies = restored.select("body").dropna().distinct()
+    assert rows_of(store.read(archive.BODIES).select("body")) == rows_of(bodies)
+    day = restored.first().day
+    assert_rows(store.snapshot().read(archive.LOOKUPS, [day]).select("day").distinct(), [(day,)])
+
+
+def test_an_archive_that_loses_something_is_not_committed(spark, small, store, monkeypatch):
+    restore = archive.restore
+    monkeypatch.setattr(archive, "restore", lambda tables: restore(tables).replace(404, 200))
+    with pytest.raises(ReadBackError):
+        maintenance.response_log_archive(spark, small, store.root)
+    assert store.snapshot().version == 0
+
+
 def test_the_report_seeds_candidates_only_if_it_has_none(spark, tmp_path):
     tables = {
         "feed_files": [feed_file(1, ";Nameless;Nei", *(f"{n};N;nei" for n in range(150)))],
@@ -104,17 +153,18 @@ def test_loading_quarantines_what_it_cannot_use(spark, small, store):
     assert loads[0] == loads[1] == rows_of(store.read(refresh.PARTICIPANTS))
     assert_rows(
         store.read(refresh.FEED_QUARANTINE).select("file_id", "record_no", "problem"),
-        [(0, 0, "unreadable_file"), (1, 3, "bad_identifier")],
+        [(0, 0, "unreadable"), (1, 3, "bad_identifier")],
     )
     quality.feed_file_validation(spark, small, store.root)
     assert_rows(store.read("file_quarantine").select("content"), [feed_file(0, '7;"G')[2:]])
 
 
-def test_addresses_are_appended_and_odd_postcodes_set_aside(spark, small, store):
+def test_addresses_are_loaded_afresh_and_odd_postcodes_set_aside(spark, small, store):
     assert ingest.address_load(spark, small, store.root).count() == 3
     set_aside = store.read(ADDRESS_QUARANTINE)
     assert_rows(set_aside.select("postnummer", "reason"), [("SW1A", "bad_postcode")])
-    assert ingest.address_load(spark, small, store.root).count() == 6
+    assert ingest.address_load(spark, small, store.root).count() == 3
+    assert store.read(refresh.ADDRESSES).count() == 3
     quality.address_quarantine(spark, small, store.root)
     assert "SW1A" in store.read("discarded_records").first().raw_body
 

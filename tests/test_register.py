@@ -7,12 +7,14 @@ import urllib.response
 import uuid
 from collections import Counter
 from email.message import Message
+from math import inf
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
+from orgatlas.pipelines.refresh import refresh
+from orgatlas.schemas import FLAG
 from orgatlas.sources.register import (
     ANSWERS,
     HttpTransport,
@@ -21,18 +23,18 @@ from orgatlas.sources.register import (
     land_answers,
 )
 from orgatlas.sources.store import Store
-from tests.support import assert_rows
+from tests.support import assert_rows, largest_share
 
 URL = "https://register.example/{identifier}.csv"
 
 
-def tracing_client(folder: Path, crash_on: int | None = None) -> RegisterClient:
-    """A client that leaves a file in `folder` for every request."""
+def tracing_client(folder: Path, stop_after: float = inf) -> RegisterClient:
+    """A client that leaves a file in `folder` for every request, and asks for 8 keys a wave."""
 
     class Tracing(Transport):
         def get(self, request):
             key = request["identifier"]
-            if key == crash_on:
+            if len(list(folder.iterdir())) >= stop_after:
                 raise RuntimeError("the job is stopped")
             (folder / f"{key}.{uuid.uuid4().hex}").touch()
             if key == 3:
@@ -40,7 +42,7 @@ def tracing_client(folder: Path, crash_on: int | None = None) -> RegisterClient:
             return 200, request["url"].upper()
 
     folder.mkdir()
-    return RegisterClient(URL, Tracing(), connections=3, pause_seconds=0.001)
+    return RegisterClient(URL, Tracing(), connections=3, pause_seconds=0.001, keys_per_wave=8)
 
 
 def requests_in(folder: Path) -> Counter:
@@ -63,17 +65,34 @@ def test_each_key_is_requested_once_and_a_failed_connection_is_a_row(spark, tmp_
 
 def test_a_stopped_run_resumes_with_the_keys_that_have_not_landed(spark, tmp_path):
     store, keys = Store(spark), spark.range(30).toDF("identifier")
-    in_last_wave = keys.where(F.pmod(F.xxhash64("identifier"), 3) == 2).first().identifier
     with pytest.raises(PySparkException, match="the job is stopped"):
-        land_answers(store, tracing_client(tmp_path / "first", in_last_wave), keys, waves=3)
+        land_answers(store, tracing_client(tmp_path / "first", stop_after=19), keys)
     landed = {row.identifier for row in store.read(ANSWERS).collect()}
-    assert 0 < len(landed) < 30
+    assert len(landed) == 16 and 0 < len(requests_in(tmp_path / "first").keys() - landed) <= 8
 
-    answers = land_answers(store, tracing_client(tmp_path / "second"), keys, waves=3)
+    answers = land_answers(store, tracing_client(tmp_path / "second"), keys)
     assert_rows(answers, expected_answers(30))
     assert requests_in(tmp_path / "second") == Counter(set(range(30)) - landed)
 
 
+def test_the_default_client_makes_its_requests_from_many_tasks(spark):
+    class Silent(Transport):
+        def get(self, request):
+            return 204, None
+
+    keys = spark.range(400, numPartitions=1).toDF("identifier")
+    assert largest_share(RegisterClient(URL, Silent()).fetch(keys)) < 0.25
+
+
+@pytest.mark.parametrize("sample_size", [None, 50])
+def test_a_refresh_requests_each_key_once(spark, tmp_path, sample_size):
+    listed = spark.range(50).selectExpr("id AS identifier", "'N' AS name", f"'Nei' AS {FLAG}")
+    client = tracing_client(tmp_path / "trace")
+    run = refresh(Store(spark), listed, client.fetch, sample_size=sample_size)
+    assert requests_in(tmp_path / "trace") == Counter(range(50))
+    assert (run.n_ok, run.n_failed) == (49, 1)
+
+
 def test_http_statuses_and_character_sets(monkeypatch):
     def urlopen(url, timeout):
         assert timeout == 2
