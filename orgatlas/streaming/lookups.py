@@ -1,25 +1,24 @@
 """Streams over the register's responses."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orgatlas.functions.times import DAY, micros_between
+from orgatlas.functions.times import DAY, micros_between, period_number
 from orgatlas.operators.columns import union_by_name
-from orgatlas.operators.dedup import thin_out_copies
 from orgatlas.operators.joins import look_up
-from orgatlas.operators.ordering import OrderedGroups, following, sum_before
+from orgatlas.operators.ordering import OrderedGroups, following
 from orgatlas.operators.sequences import as_of_join
+from orgatlas.parallel import concurrently
 from orgatlas.plans.addresses import own_addresses
 from orgatlas.plans.directory import with_names
 from orgatlas.plans.history import reports_lacking
-from orgatlas.plans.lookups import TIME_ORDER, is_found, is_transient
+from orgatlas.plans.lookups import TIME_ORDER, found, is_found, is_transient
 from orgatlas.plans.participants import candidates, identified
-from orgatlas.schemas import ADDRESS_FIELDS, DIRECTORY_COLUMNS
+from orgatlas.schemas import DIRECTORY_COLUMNS
 from orgatlas.scratch import checkpoint
 from orgatlas.sources.store import Store, Update
 from orgatlas.streaming.base import StreamPipeline
+from orgatlas.streaming.static import StaticTable
 from orgatlas.streaming.tables import EventLog, KeyedTable, StreamTable
 
 FAILURES_PER_ALERT = 3
@@ -35,66 +34,64 @@ def _from_latest_response(rows: DataFrame) -> DataFrame:
 class DirectoryEnrichment(StreamPipeline):
     """Keeps each candidate's addresses from its latest response that had any.
 
-    Failed and empty responses take nothing away.
+    Failed and empty responses take nothing away. Only the candidates' bodies are parsed.
     """
 
     table = StreamTable("report", lambda rows: _from_latest_response(rows.distinct()))
 
     def __init__(self, store: Store, participants: DataFrame):
         super().__init__(store)
-        self.candidates = candidates(participants)
+        self.candidates = StaticTable("candidates", candidates(participants))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return own_addresses(stream).select("identifier", *ADDRESS_FIELDS, *TIME_ORDER, "record_no")
+        return found(stream)
 
     def apply(self, batch: DataFrame, update: Update) -> None:
-        self.table.add(update, with_names(self.candidates, self.table.merge(batch)))
+        addresses = own_addresses(with_names(self.candidates.shelves_for(update, batch), batch))
+        rows = addresses.select(*DIRECTORY_COLUMNS, *TIME_ORDER, "record_no")
+        self.table.add(update, self.table.merge(rows))
 
     def result(self) -> DataFrame:
         report = self.table.read(self.store.snapshot())
         return report.select(*DIRECTORY_COLUMNS, "response_id", "record_no")
 
 
+def _period_totals(counts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("n_lookups", "n_ok", "n_transient"))
+    slowest = F.max("max_elapsed_ms").alias("max_elapsed_ms")
+    return counts.groupBy("period_start").agg(*sums, slowest)
+
+
 class LookupHealth(StreamPipeline):
     """Counts lookups and failures in periods of an hour that start every quarter of an hour.
 
-    Copies are dropped and periods kept in Spark's state store, on disk. By default a row counts
-    however late it is, so that state only grows. A `max_delay` such as `"14 days"` lets older
-    state go, and ignores rows that are later than that.
+    A row counts however late it is. Copies are looked for on the batch's own days only, and each
+    batch adds partial counts, so no state is carried from one batch to the next.
     """
 
-    table = KeyedTable("periods", ["period_start"])
-
-    def __init__(self, store: Store, max_delay: str | None = None):
-        super().__init__(store)
-        self.max_delay = max_delay
+    log = EventLog("lookups", ["response_id"], "fetched_at")
+    table = StreamTable("periods", _period_totals)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        lookups = stream.select(*TIME_ORDER, "status", "elapsed_ms")
-        return (
-            thin_out_copies(lookups)
-            .transform(self._with_watermark)
-            .dropDuplicates(list(TIME_ORDER))
-            .groupBy(F.window("fetched_at", "1 hour", "15 minutes"))
-            .agg(
-                F.count("*").alias("n_lookups"),
-                F.count_if(is_found()).alias("n_ok"),
-                F.count_if(is_transient()).alias("n_transient"),
-                (F.count_if(~is_found()) / F.count("*")).alias("failure_rate"),
-                F.max("elapsed_ms").alias("max_elapsed_ms"),
-            )
-            .selectExpr("window.start AS period_start", "*")
-            .drop("window")
-        )
-
-    def _with_watermark(self, lookups: DataFrame) -> DataFrame:
-        return lookups.withWatermark("fetched_at", self.max_delay) if self.max_delay else lookups
+        return stream.select(*TIME_ORDER, "status", "elapsed_ms")
 
     def apply(self, batch: DataFrame, update: Update) -> None:
-        self.table.upsert(update, batch)
+        period = F.window("fetched_at", "1 hour", "15 minutes")
+        new = self.log.record(update, batch).rows
+        counts = new.groupBy(period.start.alias("period_start")).agg(
+            F.count("*").alias("n_lookups"),
+            F.count_if(is_found()).alias("n_ok"),
+            F.count_if(is_transient()).alias("n_transient"),
+            F.max("elapsed_ms").alias("max_elapsed_ms"),
+        )
+        self.table.add(update, counts)
 
     def result(self) -> DataFrame:
-        return self.table.read(self.store.snapshot())
+        periods = self.table.read(self.store.snapshot())
+        *counts, slowest = periods.columns
+        return periods.selectExpr(
+            *counts, "(n_lookups - n_ok) / n_lookups AS failure_rate", slowest
+        )
 
 
 def _earliest_matches(rows: DataFrame) -> DataFrame:
@@ -159,66 +156,101 @@ def _moment() -> Column:
     return F.struct(*TIME_ORDER).alias("moment")
 
 
-def failure_runs(lookups: DataFrame, alert_at: int = FAILURES_PER_ALERT) -> DataFrame:
+def failure_runs(lookups: DataFrame) -> DataFrame:
     """The runs of consecutive transient lookups among distinct (identifier, moment, transient).
 
-    `opened`, `raised` and `closed` are the moments of a run's first lookup, of its lookup number
-    `alert_at` if it gets that far, and of the lookup after it, if any.
+    A row stands for `weight` lookups. A run has `n_failures`, the `first` three of their moments,
+    and the moment of the lookup that `closed` it, if any.
     """
     timeline = OrderedGroups.of(lookups, ["identifier"], ["moment"]).measure(
-        position=sum_before(1), closed=following(F.when(~F.col("transient"), F.col("moment")))
+        closed=following(F.when(~F.col("transient"), F.col("moment")))
+    )
+    failures, run = timeline.where(F.col("transient")).checkpoint().rows, ["identifier", "closed"]
+    turn = F.row_number().over(Window.partitionBy(*run).orderBy("moment"))
+    leading = failures.withColumn("turn", turn).where(F.col("turn") <= FAILURES_PER_ALERT)
+    parts = union_by_name(leading.select(*run, "moment"), failures.select(*run, "weight"))
+    return parts.groupBy(*run).agg(
+        F.sort_array(F.collect_list("moment")).alias("first"), F.sum("weight").alias("n_failures")
     )
-    failures = timeline.where(F.col("transient")).checkpoint().rows
-    runs = failures.groupBy("identifier", "closed").agg(
-        F.min("moment").alias("opened"),
-        F.count("*").alias("n_failures"),
-        (F.min("position") + (alert_at - 1)).alias("position"),
+
+
+def _failures_before(day: int, runs: DataFrame, n_identifiers: int, later: DataFrame) -> DataFrame:
+    """What the `runs` hold from before a day, as three weighted rows each at most.
+
+    That is their count less their failures in `later`, the log from that day on as they knew it.
+    """
+    early = F.filter("first", lambda moment: period_number(moment.fetched_at, DAY) < day)
+    begun = runs.withColumn("first", early).where("size(first) > 0")
+    failures = later.where("transient").select("identifier", _moment())
+    ends = begun.select("identifier", "closed", "n_failures")
+    n_later = (
+        look_up(failures, ends, n_identifiers, "identifier", ["moment"])
+        .where("n_failures IS NOT NULL AND (closed IS NULL OR moment < closed)")
+        .groupBy("identifier")
+        .count()
     )
-    moments = failures.select("identifier", "position", "moment")
-    return (
-        runs.join(moments, ["identifier", "position"], "left")
-        .withColumn("raised", F.when(F.col("n_failures") >= alert_at, F.col("moment")))
-        .drop("position", "moment")
+    moments = begun.join(n_later, "identifier", "left").selectExpr("*", "posexplode(first)")
+    return moments.selectExpr(
+        "identifier",
+        "col AS moment",
+        "true AS transient",
+        "if(pos + 1 < size(first), 1, n_failures - coalesce(count, 0) - pos) AS weight",
     )
 
 
 class FailureAlerts(StreamPipeline):
     """Keeps an alert for each run of three or more transient failures of one identifier.
 
-    A late row can lengthen, split or close a run. Each batch therefore reopens the runs that had
-    not ended before its rows, and works out the identifier's runs again from there on.
+    A late row can lengthen, split or close a run. A batch therefore works out its identifiers'
+    runs again from its earliest day on. What a run holds from before that day follows from its
+    summary, so older lookups and runs that closed earlier are never read.
     """
 
     log = EventLog("lookups", ["response_id"], "fetched_at")
-    table = KeyedTable("failure_runs", ["identifier", "opened"])
+    closed_runs = KeyedTable("closed_runs", ["closed_day", "identifier", "closed"])
+    open_runs = "open_runs"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("identifier", *TIME_ORDER, is_transient().alias("transient"))
 
     def apply(self, batch: DataFrame, update: Update) -> None:
-        new = self.log.record(update, batch)
-
-        def from_first(moments: DataFrame, spread_by: str, rows: DataFrame) -> DataFrame:
-            """The rows of the identifiers in `moments`, with their first moment as `start`."""
-            starts = moments.groupBy("identifier").agg(F.min("moment").alias("start"))
-            joined = look_up(rows, starts, new.at_most, "identifier", [spread_by])
-            return joined.where("start IS NOT NULL")
-
-        failures, reopened = new.rows.where("transient").select("identifier", _moment()), None
-        if self.table.name in update:
-            touched = partial(from_first, new.rows.select("identifier", _moment()), "opened")
-            runs = self.table.read(update, touched).where("closed IS NULL OR closed > start")
-            reopened = checkpoint(runs.select("identifier", "opened"))
-            failures = failures.union(reopened)
-        # Whatever a reopened run holds from before the batch's first day is a failure.
-        recent = self.log.since(update, min(new.days, default=0), or_where="transient")
-        timeline = recent.select("identifier", _moment(), "transient")
-        lookups = from_first(failures, "moment", timeline)
-        affected = lookups.where("moment >= start").drop("start")
-        self.table.upsert(update, failure_runs(affected), withdrawn=reopened)
+        before, new = self.store.snapshot(), self.log.record(update, batch)
+        has_history, day = self.open_runs in before, min(new.days, default=0)
+        if has_history and not new.days:
+            return
+        in_batch = checkpoint(new.rows.selectExpr("identifier", "true AS touched").distinct())
+
+        def touched(rows: DataFrame, spread_by: str) -> DataFrame:
+            marked = look_up(rows, in_batch, new.at_most, "identifier", [spread_by])
+            return marked.where("touched").drop("touched")
+
+        recent = touched(self.log.since(update, day), "response_id")
+        timeline = recent.select("identifier", _moment(), "transient", F.lit(1).alias("weight"))
+        untouched, withdrawn = [], None
+        if has_history:
+            was_open = before.read(self.open_runs)
+            in_reach = self.closed_runs.read(before, F.col("closed_day") >= day)
+            reopened = checkpoint(touched(union_by_name(was_open, in_reach), "closed"))
+            earlier = _failures_before(day, reopened, new.at_most, self.log.since(before, day))
+            timeline, withdrawn = timeline.union(earlier), reopened.where("closed IS NOT NULL")
+            untouched = [was_open.join(in_batch, "identifier", "left_anti")]
+
+        runs = checkpoint(failure_runs(timeline))
+        closed = runs.where("closed IS NOT NULL").withColumn(
+            "closed_day", period_number("closed.fetched_at", DAY)
+        )
+        still_open = union_by_name(runs.where("closed IS NULL"), *untouched).hint("rebalance")
+        concurrently(
+            update.spark,
+            lambda: self.closed_runs.upsert(update, closed, withdrawn),
+            lambda: update.replace(self.open_runs, still_open),
+        )
 
     def result(self) -> DataFrame:
-        return self.table.read(self.store.snapshot()).where("raised IS NOT NULL").selectExpr(
+        tables = self.store.snapshot()
+        runs = union_by_name(self.closed_runs.read(tables), tables.read(self.open_runs))
+        alerts = runs.withColumn("raised", F.get("first", FAILURES_PER_ALERT - 1))
+        return alerts.where("raised IS NOT NULL").selectExpr(
             "raised.response_id",
             "identifier",
             "raised.fetched_at AS raised_at",

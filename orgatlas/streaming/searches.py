@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orgatlas.functions.numbers import to_number
 from orgatlas.functions.times import DAY, MINUTE, micros_between, period_number
 from orgatlas.plans.search import FILTERS, answer_by_identifier, is_active, is_filtered
 from orgatlas.scratch import checkpoint
 from orgatlas.sources.store import Store, Update
 from orgatlas.streaming.base import StreamPipeline
+from orgatlas.streaming.static import StaticTable
 from orgatlas.streaming.tables import EventLog, KeyedTable, StreamTable
 
 SESSION_GAP = 30 * MINUTE
@@ -72,7 +74,7 @@ class SearchSessions(StreamPipeline):
 class IdentifierAnswers(StreamPipeline):
     """Answers searches by organisation number from a fixed directory, each request once.
 
-    The directory is stored with the first batch, so later batches do not repeat its join.
+    The directory is stored with the first batch, and each batch reads only the shelves it asks for.
     """
 
     log = EventLog("requests", ["request_id"], "received_at")
@@ -80,16 +82,15 @@ class IdentifierAnswers(StreamPipeline):
 
     def __init__(self, store: Store, directory: DataFrame):
         super().__init__(store)
-        self.directory = directory
+        self.directory = StaticTable("directory", directory)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_active("identifier")).select("request_id", "received_at", *FILTERS)
 
     def apply(self, batch: DataFrame, update: Update) -> None:
-        if "directory" not in update:
-            update.replace("directory", self.directory)
         new = self.log.record(update, batch).rows
-        self.table.add(update, answer_by_identifier(new, update.read("directory")))
+        asked = new.select(to_number(F.col("identifier")).alias("identifier"))
+        self.table.add(update, answer_by_identifier(new, self.directory.shelves_for(update, asked)))
 
     def result(self) -> DataFrame:
         return self.table.read(self.store.snapshot())

@@ -4,7 +4,7 @@ import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgatlas.functions.times import DAY, period_number
@@ -59,11 +59,9 @@ class KeyedTable:
             changes = union_by_name(changes, tombstones)
         self._versions.add(update, changes.withColumn("_at", F.lit(update.version)))
 
-    def read(
-        self, tables: Snapshot, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        """The current rows. `narrow` may pick rows by their keys before versions are compared."""
-        current = self._versions.merge(narrow(tables.read(self.name)))
+    def read(self, tables: Snapshot, having: Column | str = "true") -> DataFrame:
+        """The current rows. `having` may pick rows by their keys before versions are compared."""
+        current = self._versions.merge(tables.read(self.name).where(having))
         return current.where("_live").drop("_live", "_at")
 
 
@@ -105,6 +103,6 @@ class EventLog:
         wanted = f"_day IN ({', '.join(map(str, sorted(days)))})" if days else "false"
         return self._table.read(tables).where(wanted).drop("_day")
 
-    def since(self, tables: Snapshot, day: int, or_where: str = "false") -> DataFrame:
-        """The events from that day on, and any earlier ones that meet `or_where`."""
-        return self._table.read(tables).where(f"_day >= {day} OR {or_where}").drop("_day")
+    def since(self, tables: Snapshot, day: int) -> DataFrame:
+        """The events from that day on."""
+        return self._table.read(tables).where(F.col("_day") >= day).drop("_day")

@@ -6,16 +6,18 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from orgatlas.jobs.sql import statements
 from orgatlas.jobs.steps import join_directory
-from orgatlas.schemas import INPUT_SCHEMAS
+from orgatlas.operators.columns import conform
+from orgatlas.schemas import DIRECTORY_SCHEMA, FLAG, INPUT_SCHEMAS
 from orgatlas.sources.store import Store
 from orgatlas.sources.tables import read_table
 from orgatlas.streaming import lookups, participants, searches
-from orgatlas.streaming.replay import FeedInbox, Inbox, replay
+from orgatlas.streaming.replay import FeedInbox, Inbox
 from tests.awkward import awkward_tables
-from tests.support import assert_same_table, in_background, run_sql, write_inputs
+from tests.support import assert_same_table, in_background, measured_work, run_sql, write_inputs
 
 DELIVERIES = 4
 ARRIVAL_COLUMNS = {
@@ -121,7 +123,48 @@ def test_a_running_stream_follows_its_folder(spark, folder):
     assert_same_table(quarantined.toArrow(), inbox.table.where("identifier IS NULL").toArrow())
 
 
-def test_a_generous_delay_limit_gives_the_same_health(spark, folder):
-    inbox = Inbox(read_table(spark, folder, RESPONSES), "fetched_at")
-    result = replay(lookups.LookupHealth(Store(spark), max_delay="2 days"), inbox)
-    assert_same_table(result.toArrow(), run_sql(statements()["stream_lookup_health"], folder))
+def one_day_of(spark, table: str, day: int, n_events: int = 3_000):
+    """Made-up traffic: 500 identifiers six times a day. A third always fail, the rest mostly."""
+    events = spark.range(3_000 * day, 3_000 * day + n_events, numPartitions=2)
+    at, identifier = f"timestamp_seconds({86_400 * day} + id % 3000)", "100000000 + id % 500"
+    if table == REQUESTS:
+        columns = ["id AS request_id", f"{at} AS received_at", f"{identifier} AS identifier"]
+    else:
+        status = "if(id % 500 % 3 > 0 AND id % 3000 DIV 500 = 3, 200, 503) AS status"
+        columns = [
+            "id AS response_id", f"{at} AS fetched_at", f"{identifier} AS identifier", status
+        ]
+    return conform(events.selectExpr(*columns), StructType.fromDDL(INPUT_SCHEMAS[table]), {})
+
+
+@pytest.mark.parametrize("kind", [lookups.LookupHealth, lookups.FailureAlerts])
+def test_a_batch_costs_no_more_as_history_grows(spark, tmp_path, monkeypatch, kind):
+    monkeypatch.setattr("orgatlas.streaming.tables.COMPACT_EVERY", 8)
+    pipeline, rows_read = kind(Store(spark)), []
+    for day in range(7):
+        with measured_work(spark, tmp_path / str(day)) as work:
+            pipeline.commit_batch(pipeline.prepare(one_day_of(spark, RESPONSES, day)), day)
+        rows_read.append(work["rows_read"])
+    # Spark now and then reads a batch's own day once more, whatever came before it.
+    assert 0 < min(rows_read[-3:]) <= rows_read[1] and max(rows_read) <= rows_read[1] + 6_000
+    if kind is lookups.FailureAlerts:
+        assert pipeline.store.read(kind.open_runs).count() == 500
+        assert pipeline.result().where("n_failures = 42").count() == 167
+
+
+@pytest.mark.parametrize(
+    ("kind", "table"),
+    [(lookups.DirectoryEnrichment, RESPONSES), (searches.IdentifierAnswers, REQUESTS)],
+)
+def test_a_small_batch_reads_little_of_the_static_table(spark, tmp_path, monkeypatch, kind, table):
+    monkeypatch.setattr("orgatlas.streaming.static.ROWS_PER_SHELF", 1_000)
+    static = spark.range(100_000_000, 100_030_000).toDF("identifier")
+    static = conform(
+        static, StructType.fromDDL(f"{DIRECTORY_SCHEMA}, {FLAG} string"), {FLAG: "Nei"}
+    )
+    pipeline = kind(Store(spark), static)
+    for day in range(2):
+        batch = one_day_of(spark, table, day, n_events=2)
+        with measured_work(spark, tmp_path / str(day)) as work:
+            pipeline.commit_batch(pipeline.prepare(batch), day)
+    assert 0 < work["rows_read"] < 2_500
