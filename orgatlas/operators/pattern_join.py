@@ -5,9 +5,12 @@ a prefix, a suffix or a substring. The rows list their own anchors, each search
 and the two meet in an equi-join on it. Only these pairs are checked against all filters.
 """
 
+import json
 import operator
 from collections.abc import Sequence
 from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -151,14 +154,15 @@ def _offers(searches: DataFrame, numbers: Sequence[str], patterns: Sequence[str]
 def _postings(
     rows: DataFrame, shapes: str, numbers: Sequence[str], patterns: Sequence[str]
 ) -> DataFrame:
-    """Each row's anchors of the `shapes` (as JSON) that some search offers, each anchor once."""
+    """Each row's anchors of the `shapes` (sorted, as JSON) that some search offers, once each."""
     values = {name: f"string({name})" for name in numbers}
     values |= {name: f"_folded.{name}" for name in patterns}
     cases = " ".join(f"WHEN '{name}' THEN {value}" for name, value in values.items())
-    schema = "array<struct<scope: string, column: string, kind: string, size: int>>"
+    by_scope = {scope: list(own) for scope, own in groupby(json.loads(shapes), itemgetter("scope"))}
+    schema = "map<string, array<struct<scope: string, column: string, kind: string, size: int>>>"
+    own_shapes = F.try_element_at(F.from_json(F.lit(json.dumps(by_scope)), schema), F.col("scope"))
     return (
-        rows.withColumn("_shape", F.explode(F.from_json(F.lit(shapes), schema)))
-        .where("scope = _shape.scope")
+        rows.withColumn("_shape", F.explode(own_shapes))
         .selectExpr("_row", "_shape.*", f"CASE _shape.column {cases} ELSE '*' END AS value")
         .withColumn("last_start", F.expr("length(value) - size + 1"))
         .where("last_start >= 1")

@@ -6,7 +6,7 @@ patterns over the whole value that ignore the case of A-Z. Arguments are always
 """
 
 import operator
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 from orgatlas.functions.numbers import to_number
 from orgatlas.functions.patterns import matches
 from orgatlas.functions.text import fold_ascii
-from orgatlas.operators.columns import union_by_name
 from orgatlas.operators.joins import spread_join
 from orgatlas.operators.pattern_join import folded_values, passes, pattern_join
-from orgatlas.parallel import concurrently
 from orgatlas.schemas import DIRECTORY_COLUMNS
-from orgatlas.scratch import checkpoint
+from orgatlas.scratch import checkpoint, settle
 
 # The numeric filters, and the lengths at which their arguments are taken into account.
 NUMBER_LENGTHS = {"postnummer": (1, 4), "identifier": (9, 9)}
@@ -30,7 +28,7 @@ FILTERS = (*NUMBERS, *PATTERNS)
 # Up to this many searches become predicates of one scan. More are matched by a join.
 MAX_INLINE_SEARCHES = 100
 
-_PLACE_FILTERS = ("postnummer", "poststed", "land", "landkode")
+_NOTHING, _LENGTH, _VALUE = "-nv"
 
 
 class RejectedSearch(ValueError):
@@ -102,10 +100,12 @@ def run_searches(
     if not 0 < len(few) <= max_inline:
         scoped = (table.withColumn("scope", F.lit("all")) for table in (accepted, directory))
         return pattern_join(*scoped, NUMBERS, PATTERNS).select("search_id", *DIRECTORY_COLUMNS)
-    folded = F.col("folded")
-    hits = F.array(*(F.when(_predicate(row.filters, folded), row.search_id) for row in few))
+    tests = [_predicate(row.filters, F.col("folded")) for row in few]
+    hits = F.array(*(F.when(test, row.search_id) for test, row in zip(tests, few)))
     return (
         directory.withColumn("folded", folded_values(PATTERNS))
+        # The optimizer cannot see the tests inside the array, but takes these down to the scans.
+        .where(reduce(operator.or_, tests))
         .select(F.explode(hits.cast("array<bigint>")).alias("search_id"), *DIRECTORY_COLUMNS)
         .where("search_id IS NOT NULL")
     )
@@ -114,30 +114,14 @@ def run_searches(
 def count_matches(requests: DataFrame, directory: DataFrame) -> DataFrame:
     """For each logged request, how many directory rows it returns and their lowest identifier.
 
-    Requests with equal filters are answered once. Searches by place alone, which are the broad
-    ones, run against counts per place instead of against every row.
+    Requests with equal filters are answered once, from a summary of the directory that keeps only
+    what they look at. So a broad search meets a few weighted rows instead of all that it matches.
     """
-    weighted = directory.selectExpr("*", "1L AS n_rows", "identifier AS min_identifier")
-    requests, rows = concurrently(
-        requests.sparkSession,
-        partial(checkpoint, interpret(requests.select("request_id", *FILTERS).distinct())),
-        partial(checkpoint, weighted),
+    requests = checkpoint(interpret(requests.select("request_id", *FILTERS).distinct()))
+    searches, targets = summarise_for(requests.where("NOT rejected"), directory)
+    answers = pattern_join(searches, targets, NUMBERS, PATTERNS).groupBy("filters").agg(
+        F.sum("n_rows").alias("n_rows"), F.min("min_identifier").alias("min_identifier")
     )
-    by_place = reduce(
-        operator.and_, (F.isnull(f"filters.{name}") for name in ("identifier", "name", "adresse"))
-    )
-    searches = (
-        requests.where("NOT rejected")
-        .select("filters")
-        .distinct()
-        .withColumn("scope", F.when(by_place, "places").otherwise("rows"))
-    )
-    totals = F.sum("n_rows").alias("n_rows"), F.min("min_identifier").alias("min_identifier")
-    targets = union_by_name(
-        rows.withColumn("scope", F.lit("rows")),
-        rows.groupBy(*_PLACE_FILTERS).agg(*totals).withColumn("scope", F.lit("places")),
-    )
-    answers = pattern_join(searches, targets, NUMBERS, PATTERNS).groupBy("filters").agg(*totals)
     return spread_join(requests, answers, ["filters"], ["request_id"], "left").selectExpr(
         "request_id",
         "rejected",
@@ -146,6 +130,46 @@ def count_matches(requests: DataFrame, directory: DataFrame) -> DataFrame:
     )
 
 
+def summarise_for(searches: DataFrame, directory: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct `filters` with their `scope`, and the directory counted for each scope.
+
+    A scope says for each filter what it needs of its column: nothing, the value, or just the length
+    if it is a pattern of wildcards alone. Searches that have an identifier, or a name or street and
+    more, match few rows anyway, and share the scope of all values.
+    """
+    filters = F.col("filters")
+    needs = {
+        name: F.when(filters[name].isNull(), _NOTHING)
+        .when(filters[name].cast("string").rlike("[^%_]"), _VALUE)
+        .otherwise(_LENGTH)
+        for name in FILTERS
+    }
+    n_active = sum(filters[name].isNotNull().cast("int") for name in FILTERS)
+    has_text = (needs["name"] == _VALUE) | (needs["adresse"] == _VALUE)
+    is_narrow = (needs["identifier"] == _VALUE) | has_text & (n_active > 1)
+    scope = F.when(is_narrow, _VALUE * len(FILTERS)).otherwise(F.concat(*needs.values()))
+    wildcards = (F.when(needs[name] == _LENGTH, F.length(filters[name])) for name in PATTERNS)
+    searches, measured = settle(
+        searches.select("filters").distinct().withColumn("scope", scope),
+        scopes=F.array_join(F.collect_set("scope"), " "),
+        longest=F.zeroifnull(F.max(F.greatest(*wildcards))),
+    )
+
+    def as_needed(place: int, name: str) -> Column:
+        need, seen = F.substring("scope", place, 1), F.col(name)
+        if name in PATTERNS:
+            # No pattern of wildcards can tell apart the values that are longer than itself.
+            blanks = F.left(F.repeat(F.lit(" "), F.length(name)), F.lit(measured["longest"] + 1))
+            seen = F.when(need == _LENGTH, blanks).otherwise(seen)
+        return F.when(need != _NOTHING, seen).alias(name)
+
+    scopes = F.explode(F.lit(measured["scopes"].split()).cast("array<string>"))
+    columns = (as_needed(place, name) for place, name in enumerate(FILTERS, 1))
+    return searches, directory.withColumn("scope", scopes).groupBy("scope", *columns).agg(
+        F.count("*").alias("n_rows"), F.min("identifier").alias("min_identifier")
+    )
+
+
 def answer_by_identifier(requests: DataFrame, directory: DataFrame) -> DataFrame:
     """Answer the distinct requests that search by organisation number and are not rejected.
 

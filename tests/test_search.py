@@ -1,11 +1,21 @@
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
-from orgatlas.jobs.steps import join_directory
+from orgatlas.jobs.steps import join_directory, search_identifier, search_postnummer
 from orgatlas.operators import pattern_join
-from orgatlas.plans.search import RejectedSearch, run_searches, search
+from orgatlas.plans.search import (
+    RejectedSearch,
+    count_matches,
+    interpret,
+    run_searches,
+    search,
+    summarise_for,
+)
 from orgatlas.schemas import DIRECTORY_SCHEMA
 from orgatlas.sources.tables import read_table
-from tests.support import plan_of, rows_of
+from tests.support import assert_rows, plan_of, rows_of
 
 ROWS = [
     (100000001, "FJORD BYGG AS", "Kaia 1", 250, "OSLO", "NO", "Norge"),
@@ -59,6 +69,36 @@ def test_a_number_reaches_both_scans(spark, folders):
     assert len(scans) == 2 and all("EqualTo(identifier" in scan for scan in scans)
 
 
+@pytest.mark.parametrize(
+    ("job", "column", "n_scans"),
+    [(search_identifier, "identifier", 2), (search_postnummer, "postnummer", 1)],
+)
+def test_saved_numbers_reach_the_scans(spark, folders, job, column, n_scans):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    found = job(session, folders["sample"])
+    pushed = re.findall(r"PushedFilters: \[(.*?)\], ReadSchema", plan_of(found))
+    values = {row[column] for row in found.collect()}
+    has_all = [all(f"EqualTo({column},{value})" in scan for value in values) for scan in pushed]
+    assert values and sum(has_all) == n_scans
+
+
+def test_patterns_of_wildcards_are_counted_from_lengths(spark):
+    rows = spark.range(5_000).selectExpr(
+        "id AS identifier", "nullif(string(id), '7') AS name", "md5(string(id)) AS adresse",
+        "id AS postnummer", "string(id) AS poststed", "'NO' AS landkode", "'Norge' AS land",
+    )
+    patterns = [(1, "%", ""), (2, "__", ""), (3, "%___", ""), (4, "", "%"), (5, "_", "_%")]
+    requests = spark.createDataFrame(patterns, "request_id long, name string, adresse string")
+    unused = ("identifier", "postnummer", "poststed", "land", "landkode")
+    requests = requests.withColumns(dict.fromkeys(unused, F.lit("")))
+    assert_rows(
+        count_matches(requests, rows).drop("rejected"),
+        [(1, 4_999, 0), (2, 90, 10), (3, 4_900, 100), (4, 5_000, 0), (5, 9, 0)],
+    )
+    assert summarise_for(interpret(requests), rows)[1].count() == 11
+
+
 @pytest.mark.parametrize(
     ("data_set", "limit"), [("sample", 10**6), ("sample", 20), ("awkward", 10**6)]
 )
