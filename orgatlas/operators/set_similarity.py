@@ -1,11 +1,10 @@
-"""An exact self-join on Jaccard similarity, by prefix filtering.
+"""A self-join on Jaccard similarity: MinHash bands propose pairs, and each is checked exactly.
 
-Tokens are ranked from rare to common. Two sets that overlap enough must share k tokens among
-their first few (Wang, Li and Feng, SIGMOD 2012), so sets meet only on combinations of their
-rarest tokens, and what many sets have in common never brings them together. No pair is missed.
+Sets meet in a bucket if they agree on all minimum hashes of a band. A crowded bucket is made of
+what many sets have in common, so it is divided by their rarest tokens. That loses no pair, since
+two similar sets must share a token among their rarest few (Chaudhuri et al., ICDE 2006).
 """
 
-import math
 from fractions import Fraction
 
 import numpy as np
@@ -14,30 +13,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgatlas.functions.numbers import ceil_div
+from orgatlas.operators.joins import probably_among, with_group_totals
 from orgatlas.scratch import checkpoint
 
-_FREQUENCY_BUCKETS = 2**18
-
-# Larger sets have too many combinations to list, and meet on single tokens instead.
-_MAX_SIZE_FOR_COMBINATIONS = 48
+BANDS = 64
+# The chance of missing a pair that only just reaches the threshold. It falls quickly above that.
+MISS_RATE = 0.025
+CROWDED_BUCKET = 4
 
 # Members per tile when two groups are paired up; a tile pair yields a million rows at most.
 TILE_SIZE = 1_000
 
+_MAX_HASHES_PER_BAND = 32
+
 
-def similar_sets(sets: DataFrame, threshold: float, shared: int = 2) -> DataFrame:
-    """The pairs of `sets` (id, tokens: distinct 64-bit hashes) at least `threshold` similar.
+def similar_sets(sets: DataFrame, threshold: float, bands: int = BANDS) -> DataFrame:
+    """Pairs of `sets` (id, tokens: distinct 64-bit hashes) that are at least `threshold` similar.
 
-    Returns `id_a`, `id_b` and `similarity`, each pair once. `shared` is the k above: raising it
-    costs more join keys per set and gives fewer false candidates, and never changes the result.
+    Returns `id_a` below `id_b`, and their true `similarity`. More `bands` cost more keys per set
+    and let fewer unlike sets meet, at the same `MISS_RATE`.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    limit = Fraction(str(threshold))
-    ranked = checkpoint(_ranked(checkpoint(sets)))
-    candidates = _candidates(ranked, limit, shared)
-    pairs = candidates.join(ranked.selectExpr("id AS id_a", "tokens AS a"), "id_a").join(
-        ranked.selectExpr("id AS id_b", "tokens AS b"), "id_b"
+    sets, limit = checkpoint(sets.where("size(tokens) > 0")), Fraction(str(threshold))
+    pairs = (
+        meetings(sets, limit, bands)
+        .distinct()
+        .join(sets.selectExpr("id AS id_a", "tokens AS a"), "id_a")
+        .join(sets.selectExpr("id AS id_b", "tokens AS b"), "id_b")
     )
     common = F.array_size(F.array_intersect("a", "b"))
     total = F.array_size("a").cast("bigint") + F.array_size("b")
@@ -46,87 +49,58 @@ def similar_sets(sets: DataFrame, threshold: float, shared: int = 2) -> DataFram
     )
 
 
-def _ranked(sets: DataFrame) -> DataFrame:
-    """Each set with its tokens from rare to common, its `size`, and a 64-bit sketch of them.
-
-    Any order that all sets agree on gives the right pairs, so frequencies need only be rough. They
-    are counted in a fixed number of hash buckets, which keeps the broadcast table at 2 MB.
-    """
-    bucket = F.pmod(F.col("col"), _FREQUENCY_BUCKETS).alias("bucket")
-    counted = sets.select(F.explode("tokens")).groupBy(bucket).count().toArrow()
-    histogram = np.zeros(_FREQUENCY_BUCKETS, np.int64)
-    histogram[counted["bucket"].to_numpy()] = counted["count"].to_numpy()
-    frequencies = sets.sparkSession.sparkContext.broadcast(histogram)
-
-    @F.arrow_udf("array<bigint>")
-    def rarest_first(lists: pa.Array) -> pa.Array:
-        tokens = lists.flatten().to_numpy()
-        frequency = frequencies.value[tokens % len(frequencies.value)]
-        order = np.lexsort((tokens, frequency, lists.value_parent_indices().to_numpy()))
-        offsets = lists.offsets.to_numpy()
-        return pa.ListArray.from_arrays(offsets - offsets[0], tokens[order])
-
-    return sets.select(
-        "id",
-        rarest_first("tokens").alias("tokens"),
-        F.expr("bigint(size(tokens)) AS size"),
-        F.expr("reduce(tokens, 0L, (bits, token) -> bits ^ (1L << int(token >>> 58))) AS sketch"),
-    )
+def meetings(sets: DataFrame, limit: Fraction, bands: int = BANDS) -> DataFrame:
+    """The candidates `id_a`, `id_b`, once for every bucket that they share."""
+    keys = F.explode(_band_keys(F.col("tokens"), float(limit), bands))
+    buckets = _shared(sets.select(keys.alias("id"), F.col("id").alias("member")))
+    is_crowded = F.col("n_members") > CROWDED_BUCKET
+    crowded = buckets.where(is_crowded)
+    involved = sets.withColumnRenamed("id", "member").join(crowded, "member", "left_semi")
+    divided = crowded.join(_rarest_tokens(involved, limit), "member")
+    divided = checkpoint(divided.selectExpr("xxhash64(id, token) AS id", "member"))
+    members = buckets.where(~is_crowded).unionByName(_shared(divided))
+    links = members.selectExpr("id AS id_a", "id AS id_b").distinct()
+    return pair_members(links, members).toDF("id_a", "id_b")
 
 
 def _times(size: Column, factor: Fraction) -> Column:
     return ceil_div(size * factor.numerator, factor.denominator)
 
 
-def _candidates(ranked: DataFrame, limit: Fraction, shared: int) -> DataFrame:
-    """Pairs (larger set, smaller set) that meet on a key and that no cheap bound rules out."""
-    size = F.col("size")
-    # The least overlap with a set that is at least as large, as a share of the own size.
-    upward = 2 * limit / (1 + limit)
-    lowest, highest = math.floor((shared - 1) / upward) + 1, _MAX_SIZE_FOR_COMBINATIONS
+def _band_keys(tokens: Column, threshold: float, bands: int) -> Column:
+    """A key for each band, made of as many minimum hashes as the miss rate allows."""
+    widths = range(1, _MAX_HASHES_PER_BAND + 1)
+    width = max((n for n in widths if (1 - threshold**n) ** bands <= MISS_RATE), default=1)
+    multipliers = np.random.default_rng(0).integers(2**64, size=(bands, width), dtype=np.uint64) | 1
 
-    # The smaller set's size decides between combinations and single tokens.
-    combines = size.between(lowest, highest)
-    smaller = _keys(ranked.where(combines), shared, _times(size, upward)).unionByName(
-        _keys(ranked.where(~combines), 1, _times(size, upward))
-    )
-    least = _times(size, limit)
-    larger = _keys(ranked.where((size >= lowest) & (least <= highest)), shared, least).unionByName(
-        _keys(ranked.where((least < lowest) | (size > highest)), 1, least)
-    )
-
-    total = F.col("a.size") + F.col("b.size")
-    needed = _times(total, limit / (1 + limit))
-    possible = (
-        F.expr("a.key = b.key AND (a.size > b.size OR a.size = b.size AND a.id < b.id)")
-        & (F.least("a.best_overlap", "b.best_overlap") >= needed)
-        # Each token that only one of the sets has flips at most one bit between the sketches.
-        & (F.expr("bit_count(a.sketch ^ b.sketch)") <= total - 2 * needed)
-    )
-    # The optimizer does not see that the keys multiply the rows, and might broadcast them.
-    met = larger.alias("a").join(smaller.alias("b").hint("merge"), possible)
-    return met.selectExpr("a.id AS id_a", "b.id AS id_b").distinct()
+    @F.arrow_udf("array<bigint>")
+    def keys_of(lists: pa.Array) -> pa.Array:
+        values, offsets = lists.flatten().to_numpy().view(np.uint64), lists.offsets.to_numpy()
+        starts, keys = offsets[:-1] - offsets[0], np.zeros((bands, len(lists)), np.uint64)
+        for key, band in zip(keys, multipliers):
+            for multiplier in band:
+                key += np.minimum.reduceat(values * multiplier, starts)
+        return pa.ListArray.from_arrays(bands * np.arange(len(offsets)), keys.T.ravel().view("i8"))
 
+    return keys_of(tokens)
 
-def _keys(ranked: DataFrame, shared: int, least_overlap: Column) -> DataFrame:
-    """One row per combination of `shared` tokens that could be the first that a partner shares.
 
-    `best_overlap` is the overlap if the partner also has every token ranked after them.
-    """
-    prefix_size = (F.col("size") - least_overlap + shared).cast("int")
-    rows = ranked.select(
-        "id",
-        "size",
-        "sketch",
-        F.slice("tokens", 1, prefix_size).alias("prefix"),
-        F.lit(0).alias("used"),
-        F.lit(shared).cast("bigint").alias("key"),
+def _shared(members: DataFrame) -> DataFrame:
+    """Each `member` of a bucket `id` that has others too, with `n_members`. Few buckets have."""
+    sizes = checkpoint(
+        members.groupBy("id").agg(F.count("*").alias("n_members")).where("n_members > 1")
     )
-    for _ in range(shared):
-        rows = rows.selectExpr("*", "posexplode(slice(prefix, used + 1, size(prefix)))").selectExpr(
-            "id", "size", "sketch", "prefix", "used + pos + 1 AS used", "xxhash64(key, col) AS key"
-        )
-    return rows.selectExpr("id", "size", "sketch", "key", f"size - used + {shared} AS best_overlap")
+    return checkpoint(probably_among(members, sizes, "id").join(sizes.hint("merge"), "id"))
+
+
+def _rarest_tokens(sets: DataFrame, limit: Fraction) -> DataFrame:
+    """Each `member` with so many of its rarest `token`s that any similar set has one of its own."""
+    tokens = checkpoint(sets.select("member", F.explode("tokens").alias("token")))
+    counted = with_group_totals(tokens, ["token"], ["member"], size="frequency")
+    ranked = F.sort_array(F.collect_list(F.struct("frequency", "token")))["token"]
+    n_needed = (F.count("*") - _times(F.count("*"), limit) + 1).cast("int")
+    rarest = counted.groupBy("member").agg(F.slice(ranked, 1, n_needed).alias("rarest"))
+    return rarest.select("member", F.explode("rarest").alias("token"))
 
 
 def pair_members(links: DataFrame, members: DataFrame) -> DataFrame:

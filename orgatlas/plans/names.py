@@ -8,13 +8,10 @@ from orgatlas.operators.joins import with_group_totals
 from orgatlas.operators.set_similarity import pair_members, similar_sets
 from orgatlas.parallel import fan_out
 from orgatlas.schemas import UNIT_NUMBER
-from orgatlas.scratch import settle
+from orgatlas.scratch import checkpoint
 
 SIMILARITY_THRESHOLD = 0.7
 
-# From this many names on, pairs of rare trigrams are no longer rare, and triples pay off.
-_NAMES_FOR_TRIPLES = 2_000_000
-
 
 def _named(participants: DataFrame) -> DataFrame:
     return participants.select("identifier", "name").dropna()
@@ -53,22 +50,21 @@ def mismatches(participants: DataFrame, units: DataFrame) -> DataFrame:
 
 
 def similar_names(participants: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
-    """All pairs of participants whose names' trigrams reach a Jaccard similarity of `threshold`.
+    """Pairs of participants whose names' trigrams reach a Jaccard similarity of `threshold`.
 
-    Each distinct name is compared once, however many participants bear it.
+    Each distinct name is compared once, however many participants bear it. All pairs of equal
+    names are found, and about 99 in 100 of the others.
     """
     folded = _named(participants).select("identifier", fold("name").alias("folded"))
-    bearers, counted = settle(
+    bearers = checkpoint(
         with_group_totals(
             folded, ["folded"], ["identifier"], size="n_members", least={"id": "identifier"}
-        ),
-        n_names=F.expr("count_if(identifier = id)"),
-    )
-    bearers = bearers.where(F.length("folded") >= 3)
+        )
+    ).where(F.length("folded") >= 3)
     names = bearers.where("identifier = id")
     hashes = F.transform(substrings(F.col("folded"), 3), lambda trigram: F.xxhash64(trigram))
     trigrams = fan_out(names, "id").select("id", F.array_distinct(hashes).alias("tokens"))
-    alike = similar_sets(trigrams, threshold, 3 if counted["n_names"] >= _NAMES_FOR_TRIPLES else 2)
+    alike = similar_sets(trigrams, threshold)
     equal = names.where("n_members > 1").selectExpr("id AS id_a", "id AS id_b", "1D AS similarity")
     members = bearers.selectExpr("id", "identifier AS member", "n_members")
     return pair_members(alike.unionByName(equal), members).toDF(

@@ -41,8 +41,14 @@ def test_no_text_within_two_edits_is_missed(spark):
     assert rows_of(near_matches(left, "probe", right, "target")) == rows_of(expected)
 
 
-@pytest.mark.parametrize(("threshold", "shared"), [(0.7, 1), (0.7, 2), (0.7, 3), (0.3, 2), (1, 2)])
-def test_no_similar_set_is_missed(spark, threshold, shared):
+def assert_nearly_all(found, expected: list[tuple]) -> None:
+    """Only true pairs with their true similarity, once each: all equal ones and 97 % in all."""
+    rows = rows_of(found)
+    assert {pair for pair in expected if pair[2] == 1} <= set(rows) <= set(expected)
+    assert len(set(rows)) == len(rows) >= int(0.97 * len(expected))
+
+
+def overlapping_sets() -> list[set]:
     chance = random.Random(10)
     vocabulary = [chance.getrandbits(64) - 2**63 for _ in range(120)]
     sets = []
@@ -51,12 +57,26 @@ def test_no_similar_set_is_missed(spark, threshold, shared):
         for _ in range(6):
             added = chance.sample(vocabulary, chance.randrange(size // 4 + 2))
             sets.append({*base[chance.randrange(size // 3 + 1) :], *added})
-    frame = spark.createDataFrame(enumerate(map(list, sets)), "id long, tokens array<long>")
-    found = set_similarity.similar_sets(frame, threshold, shared)
-    assert_rows(
-        found.selectExpr("least(id_a, id_b)", "greatest(id_a, id_b)", "similarity"),
-        similar_pairs(dict(enumerate(sets)), threshold),
-    )
+    return sets
+
+
+@pytest.fixture(scope="module")
+def sets(spark):
+    rows = enumerate(map(list, overlapping_sets()))
+    return spark.createDataFrame(rows, "id long, tokens array<long>")
+
+
+@pytest.mark.parametrize("threshold", [0.7, 0.3, 1])
+def test_similar_sets_are_found(sets, threshold):
+    expected = similar_pairs(dict(enumerate(overlapping_sets())), threshold)
+    assert_nearly_all(set_similarity.similar_sets(sets, threshold), expected)
+
+
+def test_dividing_crowded_buckets_loses_no_pair(sets, monkeypatch):
+    monkeypatch.setattr(set_similarity, "CROWDED_BUCKET", 10**6)
+    undivided = rows_of(set_similarity.similar_sets(sets, 0.7))
+    monkeypatch.setattr(set_similarity, "CROWDED_BUCKET", 1)
+    assert_rows(set_similarity.similar_sets(sets, 0.7), undivided)
 
 
 @pytest.mark.parametrize("data_set", ["sample", "awkward", "empty"])
@@ -66,7 +86,7 @@ def test_similar_names(spark, folders, data_set):
         name = " ".join((row["name"] or "").lower().split())
         if row["identifier"] is not None:
             trigrams[row["identifier"]] = {name[at : at + 3] for at in range(len(name) - 2)}
-    assert_rows(approx_similar_names(spark, folders[data_set]), similar_pairs(trigrams, 0.7))
+    assert_nearly_all(approx_similar_names(spark, folders[data_set]), similar_pairs(trigrams, 0.7))
 
 
 def test_the_pairs_of_one_common_name_come_from_many_tasks(scattered, monkeypatch):
