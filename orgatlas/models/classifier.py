@@ -3,8 +3,9 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +13,8 @@ from orgatlas.scratch import checkpoint, settle
 
 HOLD_OUT_ONE_IN = 5
 
-# The model has a weight for each of the most common traits. That keeps it small enough for
-# Newton's method, which needs a handful of passes over the data where L-BFGS needs dozens.
-_MAX_TRAITS = 256
-_MIN_ROWS_PER_TRAIT = 5
+# Traits are hashed, so none is left out however many there are. Rare ones may share a weight.
+TRAIT_BUCKETS = 1 << 16
 # The strength of the pull of all weights towards zero, in rows; it fades as the data grows.
 _PRIOR_ROWS = 20.0
 
@@ -30,6 +29,14 @@ def traits(**values: Column | str) -> Column:
     return F.array(*(F.format_string(f"{name}=%s", value) for name, value in values.items()))
 
 
+def hashed_features(traits_column: str, numbers: Sequence[str], buckets: int) -> PipelineModel:
+    """Makes `features` of an array of traits and some columns of numbers. It needs no fitting."""
+    return PipelineModel([
+        HashingTF(inputCol=traits_column, outputCol="_hashed", numFeatures=buckets, binary=True),
+        VectorAssembler(inputCols=["_hashed", *numbers], outputCol="features"),
+    ])
+
+
 def score_unseen(
     rows: DataFrame, columns: Sequence[str], row_traits: Column, numbers: Mapping[str, Column]
 ) -> DataFrame:
@@ -48,26 +55,18 @@ def score_unseen(
     if counted["n_positive"] in (0, counted["n_rows"]):
         mean = (counted["n_positive"] + 1) / (counted["n_rows"] + 2)
         return unseen.select(*columns, F.lit(mean).alias("score"))
-    training = rows.where("learn")
-    vectorizer = CountVectorizer(
-        inputCol="_traits",
-        outputCol="_indicators",
-        vocabSize=_MAX_TRAITS,
-        minDF=max(_MIN_ROWS_PER_TRAIT, counted["n_rows"] // 5_000),
-        binary=True,
-    ).fit(training)
-    encoder = PipelineModel(
-        [vectorizer, VectorAssembler(inputCols=["_indicators", *numbers], outputCol="features")]
-    )
-    regression = GeneralizedLinearRegression(
-        family="binomial",
+    encoder = hashed_features("_traits", list(numbers), TRAIT_BUCKETS)
+    regression = LogisticRegression(
         weightCol="count",
-        predictionCol="score",
         regParam=_PRIOR_ROWS / counted["n_rows"],
-        maxIter=15,
-        tol=0.05,
+        standardization=False,
+        maxIter=50,
+        tol=1e-3,
     )
     # Rows with equal features and label become one weighted row before the repeated passes.
-    weighted = encoder.transform(training).groupBy("features", "label").count()
-    model = regression.fit(checkpoint(weighted))
-    return model.transform(encoder.transform(unseen)).select(*columns, "score")
+    weighted = rows.where("learn").groupBy("label", "_traits", *numbers).count()
+    model = regression.fit(encoder.transform(checkpoint(weighted)))
+    # The training summary holds the session, which Spark 4.1 cannot send to tasks with the model.
+    model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    scored = model.transform(encoder.transform(unseen))
+    return scored.select(*columns, vector_to_array("probability")[1].alias("score"))

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +17,9 @@ from orgatlas.scratch import settle
 
 _BAD_REQUEST = 400
 
+# Every word counts in one of so many buckets, each with a weight for every industry.
+_WORD_BUCKETS = 1 << 15
+
 
 def log_employees() -> Column:
     """The size of a unit on a logarithmic scale; 0 if it is unknown."""
@@ -74,13 +77,15 @@ def lacking_capability(units: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def industries(units: DataFrame) -> DataFrame:
-    """The most likely industry division of each unit, by naive Bayes on the words of its name."""
-    # Every name also gets the empty word, so the vocabulary is never empty.
+    """The most likely industry division of each unit, by naive Bayes on the words of its name.
+
+    In its complement form (Rennie et al., 2003), rare words that share a bucket do little harm.
+    """
     named, counted = settle(
         units.where("navn IS NOT NULL").select(
             UNIT_NUMBER,
             industry_division().alias("division"),
-            F.array_append(words("navn"), "").alias("words"),
+            words("navn").alias("words"),
             (F.isnotnull("naeringskode") & ~is_held_out(UNIT_NUMBER)).alias("learn"),
         ),
         n_rows=F.count_if("learn"),
@@ -90,10 +95,8 @@ def industries(units: DataFrame) -> DataFrame:
         return unseen.selectExpr(UNIT_NUMBER, "division", "string(NULL) AS predicted_division")
     steps = [
         StringIndexer(inputCol="division", outputCol="label"),
-        CountVectorizer(
-            inputCol="words", outputCol="features", minDF=min(2, counted["n_rows"]), binary=True
-        ),
-        NaiveBayes(smoothing=0.3, probabilityCol="", rawPredictionCol=""),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True),
+        NaiveBayes(modelType="complement", smoothing=2.0, probabilityCol="", rawPredictionCol=""),
     ]
     indexer, vectorizer, bayes = Pipeline(stages=steps).fit(named.where("learn")).stages
     naming = IndexToString(

@@ -1,28 +1,32 @@
 """Segments of the organisations that lack the capability, for tailored outreach."""
 
-from pyspark.ml import Pipeline
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orgatlas.models.classifier import traits
+from orgatlas.models.classifier import hashed_features, traits
 from orgatlas.models.predictions import log_employees
 from orgatlas.operators.sampling import DEFAULT_SEED
 from orgatlas.plans.reports import industry_division
 from orgatlas.schemas import UNIT_NUMBER
-from orgatlas.scratch import settle
+from orgatlas.scratch import checkpoint, settle
 
 SEGMENTS = 8
 NOT_IN_REGISTER = 0
 
+_TRAIT_BUCKETS = 1 << 12
+_ROWS_PER_TASK = 500_000
+
 
 def segment(
     candidates: DataFrame, units: DataFrame, segments: int = SEGMENTS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Each candidate with its `segment` and the facts that k-means grouped it by.
 
-    Segments are numbered from 1. Segment 0 holds the candidates that the register does not know.
+    Segments are numbered from 1, by the size and then the age at their centres. Segment 0 holds
+    the candidates that the register does not know. The same rows and seed give the same segments,
+    however the tables are partitioned.
     """
     facts = candidates.join(units, F.col("identifier") == F.col(UNIT_NUMBER), "left").select(
         "identifier",
@@ -38,10 +42,11 @@ def segment(
         "founded": F.year("stiftelsesdato"),
     }
     facts, measured = settle(
-        facts.sortWithinPartitions("identifier"),
+        facts,
         n_registered=F.count_if("registered"),
-        **{f"mean_{name}": F.avg(value) for name, value in numbers.items()},
-        **{f"spread_{name}": F.stddev_pop(value) for name, value in numbers.items()},
+        # Rounded, because the last digits of a sum depend on the order of its terms.
+        **{f"mean_{name}": F.round(F.avg(value), 3) for name, value in numbers.items()},
+        **{f"spread_{name}": F.round(F.stddev_pop(value), 3) for name, value in numbers.items()},
     )
     columns = ["identifier", "segment", *facts.drop("identifier", "registered").columns]
     unknown = facts.where("NOT registered").withColumn("segment", F.lit(NOT_IN_REGISTER))
@@ -58,13 +63,19 @@ def segment(
     known = facts.where("registered").withColumns(
         {"traits": traits(form="organisasjonsform", division="division"), **scaled}
     )
-    steps = [
-        CountVectorizer(inputCol="traits", outputCol="categories", vocabSize=1024),
-        VectorAssembler(inputCols=["categories", *scaled], outputCol="features"),
-        KMeans(k=segments, seed=seed, maxIter=20, tol=0.01),
-    ]
-    clustered = Pipeline(stages=steps).fit(known).transform(known)
-    numbered = clustered.withColumn("segment", F.col("prediction") + 1)
+    encoder = hashed_features("traits", list(scaled), _TRAIT_BUCKETS)
+    # K-means draws its first centres partition by partition, so these depend on the data alone.
+    points = known.groupBy("traits", *scaled).count().repartition(
+        measured["n_registered"] // _ROWS_PER_TASK + 1, F.xxhash64("traits", *scaled)
+    )
+    points = checkpoint(points.sortWithinPartitions("traits", *scaled))
+    k_means = KMeans(k=segments, seed=seed, weightCol="count", maxIter=20, tol=0.01)
+    model = k_means.fit(encoder.transform(points))
+    centres = np.array(model.clusterCenters()).round(6)
+    segment_of = np.argsort(np.lexsort((-centres[:, -1], centres[:, -2]))) + 1
+    numbered = model.transform(encoder.transform(known)).withColumn(
+        "segment", F.lit(segment_of.tolist())[F.col("prediction")]
+    )
     return numbered.select(*columns).union(unknown.select(*columns))
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from orgatlas.jobs import learning
 from orgatlas.models import linkage, predictions
+from orgatlas.models.classifier import score_unseen, traits
+from orgatlas.schemas import FLAG, UNIT_NUMBER
 from orgatlas.sources.tables import read_tables
 from tests.support import assert_rows, in_background, run_sql
 
@@ -49,12 +51,44 @@ def test_industries_are_mostly_right(result_of):
     assert (held_out.division == held_out.predicted_division).mean() >= 0.72
 
 
-def test_held_out_labels_do_not_leak(spark, folders, result_of):
-    units, feed = read_tables(spark, folders["sample"], "register_units", "participant_feed")
-    falsified = F.expr("if(identifier % 5 = 0, 'Nei', ehf_creditnote_2_0)")
-    scored = predictions.lacking_capability(units, feed.withColumn("ehf_creditnote_2_0", falsified))
-    both = scored.toPandas().merge(result_of(JOBS[1]), on="organisasjonsnummer", how="outer")
-    assert np.allclose(both.score_x, both.score_y)
+@pytest.mark.parametrize("job", JOBS[:4])
+def test_held_out_labels_do_not_leak(spark, folders, result_of, job):
+    units, feed, responses = read_tables(
+        spark, folders["sample"], "register_units", "participant_feed", "register_responses"
+    )
+
+    def falsified(table, column: str, value: str, key: str = "identifier"):
+        return table.withColumn(column, F.expr(f"if({key} % 5 = 0, {value}, {column})"))
+
+    def with_swapped_numbers():
+        """Every held-out unit's lines get the number of the next such unit."""
+        numbers = sorted(row[0] for row in units.where("organisasjonsnummer % 5 = 0").collect())
+        swaps = spark.createDataFrame(
+            zip(numbers, np.roll(numbers, 1).tolist()), ["identifier", "new"]
+        )
+        return feed.join(swaps, "identifier", "left").withColumn(
+            "identifier", F.coalesce("new", "identifier")
+        )
+
+    runs = (
+        lambda: predictions.lookup_failures(feed, falsified(responses, "status", "404")),
+        lambda: predictions.lacking_capability(units, falsified(feed, FLAG, "'Nei'")),
+        lambda: predictions.industries(falsified(units, "naeringskode", "'99'", UNIT_NUMBER)),
+        lambda: linkage.link_lines(with_swapped_numbers(), units),
+    )
+    misled, honest = (
+        frame.set_index(frame.columns[0]).sort_index().iloc[:, -1]
+        for frame in (runs[JOBS.index(job)]().toPandas(), result_of(job))
+    )
+    pd.testing.assert_series_equal(misled, honest, atol=1e-6)
+
+
+def test_a_thousand_traits_all_count(spark):
+    rows = spark.range(40_000).selectExpr(
+        "id % 1000 AS kind", "int(pmod(hash(id % 1000), 2)) AS label", "id >= 1000 AS learn"
+    )
+    scored = score_unseen(rows, ["label"], traits(kind="kind"), {}).toPandas()
+    assert len(scored) == 1_000 and (scored.score.round() == scored.label).mean() > 0.98
 
 
 def test_lines_are_linked_to_their_units(result_of, folders):
@@ -92,7 +126,23 @@ def test_segments_are_more_alike_than_the_whole(result_of):
     within = features - features.groupby(known.segment).transform("mean")
     assert members.identifier.is_unique and known.segment.nunique() == 8
     assert within.var().sum() < 0.7 * features.var().sum()
-    assert result_of(learning.outreach_segment_profiles).n_organisations.sum() == len(members)
+
+
+def test_segments_do_not_depend_on_partitions(scattered, folders, result_of):
+    again = learning.outreach_segments(scattered, folders["sample"]).select("identifier", "segment")
+    members = result_of(learning.outreach_segments)
+    assert_rows(again, zip(members.identifier.tolist(), members.segment.tolist()))
+
+
+def test_profiles_give_each_segments_modes_and_medians(result_of):
+    members = result_of(learning.outreach_segments)
+    profiles = result_of(learning.outreach_segment_profiles).set_index("segment")
+    assert profiles.n_organisations.sum() == len(members)
+    for number, own in members[members.segment > 0].groupby("segment"):
+        years = pd.to_datetime(own.stiftelsesdato).dt.year
+        modes = [own[name].mode()[0] for name in ("organisasjonsform", "division")]
+        medians = [values.quantile(0.5, "lower") for values in (own.antall_ansatte, years)]
+        assert profiles.loc[number].tolist() == [len(own), *modes, *medians]
 
 
 @pytest.mark.parametrize("job", JOBS)
