@@ -25,11 +25,18 @@ COPIES_PER_BLOCK = 100_000
 
 
 def publish_labels(store: Store, labels: DataFrame) -> None:
-    """Write mailing labels in order, a folder per country. Odd country codes share one folder."""
+    """Write mailing labels in order, with a folder `country=<code>` for each exact country code.
+
+    Only capitals and digits are safe in a name on every file system. Any other code is shortened
+    to its letters and digits, and a digest keeps it apart from all the rest.
+    """
     code = F.col("landkode")
-    country = F.when(code.rlike(r"\A[A-Z]{2}\z"), code).otherwise("other")
+    legible = F.left(F.regexp_replace(code, "[^A-Za-z0-9]", ""), F.lit(8))
+    country = F.when(code.rlike(r"\A[A-Z0-9]{1,8}\z"), code).otherwise(
+        F.concat(legible, F.lit("-"), F.md5(code))
+    )
     in_order = labels.withColumn("country", country).sortWithinPartitions(
-        "country", "landkode", "batch_no", "place"
+        "country", "batch_no", "place"
     )
     with store.export(LABELS) as folder:
         exports.write_csv(in_order, folder, by=["country"])

@@ -3,6 +3,7 @@
 import csv
 import json
 from collections import Counter
+from hashlib import md5
 from pathlib import Path
 from xml.etree import ElementTree
 
@@ -113,7 +114,7 @@ def test_the_delta_turns_old_into_new(spark, exported, select, tmp_path, monkeyp
 
 def test_labels_are_written_by_country_in_order(exported):
     root = exported(jobs.mailing_batches, publishing.LABELS)
-    for name, code in {"NO": "NO", "SE": "SE", "other": "no"}.items():
+    for name, code in {"NO": "NO", "SE": "SE", f"no-{md5(b'no').hexdigest()}": "no"}.items():
         places = []
         for path in part_files(root / f"country={name}"):
             with path.open(newline="", encoding="utf-8") as file:
@@ -121,6 +122,17 @@ def test_labels_are_written_by_country_in_order(exported):
         assert places and places == [(code, index + 1) for index in range(len(places))]
 
 
+def test_every_country_code_has_a_folder_of_its_own(spark, tmp_path):
+    codes = ["NO", "no", "No", "NO ", "SWE", "DNK", "", "../x", "Å", "Ø", "X" * 500, "X" * 501]
+    labels = spark.createDataFrame(
+        [(code, 1, 1) for code in codes], ["landkode", "batch_no", "place"]
+    )
+    store = Store(spark, str(tmp_path))
+    publishing.publish_labels(store, labels)
+    root = Path(store.snapshot().export_folder(publishing.LABELS))
+    assert len({folder.name.lower() for folder in root.glob("country=*")}) == len(codes)
+
+
 @pytest.mark.parametrize(
     ("job", "table", "column"),
     [(feed_dedup_sorted, "participant_list", "position"), (name_word_index, "name_words", "word")],
