@@ -201,7 +201,7 @@ class ItemIndex:
     def _similarities(
         self, term: np.ndarray, start: np.ndarray, end: np.ndarray, item: np.ndarray
     ) -> np.ndarray:
-        """The weighted Jaccard similarity of each window's shingles, repeats included, to its item."""
+        """The weighted Jaccard similarity of each window to its item. Repeated shingles count."""
         pair, terms = row_numbers(end - start), term[ranges(start, end - start)]
         keys, counts = np.unique(_pair_keys(pair, terms), return_counts=True)
         pair, terms = np.divmod(keys.view(np.int64), 1 << 32)

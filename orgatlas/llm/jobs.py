@@ -63,7 +63,7 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The pages, written as WARC files under `output` and listed as the salvage reader finds them."""
+    """The pages, written as WARC files under `output`, as the salvage reader finds them."""
     output = output or working_folder(spark, "warc")
     warc.write_archives(read_corpus_table(spark, data_dir, "pages"), f"{output}/archives")
     stretches = warc.read_archives(spark, f"{output}/archives")
@@ -81,16 +81,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _in_fold(1, of=3)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     model = quality.train_quality_model(quality.trusted_documents(documents, labels), documents)
+    score = quality.quality_score(F.col("text"), model)
     scored = use_all_cores(documents).select(
-        "doc_id", held_out.alias("held_out"), quality.quality_score(F.col("text"), model).alias("score")
+        "doc_id", held_out.alias("held_out"), score.alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds benchmark items, which ones and how closely."""
-    documents, benchmark = (read_corpus_table(spark, data_dir, n) for n in ("documents", "benchmark"))
-    return find_leaks(documents, benchmark).select(
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return find_leaks(documents, read_corpus_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
         F.size("leaks").cast("long").alias("n_items"),
@@ -103,7 +104,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, learned without a quarter of them."""
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(2, of=4)
     guess = language_of(F.col("text"), train_language_model(documents.where(~held_out)))
-    guessed = use_all_cores(documents).select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
+    guessed = use_all_cores(documents).select(
+        "doc_id", held_out.alias("held_out"), guess.alias("guess")
+    )
     return guessed.select("doc_id", "held_out", "guess.*").withColumnRenamed("lang", "lang_pred")
 
 
@@ -114,7 +117,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("found", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     documents = read_corpus_table(spark, data_dir, "documents")
     return documents.select("doc_id", secret_spans(F.col("text")).alias("found")).select(

@@ -180,7 +180,9 @@ def _encode(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     fields = "symbols binary, n_tokens long, n_frequent long, log_frequent double"
     encoder = text_function(encode, f"{fields}, rare array<binary>", _SLICE_BYTES)
     coded = texts.withColumn("coded", encoder(F.col("text")))
-    return coded.select("doc_id", "held_out", "coded.*", F.monotonically_increasing_id().alias("row"))
+    return coded.select(
+        "doc_id", "held_out", "coded.*", F.monotonically_increasing_id().alias("row")
+    )
 
 
 def _symbol_masses(counts: DataFrame, lexicon: Lexicon, n_symbols: int) -> np.ndarray:

@@ -120,9 +120,8 @@ def fit_mixture(
         return pa.record_batch(columns).to_struct_array()
 
     sampler = F.arrow_udf(sampling, "domain string, rate double, copies int")
-    rates = members.withColumn("drawn", sampler("member")).select(
-        "doc_id", "member.n_tokens", "drawn.domain", "member.posterior", "drawn.rate", "drawn.copies"
-    )
+    drawn = members.withColumn("drawn", sampler("member")).select("doc_id", "member.*", "drawn.*")
+    rates = drawn.select("doc_id", "n_tokens", "domain", "posterior", "rate", "copies")
     return Mixture(rates, report, sampler(member))
 
 

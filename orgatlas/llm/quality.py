@@ -62,7 +62,8 @@ class QualityModel:
 def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The `text` of the documents whose `quality` label is 1. No other label is ever used."""
     good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("is_good")).distinct()
-    return attach(documents.select("doc_id", "text"), good, "doc_id").where("is_good").select("text")
+    marked = attach(documents.select("doc_id", "text"), good, "doc_id")
+    return marked.where("is_good").select("text")
 
 
 def train_quality_model(
@@ -179,12 +180,12 @@ def _score_histograms(table: DataFrame, weights: np.ndarray) -> np.ndarray:
 def _minimise_risk(table: DataFrame, prior: float, ridge: float, weights: np.ndarray) -> np.ndarray:
     """Damped Newton steps on `good + max(0, bad)`, which is the larger of two convex functions."""
     best, lowest = weights, np.inf
-    penalty = ridge * np.eye(len(weights))
     for _ in range(_MAX_STEPS):
         losses = _mean_losses(table, weights)
         if losses is None:
             break
-        good = prior * losses[0] + np.r_[ridge * weights @ weights / 2, ridge * weights, penalty.flat]
+        penalty = np.r_[weights @ weights / 2, weights, np.eye(len(weights)).flat]
+        good = prior * losses[0] + ridge * penalty
         bad = losses[2] - prior * losses[1]
         risk = good[0] + max(0, bad[0])
         if risk >= lowest:

@@ -102,10 +102,12 @@ def secret_spans(text: Column, novelty: Novelty = Novelty()) -> Column:
 
 
 def redact_secrets(text: Column, mask: str = "[SECRET]", novelty: Novelty = Novelty()) -> Column:
-    """The text with one `mask` for each stretch of findings. Other texts, and null, are unchanged."""
+    """The text with one `mask` for each stretch of findings. Null stays null."""
 
     def redact(texts: pa.Array) -> pa.Array:
-        masked = [one and _masked(one, find_secrets(one, novelty), mask) for one in _suspicious(texts)]
+        masked = [
+            one and _masked(one, find_secrets(one, novelty), mask) for one in _suspicious(texts)
+        ]
         return pa.array(masked, pa.string())
 
     return F.coalesce(text_function(redact, "string")(text), text)

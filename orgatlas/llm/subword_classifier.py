@@ -68,7 +68,7 @@ class SubwordClassifier:
         return self.calibrated(sums, counts * has_letter), has_letter
 
     def calibrated(self, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Probabilities from the sums of the texts' embeddings and the numbers of their subwords."""
+        """Probabilities from the texts' summed embeddings and their numbers of subwords."""
         scale = self.sharpness * (counts > 0) / (counts + self.half_length)
         return _softmax(sums @ self.output * scale[:, None])
 

@@ -192,7 +192,8 @@ def _write_files(records: Iterator[bytes], location: str, suffix: str, file_byte
     for file_no, first in zip(count(), records):
         name = f"pages-{task.partitionId():05d}-{task.taskAttemptId()}-{file_no:03d}{suffix}"
         n_records = n_bytes = 0
-        with system.open_output_stream(f"{folder}/{name}{_UNFINISHED}", None, _BUFFER_BYTES) as file:
+        unfinished = f"{folder}/{name}{_UNFINISHED}"
+        with system.open_output_stream(unfinished, None, _BUFFER_BYTES) as file:
             for record in chain([first], records):
                 n_records, n_bytes = n_records + 1, n_bytes + file.write(record)
                 if n_bytes >= file_bytes:

@@ -30,7 +30,7 @@ def outputs(spark, tmp_path_factory) -> list:
     texts += [(401, texts[1][1]), (402, texts[2][1].replace(" ", "  ")), texts[3]]
     texts += [(501, f"{prose(501, 90)} {ITEM}"), (601, f"{prose(601, 150)} {SECRET}")]
     documents = [
-        (i, text, i and ("de" if i % 5 == 0 else "en"), i and "ab"[i % 4 == 0], text and len(text) or 0)
+        (i, text, i and ("de" if i % 5 == 0 else "en"), i and "ab"[i % 4 == 0], len(text or ""))
         for i, text in texts + odd_documents()
         if i != 0
     ]
@@ -48,7 +48,8 @@ def outputs(spark, tmp_path_factory) -> list:
 
 
 def test_each_stage_drops_what_it_should_and_no_more(outputs):
-    ids = [sorted(row.doc_id for row in docs.where("doc_id BETWEEN 0 AND 999").collect()) for docs in outputs]
+    ordinary = (docs.where("doc_id BETWEEN 0 AND 999") for docs in outputs)
+    ids = [sorted(row.doc_id for row in docs.collect()) for docs in ordinary]
     clean = list(range(1, 200))
     assert ids[1] == sorted([*clean, 3, 401, 402, 501, 601])
     assert ids[2] == [*clean, 501, 601]

@@ -11,7 +11,9 @@ from tests.support import assert_rows, rows_of
 
 TEMPLATE = "Answer the following question in one word:"
 ITEMS = [(i, f"{TEMPLATE} {prose(500 + i, 8 + 7 * i, 'de')}") for i in range(6)]
-ITEMS += [(6, "la la la la la la la"), (7, None), (8, "too short"), ITEMS[0], (None, prose(510, 12))]
+ITEMS += [
+    (6, "la la la la la la la"), (7, None), (8, "too short"), ITEMS[0], (None, prose(510, 12))
+]
 
 
 def edited(text: str, every: int) -> str:

@@ -65,7 +65,8 @@ def test_repeated_substrings(beside_documents):
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in brute_force(list(zip(rows.doc_id, rows.text)), 50)
     }
-    assert set(zip(rows.doc_id, rows.n_bytes, rows.n_removed, rows.n_spans, rows.kept_sha256)) == expected
+    found = zip(rows.doc_id, rows.n_bytes, rows.n_removed, rows.n_spans, rows.kept_sha256)
+    assert set(found) == expected
 
 
 def test_language_model_scores(beside_documents):
@@ -89,7 +90,9 @@ def test_mixing_rates(beside_documents):
     rows = beside_documents(jobs.mixing_rates)
     shares = rows.rate * rows.n_tokens / rows.n_tokens.sum()
     for column in (rows.lang, rows.source):
-        assert shares.groupby(column).sum().to_numpy() == pytest.approx(1 / column.nunique(), rel=0.03)
+        assert shares.groupby(column).sum().to_numpy() == pytest.approx(
+            1 / column.nunique(), rel=0.03
+        )
 
 
 def test_quality_scores(beside_documents, folder):
@@ -99,7 +102,8 @@ def test_quality_scores(beside_documents, folder):
 
 
 def test_benchmark_leaks(beside_documents, folder):
-    rows, items = beside_documents(jobs.benchmark_leaks), pd.read_parquet(f"{folder}/benchmark.parquet")
+    rows = beside_documents(jobs.benchmark_leaks)
+    items = pd.read_parquet(f"{folder}/benchmark.parquet")
     folded = items.text.str.casefold()
     expected = [any(item in text for item in folded) for text in rows.text.str.casefold()]
     assert any(expected) and rows.contaminated.tolist() == expected

@@ -19,7 +19,8 @@ def train(spark, rows, partitions=3):
 
 def guesses(spark, model, texts) -> list:
     documents = documents_of(spark, list(enumerate(texts)))
-    return [g for _, g in sorted(documents.select("doc_id", language_of(F.col("text"), model)).collect())]
+    guessed = documents.select("doc_id", language_of(F.col("text"), model))
+    return [guess for _, guess in sorted(guessed.collect())]
 
 
 @pytest.fixture(scope="module")

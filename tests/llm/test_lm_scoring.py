@@ -86,7 +86,9 @@ def test_training_learns_to_remember_beyond_a_window():
 @pytest.mark.parametrize("frequent_words", [1 << 18, 20])
 def test_counts_are_exact_and_the_network_beats_them(scattered, frequent_words):
     rows = [(i, prose(i, 400, list(SYLLABLES)[i % 3])) for i in range(210)] + odd_documents()
-    scored = score_documents(documents_of(scattered, rows), F.expr(HELD_OUT), frequent_words=frequent_words)
+    scored = score_documents(
+        documents_of(scattered, rows), F.expr(HELD_OUT), frequent_words=frequent_words
+    )
     got, wanted = (
         sorted(some, key=lambda row: repr(tuple(row[:4])))
         for some in (scored.collect(), unigram_scores(rows))

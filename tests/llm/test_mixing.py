@@ -20,7 +20,9 @@ def classifier(spark):
 @pytest.fixture(scope="module")
 def documents(spark):
     """Mostly English from one source, with many documents that are half in another language."""
-    pairs = [("en", "en")] * 4 + [("en", "de"), ("en", "ru"), ("de", "de"), ("de", "ru"), ("ru", "ru")]
+    pairs = [("en", "en")] * 4 + [
+        ("en", "de"), ("en", "ru"), ("de", "de"), ("de", "ru"), ("ru", "ru")
+    ]
     rows = [
         (i, " ".join(prose(i, 20 + i % 30, lang) for lang in pairs[i % 9]), "aaaaabc"[i % 7])
         for i in range(1500)
@@ -51,7 +53,8 @@ def test_targets_out_of_reach_are_approached_within_the_bounds(documents, classi
     mixture = fit_mixture(documents, classifier, Targets({"ru": 9, "absent": 1}, max_rate=2))
     rates = mixture.rates.toPandas()
     assert rates.rate.between(0, 2).all()
-    assert (rates.rate[rates.doc_id % 9 == 8] == 2).all() and (rates.rate[rates.doc_id % 9 < 4] == 0).all()
+    assert (rates.rate[rates.doc_id % 9 == 8] == 2).all()
+    assert (rates.rate[rates.doc_id % 9 < 4] == 0).all()
 
 
 def test_odd_rows(spark, classifier):

@@ -42,7 +42,9 @@ def test_learning_without_a_single_bad_example(spark, n_bad):
     web = [bad(seed) if seed < n_bad else good(seed) for seed in range(1000)]
     model = train_quality_model(table(spark, trusted), table(spark, web))
     assert model.prior == pytest.approx(1 - n_bad / 1000, abs=0.04)
-    unseen = scores(spark, model, [make(seed) for make in (good, bad) for seed in range(3000, 3200)])
+    unseen = scores(
+        spark, model, [make(seed) for make in (good, bad) for seed in range(3000, 3200)]
+    )
     assert (unseen[:200] >= 0.5).all() and (unseen[200:] < 0.5).all()
 
     positive, mixed = features(trusted), features(web)

@@ -14,7 +14,9 @@ from tests.llm.corpus import documents_of, odd_documents, prose
 from tests.support import assert_rows
 
 
-def random_string(seed: int, size: int, alphabet: str = string.ascii_letters + string.digits) -> str:
+def random_string(
+    seed: int, size: int, alphabet: str = string.ascii_letters + string.digits
+) -> str:
     return "".join(random.Random(seed).choices(alphabet, k=size))
 
 
@@ -39,7 +41,9 @@ def novel_in(text: str) -> list[str]:
     return [text[start:end] for kind, start, end in find_secrets(text) if kind == "novel"]
 
 
-PIECES = ["Token", "API_KEY", "toKen", "=", ": ", '"', " ", "AKIA", "ABC1234", "00ff12ab", "🙂", "\n"]
+PIECES = [
+    "Token", "API_KEY", "toKen", "=", ": ", '"', " ", "AKIA", "ABC1234", "00ff12ab", "🙂", "\n"
+]
 
 
 @settings(max_examples=500, deadline=None)

@@ -63,7 +63,9 @@ def test_groups_equal_brute_force(spark, corpus, expected):
 
 
 @pytest.mark.parametrize("broadcast_rows", [500_000, 0])
-def test_one_whole_row_of_each_group_stays(scattered, corpus, expected, monkeypatch, broadcast_rows):
+def test_one_whole_row_of_each_group_stays(
+    scattered, corpus, expected, monkeypatch, broadcast_rows
+):
     monkeypatch.setattr("orgatlas.llm.tasks.BROADCAST_ROWS", broadcast_rows)
     documents = documents_of(scattered, corpus)
     kept = drop_near_duplicates(documents)
@@ -83,7 +85,8 @@ def test_ball_hashing_connects_what_all_close_pairs_do(scattered, distance, cell
         values.append(values[parent] ^ sum(1 << bit for bit in flips))
     values = {signed(value) for value in values}
     table = scattered.createDataFrame([(value,) for value in values], "fingerprint long")
-    links, pairs = rows_of(hamming_links(table, distance, cell_variants)), close_pairs(values, distance)
+    links = rows_of(hamming_links(table, distance, cell_variants))
+    pairs = close_pairs(values, distance)
     assert components(values, links) == components(values, pairs)
     assert len(links) <= len(pairs)
 

@@ -74,7 +74,9 @@ def test_fragments_hold_each_window_once_and_equal_windows_share_an_anchor(texts
 
 def test_copies_passages_and_odd_rows(spark):
     passage, exact = prose(100, 60, "ru"), prose(101, 30)[:50]
-    rows = [(i, f"{prose(i, 90)} {passage if i % 3 == 0 else ''} {prose(-i, 9)}") for i in range(30)]
+    rows = [
+        (i, f"{prose(i, 90)} {passage if i % 3 == 0 else ''} {prose(-i, 9)}") for i in range(30)
+    ]
     rows += [(40, f"<{exact}>"), (41, f"[{exact}]"), (42, f"({exact[1:]})"), (43, rows[4][1])]
     rows += [(44, exact[:25]), (45, exact[25:]), (46, "ab " * 900), (47, "b ab a" * 40)]
     rows += [(48, prose(48, 20) * 3), *odd_documents(), (9100, prose(9006, 70_000)[1000:])]

@@ -96,11 +96,15 @@ def test_a_round_trip_with_revisits_and_odd_rows(scattered, tmp_path, compress):
     rows += [(10, None, small), (11, "", small), (12, "bad\r\nurl ø", None), (13, "u" * 90_000, "")]
     rows += [(14, "u", long), (15, "u", tricky), (None, None, "alone" * 30)]
     folder = tmp_path / "my archives %20"
-    files = write_archives(pages_of(scattered, rows), str(folder), file_bytes=3000, compress=compress)
+    files = write_archives(
+        pages_of(scattered, rows), str(folder), file_bytes=3000, compress=compress
+    )
     assert sum(row.n_records for row in files.collect()) == len(rows)
     assert files.count() == len(list(folder.iterdir())) > 8
     pages, gaps = listed(scattered, folder)
-    assert_rows(pages, [entry(i, html, 3 if html == shared and i != 3 else None) for i, _, html in rows])
+    assert_rows(
+        pages, [entry(i, html, 3 if html == shared and i != 3 else None) for i, _, html in rows]
+    )
     assert gaps.count() == 0
 
 
