@@ -28,10 +28,10 @@ _SCORING_WINDOW_TOKENS = 4096
 class Gru:
     """The model's sizes and its arithmetic. The weights are one flat vector, passed in."""
 
-    embedding: int = 8
-    hidden: int = 12
-    n_classes: int = 24
-    class_size: int = 24
+    embedding: int = 12
+    hidden: int = 16
+    n_classes: int = 32
+    class_size: int = 32
 
     @property
     def n_symbols(self) -> int:
