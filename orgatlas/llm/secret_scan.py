@@ -59,10 +59,9 @@ IDENTIFIER_WORDS = """
 
 # A sensitive word that no lower-case letter continues, or the user in a URL.
 _ANNOUNCEMENT = rf"(?ai:{SENSITIVE_WORDS})s?(?![a-z])|://[^\s/:@]+:"
-_CANDIDATE = (
-    r"""(?<=["'`])(?P<quoted>[!#-&(-_a-~]{12,})(?=["'`])|[A-Za-z0-9+_-][A-Za-z0-9+/_.-]{10,}"""
-    r"[A-Za-z0-9]={0,2}"
-)
+_QUOTED = r"""(?<=["'`])[!#-&(-_a-~]{12,}(?=["'`])"""
+# The second branch steps over a rule of dashes, which would else be tried again from each of them.
+_BARE = r"[A-Za-z0-9+_-][A-Za-z0-9+/_.-]{10,}[A-Za-z0-9]={0,2}|[+_-][+/_.-]{11,}"
 # Every text with a finding matches this; the others never reach Python's expressions.
 _WORTH_A_LOOK = rf"(?i:{SENSITIVE_WORDS})|://|AKIA|[0-9a-f]{{16}}"
 
@@ -127,8 +126,7 @@ def find_secrets(text: str, novelty: Novelty = Novelty()) -> list[Span]:
     ]
     covered = _merged(spans)
     for start, end in _candidates(text, novelty.reach):
-        before = bisect_right(covered, start, key=lambda stretch: stretch[0])
-        if not (before and covered[before - 1][1] >= end) and _is_novel(text, start, end, novelty):
+        if not _covers(covered, start, end) and _is_novel(text, start, end, novelty):
             spans.append(Span("novel", start, end))
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
@@ -151,16 +149,29 @@ def _suspicious(texts: pa.Array) -> Iterator[str | None]:
     return (raw and raw.decode(errors="replace") for raw in chosen.to_pylist())
 
 
-def _candidates(text: str, reach: int) -> Iterator[tuple[int, int]]:
+def _candidates(text: str, reach: int) -> list[tuple[int, int]]:
     """The strings in sensitive places. In prose, a plain word is not one, however long it is."""
     announced = [match.end() for match in re.finditer(_ANNOUNCEMENT, text)]
-    for match in re.finditer(_CANDIDATE, text) if announced else ():
-        before = bisect_right(announced, match.start())
-        if not before or match.start() - announced[before - 1] > reach:
-            continue
-        is_word = not match["quoted"] and not re.search("[0-9]|[a-z][A-Z]", match[0])
-        if not is_word and "\n" not in text[announced[before - 1] : match.start()]:
-            yield match.span()
+
+    def in_sensitive_places(pattern: str) -> Iterator[re.Match]:
+        for match in re.finditer(pattern, text) if announced else ():
+            before = bisect_right(announced, start := match.start())
+            is_near = before and start - announced[before - 1] <= reach
+            if is_near and "\n" not in text[announced[before - 1] : start]:
+                yield match
+
+    quoted = [match.span() for match in in_sensitive_places(_QUOTED)]
+    return quoted + [
+        match.span()
+        for match in in_sensitive_places(_BARE)
+        if re.search("[0-9]|[a-z][A-Z]", match[0]) and not _covers(quoted, *match.span())
+    ]
+
+
+def _covers(stretches: Sequence[Sequence[int]], start: int, end: int) -> bool:
+    """Whether one of some ordered, disjoint stretches holds the whole span."""
+    before = bisect_right(stretches, start, key=lambda stretch: stretch[0])
+    return before > 0 and stretches[before - 1][1] >= end
 
 
 def _is_novel(text: str, start: int, end: int, novelty: Novelty) -> bool:

@@ -3,6 +3,7 @@
 import random
 import re
 import string
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -102,3 +103,10 @@ def test_whole_tables_are_scanned_and_redacted(spark):
     expected = [(doc_id, secrets.get(text, text)) for doc_id, text in rows]
     assert_rows(documents.select("doc_id", redact_secrets(text)), expected)
     assert_rows(documents_of(spark, []).select(secret_spans(text), redact_secrets(text)), [])
+
+
+@pytest.mark.parametrize("unit", ["-", "_.", "a", '"a', " ", "://", "key=", "AKIA"])
+def test_long_runs_take_linear_time(unit):
+    started = time.process_time()
+    find_secrets("token " + unit * 200_000)
+    assert time.process_time() - started < 5
