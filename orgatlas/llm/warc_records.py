@@ -11,6 +11,7 @@ from typing import BinaryIO, NamedTuple
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINE = rb"WARC/1\.[01]\r\n"
 _UNIT_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE)
+_FIELD_LINE = re.compile(r"[!#-'*+.0-9A-Z^-z|~-]+:[^\x00-\x08\x0a-\x1f]*")
 _BLANK_LINE = b"\r\n\r\n"
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 
@@ -151,9 +152,10 @@ def _read_record(file: BinaryIO, offset: int, size: int, limit: int) -> tuple[Re
 def _parse_fields(header: str) -> dict[str, str]:
     fields = {}
     for line in re.sub(r"\r\n[ \t]+", " ", header).split("\r\n")[1:]:
-        name, colon, value = line.partition(":")
-        # A header that was cut off runs into the next one, whose fields then come a second time.
-        if not colon or (name.lower() in fields and name.lower() in _REQUIRED_FIELDS):
+        name, _, value = line.partition(":")
+        # A header that was cut off runs into a gzip member, or into fields that it has already.
+        is_repeated = name.lower() in fields and name.lower() in _REQUIRED_FIELDS
+        if is_repeated or not _FIELD_LINE.fullmatch(line):
             raise _Damage("malformed header")
         fields[name.lower()] = value.strip()
     if not _REQUIRED_FIELDS <= fields.keys():

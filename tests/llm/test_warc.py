@@ -7,7 +7,7 @@ from io import BytesIO
 from itertools import accumulate
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from orgatlas.llm.warc import catalogue, read_archives, write_archives
@@ -39,7 +39,8 @@ def entry(page_id, html, refers_to=None) -> tuple:
     return page_id, len(payload), hashlib.sha256(payload).hexdigest(), kind, refers_to
 
 
-@settings(max_examples=400, deadline=None)
+@settings(max_examples=400, deadline=None, derandomize=True)
+@example([True, False, True, False, False, False], 257, 700, b"WARC/1.0\r")
 @given(
     st.lists(st.booleans(), min_size=6, max_size=6),
     st.integers(0, 2600),
