@@ -2,15 +2,19 @@
 
 Each distinct vector keeps a list of its nearest neighbours so far. The lists start from the leaves
 of random-projection orders and are refined by joining neighbours of neighbours. A list that is
-saturated, with every entry above the threshold, doubles its capacity, so no link is ever pushed
-out. Once a step finds hardly any new link, some probes are compared with all vectors; if too many
-of their links are missing, the descent goes on from fresh projections.
+saturated, with every entry above the threshold, doubles its capacity. One that is still saturated
+at the largest capacity lies in a dense region, whose links would be quadratic to list: there all
+links that are met still connect, and they are counted exactly (`dense_regions.py`).
+
+Once a step finds hardly any new link, some probes are compared with all vectors; if too many of
+their links are missing, the descent goes on from fresh projections.
 """
 
+import math
 import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -20,14 +24,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orgatlas.llm.arrays import from_bits, run_bounds
+from orgatlas.llm.dense_regions import count_links, unit_values
 from orgatlas.llm.groups import least_reachable, spanning_links
 from orgatlas.llm.tasks import Batches, attach, named, store, sum_over
 from orgatlas.operators.dedup import first_per_key
 from orgatlas.operators.joins import with_group_totals
 
+# An edge without a cosine says only that its ends are connected.
 _EDGES = "node long, neighbour long, cosine double"
 
-# The most vectors that are compared at once: a leaf, or one side of a tile of a long list.
+# The most vectors that are compared at once.
 _BLOCK = 256
 
 
@@ -35,11 +41,12 @@ _BLOCK = 256
 class Descent:
     """How hard to search.
 
-    `neighbours` is the capacity that lists start with, and `projections` the number of random
-    orders per seeding. The search ends when `probes` audited vectors reach `target_recall`.
+    Lists have room for `neighbours` at first and for `max_neighbours` at most. A seeding uses
+    `projections` random orders. The search ends when `probes` vectors reach `target_recall`.
     """
 
     neighbours: int = 8
+    max_neighbours: int = 64
     projections: int = 8
     probes: int = 2000
     target_recall: float = 0.98
@@ -51,7 +58,8 @@ class NearDuplicates(NamedTuple):
     """The result of `near_duplicate_vectors`.
 
     `members` has vec_id, n_links, component_id, kept, and the `representative` of equal vectors.
-    `links` has each link between representatives once: a, b, cosine.
+    `links` has the links between representatives once each: a, b, cosine. Between two that have
+    `max_neighbours` or more, a link may be counted in `members` without being listed here.
     """
 
     members: DataFrame
@@ -67,7 +75,7 @@ def near_duplicate_vectors(
     threshold: float = 0.93,
     descent: Descent = Descent(),
 ) -> NearDuplicates:
-    """Link vectors of equal label and length whose cosine, in double precision, reaches `threshold`.
+    """Link vectors of equal label and length whose double-precision cosine reaches `threshold`.
 
     A member's `n_links` counts the other vectors linked to it directly, copies included, and its
     `component_id` is the smallest id that it reaches; that vector is the one `kept`.
@@ -86,11 +94,13 @@ def near_duplicate_vectors(
     nodes = rows.where("vec_id = node").select(
         "node", "copies", F.xxhash64("label", F.size("vector")).alias("part"), "vector"
     )
-    graph, recall = _descend(nodes.drop("copies"), threshold, descent)
-    links = graph.where((F.col("cosine") >= threshold) & (F.col("node") < F.col("neighbour")))
-    links = links.selectExpr("node AS a", "neighbour AS b", "cosine")
+    graph, summaries, recall = _descend(nodes, threshold, descent)
+    ends = F.least("node", "neighbour").alias("a"), F.greatest("node", "neighbour").alias("b")
+    links = graph.where(F.col("cosine") >= threshold).groupBy(*ends).agg(
+        F.max("cosine").alias("cosine")
+    )
     component = F.coalesce("least", "node", "vec_id")
-    members = attach(rows.select("vec_id", "node", "copies"), _summaries(nodes, links), "node").select(
+    members = attach(rows.select("vec_id", "node", "copies"), summaries, "node").select(
         "vec_id",
         F.expr("coalesce(n_others, 0) + coalesce(copies, 1) - 1").alias("n_links"),
         component.alias("component_id"),
@@ -112,42 +122,64 @@ def _with_representatives(rows: DataFrame) -> DataFrame:
     return with_group_totals(rows, ["digest"], ["vec_id"], "copies", {"node": "vec_id"})
 
 
-def _summaries(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """For each linked node, the number of vectors behind its neighbours and its component."""
-
-    def thin_out(batches: Batches) -> Batches:
-        for batch in batches:
-            forest = spanning_links(batch["a"].to_numpy(), batch["b"].to_numpy())
-            yield pa.record_batch(list(forest), ["a", "b"])
-
-    forest = links.select("a", "b").mapInArrow(thin_out, "a long, b long")
-    ends = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    ends = ends.join(nodes.selectExpr("node AS neighbour", "copies"), "neighbour")
-    degrees = ends.groupBy("node").agg(F.sum("copies").alias("n_others"))
-    return degrees.join(least_reachable(nodes.selectExpr("node", "node AS value"), forest), "node")
-
-
-def _descend(nodes: DataFrame, threshold: float, descent: Descent) -> tuple[DataFrame, float]:
-    """The neighbour lists once the audit is satisfied, and the recall that it measured."""
-    is_link = F.col("cosine") >= threshold
+def _descend(
+    nodes: DataFrame, threshold: float, descent: Descent
+) -> tuple[DataFrame, DataFrame, float]:
+    """The neighbour lists once the audit is satisfied, their `_summaries` and their recall."""
     true_degrees = _probe_degrees(nodes, threshold, descent)
-    graph, n_links, needs_seeds = None, 0, True
+    graph, overflows, n_links, needs_seeds = None, [], 0, True
     for step in range(descent.max_steps):
         if needs_seeds:
-            offers = _seed_edges(nodes, threshold, descent, step)
+            offers = _seed_edges(nodes.drop("copies"), threshold, descent, step)
         else:
-            offers = _neighbour_join(nodes, graph, threshold, descent, step)
+            offers = _neighbour_join(nodes.drop("copies"), graph, threshold, descent, step)
         offers = offers.withColumn("found_in", F.lit(step))
-        offers = offers if graph is None else offers.union(graph)
-        graph, measured = store(_best_lists(offers, threshold, descent), n=F.count_if(is_link))
+        edges, measured = store(
+            _best_lists(offers if graph is None else offers.union(graph), threshold, descent),
+            n=F.count_if(F.col("fits") & (F.col("cosine") >= threshold)),
+        )
+        graph = edges.where("fits").drop("fits")
+        overflows.append(edges.where("NOT fits").drop("fits"))
         needs_seeds = not needs_seeds and measured["n"] - n_links <= 0.001 * n_links
         n_links = measured["n"]
         if needs_seeds or step == descent.max_steps - 1:
-            recall = _recall(graph.where(is_link), true_degrees)
+            links = graph.where(F.col("cosine") >= threshold)
+            summaries = _summaries(nodes, links, overflows, threshold, descent)
+            recall = _recall(summaries, true_degrees)
             if recall >= descent.target_recall:
-                return graph, recall
+                return graph, summaries, recall
     warnings.warn(f"recall is {recall:.3f} after {descent.max_steps} steps", stacklevel=3)
-    return graph, recall
+    return graph, summaries, recall
+
+
+def _summaries(
+    nodes: DataFrame,
+    links: DataFrame,
+    overflows: list[DataFrame],
+    threshold: float,
+    descent: Descent,
+) -> DataFrame:
+    """For each linked node, the `n_others` behind its neighbours and the `least` it reaches."""
+
+    def thin_out(batches: Batches) -> Batches:
+        for batch in batches:
+            forest = spanning_links(batch["node"].to_numpy(), batch["neighbour"].to_numpy())
+            yield pa.record_batch(list(forest), ["a", "b"])
+
+    connections = reduce(DataFrame.union, overflows, links).select("node", "neighbour")
+    forest = connections.mapInArrow(thin_out, "a long, b long")
+    components = least_reachable(nodes.selectExpr("node", "node AS value"), forest)
+    ends = links.join(nodes.selectExpr("node AS neighbour", "copies"), "neighbour")
+    degrees = ends.groupBy("node").agg(
+        F.sum("copies").alias("n_listed"), (F.count("*") >= descent.max_neighbours).alias("is_full")
+    )
+    listed, measured = store(components.join(degrees, "node", "left"), n_full=F.count_if("is_full"))
+    if not measured["n_full"]:
+        return listed.selectExpr("node", "least", "n_listed AS n_others")
+    regions = listed.where("is_full").selectExpr("least", "least AS region").distinct()
+    dense = attach(listed, regions, "least").where("region IS NOT NULL").join(nodes, "node")
+    counted = listed.join(count_links(dense, threshold), "node", "left")
+    return store(counted.selectExpr("node", "least", "coalesce(n_others, n_listed) AS n_others"))[0]
 
 
 def _seed_edges(nodes: DataFrame, threshold: float, descent: Descent, step: int) -> DataFrame:
@@ -169,7 +201,7 @@ def _seed_edges(nodes: DataFrame, threshold: float, descent: Descent, step: int)
 
     def compare_leaves(batches: Batches) -> Batches:
         for leaves in _groups(batches, ["projection", "part"], _BLOCK):
-            yield _as_edges([_leaf_edges(leaf, threshold, descent.neighbours) for leaf in leaves])
+            yield _as_edges([_leaf_edges(leaf, threshold, descent) for leaf in leaves])
 
     signed = F.posexplode(F.arrow_udf(signatures, "array<long>")("vector"))
     order = ["projection", "part", "signature", "node"]
@@ -183,28 +215,34 @@ def _neighbour_join(
     """Introduce the members of each pool to each other, where that would improve a list."""
 
     def compare_pools(batches: Batches) -> Batches:
-        for tiles in _groups(batches, ["hub", "low", "high"]):
-            yield _as_edges([_tile_edges(tile, threshold) for tile in tiles])
+        for pools in _groups(batches, ["hub", "pool"]):
+            yield _as_edges([_pool_edges(pool, threshold) for pool in pools])
 
-    worst = F.when(F.count("*") >= descent.neighbours, F.min("cosine"))
+    # A list that can still be enlarged takes any link, however good its entries are.
+    worst = F.when(F.count("*") >= descent.max_neighbours, F.min("cosine")).when(
+        F.count("*") >= descent.neighbours,
+        F.least(F.min("cosine"), F.lit(math.nextafter(threshold, -1))),
+    )
     members = nodes.join(graph.groupBy("node").agg(worst.alias("worst")), "node", "left")
     pools = _pools(graph, threshold, descent, step).join(members.fillna(-1.0, "worst"), "node")
-    tile = ["hub", "low", "high"]
-    return pools.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(compare_pools, _EDGES)
+    pool = ["hub", "pool"]
+    return pools.repartition(*pool).sortWithinPartitions(*pool).mapInArrow(compare_pools, _EDGES)
 
 
 def _pools(graph: DataFrame, threshold: float, descent: Descent, step: int) -> DataFrame:
     """Who meets whom: a hub's forward and reverse neighbours, if the last step changed them.
 
     As in NN-descent a pool is a sample, for joining all enlarged lists in full would take the cube
-    of a cluster's size. But every saturated node elects a leader among itself and its links, and a
-    leader's whole list is joined. That is cut into blocks, and each pair of blocks is one tile.
+    of a cluster's size. But every node whose list is enlarged and still has room elects a leader
+    among itself and its links, and a leader's whole list is joined.
     """
     is_link = F.col("cosine") >= threshold
     lot = partial(F.xxhash64, F.lit(descent.seed), F.lit(step))
     ballot = F.least(*(F.struct(lot(end), F.col(end).alias("id")) for end in ("node", "neighbour")))
-    votes = graph.where(is_link).groupBy("node").agg(F.count("*").alias("n"), F.min(ballot).alias("for"))
-    leaders = votes.where(F.col("n") >= descent.neighbours).select(F.col("for.id").alias("hub"))
+    votes = graph.where(is_link).groupBy("node").agg(
+        F.count("*").alias("n"), F.min(ballot)["id"].alias("hub")
+    )
+    voters = votes.where(F.col("n").between(descent.neighbours, descent.max_neighbours - 1))
 
     forward = graph.selectExpr("node AS hub", "neighbour AS node", "cosine", "found_in")
     reverse = graph.where(~is_link).selectExpr("neighbour AS hub", "node", "cosine", "found_in")
@@ -216,58 +254,60 @@ def _pools(graph: DataFrame, threshold: float, descent: Descent, step: int) -> D
         .where(F.col("draw") <= 2 * descent.neighbours)
         .withColumn("changed_in", F.max("found_in").over(hub))
         .where(F.col("changed_in") == step - 1)
-        .selectExpr("hub", "node", "0 AS block", "0 AS other")
+        .selectExpr("hub", "node", "0 AS pool")
         .distinct()
     )
-    whole = forward.where(is_link).join(leaders.distinct(), "hub").withColumn(
-        "block", F.floor((F.row_number().over(hub.orderBy("node")) - 1) / _BLOCK).cast("int")
-    )
-    whole = whole.withColumn("last", F.max("block").over(hub)).selectExpr(
-        "hub", "node", "block", "explode(sequence(0, last)) AS other"
-    )
-    return sampled.union(whole).selectExpr(
-        "hub", "node", "block", "least(block, other) AS low", "greatest(block, other) AS high"
-    )
+    whole = forward.where(is_link).join(voters.select("hub").distinct(), "hub")
+    return sampled.union(whole.selectExpr("hub", "node", "1 AS pool"))
 
 
 def _best_lists(edges: DataFrame, threshold: float, descent: Descent) -> DataFrame:
-    """Each node's best neighbours. Capacity doubles until the list has room beyond its links."""
+    """Each node's best neighbours. Capacity doubles until the list has room beyond its links.
+
+    Links beyond the largest capacity, and edges that only connect, are returned with `fits` false.
+    """
     own = Window.partitionBy("node").orderBy(F.desc("cosine"), "neighbour")
     whole_list = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     n_links = F.count_if(F.col("cosine") >= threshold).over(whole_list)
     doublings = F.greatest(F.ceil(F.log2((n_links + 1) / descent.neighbours)), F.lit(0))
-    distinct = edges.repartition("node").groupBy("node", "neighbour").agg(
+    capacity = F.least(descent.neighbours * F.pow(2, doublings), F.lit(descent.max_neighbours))
+    distinct = edges.repartition("node").groupBy("node", "neighbour", F.isnull("cosine")).agg(
         F.max("cosine").alias("cosine"), F.min("found_in").alias("found_in")
     )
-    fits = F.row_number().over(own) <= descent.neighbours * F.pow(2, doublings)
-    return distinct.withColumn("fits", fits).where("fits").drop("fits")
+    fits = F.isnotnull("cosine") & (F.row_number().over(own) <= capacity)
+    ranked = distinct.select(*edges.columns, fits.alias("fits"))
+    return ranked.where(F.col("fits") | F.isnull("cosine") | (F.col("cosine") >= threshold))
 
 
 def _probe_degrees(nodes: DataFrame, threshold: float, descent: Descent) -> dict[int, int]:
-    """The true number of links of the probes that have any, by brute force in blocks."""
-    drawn = nodes.orderBy(F.xxhash64(F.lit(descent.seed), "node")).limit(descent.probes).toArrow()
+    """The true `n_others` of the probes that have any, by brute force in blocks."""
+    lot = F.pmod(F.xxhash64(F.lit(descent.seed), "node"), nodes.count() + 1)
+    hopeful = nodes.where(lot < 2 * descent.probes)
+    drawn = hopeful.orderBy(lot, "node").limit(descent.probes).toArrow()
     drawn = drawn.sort_by("part").append_column("no", pa.array(np.arange(len(drawn))))
     probes = {g["part"][0]: g for groups in _groups(drawn.to_batches(), ["part"]) for g in groups}
     ids = drawn["node"].to_pylist()
 
-    def count_links(batches: Batches) -> Iterator[np.ndarray]:
+    def compare(batches: Batches) -> Iterator[np.ndarray]:
         counts = np.zeros(len(ids))
         for blocks in _groups((batch.sort_by("part") for batch in batches), ["part"], _BLOCK):
             for block in blocks:
                 if own := probes.get(block["part"][0]):
-                    is_close = own["unit"] @ block["unit"].T >= threshold
-                    counts[own["no"]] += (is_close & (own["node"][:, None] != block["node"])).sum(1)
+                    is_link = own["unit"] @ block["unit"].T >= threshold
+                    is_link &= own["node"][:, None] != block["node"]
+                    counts[own["no"]] += is_link @ block["copies"]
         yield counts
 
-    degrees = sum_over(nodes, len(ids), count_links)
+    degrees = sum_over(nodes, len(ids), compare)
     return {node: int(degree) for node, degree in zip(ids, degrees) if degree}
 
 
-def _recall(links: DataFrame, true_degrees: dict[int, int]) -> float:
+def _recall(summaries: DataFrame, true_degrees: dict[int, int]) -> float:
     """The share of the probes' links that were found, or the mean share per probe if lower."""
     if not true_degrees:
         return 1.0
-    degrees = dict(links.where(F.col("node").isin(*true_degrees)).groupBy("node").count().collect())
+    probes = summaries.where(f"node IN ({', '.join(map(str, true_degrees))})")
+    degrees = dict(probes.select("node", "n_others").collect())
     wanted = np.array(list(true_degrees.values()))
     found = np.minimum([degrees.get(node, 0) for node in true_degrees], wanted)
     return float(min(found.sum() / wanted.sum(), (found / wanted).mean()))
@@ -281,7 +321,9 @@ def _groups(batches: Batches, keys: list[str], most: int = 1 << 30) -> Iterator[
 
     def cut(rows: pa.RecordBatch) -> list[slice]:
         runs = pairwise(run_bounds(*(rows[key].to_numpy() for key in keys)).tolist())
-        return [slice(at, min(at + most, end)) for start, end in runs for at in range(start, end, most)]
+        return [
+            slice(at, min(at + most, end)) for start, end in runs for at in range(start, end, most)
+        ]
 
     def as_numpy(rows: pa.RecordBatch, parts: list[slice]) -> list[dict]:
         vectors = rows["vector"]
@@ -302,10 +344,7 @@ def _groups(batches: Batches, keys: list[str], most: int = 1 << 30) -> Iterator[
 
 
 def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors of one length, scaled to length 1 in a way that cannot overflow."""
-    rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    return unit_values(vectors)[0].reshape(len(vectors), -1)
 
 
 def _cosines(unit: np.ndarray) -> np.ndarray:
@@ -315,28 +354,40 @@ def _cosines(unit: np.ndarray) -> np.ndarray:
     return np.minimum(products, products.T)
 
 
-def _leaf_edges(leaf: dict, threshold: float, neighbours: int) -> tuple[np.ndarray, ...]:
-    """All links in a leaf, and for each vector its best few others."""
+def _leaf_edges(leaf: dict, threshold: float, descent: Descent) -> tuple[np.ndarray, ...]:
+    """For each vector of a leaf its best few others, and as many links as a list can hold."""
     cosines = _cosines(leaf["unit"])
-    offered = cosines >= threshold
-    n_best = min(neighbours // 2, len(cosines) - 1)
-    np.put_along_axis(offered, np.argpartition(-cosines, n_best)[:, :n_best], True, axis=1)
-    return _offers(leaf["node"], cosines, offered)
+
+    def best(count: int) -> np.ndarray:
+        count, chosen = min(count, len(cosines) - 1), np.zeros(cosines.shape, bool)
+        np.put_along_axis(chosen, np.argpartition(-cosines, count)[:, :count], True, axis=1)
+        return chosen
+
+    links = is_link = cosines >= threshold
+    if is_link.sum(axis=1).max() > descent.max_neighbours:
+        links = is_link & best(descent.max_neighbours)
+    return _offers(leaf["node"], cosines, links | best(descent.neighbours // 2), is_link)
 
 
-def _tile_edges(tile: dict, threshold: float) -> tuple[np.ndarray, ...]:
-    """The pairs of a tile that are links or would displace the worst entry of a list."""
-    cosines, block = _cosines(tile["unit"]), tile["block"]
-    offered = (cosines >= threshold) | (cosines > tile["worst"][:, None])
-    if tile["low"][0] != tile["high"][0]:
-        offered &= block[:, None] != block
-    return _offers(tile["node"], cosines, offered)
+def _pool_edges(pool: dict, threshold: float) -> tuple[np.ndarray, ...]:
+    """The pairs of a pool that would displace the worst entry of a list."""
+    cosines = _cosines(pool["unit"])
+    is_link = cosines >= threshold
+    return _offers(pool["node"], cosines, cosines > pool["worst"][:, None], is_link)
 
 
-def _offers(node: np.ndarray, cosines: np.ndarray, offered: np.ndarray) -> tuple[np.ndarray, ...]:
+def _offers(
+    node: np.ndarray, cosines: np.ndarray, offered: np.ndarray, is_link: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """The offered pairs, and a forest with NaN for cosines in place of the links left out."""
     to, of = np.nonzero(offered)
-    return node[to], node[of], cosines[to, of]
+    values, left_out = cosines[to, of], is_link & ~offered
+    if left_out.any():
+        below, root = spanning_links(*np.nonzero(left_out))
+        to, of, values = np.r_[to, below], np.r_[of, root], np.r_[values, below * np.nan]
+    return node[to], node[of], values
 
 
 def _as_edges(offers: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    return pa.record_batch([*map(np.concatenate, zip(*offers))], ["node", "neighbour", "cosine"])
+    columns = (pa.array(np.concatenate(parts), from_pandas=True) for parts in zip(*offers))
+    return pa.record_batch(list(columns), ["node", "neighbour", "cosine"])

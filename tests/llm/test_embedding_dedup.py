@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from orgatlas.llm import dense_regions
 from orgatlas.llm.embedding_dedup import Descent, near_duplicate_vectors
 from tests.llm.corpus import with_clashes
 from tests.llm.test_simhash_dedup import components
@@ -19,11 +20,15 @@ def true_links(vectors: np.ndarray) -> set[tuple[int, int]]:
     return set(map(tuple, np.argwhere(np.triu(unit @ unit.T >= 0.93, 1)).tolist()))
 
 
+def degrees(links: set[tuple[int, int]], n_nodes: int) -> np.ndarray:
+    return np.bincount(np.ravel(list(links)), minlength=n_nodes)
+
+
 def numbered(vectors: np.ndarray) -> list[tuple]:
     return [(no, vector, 0) for no, vector in enumerate(vectors.tolist())]
 
 
-def test_clusters_larger_than_any_list_or_tile_and_pairs_near_the_threshold(spark):
+def test_clusters_larger_than_any_list_or_leaf_and_pairs_near_the_threshold(spark):
     rng = np.random.default_rng(0)
     lone = rng.normal(size=(1200, 32))
     vectors = rng.permutation(np.concatenate([
@@ -35,14 +40,52 @@ def test_clusters_larger_than_any_list_or_tile_and_pairs_near_the_threshold(spar
     found = search(spark, numbered(vectors))
     links, expected = {(a, b) for a, b, _ in rows_of(found.links)}, true_links(vectors)
     assert links <= expected
-    got, wanted = (np.bincount(np.ravel(list(some)), minlength=len(vectors)) for some in (links, expected))
-    assert (got == wanted)[wanted >= 500].all()
+    members = found.members.toPandas().sort_values("vec_id")
+    got, wanted = members.n_links.to_numpy(), degrees(expected, len(vectors))
+    assert (got == wanted)[wanted >= 64].all() and (got <= wanted).all()
+    assert (got >= degrees(links, len(vectors))).all()
     recall = (got[wanted > 0] / wanted[wanted > 0]).mean()
     assert recall >= 0.98 and found.audited_recall == pytest.approx(recall, abs=0.01)
-    first = {node: min(group) for node, group in components(range(len(vectors)), links).items()}
+    connected = links | {(a, b) for a, b in expected if min(wanted[a], wanted[b]) >= 64}
+    first = {node: min(group) for node, group in components(range(len(vectors)), connected).items()}
     assert_rows(found.members, [(i, int(got[i]), first[i], first[i] == i, i) for i in first])
 
 
+def test_a_cloud_of_near_copies_is_counted_without_its_pairs(spark):
+    rng = np.random.default_rng(2)
+    cloud = rng.normal(size=32) + rng.normal(0, 0.1, (5_000, 32))
+    found = search(spark, numbered(np.concatenate([cloud, rng.normal(size=(500, 32))])))
+    assert_rows(found.members.groupBy("n_links", "kept").count(), [
+        (4_999, True, 1), (4_999, False, 4_999), (0, True, 500)
+    ])
+    assert found.links.count() <= 64 * 5_000
+
+
+def test_a_link_that_fits_in_neither_list_still_connects(spark):
+    angles = np.r_[np.linspace(0, 0.1, 20), np.linspace(0.1, 0.2, 20) + np.arccos(0.93) - 0.001]
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])
+    found = search(spark, numbered(vectors), descent=Descent(neighbours=4, max_neighbours=8))
+    expected = [(i, 19 + (i in (19, 20)), 0) for i in range(40)]
+    assert_rows(found.members.select("vec_id", "n_links", "component_id"), expected)
+
+
+@pytest.mark.parametrize("threshold", [0.93, -0.2])
+def test_regions_of_any_shape_are_counted_exactly(spark, monkeypatch, threshold):
+    monkeypatch.setattr(dense_regions, "BLOCK_ROWS", 7)
+    rng = np.random.default_rng(3)
+    regions = [1 + rng.normal(0, 0.25, (200, 3)), np.array([[1.0, 0], [-1, 0]]), np.ones((1, 5))]
+    rows, expected = [], []
+    for region, vectors in enumerate(regions):
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        nodes, copies = 1000 * region + np.arange(len(unit)), rng.integers(1, 4, len(unit))
+        rows += zip([region] * len(unit), nodes.tolist(), copies.tolist(), vectors.tolist())
+        expected += zip(nodes.tolist(), ((unit @ unit.T >= threshold) @ copies - copies).tolist())
+    members = spark.createDataFrame(
+        rows, "region long, node long, copies long, vector array<double>"
+    )
+    assert_rows(dense_regions.count_links(members, threshold), expected)
+
+
 def test_a_search_that_is_cut_short_says_so(spark):
     rng = np.random.default_rng(1)
     lone = rng.normal(size=(1500, 32))
@@ -58,7 +101,9 @@ def test_copies_labels_and_unusable_vectors(scattered):
     rows += [(1, [1.0, 0.3], 1), (1, [1.0, 0.3], 1), (2, [1e200, 0.7e200], 1), (3, [1.0, 0.0], 2)]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 0.0], [1.0, 0.0, 0.0]]
     rows += [(10 + i, vector, 1) for i, vector in enumerate(unusable)]
-    rows += [(17, [0.0, 0.0], 1), (18, [1.0, 0.0], None), (19, [1.0, 0.0], None), (None, [1.0, 0.0], 1)]
+    rows += [
+        (17, [0.0, 0.0], 1), (18, [1.0, 0.0], None), (19, [1.0, 0.0], None), (None, [1.0, 0.0], 1)
+    ]
     expected = [(i, 300, 1, False, 100) for i in range(100, 400)]
     expected += [(1, 301, 1, True, 1), (2, 1, 1, False, 2)]
     expected += [(i, 0, i, True, i) for i in (3, *range(10, 20), None)]
