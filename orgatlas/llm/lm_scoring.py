@@ -10,7 +10,7 @@ copies are averaged after each of a few passes over growing, disjoint parts of t
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,10 @@ from orgatlas.parallel import use_all_cores
 # The share of the training documents seen by each averaging. Early copies drift apart fastest.
 _AVERAGE_AT = (0, 1 / 27, 1 / 9, 1 / 3, 1)
 
-_SLICE_BYTES = 8 << 20
+# Splitting text into words takes some twenty times its size in temporary arrays.
+_SLICE_BYTES = 3 << 20
+# Scoring needs many texts at once, to find enough of like length to run side by side.
+_SCORING_BYTES = 8 << 20
 _POOL_PREFIX_BYTES = 8
 
 
@@ -98,7 +101,8 @@ def score_documents(
         utf8(named(text_col)).alias("text"),
     )
     counts, counted = store(word_counts(texts.where("NOT held_out")), n_words=F.sum("count"))
-    lexicon = _lexicon(counts, frequent_words, model.n_symbols)
+    # The lexicon also shapes the pools, so it needs a few words per symbol in any case.
+    lexicon = _lexicon(counts, max(frequent_words, 2 * model.n_symbols), model.n_symbols)
     encoded, measured = store(_encode(texts, lexicon), n_ends=F.count_if(~F.col("held_out")))
     n_ends = measured["n_ends"]
     masses = _symbol_masses(counts, lexicon, model.n_symbols)
@@ -113,7 +117,7 @@ def score_documents(
         logs = model.log_likelihoods(weights, symbols, bounds) - shared_among
         return pa.array(logs / np.log(10))
 
-    network = text_function(network_part, "double", _SLICE_BYTES)(F.col("symbols"))
+    network = text_function(network_part, "double", _SCORING_BYTES)(F.col("symbols"))
     scored = encoded.withColumn("network", network).join(_rare_sums(encoded, counts), "row", "left")
     n_tokens, n_types = (counted["n_words"] or 0) + n_ends, counted["n_rows"] + (n_ends > 0)
     known = F.expr("n_frequent + coalesce(n_rare, 0)") + int(n_ends > 0)
@@ -135,7 +139,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
     def count(batches: Batches) -> Batches:
         for batch in batches:
-            for some in text_slices(batch["text"], 2 * _SLICE_BYTES):
+            for some in text_slices(batch["text"], _SLICE_BYTES):
                 found = spaced_words(some)[0].value_counts()
                 yield pa.record_batch(found.flatten(), ["word", "count"])
 
@@ -144,8 +148,16 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 def _lexicon(counts: DataFrame, size: int, n_symbols: int) -> Lexicon:
-    """At most `size` words of at most 64 bytes. Longer words get their counts like rare ones."""
-    top = counts.where("length(word) <= 64").orderBy(F.desc("count"), "word").limit(size).toArrow()
+    """At most `size` words of at most 64 bytes. Longer words get their counts like rare ones.
+
+    A histogram of the counts' logarithms gives a first cut, so few other words leave their tasks.
+    """
+    words = counts.where("length(word) <= 64").withColumn("level", F.floor(8 * F.log2("count")))
+    histogram = sorted(words.groupBy("level").count().collect(), reverse=True)
+    totals = accumulate(n_words for _, n_words in histogram)
+    lowest = next((level for (level, _), total in zip(histogram, totals) if total >= size), 0)
+    hopeful = words.where(F.col("level") >= lowest)
+    top = hopeful.orderBy(F.desc("count"), "word").limit(size).toArrow()
     return Lexicon.of(top["word"].combine_chunks(), top["count"].to_numpy(), n_symbols)
 
 
