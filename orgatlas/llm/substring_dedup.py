@@ -8,8 +8,9 @@ by content instead of by document:
    A passage that a third of the corpus shares simply fills many shards.
 3. A shard's suffix array and common prefixes group its equal windows. A window is repeated if its
    group has a document with a smaller id.
-4. Only a shard's first and last anchors can go on in other shards. Their remaining windows leave it
-   as sorted runs, which are merged by binary search to find the repeats across shards.
+4. Only a shard's first and last anchors can go on in other shards. Their distinct strings leave it
+   as sorted runs, which are merged by binary search. Those that another shard has from a smaller id
+   are reported back.
 
 Hashes only route the text; every decision compares bytes.
 """
@@ -20,12 +21,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from orgatlas.llm.anchors import MAX_FRAGMENT_WINDOWS, fragments, shared_fragments
 from orgatlas.llm.arrays import (
     bounds_of,
+    changes,
     pack,
     ranges,
     row_numbers,
@@ -41,7 +45,15 @@ from orgatlas.parallel import use_all_cores
 # Windows from `start` up to, not including, `end` of the text that `owner` and `text_hash` name.
 _WINDOWS = "owner long, text_hash long, start long, end long"
 
-_WINDOWS_PER_MERGE = 200_000
+# What a shard finds: repeated runs (with an `end`), the fragments that other shards have a say in
+# (with the numbers of their `strings`), and each such `string` once (with its `content`).
+_FINDINGS = pa.schema({
+    **dict.fromkeys(("shard", "owner", "text_hash", "start", "end", "string"), pa.int64()),
+    "strings": pa.list_(pa.int64()),
+    "content": pa.binary(),
+})
+
+_STRINGS_PER_MERGE = 200_000
 
 
 def remove_repeated_substrings(
@@ -101,8 +113,12 @@ def _repeated_windows(passages: DataFrame, width: int, shard_bytes: int) -> Data
     """The runs of windows that a smaller owner has too, within shards and across them."""
 
     def judge(batches: Batches) -> Batches:
-        for shard in _shards(batches, shard_bytes):
-            yield from _judge_shard(shard, width)
+        first_no = TaskContext.get().partitionId() << 32
+        for shard_no, shard in enumerate(_shards(batches, shard_bytes), first_no):
+            for found in _judge_shard(shard, width):
+                size = len(found["owner"])
+                blanks = {field.name: pa.nulls(size, field.type) for field in _FINDINGS}
+                yield pa.record_batch(blanks | found | {"shard": np.full(size, shard_no)})
 
     order = ["anchor", "owner", "text_hash", "start"]
     judged = (
@@ -112,14 +128,20 @@ def _repeated_windows(passages: DataFrame, width: int, shard_bytes: int) -> Data
         )
         .repartitionByRange(*order)
         .sortWithinPartitions("anchor")
-        .mapInArrow(judge, f"{_WINDOWS}, open_string binary")
-        .withColumn("place", F.when(F.isnotnull("open_string"), F.monotonically_increasing_id()))
+        .mapInArrow(judge, from_arrow_schema(_FINDINGS))
+    )
+    judged, measured = store(judged, n_open=F.count("content"))
+    share = F.pmod(F.xxhash64("content"), measured["n_open"] // _STRINGS_PER_MERGE + 1)
+    beaten = (
+        judged.where("content IS NOT NULL")
+        .select(share.alias("share"), "shard", "string", "owner", "content")
+        .groupBy("share")
+        .applyInArrow(lambda strings: _merge_shards(strings, width), "shard long, string long")
     )
-    judged, measured = store(judged, n_open=F.count("open_string"))
-    share = F.pmod(F.xxhash64("open_string"), measured["n_open"] // _WINDOWS_PER_MERGE + 1)
-    merges = judged.where("open_string IS NOT NULL").withColumn("share", share).groupBy("share")
-    across = merges.applyInArrow(lambda windows: _merge_shards(windows, width), _WINDOWS)
-    return judged.where("open_string IS NULL").select(across.columns).union(across)
+    undecided = judged.where("strings IS NOT NULL").drop("end", "string", "content")
+    across = undecided.groupBy("shard").cogroup(beaten.groupBy("shard"))
+    across = across.applyInArrow(lambda own, verdicts: _beaten_runs(own, verdicts, width), _WINDOWS)
+    return judged.where("end IS NOT NULL").select(across.columns).union(across)
 
 
 def _cut_fragments(batches: Batches, width: int) -> Batches:
@@ -148,8 +170,8 @@ def _shards(batches: Batches, shard_bytes: int) -> Batches:
     yield from rest
 
 
-def _judge_shard(shard: pa.RecordBatch, width: int) -> Batches:
-    """The shard's repeated runs, then the windows that other shards may yet beat, in order."""
+def _judge_shard(shard: pa.RecordBatch, width: int) -> Iterator[dict]:
+    """The columns of each of the three kinds of `_FINDINGS`."""
     distinct = shard["text"].dictionary_encode()
     data, bounds = unpack(distinct.dictionary)
     order = suffix_array(data)
@@ -159,33 +181,53 @@ def _judge_shard(shard: pa.RecordBatch, width: int) -> Batches:
     n_windows = _lengths(shard) - width + 1
     row = row_numbers(n_windows)
     position = ranges(bounds[distinct.indices.to_numpy()], n_windows)
-    start = ranges(shard["start"].to_numpy(), n_windows)
-    string = string_at[position]
-    is_repeated = _has_smaller_owner(string, shard["owner"].to_numpy()[row])
-
-    def windows(first: np.ndarray, last: np.ndarray, strings: pa.Array) -> pa.RecordBatch:
-        texts = {name: shard[name].take(row[first]) for name in ("owner", "text_hash")}
-        places = {"start": start[first], "end": start[last] + 1}
-        return pa.record_batch({**texts, **places, "open_string": strings})
-
-    first, end = true_runs(is_repeated, bounds_of(n_windows))
-    yield windows(first, end - 1, pa.nulls(len(first), pa.binary()))
+    string, owner = string_at[position], shard["owner"].to_numpy()[row]
+    is_repeated = _has_smaller_owner(string, owner)
+    yield _runs(shard, n_windows, is_repeated, width)
 
     anchor = shard["anchor"].to_numpy()
     undecided = np.flatnonzero(~is_repeated & np.isin(anchor, anchor[[0, -1]])[row])
-    undecided = undecided[np.argsort(string[undecided])]
-    content = data[position[undecided, None] + np.arange(width)].ravel()
-    yield windows(undecided, undecided, pack(content, width * np.arange(len(undecided) + 1)))
+    rows = np.unique(row[undecided])
+    places = {name: shard[name].take(rows) for name in ("owner", "text_hash", "start")}
+    yield places | {"strings": pa.ListArray.from_arrays(bounds_of(n_windows), string).take(rows)}
+
+    once = undecided[np.unique(string[undecided], return_index=True)[1]]
+    content = data[position[once, None] + np.arange(width)].ravel()
+    packed = pack(content, width * np.arange(len(once) + 1))
+    yield {"owner": owner[once], "string": string[once], "content": packed}
+
 
+def _merge_shards(strings: pa.Table, width: int) -> pa.Table:
+    """Merge the shards' sorted runs, and return the strings that another shard's owner beats."""
+    strings = strings.sort_by([("shard", "ascending"), ("string", "ascending")])
+    contents = unpack(strings["content"].combine_chunks())[0].view(f"S{width}")
+    order = merge_runs(contents)
+    merged = row_numbers(np.diff(run_bounds(contents[order])))
+    beaten = order[_has_smaller_owner(merged, strings["owner"].to_numpy()[order])]
+    return strings.select(["shard", "string"]).take(beaten)
 
-def _merge_shards(windows: pa.Table, width: int) -> pa.Table:
-    """Merge the shards' sorted runs, and return the windows that another shard's owner beats."""
-    windows = windows.sort_by("place")
-    strings = unpack(windows["open_string"].combine_chunks())[0].view(f"S{width}")
-    order = merge_runs(strings)
-    string = row_numbers(np.diff(run_bounds(strings[order])))
-    beaten = order[_has_smaller_owner(string, windows["owner"].to_numpy()[order])]
-    return windows.select(["owner", "text_hash", "start", "end"]).take(beaten)
+
+def _beaten_runs(undecided: pa.Table, beaten: pa.Table, width: int) -> pa.Table:
+    strings = undecided["strings"].combine_chunks()
+    is_beaten = np.isin(strings.flatten(), beaten["string"])
+    return pa.table(_runs(undecided, strings.value_lengths().to_numpy(), is_beaten, width))
+
+
+def _runs(
+    pieces: pa.RecordBatch | pa.Table, n_windows: np.ndarray, chosen: np.ndarray, width: int
+) -> dict:
+    """The columns of `_WINDOWS` that cover the bytes of some fragments' chosen windows.
+
+    Runs whose bytes touch are joined, so even periodic text has few of them.
+    """
+    bounds = bounds_of(n_windows)
+    first, end = true_runs(chosen, bounds)
+    row = np.searchsorted(bounds, first, "right") - 1
+    opens = changes(row) | (first - np.roll(end, 1) >= width)
+    row, first, end = row[opens], first[opens], end[np.roll(opens, -1)]
+    offset = pieces["start"].to_numpy()[row] - bounds[row]
+    texts = {name: pieces[name].take(row) for name in ("owner", "text_hash")}
+    return texts | {"start": first + offset, "end": end + offset}
 
 
 def _has_smaller_owner(string: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -195,8 +237,8 @@ def _has_smaller_owner(string: np.ndarray, owner: np.ndarray) -> np.ndarray:
 
 
 def _runs_by_text(windows: DataFrame, keys: list[str]) -> DataFrame:
-    """Gather each text's `runs` of windows, with start and end packed into one number."""
-    packed = F.shiftleft("start", 32).bitwiseOR(F.col("end"))
+    """Gather each text's `runs` of windows, with start and length packed into one number."""
+    packed = F.shiftleft("start", 32).bitwiseOR(F.col("end") - F.col("start"))
     return windows.groupBy(*keys).agg(F.collect_set(packed).alias("runs"))
 
 
@@ -204,7 +246,8 @@ def _covered_bytes(runs: pa.ListArray, bounds: np.ndarray, width: int) -> tuple[
     """The row, start and end of each maximal stretch of bytes under the runs of windows."""
     row = row_numbers(runs.value_lengths().fill_null(0).to_numpy())
     packed = runs.flatten().to_numpy()
-    start, end = packed >> 32, np.minimum((packed & 0xFFFFFFFF) + width - 1, np.diff(bounds)[row])
+    start, n_windows = np.divmod(packed, 1 << 32)
+    end = np.minimum(start + n_windows + width - 1, np.diff(bounds)[row])
     # Texts that share an id get each other's candidate runs, which may lie beyond their end.
     inside = start < end
     starts, ends = (np.sort((row << 32 | place)[inside]) for place in (start, end))

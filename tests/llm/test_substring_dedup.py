@@ -94,3 +94,10 @@ def test_a_hot_anchor_is_merged_across_tiny_shards(scattered):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]])
 def test_tables_without_a_window(spark, rows):
     assert deduplicated(spark, rows) == brute_force(rows, 50)
+
+
+def test_periodic_texts_that_fill_many_shards(spark):
+    rows = [(1, "ab" * 25), (2, "ab" * 400_000), (3, "ab" * 400_000), (4, "z" * 800_000)]
+    cut = remove_repeated_substrings(documents_of(spark, rows), shard_bytes=1 << 16)
+    sizes = cut.selectExpr("doc_id", "length(kept)", "size(removed)").collect()
+    assert sorted(sizes) == [(1, 50, 0), (2, 0, 1), (3, 0, 1), (4, 800_000, 0)]
