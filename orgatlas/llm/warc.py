@@ -15,7 +15,7 @@ from urllib.parse import quote, unquote
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -89,28 +89,59 @@ def write_archives(
     return store(written.mapInArrow(_finish_files, written.schema))[0]
 
 
-def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 1 << 30) -> DataFrame:
+def read_archives(
+    spark: SparkSession, folder: str, max_record_bytes: int = 1 << 30, split_bytes: int = 512 << 20
+) -> DataFrame:
     """The records and the gaps of all `.warc` and `.warc.gz` files under a folder.
 
     Each row has a `path`, `offset` and `length`. A record has its `fields`, by lower-case name, and
     its `payload`. A gap has instead the `problem`: the check of gzip member, version line, header,
     length or block digest that failed. A task streams through its files one record at a time.
+
+    A file is shared among tasks in splits of `split_bytes`. A split cannot tell a record from a
+    copy of one inside a payload, so it starts where a trial walk of the earlier splits has ended.
     """
     listing = spark.read.format("binaryFile").load(
         folder, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
     )
-    listing, measured = store(listing.select("_metadata.file_path", "length"), size=F.sum("length"))
-    n_tasks = max((measured["size"] or 0) // _BYTES_PER_TASK, shuffle_partitions(spark))
+    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes)))
+    splits = listing.select(
+        F.col("_metadata.file_path").alias("path"), "length", starts.alias("start")
+    )
+    splits, measured = store(
+        splits.withColumn("stop", F.least(F.col("start") + split_bytes, "length")),
+        size=F.expr("coalesce(sum(stop - start), 0)"),
+        n_cuts=F.expr("count_if(start > 0)"),
+    )
+    n_tasks = max(measured["size"] // _BYTES_PER_TASK, shuffle_partitions(spark))
+    n_tasks = max(min(n_tasks, measured["n_rows"]), 1)
+
+    def walk(split: dict) -> Iterator[Stretch]:
+        system, name = _open_system(split["path"])
+        with system.open_input_file(name) as raw:
+            file = io.BufferedReader(raw, _BUFFER_BYTES)
+            yield from salvage(file, max_record_bytes, split["start"], split["stop"])
+
+    def reached(split: dict) -> int:
+        stretches = walk(split) if split["stop"] < split["length"] else ()
+        return max((stretch.offset + stretch.length for stretch in stretches), default=0)
+
+    def try_out(batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch.append_column("reached", pa.array(map(reached, batch.to_pylist())))
 
     def read(batches: Batches) -> Batches:
-        for path in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
-            system, name = _open_system(path)
-            with system.open_input_file(name) as raw:
-                stretches = salvage(io.BufferedReader(raw, _BUFFER_BYTES), max_record_bytes)
-                yield from _as_batches(path, stretches)
-
-    paths = listing.repartition(max(min(n_tasks, measured["n_rows"]), 1))
-    return paths.mapInArrow(read, from_arrow_schema(_STRETCHES))
+        for split in chain.from_iterable(batch.to_pylist() for batch in batches):
+            yield from _as_batches(split["path"], walk(split))
+
+    if measured["n_cuts"]:
+        tried = splits.repartition(n_tasks).mapInArrow(
+            try_out, f"{splits.schema.toDDL()}, reached long"
+        )
+        in_order = Window.partitionBy("path").orderBy("stop")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        splits, _ = store(tried.withColumn("start", F.zeroifnull(F.max("reached").over(earlier))))
+    return splits.repartition(n_tasks).mapInArrow(read, from_arrow_schema(_STRETCHES))
 
 
 def catalogue(stretches: DataFrame, quarantine: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 import re
 import zlib
 from collections.abc import Iterator, Mapping
@@ -62,15 +63,18 @@ def encode_record(fields: Mapping[str, str], block: bytes, compress: bool) -> by
     return deflater.compress(record) + deflater.flush()
 
 
-def salvage(file: BinaryIO, max_record_bytes: int) -> Iterator[Stretch]:
+def salvage(
+    file: BinaryIO, max_record_bytes: int, start: int = 0, stop: float = math.inf
+) -> Iterator[Stretch]:
     """Every valid record of a seekable archive and every gap between them, in order.
 
     Records may be plain or in gzip members. After a failed check the walk goes on at the next gzip
     header or version line that begins a valid record, so records and gaps together cover the file.
-    Records that share a member share its offset and length.
+    Records that share a member share its offset and length. A walk from `start` ends before the
+    first record that begins at `stop` or later.
     """
     size = file.seek(0, 2)
-    offset, gap_start, problem = 0, 0, None
+    offset, gap_start, problem = start, start, None
     while offset < size:
         try:
             records, end = _read_unit(file, offset, size, max_record_bytes)
@@ -80,6 +84,8 @@ def salvage(file: BinaryIO, max_record_bytes: int) -> Iterator[Stretch]:
             continue
         if problem:
             yield Stretch(gap_start, offset - gap_start, problem=problem)
+        if offset >= stop:
+            return
         yield from (Stretch(offset, end - offset, record) for record in records)
         offset, gap_start, problem = end, end, None
     if problem:

@@ -128,3 +128,17 @@ def test_an_empty_table_and_a_used_folder(spark, tmp_path):
     assert [table.count() for table in listed(spark, tmp_path / "warc")] == [0, 0]
     with pytest.raises(FileExistsError):
         write_archives(pages_of(spark, []), str(tmp_path / "warc"))
+
+
+@pytest.mark.parametrize("split_bytes", [97, 1_500])
+def test_splits_give_the_rows_of_one_walk(spark, tmp_path, split_bytes):
+    nested = record(50, False, b"".join(record(no, no % 2 == 0) for no in range(40, 46)))
+    units = [record(no, no % 3 == 0) for no in range(12)]
+    archive = b"".join(
+        [b"junk", *units[:4], nested, units[4][:-60], bytes(900), *units[5:], b"WARC"]
+    )
+    (tmp_path / "large.warc").write_bytes(archive)
+    found = read_archives(spark, str(tmp_path), split_bytes=split_bytes)
+    expected = [(stretch.offset, stretch.length, stretch.problem) for stretch in walk(archive)]
+    assert_rows(found.select("offset", "length", "problem"), expected)
+    assert len(expected) == 15 and found.rdd.getNumPartitions() > 4
