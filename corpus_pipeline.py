@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orgatlas.llm.decontamination import drop_contaminated
 from orgatlas.llm.jobs import balanced_mixture
-from orgatlas.llm.quality import quality_score, train_quality_model, trusted_documents
+from orgatlas.llm.quality import quality_score, train_from_labels
 from orgatlas.llm.secret_scan import redact_secrets
 from orgatlas.llm.simhash_dedup import drop_near_duplicates
 from orgatlas.llm.tables import read_corpus_table
@@ -23,8 +23,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     The documents that `labels` calls good are trusted. If there is none, all other texts stay.
     """
-    trusted = trusted_documents(docs, read_corpus_table(spark, sf_dir, "labels"))
-    return docs.where(quality_score(F.col("text"), train_quality_model(trusted, docs)) >= 0.5)
+    model = train_from_labels(docs, read_corpus_table(spark, sf_dir, "labels"))
+    return docs.where(quality_score(F.col("text"), model) >= 0.5)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -80,7 +80,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir, "documents")
     held_out = _in_fold(1, of=3)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    model = quality.train_quality_model(quality.trusted_documents(documents, labels), documents)
+    model = quality.train_from_labels(documents, labels)
     score = quality.quality_score(F.col("text"), model)
     scored = use_all_cores(documents).select(
         "doc_id", held_out.alias("held_out"), score.alias("score")

@@ -37,6 +37,8 @@ FEATURES = (
     "repeated_word_triples",
 )
 
+RIDGE = 3e-4
+
 _CONSTANT = 4.0
 _SENTENCE_PUNCTUATION = [ord(mark) for mark in ".,'’-。、，"]
 _LONG_WORD = 25
@@ -59,37 +61,34 @@ class QualityModel:
     prior: float
 
 
-def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The `text` of the documents whose `quality` label is 1. No other label is ever used."""
-    good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("is_good")).distinct()
-    marked = attach(documents.select("doc_id", "text"), good, "doc_id")
-    return marked.where("is_good").select("text")
-
-
 def train_quality_model(
     trusted: DataFrame,
     unlabelled: DataFrame,
     text_col: str = "text",
     prior: float | None = None,
-    ridge: float = 3e-4,
+    ridge: float = RIDGE,
 ) -> QualityModel:
     """Minimise the non-negative logistic risk. The `prior` is estimated unless it is given.
 
     Null and blank texts teach nothing, and a repeated row counts again. Without trusted or without
     unlabelled text nothing can be learned, and the model gives every other text 0.5.
     """
-    text = named(text_col)
-    features = text_function(_packed_features, "binary")(text).alias("features")
-    half = (_RANKING_HALF + F.pmod(F.hash(text), 2)).alias("part")
-    table, _ = store(
-        use_all_cores(unlabelled).select(features, F.lit(_UNLABELLED).alias("part"))
-        .union(trusted.select(features, half))
-    )
-    weights = np.zeros(len(FEATURES))
-    if prior is None:
-        weights = _minimise_risk(table.where(F.col("part") != _PRIOR_HALF), 0.5, ridge, weights)
-        prior = estimate_prior(*_score_histograms(table, weights)[[_PRIOR_HALF, _UNLABELLED]])
-    return QualityModel(_minimise_risk(table, prior, ridge, weights), prior)
+    tables = (use_all_cores(rows).select(*_described(text_col)) for rows in (trusted, unlabelled))
+    return _fit(*tables, prior, ridge)
+
+
+def train_from_labels(
+    documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+) -> QualityModel:
+    """`train_quality_model` for a corpus in which the documents with `quality` 1 are trusted.
+
+    No other label is used. A repeated label counts once, and a null id has none. The labels are
+    joined to the features, so no text is shuffled.
+    """
+    identifier = named(id_col).alias("doc_id")
+    corpus, _ = store(use_all_cores(documents).select(identifier, *_described(text_col)))
+    good = labels.where("quality = 1").select(identifier, F.lit(True).alias("is_good")).distinct()
+    return _fit(attach(corpus, good, "doc_id").where("is_good"), corpus, None, RIDGE)
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
@@ -156,8 +155,27 @@ def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(np.clip(mixed[best] / good[best], 0.01, 0.99))
 
 
-def _packed_features(texts: pa.Array) -> pa.Array:
-    return pack(text_features(texts).ravel(), len(FEATURES) * np.arange(len(texts) + 1))
+def _described(text_col: str) -> tuple[Column, Column]:
+    """A text's packed `features`, and the half that it is `part` of if it is trusted."""
+
+    def packed(texts: pa.Array) -> pa.Array:
+        return pack(text_features(texts).ravel(), len(FEATURES) * np.arange(len(texts) + 1))
+
+    half = _RANKING_HALF + F.pmod(F.hash(named(text_col)), 2)
+    return text_function(packed, "binary")(named(text_col)).alias("features"), half.alias("part")
+
+
+def _fit(
+    trusted: DataFrame, unlabelled: DataFrame, prior: float | None, ridge: float
+) -> QualityModel:
+    table, _ = store(
+        trusted.select("features", "part").union(unlabelled.select("features", F.lit(_UNLABELLED)))
+    )
+    weights = np.zeros(len(FEATURES))
+    if prior is None:
+        weights = _minimise_risk(table.where(F.col("part") != _PRIOR_HALF), 0.5, ridge, weights)
+        prior = estimate_prior(*_score_histograms(table, weights)[[_PRIOR_HALF, _UNLABELLED]])
+    return QualityModel(_minimise_risk(table, prior, ridge, weights), prior)
 
 
 def _stored_features(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
