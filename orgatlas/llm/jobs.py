@@ -122,11 +122,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     documents = read_corpus_table(spark, data_dir, "documents")
+    incompressible = F.filter("found", lambda span: span.incompressible)
     return documents.select("doc_id", secret_spans(F.col("text")).alias("found")).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_PATTERNS),
         F.sha2(listed(of_kind(*BASE_PATTERNS)), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
+        F.size(incompressible).cast("long").alias("n_incompressible"),
     )
 
 

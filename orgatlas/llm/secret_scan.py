@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from orgatlas.llm.tasks import text_function
 
@@ -67,11 +68,15 @@ _WORTH_A_LOOK = rf"(?i:{SENSITIVE_WORDS})|://|AKIA|[0-9a-f]{{16}}"
 
 
 class Span(NamedTuple):
-    """A finding, in code points with an exclusive end."""
+    """A finding, in code points with an exclusive end. A placeholder is not `incompressible`."""
 
     kind: str
     start: int
     end: int
+    incompressible: bool
+
+
+_SPANS = pa.list_(pa.struct(zip(Span._fields, (pa.string(), pa.int64(), pa.int64(), pa.bool_()))))
 
 
 @dataclass(frozen=True)
@@ -94,10 +99,9 @@ def secret_spans(text: Column, novelty: Novelty = Novelty()) -> Column:
 
     def scan(texts: pa.Array) -> pa.Array:
         found = [find_secrets(one, novelty) if one else [] for one in _suspicious(texts)]
-        fields = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}
-        return pa.array(found, pa.list_(pa.struct(fields)))
+        return pa.array(found, _SPANS)
 
-    return text_function(scan, "array<struct<kind: string, start: long, end: long>>")(text)
+    return text_function(scan, from_arrow_type(_SPANS).simpleString())(text)
 
 
 def redact_secrets(text: Column, mask: str = "[SECRET]", novelty: Novelty = Novelty()) -> Column:
@@ -118,16 +122,19 @@ def find_secrets(text: str, novelty: Novelty = Novelty()) -> list[Span]:
     Each fixed pattern gives its leftmost matches that do not overlap, whatever their novelty; an
     `assign` finding is the assigned value. A `novel` finding is added unless these cover it.
     """
+
+    def measured(kind: str, start: int, end: int) -> Span:
+        return Span(kind, start, end, _is_novel(text, start, end, novelty))
+
     spans = [
-        Span(kind, *match.span(match.lastindex))
+        measured(kind, *match.span(match.lastindex))
         for kind, (pattern, least) in BASE_PATTERNS.items()
         for match in re.finditer(pattern, text)
         if len(match[match.lastindex]) >= least
     ]
     covered = _merged(spans)
-    for start, end in _candidates(text, novelty.reach):
-        if not _covers(covered, start, end) and _is_novel(text, start, end, novelty):
-            spans.append(Span("novel", start, end))
+    others = (place for place in _candidates(text, novelty.reach) if not _covers(covered, *place))
+    spans += [span for place in others if (span := measured("novel", *place)).incompressible]
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 
@@ -188,7 +195,7 @@ def _is_novel(text: str, start: int, end: int, novelty: Novelty) -> bool:
 def _merged(spans: list[Span]) -> list[list[int]]:
     """The maximal stretches that the spans cover, in order."""
     stretches = []
-    for _, start, end in sorted(spans, key=lambda span: span.start):
+    for _, start, end, _ in sorted(spans, key=lambda span: span.start):
         if stretches and start <= stretches[-1][1]:
             stretches[-1][1] = max(stretches[-1][1], end)
         else:

@@ -39,7 +39,7 @@ def base_spans(text: str) -> list[tuple]:
 
 
 def novel_in(text: str) -> list[str]:
-    return [text[start:end] for kind, start, end in find_secrets(text) if kind == "novel"]
+    return [text[start:end] for kind, start, end, _ in find_secrets(text) if kind == "novel"]
 
 
 PIECES = [
@@ -50,7 +50,7 @@ PIECES = [
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from(PIECES), max_size=30).map("".join))
 def test_fixed_patterns(text):
-    assert [span for span in find_secrets(text) if span.kind != "novel"] == base_spans(text)
+    assert [span[:3] for span in find_secrets(text) if span.kind != "novel"] == base_spans(text)
 
 
 @pytest.mark.parametrize(
@@ -84,6 +84,11 @@ def test_explained_or_harmless_strings_are_not(text):
     assert novel_in(text) == []
 
 
+def test_a_placeholder_that_fits_a_pattern_stays_but_is_told_apart():
+    found = find_secrets(f"password = changeme_password\napi_key = {random_string(5, 24)}")
+    assert [span.incompressible for span in found if span.kind == "assign"] == [False, True]
+
+
 def test_it_is_the_surrounding_code_that_explains_a_name():
     assert novel_in("key = makeQuokkaZephyrNimbusGlyph2()") == ["makeQuokkaZephyrNimbusGlyph2"]
 
