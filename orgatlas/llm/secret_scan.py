@@ -152,8 +152,9 @@ def marginal_bytes(candidates: Sequence[str], dictionary: str) -> list[int]:
 
 def _suspicious(texts: pa.Array) -> Iterator[str | None]:
     """The texts that may hold a secret, and None for each of the others."""
-    chosen = pc.if_else(pc.match_substring_regex(texts, _WORTH_A_LOOK), texts, None)
-    return (raw and raw.decode(errors="replace") for raw in chosen.to_pylist())
+    chosen = pc.match_substring_regex(texts, _WORTH_A_LOOK).to_pylist()
+    for text, is_chosen in zip(texts, chosen):
+        yield text.as_py().decode(errors="replace") if is_chosen else None
 
 
 def _candidates(text: str, reach: int) -> list[tuple[int, int]]:

@@ -115,3 +115,9 @@ def test_long_runs_take_linear_time(unit):
     started = time.process_time()
     find_secrets("token " + unit * 200_000)
     assert time.process_time() - started < 5
+
+
+def test_secrets_are_found_in_every_slice_of_a_batch(spark):
+    text = F.expr("concat(repeat('filler ', 1000), 'token=', md5(string(id)))")
+    found = spark.range(500, numPartitions=1).select(secret_spans(text).kind.alias("kinds"))
+    assert_rows(found.groupBy("kinds").count(), [(["assign", "hex"], 500)])
