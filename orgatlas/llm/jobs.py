@@ -14,6 +14,8 @@ from orgatlas.llm.tables import read_corpus_table
 from orgatlas.parallel import use_all_cores
 from orgatlas.scratch import working_folder
 
+MAX_REPEATS = 8
+
 # What `archived_pages` returns, in DuckDB's SQL.
 ARCHIVED_PAGES_SQL = """
 WITH payloads AS (
@@ -135,11 +137,12 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_mixture(documents: DataFrame) -> mixing.Mixture:
     """A mix of the corpus's size with equal tokens per language and square-root shares per source.
 
-    The rows that have a `lang` are the labelled table from which the memberships are learned.
+    The rows that have a `lang` are the labelled table from which the memberships are learned. A
+    language or source too small to fill its share in `MAX_REPEATS` passes falls short of it.
     """
     classifier = train_language_model(documents)
     sources = mixing.tempered_weights(documents, "source")
-    targets = mixing.Targets(dict.fromkeys(classifier.classes, 1.0), sources)
+    targets = mixing.Targets(dict.fromkeys(classifier.classes, 1.0), sources, max_rate=MAX_REPEATS)
     return mixing.fit_mixture(documents, classifier, targets)
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from orgatlas.llm.jobs import MAX_REPEATS
 from orgatlas.llm.tables import CORPUS_SCHEMAS
 from orgatlas.scratch import stage
 from tests.llm.corpus import odd_documents, prose, with_clashes
@@ -63,8 +64,9 @@ def test_columns_pass_through_and_secrets_do_not(outputs):
 
 
 def test_the_mix_repeats_the_rare_language(outputs):
-    copies = dict(outputs[-1].groupBy("domain").agg(F.avg("rate")).collect())
-    assert copies["de"] > 1 > copies["en"]
+    before, after = (dict(docs.groupBy("lang").sum("n_chars").collect()) for docs in outputs[-2:])
+    assert after["de"] > 4 * before["de"]
+    assert outputs[-1].agg(F.max("copy_no")).first()[0] <= MAX_REPEATS
 
 
 def test_an_empty_corpus(spark, tmp_path):
