@@ -9,6 +9,7 @@ from orgatlas.llm.tables import CORPUS_SCHEMAS
 from orgatlas.scratch import stage
 from tests.llm.corpus import odd_documents, prose, with_clashes
 from tests.llm.test_quality import bad
+from tests.support import in_background
 
 ITEM = prose(777, 30)
 
@@ -69,5 +70,21 @@ def test_the_mix_repeats_the_rare_language(outputs):
     assert outputs[-1].agg(F.max("copy_no")).first()[0] <= MAX_REPEATS
 
 
+@pytest.mark.parametrize(
+    ("nulls", "n_rows"),
+    [(("doc_id", "lang", "source", "n_chars"), [20] * 5), (("text",), [0, 1, 20, 20, 0])],
+)
+def test_each_stage_takes_columns_that_are_all_null(spark, tmp_path, nulls, n_rows):
+    rows = [(i, prose(i, 80), "en", "a", 1) for i in range(20)]
+    folder = write_corpus(
+        spark, tmp_path, documents=rows, labels=[(1, 1, 0)], benchmark=[(1, ITEM)]
+    )
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = stage(docs.withColumns({name: F.nullif(name, name) for name in nulls}))
+    steps = [step for _, step in corpus_pipeline.STAGES]
+    with in_background(lambda step: step(spark, docs, folder).collect(), steps) as futures:
+        assert [len(futures[step].result(timeout=600)) for step in steps] == n_rows
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).count() == 0
