@@ -1,8 +1,8 @@
 """A self-join on Jaccard similarity: MinHash bands propose pairs, and each is checked exactly.
 
-Sets meet in a bucket if they agree on all minimum hashes of a band. A crowded bucket is made of
-what many sets have in common, so it is divided by their rarest tokens. That loses no pair, since
-two similar sets must share a token among their rarest few (Chaudhuri et al., ICDE 2006).
+Sets share a bucket if they agree on all minimum hashes of a band. What many sets have in common
+crowds some buckets, so each is divided by its sets' rarest tokens. That loses no pair, since two
+similar sets must share a token among their rarest few (Chaudhuri et al., ICDE 2006).
 """
 
 from fractions import Fraction
@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from orgatlas.functions.numbers import ceil_div
 from orgatlas.operators.joins import probably_among, with_group_totals
+from orgatlas.parallel import concurrently
 from orgatlas.scratch import checkpoint
 
 BANDS = 64
 # The chance of missing a pair that only just reaches the threshold. It falls quickly above that.
 MISS_RATE = 0.025
-CROWDED_BUCKET = 4
 
 # Members per tile when two groups are paired up; a tile pair yields a million rows at most.
 TILE_SIZE = 1_000
@@ -52,13 +52,13 @@ def similar_sets(sets: DataFrame, threshold: float, bands: int = BANDS) -> DataF
 def meetings(sets: DataFrame, limit: Fraction, bands: int = BANDS) -> DataFrame:
     """The candidates `id_a`, `id_b`, once for every bucket that they share."""
     keys = F.explode(_band_keys(F.col("tokens"), float(limit), bands))
-    buckets = _shared(sets.select(keys.alias("id"), F.col("id").alias("member")))
-    is_crowded = F.col("n_members") > CROWDED_BUCKET
-    crowded = buckets.where(is_crowded)
-    involved = sets.withColumnRenamed("id", "member").join(crowded, "member", "left_semi")
-    divided = crowded.join(_rarest_tokens(involved, limit), "member")
-    divided = checkpoint(divided.selectExpr("xxhash64(id, token) AS id", "member"))
-    members = buckets.where(~is_crowded).unionByName(_shared(divided))
+    buckets, rarest = concurrently(
+        sets.sparkSession,
+        lambda: _shared(sets.select(keys.alias("id"), F.col("id").alias("member"))),
+        lambda: checkpoint(_rarest_tokens(sets, limit)),
+    )
+    divided = buckets.join(rarest, "member").selectExpr("xxhash64(id, token) AS id", "member")
+    members = _shared(checkpoint(divided))
     links = members.selectExpr("id AS id_a", "id AS id_b").distinct()
     return pair_members(links, members).toDF("id_a", "id_b")
 
@@ -95,7 +95,7 @@ def _shared(members: DataFrame) -> DataFrame:
 
 def _rarest_tokens(sets: DataFrame, limit: Fraction) -> DataFrame:
     """Each `member` with so many of its rarest `token`s that any similar set has one of its own."""
-    tokens = checkpoint(sets.select("member", F.explode("tokens").alias("token")))
+    tokens = sets.select(F.col("id").alias("member"), F.explode("tokens").alias("token"))
     counted = with_group_totals(tokens, ["token"], ["member"], size="frequency")
     ranked = F.sort_array(F.collect_list(F.struct("frequency", "token")))["token"]
     n_needed = (F.count("*") - _times(F.count("*"), limit) + 1).cast("int")

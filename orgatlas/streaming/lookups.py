@@ -48,7 +48,8 @@ class DirectoryEnrichment(StreamPipeline):
 
     def apply(self, batch: DataFrame, update: Update) -> None:
         addresses = own_addresses(with_names(self.candidates.shelves_for(update, batch), batch))
-        rows = addresses.select(*DIRECTORY_COLUMNS, *TIME_ORDER, "record_no")
+        # Ending the plan here leaves adaptive execution free to split a hot identifier's bodies.
+        rows = checkpoint(addresses.select(*DIRECTORY_COLUMNS, *TIME_ORDER, "record_no"))
         self.table.add(update, self.table.merge(rows))
 
     def result(self) -> DataFrame:

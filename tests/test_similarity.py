@@ -72,11 +72,11 @@ def test_similar_sets_are_found(sets, threshold):
     assert_nearly_all(set_similarity.similar_sets(sets, threshold), expected)
 
 
-def test_dividing_crowded_buckets_loses_no_pair(sets, monkeypatch):
-    monkeypatch.setattr(set_similarity, "CROWDED_BUCKET", 10**6)
-    undivided = rows_of(set_similarity.similar_sets(sets, 0.7))
-    monkeypatch.setattr(set_similarity, "CROWDED_BUCKET", 1)
-    assert_rows(set_similarity.similar_sets(sets, 0.7), undivided)
+def test_dividing_the_buckets_loses_no_pair(sets, monkeypatch):
+    divided = rows_of(set_similarity.similar_sets(sets, 0.7))
+    one_token = sets.selectExpr("id AS member", "0 AS token")
+    monkeypatch.setattr(set_similarity, "_rarest_tokens", lambda *_: one_token)
+    assert_rows(set_similarity.similar_sets(sets, 0.7), divided)
 
 
 @pytest.mark.parametrize("data_set", ["sample", "awkward", "empty"])
