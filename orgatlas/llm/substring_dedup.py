@@ -112,36 +112,36 @@ def _shared_passages(texts: DataFrame, width: int) -> DataFrame:
 def _repeated_windows(passages: DataFrame, width: int, shard_bytes: int) -> DataFrame:
     """The runs of windows that a smaller owner has too, within shards and across them."""
 
-    def judge(batches: Batches) -> Batches:
+    def search(batches: Batches) -> Batches:
         first_no = TaskContext.get().partitionId() << 32
         for shard_no, shard in enumerate(_shards(batches, shard_bytes), first_no):
-            for found in _judge_shard(shard, width):
+            for found in _search_shard(shard, width):
                 size = len(found["owner"])
                 blanks = {field.name: pa.nulls(size, field.type) for field in _FINDINGS}
                 yield pa.record_batch(blanks | found | {"shard": np.full(size, shard_no)})
 
     order = ["anchor", "owner", "text_hash", "start"]
-    judged = (
+    findings = (
         passages.mapInArrow(
             partial(_cut_fragments, width=width),
             "owner long, text_hash long, start long, anchor long, text binary",
         )
         .repartitionByRange(*order)
         .sortWithinPartitions("anchor")
-        .mapInArrow(judge, from_arrow_schema(_FINDINGS))
+        .mapInArrow(search, from_arrow_schema(_FINDINGS))
     )
-    judged, measured = store(judged, n_open=F.count("content"))
+    findings, measured = store(findings, n_open=F.count("content"))
     share = F.pmod(F.xxhash64("content"), measured["n_open"] // _STRINGS_PER_MERGE + 1)
     beaten = (
-        judged.where("content IS NOT NULL")
+        findings.where("content IS NOT NULL")
         .select(share.alias("share"), "shard", "string", "owner", "content")
         .groupBy("share")
         .applyInArrow(lambda strings: _merge_shards(strings, width), "shard long, string long")
     )
-    undecided = judged.where("strings IS NOT NULL").drop("end", "string", "content")
+    undecided = findings.where("strings IS NOT NULL").drop("end", "string", "content")
     across = undecided.groupBy("shard").cogroup(beaten.groupBy("shard"))
-    across = across.applyInArrow(lambda own, verdicts: _beaten_runs(own, verdicts, width), _WINDOWS)
-    return judged.where("end IS NOT NULL").select(across.columns).union(across)
+    across = across.applyInArrow(lambda own, lost: _beaten_runs(own, lost, width), _WINDOWS)
+    return findings.where("end IS NOT NULL").select(across.columns).union(across)
 
 
 def _cut_fragments(batches: Batches, width: int) -> Batches:
@@ -170,7 +170,7 @@ def _shards(batches: Batches, shard_bytes: int) -> Batches:
     yield from rest
 
 
-def _judge_shard(shard: pa.RecordBatch, width: int) -> Iterator[dict]:
+def _search_shard(shard: pa.RecordBatch, width: int) -> Iterator[dict]:
     """The columns of each of the three kinds of `_FINDINGS`."""
     distinct = shard["text"].dictionary_encode()
     data, bounds = unpack(distinct.dictionary)
