@@ -223,7 +223,8 @@ def _neighbour_join(
         F.count("*") >= descent.neighbours,
         F.least(F.min("cosine"), F.lit(math.nextafter(threshold, -1))),
     )
-    members = nodes.join(graph.groupBy("node").agg(worst.alias("worst")), "node", "left")
+    # Stored, so that adaptive execution can split the join for a vector that is in many pools.
+    members, _ = store(nodes.join(graph.groupBy("node").agg(worst.alias("worst")), "node", "left"))
     pools = _pools(graph, threshold, descent, step).join(members.fillna(-1.0, "worst"), "node")
     pool = ["hub", "pool"]
     return pools.repartition(*pool).sortWithinPartitions(*pool).mapInArrow(compare_pools, _EDGES)
