@@ -49,14 +49,14 @@ class Matching:
 
     A window leaks an item if their fingerprints differ in at most `radius` bits and their shingles
     have `min_similarity`. A shingle weighs the less the more items have it, as a template's do. A
-    shard has about `shard_entries` shingles and index keys; each shard takes one pass.
+    shard has about `shard_shingles` shingles; each shard takes one pass over the documents.
     """
 
     shingle_words: int = 3
     radius: int = 14
     blocks: int = 5
     min_similarity: float = 0.6
-    shard_entries: int = 2_000_000
+    shard_shingles: int = 1_000_000
 
     def block_bits(self) -> list[range]:
         """The bits of each block of a fingerprint."""
@@ -135,12 +135,10 @@ class ItemIndex:
         self._weights = np.append(weights[first], rare_weight).astype(np.int32)
         self._item_terms, self._item_counts = KeyIndex(_pair_keys(item, term)), counts
 
-        variants = matching.block_variants()
-        keys = np.column_stack([
-            self._block_keys(self._fingerprints[:, None] ^ flips, self._sizes[:, None], no)
-            for no, flips in enumerate(variants)
-        ])
-        self._blocks, self._keys_per_item = KeyIndex(keys.ravel()), keys.shape[1]
+        self._flips = matching.block_variants()
+        self._blocks = KeyIndex(np.concatenate([
+            self._block_keys(self._fingerprints, self._sizes, no) for no in range(matching.blocks)
+        ]))
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each UTF-8 text, the list of its leaks."""
@@ -189,10 +187,10 @@ class ItemIndex:
     def _close_items(self, fingerprints: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
         """Each window and item of this size whose fingerprints are within the radius, once."""
         pairs = [np.empty(0, np.uint64)]
-        for no in range(self._matching.blocks):
-            probes = self._block_keys(fingerprints, np.array([size]), no)
-            for window, place in self._blocks.matches(probes):
-                item = place // self._keys_per_item
+        for no, flips in enumerate(self._flips):
+            probes = self._block_keys(fingerprints, np.array([size]), no)[:, None] ^ flips
+            for probe, place in self._blocks.matches(probes.ravel()):
+                window, item = probe // len(flips), place % len(self._fingerprints)
                 distance = np.bitwise_count(fingerprints[window] ^ self._fingerprints[item])
                 pairs.append(_pair_keys(window, item)[distance <= self._matching.radius])
         window, item = np.divmod(np.unique(np.concatenate(pairs)).view(np.int64), 1 << 32)
@@ -279,8 +277,7 @@ def _shards(benchmark: DataFrame, matching: Matching) -> Iterator[ItemIndex]:
     counted = occurrences.groupBy("item", "item_id", "shingle").agg(F.count("*").alias("n"))
     weight = F.round(_WEIGHT_STEPS * F.log1p(n_items / F.count("*"))).cast("int").alias("weight")
     weighted = attach(counted, counted.groupBy("shingle").agg(weight), "shingle")
-    n_entries = measured["n_shingles"] + n_items * sum(map(len, matching.block_variants()))
-    n_shards = n_entries // matching.shard_entries + 1
+    n_shards = measured["n_shingles"] // matching.shard_shingles + 1
     for shard in range(n_shards):
         shingles = weighted.where(F.pmod("item", n_shards) == shard).toArrow()
         if len(shingles):

@@ -71,7 +71,7 @@ def benchmark_of(spark, items=ITEMS):
 
 
 @pytest.mark.parametrize(
-    "matching", [Matching(), Matching(shard_entries=1500), Matching(radius=7, blocks=8)]
+    "matching", [Matching(), Matching(shard_shingles=80), Matching(radius=7, blocks=8)]
 )
 def test_leaks_equal_brute_force(spark, matching):
     found = find_leaks(documents_of(spark, corpus()), benchmark_of(spark), matching=matching)
