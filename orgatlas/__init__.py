@@ -1,3 +1,10 @@
 """Build, maintain and search an address directory of e-invoicing participants on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Code travels with the tasks that run it, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

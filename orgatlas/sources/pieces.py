@@ -4,11 +4,10 @@ Spark's CSV reader either splits a file or allows quoted line breaks. Here each
 split into *pieces* that end at physical line ends. A small file is one piece and needs no more.
 For the others, a running count of quotes over one small row per piece tells which pieces begin in
 the middle of a record. That *lead* is handed back to the piece in which the record began. The text
-meets this bookkeeping in a single join, so it is shuffled once at most.
+is shuffled once at most, as long as the places of the leads are few enough to broadcast.
 """
 
 import codecs
-import sys
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
@@ -17,7 +16,6 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -27,9 +25,6 @@ from orgatlas.operators.columns import union_by_name
 from orgatlas.operators.joins import BROADCAST_ROWS, spread_join
 from orgatlas.scratch import settle, stage
 
-# The task functions travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 PIECE_BYTES = 2 << 20
 
 _PIECES = pa.schema({

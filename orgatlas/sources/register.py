@@ -1,6 +1,5 @@
 """Look up organisations in the company register: one request per key, made from the executors."""
 
-import sys
 import time
 import urllib.error
 import urllib.request
@@ -9,7 +8,6 @@ from dataclasses import dataclass
 from http.client import HTTPException
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +16,6 @@ from orgatlas.parallel import shuffle_partitions
 from orgatlas.scratch import stage
 from orgatlas.sources.store import Store
 
-# The client travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 ANSWERS = "register_answers"
 ANSWER_SCHEMA = "identifier bigint, url string, status int, body string"
 

@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # As on a cluster, tasks cannot import the package from the working directory.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
