@@ -2,10 +2,3 @@
 
 They read only the columns they are told to read, so other columns can have any name.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The numpy code travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
