@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgatlas.llm.subword_classifier import SubwordClassifier
-from orgatlas.llm.tasks import Batches, named, store, sum_over, text_function
+from orgatlas.llm.tasks import Batches, named, store, sum_over, text_slices, utf8
 from orgatlas.llm.words import spaced_words
 from orgatlas.parallel import use_all_cores
 
@@ -96,8 +96,7 @@ def fit_mixture(
     source = named(source_col).cast("string") if targets.sources else F.lit("")
     source_no = F.coalesce(F.try_element_at(places, source), F.lit(len(sources)))
     draw = F.pmod(F.xxhash64(F.lit(seed), named(id_col), named(text_col)), 1 << 53) / (1 << 53)
-    member = _memberships(named(text_col), classifier)
-    member = member.withField("source_no", source_no).withField("draw", draw)
+    member = _member(utf8(named(text_col)), source_no, draw, classifier)
     members, _ = store(
         use_all_cores(documents).select(named(id_col).alias("doc_id"), member.alias("member"))
     )
@@ -169,16 +168,22 @@ class _Problem:
         return np.append(tokens @ self.posteriors(members), by_source)
 
 
-def _memberships(text: Column, classifier: SubwordClassifier) -> Column:
-    def classify(texts: pa.Array) -> pa.Array:
-        posteriors, _ = classifier.posteriors(texts)
+def _member(text: Column, source_no: Column, draw: Column, classifier: SubwordClassifier) -> Column:
+    """The whole struct is made in Python, so a further function of it runs in the same worker."""
+
+    def classify(texts: pa.Array, source_nos: pa.Array, draws: pa.Array) -> pa.Array:
+        parts = list(text_slices(texts))
+        posteriors = np.concatenate([classifier.posteriors(some)[0] for some in parts])
         bounds = posteriors.shape[1] * np.arange(len(texts) + 1)
         return pa.record_batch({
-            "n_tokens": np.diff(spaced_words(texts)[1]),
+            "n_tokens": np.concatenate([np.diff(spaced_words(some)[1]) for some in parts]),
             "posterior": pa.ListArray.from_arrays(bounds, posteriors.ravel()),
+            "source_no": source_nos,
+            "draw": draws,
         }).to_struct_array()
 
-    return text_function(classify, "n_tokens long, posterior array<double>")(text)
+    fields = "n_tokens long, posterior array<double>, source_no int, draw double"
+    return F.arrow_udf(classify, fields)(text, source_no, draw)
 
 
 def _shares(names: list[tuple], targets: Targets) -> np.ndarray:

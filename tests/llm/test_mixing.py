@@ -6,6 +6,7 @@ import pytest
 from orgatlas.llm.mixing import Targets, fit_mixture, tempered_weights
 from orgatlas.llm.subword_classifier import SubwordTraining, train_classifier
 from tests.llm.corpus import SYLLABLES, odd_documents, prose, with_clashes
+from tests.support import plan_of
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -44,6 +45,7 @@ def test_expected_and_drawn_tokens_meet_the_targets(documents, classifier):
     assert expected == pytest.approx([*(tokens @ posteriors), *by_source])
     assert (rates.copies * rates.n_tokens) @ posteriors == pytest.approx(expected[:3], rel=0.12)
 
+    assert plan_of(mixture.sample(documents)).count("ArrowEvalPython") == 1
     sample = mixture.sample(documents).toPandas()
     assert Counter(sample.doc_id) == +Counter(dict(zip(rates.doc_id, rates.copies)))
     assert not sample.duplicated(["doc_id", "copy_no"]).any() and sample.columns.is_unique
