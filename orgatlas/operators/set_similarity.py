@@ -51,10 +51,10 @@ def similar_sets(sets: DataFrame, threshold: float, bands: int = BANDS) -> DataF
 
 def meetings(sets: DataFrame, limit: Fraction, bands: int = BANDS) -> DataFrame:
     """The candidates `id_a`, `id_b`, once for every bucket that they share."""
-    keys = F.explode(_band_keys(F.col("tokens"), float(limit), bands))
+    keyed = sets.select("id", _band_keys(F.col("tokens"), float(limit), bands).alias("keys"))
     buckets, rarest = concurrently(
         sets.sparkSession,
-        lambda: _shared(sets.select(keys.alias("id"), F.col("id").alias("member"))),
+        lambda: _shared(checkpoint(keyed).selectExpr("explode(keys) AS id", "id AS member")),
         lambda: checkpoint(_rarest_tokens(sets, limit)),
     )
     divided = buckets.join(rarest, "member").selectExpr("xxhash64(id, token) AS id", "member")
