@@ -5,21 +5,23 @@ certain, membership. With a sampling rate r per document, a domain or source exp
 r * tokens * membership. The rates are fitted by projected gradient descent, so that these sums meet
 their targets in the least-squares sense while no rate is negative.
 
-A step needs one sum per target from the cluster. The rates are never stored or gathered: a task
-gets its documents' rates by replaying the steps so far, which are a few numbers each.
+A step needs one sum per target. The targets, their sums and their steps stay in a table, so there
+may be any number of sources. The rates are never stored or gathered: a task gets its documents'
+rates by replaying the steps so far, of which those of their sources are joined to them.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgatlas.llm.subword_classifier import SubwordClassifier
-from orgatlas.llm.tasks import Batches, named, store, sum_over, text_slices, utf8
+from orgatlas.llm.tasks import Batches, attach, named, store, text_slices, utf8
 from orgatlas.llm.words import spaced_words
+from orgatlas.operators.joins import BROADCAST_ROWS
 from orgatlas.parallel import use_all_cores
 
 _MAX_STEPS = 100
@@ -32,13 +34,14 @@ _STEP_MEMORY = 5
 class Targets:
     """The wanted mix. Weights are relative, and what is not named has weight 0.
 
-    Without `domains` or without `sources`, those are left free. The source None stands for null
-    and for all that are not named. `tokens` is the size of the mix, by default that of the corpus,
-    and `max_rate` the most times that a document is expected in it.
+    Without `domains` or without `sources`, those are left free. `sources` may be a table of any
+    size with the columns name and weight. The source None stands for null and for all that are not
+    named. `tokens` is the size of the mix, by default that of the corpus, and `max_rate` the most
+    times that a document is expected in it.
     """
 
     domains: Mapping[str, float] | None = None
-    sources: Mapping[str | None, float] | None = None
+    sources: DataFrame | Mapping[str | None, float] | None = None
     tokens: float | None = None
     max_rate: float = np.inf
     tolerance: float = 1e-4
@@ -49,25 +52,34 @@ class Mixture:
     """A fitted mix.
 
     `rates` has one row per document: doc_id, n_tokens, domain (the likeliest), posterior, rate and
-    copies. `report` has, for each domain and source, its tokens before, wanted and expected.
+    copies. `totals` has one row per domain and source: kind, name, and its tokens before, wanted
+    and expected.
     """
 
     rates: DataFrame
-    report: list[dict]
-    _sampling: Column
+    totals: DataFrame
+    _sampling: Callable[[DataFrame], tuple[DataFrame, Column]]
+
+    @property
+    def report(self) -> list[dict]:
+        """All of `totals`, gathered in the order of kind and name."""
+        ordered = self.totals.orderBy("kind", F.asc_nulls_last("name"))
+        return [row.asDict() for row in ordered.collect()]
 
     def sample(self, documents: DataFrame) -> DataFrame:
         """Each row as many times as its `copies`, with `domain`, `rate` and `copy_no` added.
 
-        These replace columns of the same names. The texts are classified again, not shuffled.
+        These replace columns of the same names. The texts are classified again, and are shuffled
+        only if the sources are too many to broadcast.
         """
+        rows, sampling = self._sampling(use_all_cores(documents))
         copies = F.inline(F.transform(
-            F.array_repeat(self._sampling, self._sampling["copies"]),
+            F.array_repeat(sampling, sampling["copies"]),
             lambda drawn, no: F.struct(drawn["domain"], drawn["rate"], (no + 1).alias("copy_no")),
         ))
         added = ["domain", "rate", "copy_no"]
         others = (named(name) for name in documents.columns if name.lower() not in added)
-        return use_all_cores(documents).select(*others, copies.alias(*added))
+        return rows.select(*others, copies.alias(*added))
 
 
 def fit_mixture(
@@ -89,118 +101,186 @@ def fit_mixture(
     equally likely domains the first by name is reported. A null id is drawn for like any other,
     and repeated rows each count and get equal copies. An empty table gives an empty mix.
     """
-    sources = [name for name in targets.sources or () if name is not None]
-    places = F.map_from_arrays(
-        F.lit(sources).cast("array<string>"), F.lit(list(range(len(sources)))).cast("array<int>")
-    )
-    source = named(source_col).cast("string") if targets.sources else F.lit("")
-    source_no = F.coalesce(F.try_element_at(places, source), F.lit(len(sources)))
+    problem = _Problem(len(classifier.classes), targets.max_rate)
+    shares, has_sources = _shares(documents.sparkSession, classifier.classes, targets)
+    source = (named(source_col) if has_sources else F.lit(None)).cast("string")
     draw = F.pmod(F.xxhash64(F.lit(seed), named(id_col), named(text_col)), 1 << 53) / (1 << 53)
-    member = _member(utf8(named(text_col)), source_no, draw, classifier)
-    members, _ = store(
-        use_all_cores(documents).select(named(id_col).alias("doc_id"), member.alias("member"))
+    member = _member(utf8(named(text_col)), draw, classifier)
+    members, measured = store(
+        use_all_cores(documents).select(
+            named(id_col).alias("doc_id"), source.alias("name"), member.alias("member")
+        ),
+        n_tokens=F.sum("member.n_tokens"),
     )
+    numbered = attach(members, shares.where("kind = 'source'").select("name", "no"), "name")
+    members, _ = store(numbered.drop("name").fillna(problem.n_domains, "no"))
+    fit = _solve(members, max(measured["n_tokens"] or 0, 1), problem, shares, targets)
+    steps, domains = fit.domain_steps, pa.array([*classifier.classes, None], pa.string())
 
-    names = [("domain", name) for name in classifier.classes]
-    names += [("source", name) for name in [*sources, None]]
-    problem = _Problem(len(classifier.classes), len(names), targets.max_rate)
-    steps, totals = _solve(members.select("member"), problem, _shares(names, targets), targets)
-    report = [
-        dict(zip(("kind", "name", "before", "wanted", "expected"), (*name, *figures)))
-        for name, figures in zip(names, totals.T.tolist())
-    ]
-    domains = pa.array([*classifier.classes, None], pa.string())
-
-    def sampling(rows: pa.Array) -> pa.Array:
-        rate = problem.rates(rows, steps)[1]
+    def sampling(rows: pa.Array, source_steps: pa.Array) -> pa.Array:
+        rate = problem.rates(rows, steps, source_steps)[1]
         copies = np.floor(rate + rows.field("draw").to_numpy()).astype(np.int32)
         likeliest = np.column_stack([problem.posteriors(rows), np.zeros(len(rows))]).argmax(axis=1)
         columns = {"domain": domains.take(likeliest), "rate": rate, "copies": copies}
         return pa.record_batch(columns).to_struct_array()
 
-    sampler = F.arrow_udf(sampling, "domain string, rate double, copies int")
-    drawn = members.withColumn("drawn", sampler("member")).select("doc_id", "member.*", "drawn.*")
-    rates = drawn.select("doc_id", "n_tokens", "domain", "posterior", "rate", "copies")
-    return Mixture(rates, report, sampler(member))
+    def sampling_of_texts(texts: pa.Array, draws: pa.Array, source_steps: pa.Array) -> pa.Array:
+        return sampling(_classify(texts, draws, classifier), source_steps)
+
+    fields = "domain string, rate double, copies int"
+
+    def with_sampling(rows: DataFrame) -> tuple[DataFrame, Column]:
+        # Longer than any name that the rows have, so it is none of them.
+        own = "_" * max(map(len, rows.columns)) + "source"
+        sources = fit.table.where("kind = 'source'").select(F.struct("name", "steps").alias(own))
+        rows = rows.join(fit.for_join(sources), source == F.col(own)["name"], "left")
+        unnamed = fit.table.where(F.col("no") == problem.n_domains).first().steps
+        source_steps = F.coalesce(F.col(own)["steps"], F.lit(unnamed))
+        sampler = F.arrow_udf(sampling_of_texts, fields)
+        return rows, sampler(utf8(named(text_col)), draw, source_steps)
+
+    drawn = members.join(fit.for_join(fit.table.select("no", "steps")), "no", "left").select(
+        "doc_id", "member.*", F.arrow_udf(sampling, fields)("member", "steps").alias("drawn")
+    )
+    rates = drawn.select(
+        "doc_id", "n_tokens", "drawn.domain", "posterior", "drawn.rate", "drawn.copies"
+    )
+    totals = fit.table.select("kind", "name", "before", "wanted", "expected")
+    return Mixture(rates, totals, with_sampling)
 
 
-def tempered_weights(
-    documents: DataFrame, column: str, exponent: float = 0.5, most_names: int = 1000
-) -> dict[str | None, float]:
+def tempered_weights(documents: DataFrame, column: str, exponent: float = 0.5) -> DataFrame:
     """Weights that flatten a column's distribution: each value's row count to the `exponent`.
 
-    The values beyond the `most_names` most frequent (ties by name), and null, are weighed as None.
+    The table has a name and a weight for every value, null included.
     """
-    counts = documents.groupBy(named(column).cast("string").alias("name")).count()
-    counts, measured = store(counts, total=F.sum("count"))
-    top = dict(counts.dropna().orderBy(F.desc("count"), "name").limit(most_names).collect())
-    top[None] = (measured["total"] or 0) - sum(top.values())
-    return {name: count**exponent for name, count in top.items() if count}
+    by_name = documents.groupBy(named(column).cast("string").alias("name"))
+    return by_name.agg(F.pow(F.count("*"), F.lit(exponent)).alias("weight"))
 
 
 @dataclass(frozen=True)
 class _Problem:
-    """The arithmetic on a batch of members. Targets are numbered domains first, then sources."""
+    """The arithmetic on a batch of members.
+
+    Targets are numbered domains first, then the source None, then the named sources with gaps.
+    """
 
     n_domains: int
-    n_targets: int
     max_rate: float
 
     def posteriors(self, members: pa.StructArray) -> np.ndarray:
         return members.field("posterior").flatten().to_numpy().reshape(len(members), self.n_domains)
 
-    def rates(self, members: pa.StructArray, steps: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
+    def rates(
+        self, members: pa.StructArray, steps: Sequence[np.ndarray], source_steps: pa.ListArray
+    ) -> tuple[np.ndarray, ...]:
         """The rates before and after the last step, from a start at zero."""
         posteriors = self.posteriors(members)
-        source = self.n_domains + members.field("source_no").to_numpy()
+        by_source = source_steps.flatten().to_numpy().reshape(len(members), len(steps))
         ceiling = np.where(members.field("n_tokens").to_numpy() > 0, self.max_rate, 0)
         before = rates = np.zeros(len(members))
-        for step in steps:
-            moved = rates + posteriors @ step[: self.n_domains] + step[source]
-            before, rates = rates, np.clip(moved, 0, ceiling)
+        for step, source_step in zip(steps, by_source.T):
+            before, rates = rates, np.clip(rates + posteriors @ step + source_step, 0, ceiling)
         return before, rates
 
-    def totals(self, members: pa.StructArray, rates: np.ndarray | float) -> np.ndarray:
-        """The tokens that each target expects of these members."""
-        tokens = rates * members.field("n_tokens").to_numpy()
-        source = members.field("source_no").to_numpy()
-        by_source = np.bincount(source, tokens, self.n_targets - self.n_domains)
-        return np.append(tokens @ self.posteriors(members), by_source)
+    def totals(self, batch: pa.RecordBatch, steps: Sequence[np.ndarray]) -> pa.RecordBatch:
+        """The tokens that each target expects of a batch, and how far the last step moved it.
 
+        Without steps, these are the tokens that the batch has.
+        """
+        members = batch["member"]
+        old, new = self.rates(members, steps, batch["steps"]) if steps else (1.0, 1.0)
+        n_tokens = members.field("n_tokens").to_numpy()
+        tokens, moved = n_tokens * new, n_tokens * (new - old) ** 2
+        sources, source = np.unique(batch["no"].to_numpy(), return_inverse=True)
+        return pa.record_batch({
+            "no": np.append(np.arange(self.n_domains), sources),
+            "reached": np.append(tokens @ self.posteriors(members), np.bincount(source, tokens)),
+            "moved": np.append(np.zeros(self.n_domains), np.bincount(source, moved)),
+        })
 
-def _member(text: Column, source_no: Column, draw: Column, classifier: SubwordClassifier) -> Column:
-    """The whole struct is made in Python, so a further function of it runs in the same worker."""
 
-    def classify(texts: pa.Array, source_nos: pa.Array, draws: pa.Array) -> pa.Array:
-        parts = list(text_slices(texts))
-        posteriors = np.concatenate([classifier.posteriors(some)[0] for some in parts])
-        bounds = posteriors.shape[1] * np.arange(len(texts) + 1)
-        return pa.record_batch({
-            "n_tokens": np.concatenate([np.diff(spaced_words(some)[1]) for some in parts]),
-            "posterior": pa.ListArray.from_arrays(bounds, posteriors.ravel()),
-            "source_no": source_nos,
-            "draw": draws,
-        }).to_struct_array()
+@dataclass(frozen=True)
+class _Fit:
+    """The descent after some steps. `table` has a row per target, with its own `steps`.
+
+    A target's `pull` is its next step at length 1. `moved` and `curvature` are the squared
+    distances that the last step moved the rates and the targets' tokens.
+    """
+
+    table: DataFrame
+    domain_steps: list[np.ndarray]
+    domain_pulls: np.ndarray
+    n_rows: int
+    loss: float
+    moved: float
+    curvature: float
+
+    def for_join(self, steps: DataFrame) -> DataFrame:
+        """A table of the targets' steps, to be broadcast if their number allows."""
+        is_small = self.n_rows * len(self.domain_steps) <= BROADCAST_ROWS
+        return F.broadcast(steps) if is_small else steps
+
 
-    fields = "n_tokens long, posterior array<double>, source_no int, draw double"
-    return F.arrow_udf(classify, fields)(text, source_no, draw)
+def _classify(texts: pa.Array, draws: pa.Array, classifier: SubwordClassifier) -> pa.Array:
+    parts = list(text_slices(texts))
+    posteriors = np.concatenate([classifier.posteriors(some)[0] for some in parts])
+    bounds = posteriors.shape[1] * np.arange(len(texts) + 1)
+    return pa.record_batch({
+        "n_tokens": np.concatenate([np.diff(spaced_words(some)[1]) for some in parts]),
+        "posterior": pa.ListArray.from_arrays(bounds, posteriors.ravel()),
+        "draw": draws,
+    }).to_struct_array()
 
 
-def _shares(names: list[tuple], targets: Targets) -> np.ndarray:
-    """Each target's share of the mix; NaN where it is free."""
-    weights = {"domain": targets.domains or {}, "source": targets.sources or {}}
-    for some in filter(None, weights.values()):
-        if min(some.values()) < 0 or not 0 < sum(some.values()) < np.inf:
+def _member(text: Column, draw: Column, classifier: SubwordClassifier) -> Column:
+    def classify(texts: pa.Array, draws: pa.Array) -> pa.Array:
+        return _classify(texts, draws, classifier)
+
+    return F.arrow_udf(classify, "n_tokens long, posterior array<double>, draw double")(text, draw)
+
+
+def _shares(
+    spark: SparkSession, domains: Sequence[str], targets: Targets
+) -> tuple[DataFrame, bool]:
+    """Each target's kind, name, no and share (NaN if free), and whether sources have weights."""
+
+    def checked(least: float, total: float) -> float:
+        if least < 0 or not 0 < total < np.inf:
             raise ValueError("weights must not be negative, and must have a positive, finite sum")
-    return np.array([
-        weights[kind].get(name, 0) / sum(weights[kind].values()) if weights[kind] else np.nan
-        for kind, name in names
-    ])
+        return total
+
+    def table(schema: str, *columns: Sequence) -> DataFrame:
+        names = [field.split()[0] for field in schema.split(",")]
+        return spark.createDataFrame(pa.table(list(map(list, columns)), names), schema).coalesce(1)
+
+    weights, sources = targets.domains or {}, targets.sources
+    total = checked(min(weights.values()), sum(weights.values())) if weights else np.nan
+    shares = [weights.get(name, 0) / total for name in domains]
+    by_domain = table("name string, no long, share double", domains, range(len(domains)), shares)
+
+    schema = "name string, weight double"
+    if not isinstance(sources, DataFrame):
+        sources = table(schema, sources or {}, (sources or {}).values())
+    sources = sources.selectExpr("CAST(name AS string)", "CAST(weight AS double)")
+    sources = sources.union(table(schema, [None], [None]))
+    first = F.lit(len(domains))
+    no = F.when(F.isnull("name"), first).otherwise(first + 1 + F.monotonically_increasing_id())
+    sources, measured = store(
+        sources.groupBy("name").agg(F.sum("weight").alias("weight")).withColumn("no", no),
+        least=F.min("weight"),
+        total=F.sum("weight"),
+    )
+    has_sources = measured["total"] is not None
+    total = checked(measured["least"], measured["total"]) if has_sources else np.nan
+    by_source = sources.select("name", "no", F.coalesce("weight", F.lit(0)) / total)
+    by_domain = by_domain.withColumn("kind", F.lit("domain"))
+    return by_domain.union(by_source.withColumn("kind", F.lit("source"))), has_sources
 
 
 def _solve(
-    members: DataFrame, problem: _Problem, shares: np.ndarray, targets: Targets
-) -> tuple[list[np.ndarray], np.ndarray]:
+    members: DataFrame, n_tokens: int, problem: _Problem, shares: DataFrame, targets: Targets
+) -> _Fit:
     """The steps of the descent, and the targets' tokens before, wanted and expected.
 
     The loss is the sum of squared misses, each over its target's tokens in the corpus. Its
@@ -208,41 +288,60 @@ def _solve(
     rule of Barzilai and Borwein.
     """
 
-    def present(batches: Batches) -> Iterator[np.ndarray]:
-        return (problem.totals(batch["member"], 1.0) for batch in batches)
-
-    def after(trial: list[np.ndarray]) -> tuple[np.ndarray, float]:
-        """The expected tokens, and the squared distance that the last step moved the rates."""
-
-        def measure(batches: Batches) -> Iterator[np.ndarray]:
-            for rows in (batch["member"] for batch in batches):
-                old, new = problem.rates(rows, trial)
-                moved = rows.field("n_tokens").to_numpy() @ (new - old) ** 2
-                yield np.append(problem.totals(rows, new), moved)
-
-        sums = sum_over(members, problem.n_targets + 1, measure)
-        return sums[:-1], sums[-1]
-
-    before = sum_over(members, problem.n_targets, present)
-    n_tokens = max(before[problem.n_domains :].sum(), 1)
-    budget = n_tokens if targets.tokens is None else targets.tokens
-    wanted = np.nan_to_num(shares) * budget
-    scale = np.divide(1, before, out=np.zeros_like(before), where=~np.isnan(shares) & (before > 0))
-    steps = [(np.arange(problem.n_targets) >= problem.n_domains) * budget / n_tokens]
-    expected, length = before * min(budget / n_tokens, targets.max_rate), 0.5
-    losses = [scale @ (wanted - expected) ** 2]
+    def with_totals(table: DataFrame, rows: DataFrame, steps: list[np.ndarray]) -> DataFrame:
+        def measure(batches: Batches) -> Batches:
+            return (problem.totals(batch, steps) for batch in batches)
+
+        parts = rows.drop("doc_id").mapInArrow(measure, "no long, reached double, moved double")
+        sums = parts.groupBy("no").agg(*(F.sum(name).alias(name) for name in ("reached", "moved")))
+        return table.join(sums, "no", "left").fillna(0.0, ["reached", "moved"])
+
+    def scaled(value: Column) -> Column:
+        counts = ~F.isnan("wanted") & (F.col("before") > 0)
+        return F.when(counts, value / F.col("before")).otherwise(0.0)
+
+    def settled(table: DataFrame, steps: list[np.ndarray]) -> _Fit:
+        miss = F.col("wanted") - F.col("reached")
+        pulls = {
+            f"pull_{no}": F.max(F.when(F.col("no") == no, F.col("pull")))
+            for no in range(problem.n_domains)
+        }
+        table, measured = store(
+            table.withColumn("pull", scaled(miss)),
+            loss=F.sum(scaled(miss**2)),
+            moved=F.sum("moved"),
+            curvature=F.sum(scaled((F.col("reached") - F.col("expected")) ** 2)),
+            **pulls,
+        )
+        domain_pulls = np.array([measured.pop(name) for name in pulls])
+        table = table.drop("expected", "moved").withColumnRenamed("reached", "expected")
+        return _Fit(table, steps, domain_pulls, **measured)
+
+    def after_step(fit: _Fit, length: float) -> _Fit:
+        steps = [*fit.domain_steps, length * fit.domain_pulls]
+        table = fit.table.withColumn("steps", F.array_append("steps", length * F.col("pull")))
+        rows = members.join(fit.for_join(table.select("no", "steps")), "no", "left")
+        return settled(with_totals(table, rows, steps), steps)
+
+    budget = float(n_tokens if targets.tokens is None else targets.tokens)
+    even = F.col("before") * min(budget / n_tokens, targets.max_rate)
+    start = with_totals(shares, members, []).withColumnRenamed("reached", "before").withColumns({
+        "wanted": F.col("share") * budget,
+        "steps": F.array(F.when(F.col("kind") == "source", budget / n_tokens).otherwise(0.0)),
+        "expected": even,
+        "reached": even,
+    })
+    fit, length = settled(start.drop("share"), [np.zeros(problem.n_domains)]), 0.5
+    losses = [fit.loss]
     for _ in range(_MAX_STEPS):
-        if losses[-1] * n_tokens <= (targets.tolerance * budget) ** 2:
+        if fit.loss * n_tokens <= (targets.tolerance * budget) ** 2:
             break
-        step = length * scale * (wanted - expected)
-        reached, moved = after([*steps, step])
-        loss = scale @ (wanted - reached) ** 2
-        if length > 0.5 and loss >= max(losses[-_STEP_MEMORY:]):
+        trial = after_step(fit, length)
+        if length > 0.5 and trial.loss >= max(losses[-_STEP_MEMORY:]):
             length = max(length / 4, 0.5)
             continue
-        curvature = scale @ (reached - expected) ** 2
-        steps, expected, losses = [*steps, step], reached, [*losses, loss]
-        if moved * n_tokens <= (targets.tolerance * budget * length / 10) ** 2:
+        fit, losses = trial, [*losses, trial.loss]
+        if fit.moved * n_tokens <= (targets.tolerance * budget * length / 10) ** 2:
             break
-        length = moved / max(curvature, 1e-6 * moved)
-    return steps, np.array([before, shares * budget, expected])
+        length = fit.moved / max(fit.curvature, 1e-6 * fit.moved)
+    return fit

@@ -3,6 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from orgatlas.llm import mixing
 from orgatlas.llm.mixing import Targets, fit_mixture, tempered_weights
 from orgatlas.llm.subword_classifier import SubwordTraining, train_classifier
 from tests.llm.corpus import SYLLABLES, odd_documents, prose, with_clashes
@@ -69,9 +70,30 @@ def test_odd_rows(spark, classifier):
     assert mixture.sample(documents).count() == sum(size > 0 for size in sizes)
 
 
-def test_rare_names_are_weighed_together(documents):
-    weights = tempered_weights(documents, "source", exponent=1, most_names=2)
-    assert weights == {"a": 1072, "b": 214, None: 214}
+def test_every_name_has_its_own_weight(spark):
+    names = spark.createDataFrame([("a",)] * 9 + [("b",)] + [(None,)] * 4, "source string")
+    assert dict(tempered_weights(names, "source").collect()) == {"a": 3, "b": 1, None: 2}
+    assert dict(tempered_weights(names, "source", 1).collect()) == {"a": 9, "b": 1, None: 4}
+
+
+@pytest.mark.parametrize("broadcast_rows", [1_000_000, 0])
+def test_thousands_of_sources_each_get_their_share(
+    scattered, classifier, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(mixing, "BROADCAST_ROWS", broadcast_rows, raising=False)
+    sizes = {f"site{no}": 4 if no < 500 else 1 for no in range(2500)} | {None: 9}
+    names = [name for name, size in sizes.items() for _ in range(size)]
+    rows = [(i, prose(i, 10 + i % 20), name) for i, name in enumerate(names)]
+    documents = scattered.createDataFrame(rows, SCHEMA).coalesce(3)
+    targets = Targets(sources=tempered_weights(documents, "source"), tokens=30 * 3003)
+    mixture = fit_mixture(documents, classifier, targets)
+    rates, tokens = mixture.rates.collect(), Counter()
+    for row in rates:
+        tokens[names[row.doc_id]] += row.rate * row.n_tokens
+    shares = np.array([tokens[name] / (30 * size**0.5) for name, size in sizes.items()])
+    assert (shares.min(), shares.max()) == pytest.approx((1, 1), rel=0.001)
+    drawn = Counter(row.doc_id for row in mixture.sample(documents).collect())
+    assert drawn == +Counter({row.doc_id: row.copies for row in rates})
 
 
 def test_an_empty_table_and_bad_weights(spark, classifier):
