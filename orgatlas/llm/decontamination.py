@@ -1,8 +1,11 @@
-"""Find benchmark items inside documents, with SimHash over windows of each item's size.
+"""Find benchmark items inside documents, by comparing them with windows of each item's size.
 
-Every window gets a weighted SimHash. Fingerprints are cut into blocks, and two within the radius
-must be close in at least one block (multi-index hashing; Norouzi et al., 2012), so looking the
-blocks up finds all of them. The weighted Jaccard similarity of the shingles then decides.
+The weighted Jaccard similarity of the shingles decides. A window can only reach it if it has one of
+the item's heaviest shingles (prefix filtering; Chaudhuri et al., 2006), so looking those up finds
+every leak. The distance of the two weighted SimHashes is reported with it.
+
+A search may be narrowed to a radius of that distance. Fingerprints are then cut into blocks, and
+two within the radius must be close in some block (multi-index hashing; Norouzi et al., 2012).
 
 The benchmark is the small side: it goes to the tasks in shards of bounded size, and no document is
 ever shuffled.
@@ -29,6 +32,7 @@ from orgatlas.llm.arrays import (
     row_numbers,
     run_bounds,
     scramble,
+    slices,
     true_runs,
 )
 from orgatlas.llm.tasks import attach, named, store, text_function
@@ -47,13 +51,14 @@ _WEIGHT_STEPS = 8
 class Matching:
     """What counts as a leak, and how large a shard of the benchmark may be.
 
-    A window leaks an item if their fingerprints differ in at most `radius` bits and their shingles
-    have `min_similarity`. A shingle weighs the less the more items have it, as a template's do. A
-    shard has about `shard_shingles` shingles; each shard takes one pass over the documents.
+    A window leaks an item if their shingles have `min_similarity`. A shingle weighs the less the
+    more items have it, as a template's do. A `radius` under 64 also asks that their fingerprints
+    differ in at most so many bits, which loses edited passages by chance. A shard has about
+    `shard_shingles` shingles; each shard takes one pass over the documents.
     """
 
     shingle_words: int = 3
-    radius: int = 14
+    radius: int = 64
     blocks: int = 5
     min_similarity: float = 0.6
     shard_shingles: int = 1_000_000
@@ -135,10 +140,20 @@ class ItemIndex:
         self._weights = np.append(weights[first], rare_weight).astype(np.int32)
         self._item_terms, self._item_counts = KeyIndex(_pair_keys(item, term)), counts
 
-        self._flips = matching.block_variants()
-        self._blocks = KeyIndex(np.concatenate([
-            self._block_keys(self._fingerprints, self._sizes, no) for no in range(matching.blocks)
-        ]))
+        if matching.radius < 64:
+            self._flips = matching.block_variants()
+            self._blocks = KeyIndex(np.concatenate([
+                self._block_keys(self._fingerprints, self._sizes, no)
+                for no in range(matching.blocks)
+            ]))
+        else:
+            # Left out are each item's lightest shingles, which together fall short of a leak.
+            order = np.lexsort((hashes, weights, item))
+            running = bounds_of((weights * counts)[order])
+            share = (running[1:] - running[bounds[item]]) / self._totals[item]
+            prefix = order[share >= matching.min_similarity]
+            self._prefix_items = item[prefix]
+            self._prefixes = KeyIndex(_pair_keys(self._sizes[item[prefix]], term[prefix]))
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each UTF-8 text, the list of its leaks."""
@@ -149,10 +164,15 @@ class ItemIndex:
         hits = [(*np.empty((3, 0), np.int64), np.empty(0))]
         for start, end, size in self._hopeful_windows(term < len(self._weights) - 1, bounds):
             fingerprints = self._window_fingerprints(hashes, term, start, end)
-            window, item, distance = self._close_items(fingerprints, size)
-            similarity = self._similarities(term, start[window], end[window], item)
-            is_leak = similarity >= self._matching.min_similarity
-            hits.append([some[is_leak] for some in (start[window], item, distance, similarity)])
+            if self._matching.radius < 64:
+                candidates = [self._close_items(fingerprints, size)]
+            else:
+                candidates = self._sharing_items(term, start, end, size)
+            for window, item in candidates:
+                distance = np.bitwise_count(fingerprints[window] ^ self._fingerprints[item])
+                similarity = self._similarities(term, start[window], end[window], item)
+                is_leak = similarity >= self._matching.min_similarity
+                hits.append([some[is_leak] for some in (start[window], item, distance, similarity)])
         return self._best_per_item(*map(np.concatenate, zip(*hits)), bounds)
 
     def _hopeful_windows(self, is_known: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
@@ -193,8 +213,18 @@ class ItemIndex:
                 window, item = probe // len(flips), place % len(self._fingerprints)
                 distance = np.bitwise_count(fingerprints[window] ^ self._fingerprints[item])
                 pairs.append(_pair_keys(window, item)[distance <= self._matching.radius])
-        window, item = np.divmod(np.unique(np.concatenate(pairs)).view(np.int64), 1 << 32)
-        return window, item, np.bitwise_count(fingerprints[window] ^ self._fingerprints[item])
+        return np.divmod(np.unique(np.concatenate(pairs)).view(np.int64), 1 << 32)
+
+    def _sharing_items(
+        self, term: np.ndarray, start: np.ndarray, end: np.ndarray, size: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each window and item of this size whose prefix it touches, some pairs at a time."""
+        windows, terms = row_numbers(end - start), term[ranges(start, end - start)]
+        for place, found in self._prefixes.matches(_pair_keys(np.array([size]), terms)):
+            pairs = np.unique(_pair_keys(windows[place], self._prefix_items[found]))
+            window, item = np.divmod(pairs.view(np.int64), 1 << 32)
+            for part in slices((end - start)[window], 32 * _WINDOWS_AT_ONCE):
+                yield window[part], item[part]
 
     def _similarities(
         self, term: np.ndarray, start: np.ndarray, end: np.ndarray, item: np.ndarray

@@ -31,7 +31,7 @@ def corpus() -> list[tuple]:
     return rows
 
 
-def brute_force(rows: list[tuple], matching: Matching) -> list[tuple]:
+def brute_force(rows: list[tuple], matching: Matching, benchmark=ITEMS) -> list[tuple]:
     """Fingerprint and compare every window of every document with every item."""
 
     def shingles(text):
@@ -39,7 +39,7 @@ def brute_force(rows: list[tuple], matching: Matching) -> list[tuple]:
         assert len(hashes) == max(len(re.findall(r"[^\W_]+", text or "")) - 2, 0)
         return hashes
 
-    items = [(i, shingles(text)) for i, text in dict.fromkeys(ITEMS) if shingles(text)]
+    items = [(i, shingles(text)) for i, text in dict.fromkeys(benchmark) if shingles(text)]
     spread = Counter(shingle for _, own in items for shingle in set(own))
 
     def bag(some):
@@ -79,6 +79,19 @@ def test_leaks_equal_brute_force(spark, matching):
     assert leaks == brute_force(corpus(), matching)
 
 
+def test_similarity_alone_decides_on_edited_passages(spark):
+    # Made up for the test: items of 15 to 40 words, copied with one to three words replaced.
+    edits = [(15, 8), (20, 11), (30, 11), (40, 11)] * 10
+    items = [(i, prose(700 + i, n_words, "de")) for i, (n_words, _) in enumerate(edits)]
+    rows = [(i, f"{prose(i, 3)} {edited(text, edits[i][1])} {prose(i, 2)}") for i, text in items]
+    expected = brute_force(rows, Matching(radius=64), items)
+    assert all(leaks for _, leaks in expected)
+    found = find_leaks(documents_of(spark, rows), benchmark_of(spark, items)).collect()
+    n_missed = sum(not leaks for _, leaks in found)
+    assert n_missed == 0
+    assert sorted((doc_id, set(map(tuple, leaks))) for doc_id, leaks in found) == expected
+
+
 def test_leaks_go_and_all_other_rows_stay_whole(spark):
     leaking = {0, 1, 2, 3, 4, 5, 6, 8, 9, 10, 11, 12, 17, 52, 60}
     rows = [row for row in corpus() if row[0] not in (13, 14)] + odd_documents()
