@@ -63,6 +63,18 @@ _ANNOUNCEMENT = rf"(?ai:{SENSITIVE_WORDS})s?(?![a-z])|://[^\s/:@]+:"
 _QUOTED = r"""(?<=["'`])[!#-&(-_a-~]{12,}(?=["'`])"""
 # The second branch steps over a rule of dashes, which would else be tried again from each of them.
 _BARE = r"[A-Za-z0-9+_-][A-Za-z0-9+/_.-]{10,}[A-Za-z0-9]={0,2}|[+_-][+/_.-]{11,}"
+# The end of a line that leaves its value to the next one, with that line's indentation.
+_CONTINUED = r"[:=][ \t\r|>\\(\"'`-]*\n\s*"
+# The body of a key that is not public, up to the next marker or the end of the text.
+_KEY_BLOCK = (
+    r"(?s)-{4} ?BEGIN (?![\w ]{0,40}PUBLIC)[\w ]{0,40}(?ai:key)[\w ]{0,10}-{4}"
+    r"(?P<body>.*?)(?=-{4} ?(?:BEGIN|(?P<closed>END)) |\Z)"
+)
+# The first two branches step over escaped line breaks and over headers.
+_KEY_PIECE = (
+    r"\\[nr]|(?:Proc-Type|DEK-Info|Version|Comment|Charset): [^\n\\]*"
+    r"""|(?P<piece>[A-Za-z0-9+/]{2,}={0,2})(?P<ends_line>(?= *(?:["'`\\\r\n-]|\Z)))?"""
+)
 # Every text with a finding matches this; the others never reach Python's expressions.
 _WORTH_A_LOOK = rf"(?i:{SENSITIVE_WORDS})|://|AKIA|[0-9a-f]{{16}}"
 
@@ -83,8 +95,9 @@ _SPANS = pa.list_(pa.struct(zip(Span._fields, (pa.string(), pa.int64(), pa.int64
 class Novelty:
     """When a string counts as novel.
 
-    It must start within `reach` characters after a sensitive word on the same line, cost at least
-    `min_bytes` given `context` characters on either side, and have `min_novelty`.
+    It must start within `reach` characters after a sensitive word on the same line, or on the next
+    if that line ends in ':' or '='. It must cost at least `min_bytes` given `context` characters on
+    either side, and have `min_novelty`. All lines of a key block count if one of them is novel.
     """
 
     reach: int = 32
@@ -133,6 +146,11 @@ def find_secrets(text: str, novelty: Novelty = Novelty()) -> list[Span]:
         if len(match[match.lastindex]) >= least
     ]
     covered = _merged(spans)
+    for block in re.finditer(_KEY_BLOCK, text):
+        lines = [measured("novel", *place) for place in _key_lines(block)]
+        if any(line.incompressible for line in lines):
+            spans += [line for line in lines if not _covers(covered, line.start, line.end)]
+    covered = _merged(spans)
     others = (place for place in _candidates(text, novelty.reach) if not _covers(covered, *place))
     spans += [span for place in others if (span := measured("novel", *place)).incompressible]
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
@@ -160,6 +178,9 @@ def _suspicious(texts: pa.Array) -> Iterator[str | None]:
 def _candidates(text: str, reach: int) -> list[tuple[int, int]]:
     """The strings in sensitive places. In prose, a plain word is not one, however long it is."""
     announced = [match.end() for match in re.finditer(_ANNOUNCEMENT, text)]
+    continued = re.compile(rf".{{0,{reach}}}?{_CONTINUED}")
+    announced += [match.end() for end in announced if (match := continued.match(text, end))]
+    announced.sort()
 
     def in_sensitive_places(pattern: str) -> Iterator[re.Match]:
         for match in re.finditer(pattern, text) if announced else ():
@@ -176,6 +197,20 @@ def _candidates(text: str, reach: int) -> list[tuple[int, int]]:
     ]
 
 
+def _key_lines(block: re.Match) -> list[tuple[int, int]]:
+    """The base64 lines of a key, the short last one too. Without an END, other text ends them."""
+    lines = []
+    for match in re.compile(_KEY_PIECE).finditer(block.string, *block.span("body")):
+        if not (piece := match["piece"]):
+            continue
+        may_be_last = match["ends_line"] is not None or not re.fullmatch("[A-Z]?[a-z]+", piece)
+        if len(piece) >= 16 or (lines and may_be_last):
+            lines.append(match.span())
+        elif not block["closed"]:
+            break
+    return lines
+
+
 def _covers(stretches: Sequence[Sequence[int]], start: int, end: int) -> bool:
     """Whether one of some ordered, disjoint stretches holds the whole span."""
     before = bisect_right(stretches, start, key=lambda stretch: stretch[0])

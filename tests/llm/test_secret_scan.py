@@ -60,6 +60,9 @@ def test_fixed_patterns(text):
         "connect('postgres://admin:{}@db.example/x')",
         "signingKey := `{}`",
         "the passphrase is {0}. I repeat: {0}",
+        "password:\n  {}",
+        "signing_key =\r\n" + " " * 40 + "'{}'",
+        "secret: |\n  {}",
     ],
 )
 def test_random_strings_in_sensitive_places_are_novel(place):
@@ -84,6 +87,22 @@ def test_explained_or_harmless_strings_are_not(text):
     assert novel_in(text) == []
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r\n    ", "\\n", " ", '\\n" +\n"'])
+@pytest.mark.parametrize("ending", ["-----END RSA PRIVATE KEY-----", "and so on"])
+def test_every_line_of_a_key_block_is_found(line_break, ending):
+    # Random characters made up for the test, not a key.
+    lines = [random_string(seed, 64) for seed in range(25)] + ["a+/b9Q=="]
+    block = line_break.join(["-----BEGIN RSA PRIVATE KEY-----", *lines, ending])
+    found = novel_in(f"{block}\nbuild {random_string(99, 30)}")
+    assert set(lines) <= set(found) and random_string(99, 30) not in found
+
+
+def test_public_keys_and_placeholders_in_key_blocks_stay():
+    block = "-----BEGIN {0} KEY-----\n{1}\n-----END {0} KEY-----"
+    assert novel_in(block.format("PUBLIC", random_string(1, 64))) == []
+    assert novel_in(block.format("PRIVATE", "x" * 64)) == []
+
+
 def test_a_placeholder_that_fits_a_pattern_stays_but_is_told_apart():
     found = find_secrets(f"password = changeme_password\napi_key = {random_string(5, 24)}")
     assert [span.incompressible for span in found if span.kind == "assign"] == [False, True]
