@@ -6,8 +6,9 @@ saturated, with every entry above the threshold, doubles its capacity. One that
 at the largest capacity lies in a dense region, whose links would be quadratic to list: there all
 links that are met still connect, and they are counted exactly (`dense_regions.py`).
 
-Once a step finds hardly any new link, some probes are compared with all vectors; if too many of
-their links are missing, the descent goes on from fresh projections.
+Probes are compared with all vectors, block after block, until enough of them have links or every
+vector was one. If too many of their links are missing once a step finds hardly any new link, the
+descent goes on from fresh projections.
 """
 
 import math
@@ -36,13 +37,18 @@ _EDGES = "node long, neighbour long, cosine double"
 # The most vectors that are compared at once.
 _BLOCK = 256
 
+# A search at the target recall is expected to fail so many of the linked probes. A worse one then
+# fails none with a chance under 5% (the rule of three).
+_EXPECTED_MISSES = 3
+
 
 @dataclass(frozen=True)
 class Descent:
     """How hard to search.
 
     Lists have room for `neighbours` at first and for `max_neighbours` at most. A seeding uses
-    `projections` random orders. The search ends when `probes` vectors reach `target_recall`.
+    `projections` random orders. The search ends when the audited vectors, which are drawn about
+    `probes` at a time, reach `target_recall`. A target of 1 audits all vectors.
     """
 
     neighbours: int = 8
@@ -60,11 +66,12 @@ class NearDuplicates(NamedTuple):
     `members` has vec_id, n_links, component_id, kept, and the `representative` of equal vectors.
     `links` has the links between representatives once each: a, b, cosine. Between two that have
     `max_neighbours` or more, a link may be counted in `members` without being listed here.
+    `audited_recall` is None if all representatives were compared and there is no link to find.
     """
 
     members: DataFrame
     links: DataFrame
-    audited_recall: float
+    audited_recall: float | None
 
 
 def near_duplicate_vectors(
@@ -124,7 +131,7 @@ def _with_representatives(rows: DataFrame) -> DataFrame:
 
 def _descend(
     nodes: DataFrame, threshold: float, descent: Descent
-) -> tuple[DataFrame, DataFrame, float]:
+) -> tuple[DataFrame, DataFrame, float | None]:
     """The neighbour lists once the audit is satisfied, their `_summaries` and their recall."""
     true_degrees = _probe_degrees(nodes, threshold, descent)
     graph, overflows, n_links, needs_seeds = None, [], 0, True
@@ -146,7 +153,7 @@ def _descend(
             links = graph.where(F.col("cosine") >= threshold)
             summaries = _summaries(nodes, links, overflows, threshold, descent)
             recall = _recall(summaries, true_degrees)
-            if recall >= descent.target_recall:
+            if recall is None or recall >= descent.target_recall:
                 return graph, summaries, recall
     warnings.warn(f"recall is {recall:.3f} after {descent.max_steps} steps", stacklevel=3)
     return graph, summaries, recall
@@ -281,10 +288,20 @@ def _best_lists(edges: DataFrame, threshold: float, descent: Descent) -> DataFra
 
 
 def _probe_degrees(nodes: DataFrame, threshold: float, descent: Descent) -> dict[int, int]:
-    """The true `n_others` of the probes that have any, by brute force in blocks."""
-    lot = F.pmod(F.xxhash64(F.lit(descent.seed), "node"), nodes.count() + 1)
-    hopeful = nodes.where(lot < 2 * descent.probes)
-    drawn = hopeful.orderBy(lot, "node").limit(descent.probes).toArrow()
+    """The true `n_others` of enough linked probes to judge the target recall, or of all."""
+    n_nodes, degrees = nodes.count(), {}
+    lot = F.pmod(F.xxhash64(F.lit(descent.seed), "node"), n_nodes)
+    for first in range(0, n_nodes, descent.probes):
+        drawn = nodes.where(lot.between(first, first + descent.probes - 1)).toArrow()
+        if len(drawn):
+            degrees |= _true_degrees(nodes, drawn, threshold)
+        if len(degrees) * (1 - descent.target_recall) >= _EXPECTED_MISSES:
+            break
+    return degrees
+
+
+def _true_degrees(nodes: DataFrame, drawn: pa.Table, threshold: float) -> dict[int, int]:
+    """The `n_others` of the drawn nodes that have any, by brute force in blocks."""
     drawn = drawn.sort_by("part").append_column("no", pa.array(np.arange(len(drawn))))
     probes = {g["part"][0]: g for groups in _groups(drawn.to_batches(), ["part"]) for g in groups}
     ids = drawn["node"].to_pylist()
@@ -303,10 +320,10 @@ def _probe_degrees(nodes: DataFrame, threshold: float, descent: Descent) -> dict
     return {node: int(degree) for node, degree in zip(ids, degrees) if degree}
 
 
-def _recall(summaries: DataFrame, true_degrees: dict[int, int]) -> float:
+def _recall(summaries: DataFrame, true_degrees: dict[int, int]) -> float | None:
     """The share of the probes' links that were found, or the mean share per probe if lower."""
     if not true_degrees:
-        return 1.0
+        return None
     probes = summaries.where(f"node IN ({', '.join(map(str, true_degrees))})")
     degrees = dict(probes.select("node", "n_others").collect())
     wanted = np.array(list(true_degrees.values()))

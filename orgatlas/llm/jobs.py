@@ -38,7 +38,7 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's number of links, at cosine 0.93 within its label, and its group."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     found = embedding_dedup.near_duplicate_vectors(vectors, label_col="label")
-    return found.members.withColumn("audited_recall", F.lit(found.audited_recall))
+    return found.members.withColumn("audited_recall", F.lit(found.audited_recall).cast("double"))
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from orgatlas.llm import dense_regions
+from orgatlas.llm import dense_regions, embedding_dedup
 from orgatlas.llm.embedding_dedup import Descent, near_duplicate_vectors
 from tests.llm.corpus import with_clashes
 from tests.llm.test_simhash_dedup import components
@@ -96,6 +96,20 @@ def test_a_search_that_is_cut_short_says_so(spark):
     assert hasty.audited_recall < 0.9 <= patient.audited_recall
 
 
+def test_the_audit_goes_on_until_it_meets_rare_links(spark):
+    rng = np.random.default_rng(4)
+    lone = rng.normal(size=(300, 32))
+    vectors = np.concatenate([lone, lone[:3] + rng.normal(0, 0.05, (3, 32))])
+    rows = [(no, 1, 0, vector) for no, vector in enumerate(vectors.tolist())]
+    nodes = spark.createDataFrame(rows, "node long, copies long, part long, vector array<double>")
+    audited = embedding_dedup._probe_degrees(nodes, 0.93, Descent(probes=80))
+    assert audited == dict.fromkeys([0, 1, 2, 300, 301, 302], 1)
+
+
+def test_no_recall_is_reported_without_a_link_to_find(spark):
+    assert search(spark, numbered(np.eye(3))).audited_recall is None
+
+
 def test_copies_labels_and_unusable_vectors(scattered):
     rows = [(i, [1.0, 0.0], 1) for i in range(100, 400)]
     rows += [(1, [1.0, 0.3], 1), (1, [1.0, 0.3], 1), (2, [1e200, 0.7e200], 1), (3, [1.0, 0.0], 2)]
