@@ -118,33 +118,36 @@ def secret_spans(text: Column, novelty: Novelty = Novelty()) -> Column:
 
 
 def redact_secrets(text: Column, mask: str = "[SECRET]", novelty: Novelty = Novelty()) -> Column:
-    """The text with one `mask` for each stretch of findings. Null stays null."""
+    """The text with one `mask` for each stretch of secret values. Null stays null."""
 
     def redact(texts: pa.Array) -> pa.Array:
         masked = [
-            one and _masked(one, find_secrets(one, novelty), mask) for one in _suspicious(texts)
+            one and _masked(one, find_secrets(one, novelty, values_only=True), mask)
+            for one in _suspicious(texts)
         ]
         return pa.array(masked, pa.string())
 
     return F.coalesce(text_function(redact, "string")(text), text)
 
 
-def find_secrets(text: str, novelty: Novelty = Novelty()) -> list[Span]:
+def find_secrets(text: str, novelty: Novelty = Novelty(), values_only: bool = False) -> list[Span]:
     """All findings, ordered by start and then as in `KINDS`.
 
-    Each fixed pattern gives its leftmost matches that do not overlap, whatever their novelty; an
-    `assign` finding is the assigned value. A `novel` finding is added unless these cover it.
+    Each fixed pattern gives its leftmost matches that do not overlap, whatever their novelty. An
+    `assign` finding starts at its keyword, or with `values_only` at the assigned value; novelty is
+    that of the value either way. A `novel` finding is added unless these values cover it.
     """
 
     def measured(kind: str, start: int, end: int) -> Span:
         return Span(kind, start, end, _is_novel(text, start, end, novelty))
 
-    spans = [
-        measured(kind, *match.span(match.lastindex))
+    matches = [
+        (kind, match)
         for kind, (pattern, least) in BASE_PATTERNS.items()
         for match in re.finditer(pattern, text)
         if len(match[match.lastindex]) >= least
     ]
+    spans = [measured(kind, *match.span(match.lastindex)) for kind, match in matches]
     covered = _merged(spans)
     for block in re.finditer(_KEY_BLOCK, text):
         lines = [measured("novel", *place) for place in _key_lines(block)]
@@ -153,6 +156,9 @@ def find_secrets(text: str, novelty: Novelty = Novelty()) -> list[Span]:
     covered = _merged(spans)
     others = (place for place in _candidates(text, novelty.reach) if not _covers(covered, *place))
     spans += [span for place in others if (span := measured("novel", *place)).incompressible]
+    if not values_only:
+        for number, (_, match) in enumerate(matches):
+            spans[number] = spans[number]._replace(start=match.start())
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 

@@ -30,7 +30,7 @@ def base_spans(text: str) -> list[tuple]:
         ("hex", "[0-9a-f]+", 0, 0, 16),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, flags, group, least in kinds
         for match in re.finditer(pattern, text, flags | re.A)
         if len(match[group]) >= least
@@ -103,6 +103,15 @@ def test_public_keys_and_placeholders_in_key_blocks_stay():
     assert novel_in(block.format("PRIVATE", "x" * 64)) == []
 
 
+def test_an_assignment_is_reported_from_its_keyword_but_only_its_value_is_masked(spark):
+    documents = documents_of(spark, [(1, '🙂 Token": "0123456789abcdef" secret = short')])
+    found, masked = documents.select(
+        secret_spans(F.col("text")), redact_secrets(F.col("text"))
+    ).first()
+    assert [span[:3] for span in found] == [("assign", 2, 27), ("hex", 11, 27)]
+    assert masked == '🙂 Token": "[SECRET]" secret = short'
+
+
 def test_a_placeholder_that_fits_a_pattern_stays_but_is_told_apart():
     found = find_secrets(f"password = changeme_password\napi_key = {random_string(5, 24)}")
     assert [span.incompressible for span in found if span.kind == "assign"] == [False, True]
