@@ -3,9 +3,16 @@
 Sets share a bucket if they agree on all minimum hashes of a band. What many sets have in common
 crowds some buckets, so each is divided by its sets' rarest tokens. That loses no pair, since two
 similar sets must share a token among their rarest few (Chaudhuri et al., ICDE 2006).
+
+The unlike sets that still meet grow with the square of the input, so they are never shuffled as
+pairs. Each set brings a bitmap of its tokens to its buckets, and a pair leaves the task only if
+the bitmaps allow it to be similar, which loses no pair either (Sandes et al., Inf. Syst. 2020).
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgatlas.functions.numbers import ceil_div
-from orgatlas.operators.joins import probably_among, with_group_totals
-from orgatlas.parallel import concurrently
-from orgatlas.scratch import checkpoint
+from orgatlas.parallel import shuffle_partitions
+from orgatlas.scratch import stage
 
 BANDS = 64
 # The chance of missing a pair that only just reaches the threshold. It falls quickly above that.
@@ -24,7 +30,36 @@ MISS_RATE = 0.025
 # Members per tile when two groups are paired up; a tile pair yields a million rows at most.
 TILE_SIZE = 1_000
 
+# So many tokens are ordered by frequency. The others come before them, ordered by value: any one
+# order finds the same pairs.
+RANKED_TOKENS = 200_000
+# The buckets of a token that more sets have than this are dealt out over several routes.
+SETS_PER_ROUTE = 250_000
+
+_KEYS_PER_TASK = 2_000_000
+_KEYS_PER_SLICE = 20_000
 _MAX_HASHES_PER_BAND = 32
+_BITMAP_WORDS = [f"bits_{number}" for number in range(3)]
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
+_Batches = Iterator[pa.RecordBatch]
+
+
+class _Frequencies(NamedTuple):
+    """The most common tokens, ascending, and the number of sets that have each."""
+
+    tokens: np.ndarray
+    counts: np.ndarray
+
+    def of(self, tokens: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.tokens, tokens), len(self.tokens) - 1)
+        return np.where(self.tokens[at] == tokens, self.counts[at], 0)
+
+    def encode(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct tokens, rarest first, and each token's place among them."""
+        distinct, places = np.unique(tokens, return_inverse=True)
+        order = np.argsort(self.of(distinct), kind="stable")
+        return distinct[order], np.argsort(order)[places]
 
 
 def similar_sets(sets: DataFrame, threshold: float, bands: int = BANDS) -> DataFrame:
@@ -35,7 +70,7 @@ def similar_sets(sets: DataFrame, threshold: float, bands: int = BANDS) -> DataF
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    sets, limit = checkpoint(sets.where("size(tokens) > 0")), Fraction(str(threshold))
+    sets, limit = stage(sets.where("size(tokens) > 0")), Fraction(str(threshold))
     pairs = (
         meetings(sets, limit, bands)
         .distinct()
@@ -50,57 +85,186 @@ def similar_sets(sets: DataFrame, threshold: float, bands: int = BANDS) -> DataF
 
 
 def meetings(sets: DataFrame, limit: Fraction, bands: int = BANDS) -> DataFrame:
-    """The candidates `id_a`, `id_b`, once for every bucket that they share."""
-    keyed = sets.select("id", _band_keys(F.col("tokens"), float(limit), bands).alias("keys"))
-    buckets, rarest = concurrently(
-        sets.sparkSession,
-        lambda: _shared(checkpoint(keyed).selectExpr("explode(keys) AS id", "id AS member")),
-        lambda: checkpoint(_rarest_tokens(sets, limit)),
+    """The candidates `id_a`, `id_b`, at least once: they share a bucket and have like bitmaps."""
+    frequencies = _frequencies(sets)
+    divisions = _rarest_tokens(sets, limit, frequencies).groupBy(F.col("member").alias("id")).agg(
+        F.collect_list(F.shiftright(F.hash("token"), 16).cast("smallint")).alias("divisions")
+    )
+    id_type = sets.schema["id"].dataType.simpleString()
+    bitmap = ", ".join(f"{word} bigint" for word in _BITMAP_WORDS)
+    routed = sets.select("id", "tokens").join(divisions.hint("shuffle_hash"), "id").mapInArrow(
+        partial(_route, frequencies=frequencies, multipliers=_multipliers(float(limit), bands)),
+        f"id {id_type}, size int, divisions array<smallint>, {bitmap}, route int, keys array<int>",
     )
-    divided = buckets.join(rarest, "member").selectExpr("xxhash64(id, token) AS id", "member")
-    members = _shared(checkpoint(divided))
-    links = members.selectExpr("id AS id_a", "id AS id_b").distinct()
-    return pair_members(links, members).toDF("id_a", "id_b")
+    n_tasks = max(shuffle_partitions(sets.sparkSession), sets.count() * bands // _KEYS_PER_TASK)
+    pairs = routed.repartition(n_tasks, "route").mapInArrow(
+        partial(_meet, limit=limit), f"a {id_type}, b {id_type}"
+    )
+    return pairs.where("a != b").selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b")
 
 
 def _times(size: Column, factor: Fraction) -> Column:
     return ceil_div(size * factor.numerator, factor.denominator)
 
 
-def _band_keys(tokens: Column, threshold: float, bands: int) -> Column:
-    """A key for each band, made of as many minimum hashes as the miss rate allows."""
+def _multipliers(threshold: float, bands: int) -> np.ndarray:
+    """For each band, as many hash functions as the miss rate allows."""
     widths = range(1, _MAX_HASHES_PER_BAND + 1)
     width = max((n for n in widths if (1 - threshold**n) ** bands <= MISS_RATE), default=1)
-    multipliers = np.random.default_rng(0).integers(2**64, size=(bands, width), dtype=np.uint64) | 1
+    return np.random.default_rng(0).integers(2**64, size=(bands, width), dtype=np.uint64) | 1
+
+
+def _frequencies(sets: DataFrame) -> _Frequencies:
+    counted = sets.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    common = counted.orderBy(F.desc("count"), "token").limit(RANKED_TOKENS).toArrow()
+    return _Frequencies(*(column.to_numpy() for column in common.sort_by("token").columns))
+
+
+def _rarest_tokens(sets: DataFrame, limit: Fraction, frequencies: _Frequencies) -> DataFrame:
+    """Each `member` with so many of its rarest `token`s that any similar set has one of its own."""
 
     @F.arrow_udf("array<bigint>")
-    def keys_of(lists: pa.Array) -> pa.Array:
-        values, offsets = lists.flatten().to_numpy().view(np.uint64), lists.offsets.to_numpy()
-        starts, keys = offsets[:-1] - offsets[0], np.zeros((bands, len(lists)), np.uint64)
-        for key, band in zip(keys, multipliers):
-            for multiplier in band:
-                key += np.minimum.reduceat(values * multiplier, starts)
-        return pa.ListArray.from_arrays(bands * np.arange(len(offsets)), keys.T.ravel().view("i8"))
+    def rarest_first(lists: pa.Array) -> pa.Array:
+        tokens, offsets = _unpacked(lists)
+        vocabulary, codes = frequencies.encode(tokens)
+        in_order = np.sort(_owners(offsets) * len(vocabulary) + codes) % len(vocabulary)
+        return pa.ListArray.from_arrays(offsets, vocabulary[in_order])
 
-    return keys_of(tokens)
+    size = F.array_size("tokens").cast("bigint")
+    rarest = F.slice(rarest_first("tokens"), 1, (size - _times(size, limit) + 1).cast("int"))
+    return sets.select(F.col("id").alias("member"), F.explode_outer(rarest).alias("token"))
 
 
-def _shared(members: DataFrame) -> DataFrame:
-    """Each `member` of a bucket `id` that has others too, with `n_members`. Few buckets have."""
-    sizes = checkpoint(
-        members.groupBy("id").agg(F.count("*").alias("n_members")).where("n_members > 1")
-    )
-    return checkpoint(probably_among(members, sizes, "id").join(sizes.hint("merge"), "id"))
+def _route(batches: _Batches, frequencies: _Frequencies, multipliers: np.ndarray) -> _Batches:
+    """A row for each set and `route`, with the `keys` of the set's buckets on that route.
 
+    A bucket is routed by the rarest of the tokens that gave its minimum hashes. All its sets agree
+    on that token, and many buckets of one set do, so a set travels far fewer times than it has
+    bands.
+    """
+    for batch in filter(len, batches):
+        tokens, offsets = _unpacked(batch["tokens"])
+        vocabulary, codes = frequencies.encode(tokens)
+        n_routes = (frequencies.of(vocabulary) // SETS_PER_ROUTE + 1).astype(np.uint64)
+        vocabulary = vocabulary.view(np.uint64)
+        keys, rarest = _band_keys(vocabulary, codes, offsets, multipliers)
+        routes = _shortened(vocabulary[rarest] + _shortened(keys) % n_routes[rarest])
+        buckets = np.sort(routes << 32 | _shortened(keys), axis=1)
+        is_first = np.ones(buckets.shape, bool)
+        is_first[:, 1:] = buckets[:, 1:] >> 32 != buckets[:, :-1] >> 32
+        firsts, buckets = np.flatnonzero(is_first), buckets.ravel()
+        described = pa.record_batch({
+            "id": batch["id"],
+            "size": np.diff(offsets).astype(np.int32),
+            "divisions": batch["divisions"],
+            **dict(zip(_BITMAP_WORDS, _bitmaps(tokens, offsets[:-1]))),
+        }).take(firsts // len(multipliers))
+        route = pa.array((buckets[firsts] >> 32).astype(np.int32))
+        keys = pa.ListArray.from_arrays(np.r_[firsts, len(buckets)], buckets.astype(np.int32))
+        yield pa.record_batch(
+            [*described.columns, route, keys], [*described.schema.names, "route", "keys"]
+        )
 
-def _rarest_tokens(sets: DataFrame, limit: Fraction) -> DataFrame:
-    """Each `member` with so many of its rarest `token`s that any similar set has one of its own."""
-    tokens = sets.select(F.col("id").alias("member"), F.explode("tokens").alias("token"))
-    counted = with_group_totals(tokens, ["token"], ["member"], size="frequency")
-    ranked = F.sort_array(F.collect_list(F.struct("frequency", "token")))["token"]
-    n_needed = (F.count("*") - _times(F.count("*"), limit) + 1).cast("int")
-    rarest = counted.groupBy("member").agg(F.slice(ranked, 1, n_needed).alias("rarest"))
-    return rarest.select("member", F.explode("rarest").alias("token"))
+
+def _band_keys(
+    vocabulary: np.ndarray, codes: np.ndarray, offsets: np.ndarray, multipliers: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """By set and band: the sum of the minimum hashes, and the least code that gave one of them."""
+    sizes = np.diff(offsets)
+    groups = [np.flatnonzero(sizes == size) for size in np.unique(sizes)]
+    grids = [codes[offsets[group] + np.arange(sizes[group[0]])[:, None]] for group in groups]
+    keys = np.empty((len(multipliers), len(sizes)), np.uint64)
+    least_codes = np.empty(keys.shape, np.int64)
+    # A hash carries its token's code in its lowest bits, so a minimum tells which token gave it.
+    low_bits = np.uint64(2 ** len(vocabulary).bit_length() - 1)
+    labels = np.arange(len(vocabulary), dtype=np.uint64)[:, None]
+    for number, band in enumerate(multipliers):
+        hashes = vocabulary[:, None] * band & ~low_bits | labels
+        minima = np.concatenate([hashes.take(grid, axis=0).min(axis=0) for grid in grids])
+        chosen = (minima & low_bits).T.astype(np.int64, order="C")
+        keys[number] = (vocabulary.take(chosen) * band[:, None]).sum(axis=0)
+        least_codes[number] = chosen.min(axis=0)
+    in_order = np.argsort(np.concatenate(groups))
+    return keys.T[in_order], least_codes.T[in_order]
+
+
+def _bitmaps(tokens: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+    """Each token flips one bit, so two sets differ in at least as many tokens as bits."""
+    places = _shortened(tokens.view(np.uint64)) % (64 * len(_BITMAP_WORDS))
+    for word in range(len(_BITMAP_WORDS)):
+        bits = (places >> 6 == word).astype(np.uint64) << (places & 63)
+        yield np.bitwise_xor.reduceat(bits, starts).view(np.int64)
+
+
+def _meet(batches: _Batches, limit: Fraction) -> _Batches:
+    """Pair up the sets in each divided bucket of a task, if their bitmaps are alike enough."""
+    if not (batches := list(filter(len, batches))):
+        return
+    (rows,) = pa.Table.from_batches(batches).combine_chunks().to_batches()
+    words = [rows[word].to_numpy().view(np.uint64) for word in _BITMAP_WORDS]
+    folded = np.bitwise_xor.reduce(words)
+    # Similar sets differ in no more tokens than their two allowances; the margin covers rounding.
+    allowances = rows["size"].to_numpy() * float((1 - limit) / (1 + limit)) + 1e-3
+    for members, n_later in _divided_buckets(rows):
+        bits, allowed = folded[members], allowances[members]
+        at, step, found, n_found = np.flatnonzero(n_later), 1, [], 0
+        while len(at):
+            other = at + step
+            near = at[_count_bits(bits[at] ^ bits[other]) <= allowed[at] + allowed[other]]
+            found.append(members[near] * len(rows) + members[near + step])
+            at, step, n_found = at[n_later[at] > step], step + 1, n_found + len(near)
+            if n_found >= _KEYS_PER_TASK or not len(at):
+                a, b = np.divmod(np.concatenate(found), len(rows))
+                distances = sum(_count_bits(word[a] ^ word[b]) for word in words)
+                alike = distances <= allowances[a] + allowances[b]
+                pairs = np.unique((np.minimum(a, b) * len(rows) + np.maximum(a, b))[alike])
+                a, b = np.divmod(pairs, len(rows))
+                yield pa.record_batch({"a": rows["id"].take(a), "b": rows["id"].take(b)})
+                found, n_found = [], 0
+
+
+def _divided_buckets(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For some buckets at a time: row numbers by division, and how many follow each in its own."""
+    keys, offsets = _unpacked(rows["keys"])
+    members = _owners(offsets)
+    buckets = (rows["route"].to_numpy().astype(np.int64)[members] << 32) + keys
+    members, sizes = _shared(buckets, members)
+    divisions, offsets = _unpacked(rows["divisions"])
+    bounds = np.r_[0, np.cumsum(sizes)]
+    cuts = np.flatnonzero(np.diff(bounds[:-1] // _KEYS_PER_SLICE, prepend=-1))
+    for first, end in zip(cuts, [*cuts[1:], len(sizes)]):
+        some = members[bounds[first] : bounds[end]]
+        counts = offsets[some + 1] - offsets[some]
+        at = np.repeat(offsets[some + 1] - np.cumsum(counts), counts) + np.arange(counts.sum())
+        numbers = np.repeat(np.arange(end - first, dtype=np.int64), sizes[first:end])
+        some, parts = _shared((numbers << 16).repeat(counts) + divisions[at], some.repeat(counts))
+        yield some, np.repeat(np.cumsum(parts), parts) - np.arange(len(some)) - 1
+
+
+def _shared(buckets: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The members of the buckets that have several, bucket by bucket, and those buckets' sizes."""
+    order = np.argsort(buckets)
+    sizes = np.diff(np.r_[0, np.flatnonzero(np.diff(buckets[order])) + 1, len(buckets)])
+    return members[order[np.repeat(sizes > 1, sizes)]], sizes[sizes > 1]
+
+
+def _unpacked(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    offsets = lists.offsets.to_numpy()
+    return lists.flatten().to_numpy(), offsets - offsets[0]
+
+
+def _owners(offsets: np.ndarray) -> np.ndarray:
+    return np.repeat(np.arange(len(offsets) - 1, dtype=np.int64), np.diff(offsets))
+
+
+def _shortened(values: np.ndarray) -> np.ndarray:
+    return values * _MIXER >> 32
+
+
+def _count_bits(words: np.ndarray) -> np.ndarray:
+    words = words - (words >> 1 & 0x5555555555555555)
+    words = (words & 0x3333333333333333) + (words >> 2 & 0x3333333333333333)
+    return ((words + (words >> 4)) & 0x0F0F0F0F0F0F0F0F) * 0x0101010101010101 >> 56
 
 
 def pair_members(links: DataFrame, members: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from orgatlas.jobs.relations import approx_similar_names
 from orgatlas.operators import set_similarity
 from orgatlas.operators.edit_distance import near_matches
 from orgatlas.plans.names import similar_names
-from tests.support import assert_rows, largest_share, rows_of, run_sql
+from tests.support import assert_rows, largest_share, measured_work, rows_of, run_sql
 
 
 def mistyped(chance: random.Random, text: str, alphabet: str, edits: int) -> str:
@@ -79,6 +80,29 @@ def test_dividing_the_buckets_loses_no_pair(sets, monkeypatch):
     assert_rows(set_similarity.similar_sets(sets, 0.7), divided)
 
 
+def test_unranked_tokens_and_split_routes_lose_no_pair(sets, monkeypatch):
+    expected = rows_of(set_similarity.similar_sets(sets, 0.7))
+    for name in ("RANKED_TOKENS", "SETS_PER_ROUTE", "_KEYS_PER_SLICE"):
+        monkeypatch.setattr(set_similarity, name, 40)
+    assert_rows(set_similarity.similar_sets(sets, 0.7), expected)
+
+
+def test_unlike_sets_that_meet_are_not_shuffled_as_pairs(spark, tmp_path):
+    def half_alike(count: int):
+        """Sets that all have 12 tokens in common, and draw 12 more from 200."""
+        tokens = "transform(sequence(1, 24), n -> if(n > 12, -n, pmod(xxhash64(id, n), 200)))"
+        hashed = f"array_distinct(transform({tokens}, token -> xxhash64(token))) AS tokens"
+        return spark.range(count, numPartitions=2).selectExpr("id", hashed)
+
+    shuffled = []
+    for count in (1_000, 4_000):
+        with measured_work(spark, tmp_path / str(count)) as work:
+            set_similarity.similar_sets(half_alike(count), 0.7).collect()
+        shuffled.append(work["bytes_shuffled"])
+    assert shuffled[1] < 4.2 * shuffled[0]
+    assert set_similarity.meetings(half_alike(1_000), Fraction(7, 10)).count() < 1_000
+
+
 @pytest.mark.parametrize("data_set", ["sample", "awkward", "empty"])
 def test_similar_names(spark, folders, data_set):
     trigrams = {}
