@@ -6,8 +6,15 @@ of the splits.
 """
 
 import re
-from urllib.parse import urlsplit
-
+import uuid
+from collections import Counter
+from collections.abc import Iterator
+from functools import partial
+from pathlib import Path
+from urllib.parse import unquote, urlsplit
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -20,18 +27,31 @@ from orgatlas.sources.pieces import PIECE_BYTES, as_documents
 
 # `17.csv`, perhaps compressed, or the folder `file_id=17`.
 _FILE_ID = r"(?:\A|/)(?:file_id=(?=[^./]*\z)|(?=[^./]*\.csv))(-?[0-9]+)(?:\.csv(?:\.\w+)?)?\z"
-_LANDED_PART = r"(file_id=-?[0-9]+)/part-[^/]*\z"
+_LANDED_PART = r"(file_id=-?[0-9]+)[/.]part-[^/]*\z"
 
 
 def land_files(files: DataFrame, folder: str, dialect: Dialect = Dialect()) -> None:
-    """Write each row of `files` (file_id, content as text or bytes) to the folder `file_id=<id>`.
+    """Write each row of `files` (file_id, content as text or bytes) to a file named by its id.
 
     The writer appends a line end, so even empty content lands as a file that Spark can see. CRLF
     is the one that cannot repair a file that was cut off after a CR.
+
+    Spark's writer makes a folder `file_id=<id>` for every file. On a mounted file system that takes
+    three `chmod` processes a file, so there the tasks write `file_id=<id>.part-*` side by side.
     """
     contents = use_all_cores(files.selectExpr("file_id", "string(content)"))
-    line_end = "\r\n".encode(dialect.encoding).decode()
-    contents.write.mode("append").partitionBy("file_id").text(folder, lineSep=line_end)
+    line_end = "\r\n".encode(dialect.encoding)
+    system = FileSystem(files.sparkSession, folder)
+    location = urlsplit(system.uri(folder))
+    if location.scheme != "file":
+        contents.write.mode("append").partitionBy("file_id").text(folder, lineSep=line_end.decode())
+        return
+    system.make_folder(folder)
+    write = partial(
+        _write_files, folder=Path(unquote(location.path)), run=uuid.uuid4().hex, line_end=line_end
+    )
+    written = contents.selectExpr("file_id", "binary(content)").mapInArrow(write, "n_files long")
+    written.write.format("noop").mode("append").save()
 
 
 def read_files(
@@ -65,6 +85,21 @@ def feed_documents(
     )
 
 
+def _write_files(
+    batches: Iterator[pa.RecordBatch], folder: Path, run: str, line_end: bytes
+) -> Iterator[pa.RecordBatch]:
+    """Each file appears whole, under a name that a repeated task gives it again."""
+    task, seen = TaskContext.get(), Counter()
+    draft = folder / f".{run}-{task.taskAttemptId()}"
+    for batch in batches:
+        for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
+            seen[file_id] += 1
+            draft.write_bytes((content.as_py() or b"") + line_end)
+            part = f"part-{task.partitionId()}-{seen[file_id]}-{run[:12]}"
+            draft.replace(folder / f"file_id={file_id}.{part}.csv")
+        yield pa.record_batch({"n_files": [len(batch)]})
+
+
 def _lines(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, dialect: Dialect
 ) -> DataFrame:

@@ -49,6 +49,25 @@ def test_landed_files_give_the_same_records(spark, tmp_path, split_bytes, piece_
     assert_rows(screen_records(landed).drop("file"), rows_of(screen_records(files).drop("file")))
 
 
+def test_landing_makes_one_file_a_row_and_nothing_else(spark, tmp_path):
+    rows = [(1, b"a"), (1, b"b"), (2, None), (-3, b"\xff"), (None, b"c")]
+    files, folder = spark.createDataFrame(rows, "file_id long, content binary"), tmp_path / "a %20"
+    for _ in range(2):
+        land_files(files, str(folder))
+    assert all(path.is_file() for path in folder.iterdir())
+    expected = [(content or b"") + b"\r\n" for _, content in rows] * 2
+    assert sorted(path.read_bytes() for path in folder.iterdir()) == sorted(expected)
+    assert_rows(read_files(spark, str(folder)).select("file_id"), [row[:1] for row in rows] * 2)
+
+
+def test_files_land_on_a_file_system_that_only_spark_can_open(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.feed.link./in", tmp_path.as_uri())
+    files = spark.createDataFrame([(7, f"{HEADER}1;A;Ja")], "file_id long, content string")
+    land_files(files, folder := "viewfs://feed/in/landing")
+    records = screen_records(read_files(spark, folder))
+    assert_rows(records.select("file_id", "file", "name"), [(7, "file_id=7", "A")])
+
+
 @pytest.mark.parametrize("lines_per_piece", [1, 70])
 def test_files_cut_into_pieces_parse_like_whole_ones(spark, tmp_path, lines_per_piece):
     chance = random.Random(3)
