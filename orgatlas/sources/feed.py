@@ -21,7 +21,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from orgatlas.functions.csv_text import Dialect
 from orgatlas.parallel import use_all_cores
-from orgatlas.session import listing_defaults
+from orgatlas.session import listing_defaults, small_file_defaults
 from orgatlas.sources.files import FileSystem
 from orgatlas.sources.pieces import PIECE_BYTES, as_documents
 
@@ -58,7 +58,7 @@ def read_files(
     spark: SparkSession, path: str, dialect: Dialect = Dialect(), piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
     """One file, or all under a folder, as `feed_documents`. The path is literal, not a pattern."""
-    with listing_defaults(spark):
+    with listing_defaults(spark), small_file_defaults(spark):
         return feed_documents(_lines(spark, spark.read, path, dialect), dialect, piece_bytes)
 
 

@@ -124,6 +124,19 @@ def test_character_sets_are_decoded_without_substitutes(session, tmp_path, encod
     assert_rows(read_as(Dialect("UTF-8", "\t")), [(None, None, "undecodable")])
 
 
+def small_files(spark, count: int):
+    content = F.concat(F.lit(HEADER), "id", F.lit(";A;Ja")).alias("content")
+    return spark.range(count).select(F.col("id").alias("file_id"), content)
+
+
+def test_many_small_files_share_a_task(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    land_files(small_files(spark, 150 * cores), str(tmp_path))
+    documents = read_files(spark, str(tmp_path))
+    assert documents.rdd.getNumPartitions() <= 2 * cores
+    assert screen_records(documents).where("identifier = file_id").count() == 150 * cores
+
+
 def test_a_large_file_is_shared_by_many_tasks_and_shuffled_at_most_once(spark, tmp_path):
     chance, n_records, path = random.Random(4), 70_000, tmp_path / "participants[1].csv"
     with path.open("w") as file:
