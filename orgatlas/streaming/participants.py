@@ -11,6 +11,7 @@ from orgatlas.plans.history import CHANGE_ORDER, is_removal
 from orgatlas.plans.participants import FILE_ORDER, identified, screen_records
 from orgatlas.schemas import FLAG, UNMARKED
 from orgatlas.scratch import checkpoint
+from orgatlas.session import small_file_defaults
 from orgatlas.sources.feed import feed_documents
 from orgatlas.sources.store import Store, Update
 from orgatlas.streaming.base import StreamPipeline
@@ -38,6 +39,10 @@ class FeedIngest(StreamPipeline):
         super().__init__(store)
         self.dialect = dialect
 
+    def catch_up(self, stream: DataFrame) -> None:
+        with small_file_defaults(stream.sparkSession):
+            super().catch_up(stream)
+
     def apply(self, batch: DataFrame, update: Update) -> None:
         records = checkpoint(screen_records(feed_documents(batch, self.dialect), self.dialect))
         usable = records.where("problem IS NULL").withColumn("n_records", F.lit(1))

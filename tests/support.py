@@ -42,7 +42,7 @@ def largest_share(frame: DataFrame) -> float:
 
 @contextmanager
 def measured_work(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """After the block, the `rows_read` and `bytes_shuffled` of its tasks, from an event log."""
+    """After the block, its `tasks`, their `rows_read` and `bytes_shuffled`, from an event log."""
     jvm, context, work = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
     folder.mkdir(parents=True)
     settings = context.getConf()
@@ -61,6 +61,7 @@ def measured_work(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         log.stop()
     for line in (folder / "events").read_bytes().splitlines():
         if metrics := json.loads(line).get("Task Metrics"):
+            work["tasks"] += 1
             work["rows_read"] += metrics["Input Metrics"]["Records Read"]
             work["bytes_shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
 

@@ -16,6 +16,7 @@ from orgatlas.sources.feed import land_files, read_files, stream_lines
 from orgatlas.sources.pieces import PIECE_BYTES
 from orgatlas.sources.store import Store
 from orgatlas.streaming.participants import FeedIngest
+from orgatlas.streaming.replay import FeedInbox, replay
 from tests.awkward import awkward_tables
 from tests.support import assert_rows, largest_share, measured_work, rows_of
 from tests.test_documents import BOM, expected_records, short_documents
@@ -137,6 +138,14 @@ def test_many_small_files_share_a_task(spark, tmp_path):
     assert screen_records(documents).where("identifier = file_id").count() == 150 * cores
 
 
+def test_a_stream_of_small_files_takes_far_fewer_tasks_than_files(spark, tmp_path):
+    count = 200 * spark.sparkContext.defaultParallelism
+    with measured_work(spark, tmp_path / "log") as work:
+        table = replay(FeedIngest(Store(spark)), FeedInbox(small_files(spark, count), "file_id"))
+    assert work["tasks"] < count / 3
+    assert table.where("identifier = file_id AND n_records = 1").count() == count
+
+
 def test_a_large_file_is_shared_by_many_tasks_and_shuffled_at_most_once(spark, tmp_path):
     chance, n_records, path = random.Random(4), 70_000, tmp_path / "participants[1].csv"
     with path.open("w") as file:
