stream_lookup_failure_alerts: filter a batch before joining and sorting it

Symptom: Shuffle grew faster than the log: 4.9 MB, and 55.4 MB on ten times the responses (11.2 times).
Evidence: Every row of a batch was joined to the log and to all of the batch's identifiers, then sorted, though under a tenth of the identifiers ever fail; both joins turn from broadcasts into shuffles as batches grow.
Fix: Work out runs only for identifiers with a new failure or a run within reach, and let events whose id is above all logged ids skip the join that looks for copies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 605 -> 436 s, shuffle 1.22 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.77 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 144 -> 104 MB; at 6 GB of input CPU 1459 -> 850 s, shuffle 7.32 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 4.60 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 407 -> 189 MB; with hot keys, at 1 GB of input CPU 581 -> 421 s, shuffle 1.22 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.77 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 144 -> 105 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orgatlas.functions.times import DAY, micros_between, period_number
 from orgatlas.operators.columns import union_by_name
-from orgatlas.operators.joins import look_up
+from orgatlas.operators.joins import BROADCAST_ROWS, look_up, probably_among
 from orgatlas.operators.ordering import OrderedGroups, following
 from orgatlas.operators.sequences import as_of_join
 from orgatlas.parallel import concurrently
@@ -15,7 +15,7 @@ from orgatlas.plans.history import reports_lacking
 from orgatlas.plans.lookups import TIME_ORDER, found, is_found, is_transient
 from orgatlas.plans.participants import candidates, identified
 from orgatlas.schemas import DIRECTORY_COLUMNS
-from orgatlas.scratch import checkpoint
+from orgatlas.scratch import checkpoint, settle
 from orgatlas.sources.store import Store, Update
 from orgatlas.streaming.base import StreamPipeline
 from orgatlas.streaming.static import StaticTable
@@ -199,12 +199,29 @@ def _failures_before(day: int, runs: DataFrame, n_identifiers: int, later: DataF
     )
 
 
+class _Identifiers:
+    """The distinct identifiers of some rows, counted so that joins to them fit their number."""
+
+    def __init__(self, rows: DataFrame):
+        distinct = rows.selectExpr("identifier", "true AS picked").distinct()
+        self.table, counted = settle(distinct, n_identifiers=F.count("*"))
+        self.count = counted["n_identifiers"]
+
+    def pick(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """The rows that have one of these identifiers."""
+        if self.count > BROADCAST_ROWS:
+            rows = probably_among(rows, self.table, "identifier")
+        marked = look_up(rows, self.table, self.count, "identifier", [spread_by])
+        return marked.where("picked").drop("picked")
+
+
 class FailureAlerts(StreamPipeline):
     """Keeps an alert for each run of three or more transient failures of one identifier.
 
     A late row can lengthen, split or close a run. A batch therefore works out its identifiers'
     runs again from its earliest day on. What a run holds from before that day follows from its
-    summary, so older lookups and runs that closed earlier are never read.
+    summary, so older lookups and runs that closed earlier are never read. An identifier that has
+    neither a new failure nor a run within reach has nothing to work out, and is left out.
     """
 
     log = EventLog("lookups", ["response_id"], "fetched_at")
@@ -219,22 +236,23 @@ class FailureAlerts(StreamPipeline):
         has_history, day = self.open_runs in before, min(new.days, default=0)
         if has_history and not new.days:
             return
-        in_batch = checkpoint(new.rows.selectExpr("identifier", "true AS touched").distinct())
-
-        def touched(rows: DataFrame, spread_by: str) -> DataFrame:
-            marked = look_up(rows, in_batch, new.at_most, "identifier", [spread_by])
-            return marked.where("touched").drop("touched")
+        relevant = new.rows.where("transient")
+        if has_history:
+            was_open = before.read(self.open_runs)
+            closed_since = self.closed_runs.read(before, F.col("closed_day") >= day)
+            in_reach = checkpoint(union_by_name(was_open, closed_since))
+            answers = _Identifiers(in_reach).pick(new.rows.where("NOT transient"), "response_id")
+            relevant = union_by_name(relevant, answers)
+        touched = _Identifiers(relevant)
 
-        recent = touched(self.log.since(update, day), "response_id")
+        recent = touched.pick(self.log.since(update, day), "response_id")
         timeline = recent.select("identifier", _moment(), "transient", F.lit(1).alias("weight"))
         untouched, withdrawn = [], None
         if has_history:
-            was_open = before.read(self.open_runs)
-            in_reach = self.closed_runs.read(before, F.col("closed_day") >= day)
-            reopened = checkpoint(touched(union_by_name(was_open, in_reach), "closed"))
-            earlier = _failures_before(day, reopened, new.at_most, self.log.since(before, day))
+            reopened = checkpoint(touched.pick(in_reach, "closed"))
+            earlier = _failures_before(day, reopened, touched.count, self.log.since(before, day))
             timeline, withdrawn = timeline.union(earlier), reopened.where("closed IS NOT NULL")
-            untouched = [was_open.join(in_batch, "identifier", "left_anti")]
+            untouched = [was_open.join(touched.table, "identifier", "left_anti")]
 
         runs = checkpoint(failure_runs(timeline))
         closed = runs.where("closed IS NOT NULL").withColumn(

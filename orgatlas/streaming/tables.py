@@ -1,8 +1,10 @@
 """Tables that a micro-batch changes by appending, so it never rewrites what it did not touch."""
 
 import json
+import operator
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,7 +96,7 @@ class EventLog:
         )
         days = json.loads(measured["days"])
         if self._table.name in update:
-            unseen = unseen.join(self.on_days(update, days), self._keys, "left_anti")
+            unseen = self._without(unseen, self.on_days(update, days))
         logged = self._table.add(update, unseen.sortWithinPartitions("_day"))
         return Arrivals(logged.drop("_day"), measured["n_rows"], days)
 
@@ -106,3 +108,11 @@ class EventLog:
     def since(self, tables: Snapshot, day: int) -> DataFrame:
         """The events from that day on."""
         return self._table.read(tables).where(F.col("_day") >= day).drop("_day")
+
+    def _without(self, events: DataFrame, seen: DataFrame) -> DataFrame:
+        """The events whose keys were not `seen`. Those above every seen key skip the join."""
+        highest = seen.agg(*map(F.max, self._keys)).first()
+        bounds = (F.col(key) <= F.lit(value) for key, value in zip(self._keys, highest))
+        in_range = reduce(operator.and_, bounds).eqNullSafe(True)
+        checked = events.where(in_range).join(seen, self._keys, "left_anti")
+        return union_by_name(events.where(~in_range), checked)

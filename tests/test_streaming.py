@@ -16,8 +16,16 @@ from orgatlas.sources.store import Store
 from orgatlas.sources.tables import read_table
 from orgatlas.streaming import lookups, participants, searches
 from orgatlas.streaming.replay import FeedInbox, Inbox
+from orgatlas.streaming.tables import EventLog
 from tests.awkward import awkward_tables
-from tests.support import assert_same_table, in_background, measured_work, run_sql, write_inputs
+from tests.support import (
+    assert_rows,
+    assert_same_table,
+    in_background,
+    measured_work,
+    run_sql,
+    write_inputs,
+)
 
 DELIVERIES = 4
 ARRIVAL_COLUMNS = {
@@ -152,6 +160,52 @@ def test_a_batch_costs_no_more_as_history_grows(spark, tmp_path, monkeypatch, ki
         assert pipeline.result().where("n_failures = 42").count() == 167
 
 
+@pytest.mark.parametrize("broadcast_rows", [10**6, 1])
+def test_only_identifiers_with_failures_are_sorted(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("orgatlas.operators.joins.BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", broadcast_rows, raising=False)
+    failure_runs, sorted_identifiers = lookups.failure_runs, []
+
+    def watched(timeline):
+        sorted_identifiers.append({row.identifier for row in timeline.collect()})
+        return failure_runs(timeline)
+
+    monkeypatch.setattr(lookups, "failure_runs", watched)
+    # Made-up lookups as (identifier, second, status). Each is delivered twice.
+    healthy = [(identifier, 0, 200) for identifier in range(100, 200)]
+    failures = [(identifier, at, None) for identifier in (1, 2, 3, None) for at in (10, 20, 30)]
+    batches = [
+        [*healthy, *failures, (2, 40, 200), (4, 40, 404)],
+        [*healthy, (1, 50, 200), (2, 25, 200), (4, 10, 429), (4, 20, 500), (4, 30, 503)],
+        healthy,
+        [],
+    ]
+    pipeline = lookups.FailureAlerts(Store(spark))
+    for number, rows in enumerate(batches):
+        batch = spark.createDataFrame(
+            [(1_000 * number + place, *row) for place, row in enumerate(rows)] * 2,
+            "response_id long, identifier long, second int, status int",
+        ).selectExpr("*", "timestamp_seconds(second) AS fetched_at")
+        pipeline.commit_batch(pipeline.prepare(batch), number)
+    alerts = pipeline.result().selectExpr("identifier", "n_failures", "unix_seconds(closed_at)")
+    assert_rows(alerts, [(1, 3, 50), (3, 3, None), (4, 3, 40)])
+    assert sorted_identifiers == [{1, 2, 3}, {1, 2, 4}, set()]
+
+
+def test_events_above_all_logged_keys_are_shuffled_once(scattered, tmp_path):
+    log, store, shuffled = EventLog("events", ["id"], "at"), Store(scattered), []
+    even = scattered.range(500).selectExpr("2 * id AS id")
+    stragglers = scattered.createDataFrame([(998,), (7,), (7,), (None,)], "id long")
+    batches = [even, scattered.range(1_000, 6_000).union(stragglers)]
+    for number, ids in enumerate(batches):
+        events = ids.selectExpr("id", "timestamp_seconds(0) AS at", "sha2(string(id), 512) AS text")
+        with measured_work(scattered, tmp_path / str(number)) as work, store.update() as update:
+            new = log.record(update, events)
+        shuffled.append(work["bytes_shuffled"] / ids.count())
+    assert_rows(new.rows.select("id"), [(id_,) for id_ in (7, None, *range(1_000, 6_000))])
+    assert shuffled[1] < 1.3 * shuffled[0]
+
+
 @pytest.mark.parametrize(
     ("kind", "table"),
     [(lookups.DirectoryEnrichment, RESPONSES), (searches.IdentifierAnswers, REQUESTS)],
