@@ -2,7 +2,8 @@
 
 Every search offers anchors, things that each of its matches must have: a number, a whole value,
 a prefix, a suffix or a substring. The rows list their own anchors, each search picks its rarest,
-and the two meet in an equi-join on it. Only these pairs are checked against all filters.
+and the two meet in an equi-join on it. Only these pairs are checked against all filters, in
+the task where they meet, so no pair is shuffled.
 """
 
 import json
@@ -18,10 +19,10 @@ from pyspark.sql import functions as F
 from orgatlas.functions.numbers import ceil_div
 from orgatlas.functions.patterns import matches
 from orgatlas.functions.text import fold_ascii, substrings
-from orgatlas.operators.joins import BROADCAST_ROWS, spread_join
+from orgatlas.operators.joins import BROADCAST_ROWS, probably_among, spread_join
 from orgatlas.operators.ordering import with_row_ids
 from orgatlas.parallel import concurrently
-from orgatlas.scratch import settle
+from orgatlas.scratch import checkpoint, settle
 
 # Rows list an anchor for every length that some search uses, so only a few lengths are allowed.
 # They decide how many pairs are checked, never which pairs match.
@@ -30,8 +31,6 @@ _SUBSTRING_LENGTHS = (1, 2, 3, 6)
 
 ROWS_PER_LANE = 1_000
 
-_ANCHOR = "xxhash64(scope, column, kind, text) AS _anchor"
-
 
 def folded_values(patterns: Sequence[str]) -> Column:
     """The text columns that patterns apply to, as a struct, with A-Z lowered."""
@@ -67,48 +66,55 @@ def pattern_join(
     offers, measured = settle(
         _offers(searches, numbers, patterns),
         shapes=F.to_json(F.sort_array(F.collect_set(F.struct("scope", "column", "kind", "size")))),
-        n_substrings=F.count_if(F.col("kind") == "substring"),
     )
     postings = _postings(rows, measured["shapes"], numbers, patterns)
-    if measured["n_substrings"] <= BROADCAST_ROWS:
-        # Substrings are most of the rows' anchors, and few of them are ever asked for.
-        asked = offers.where("kind = 'substring'").selectExpr("_anchor", "true AS asked").distinct()
-        postings = postings.join(F.broadcast(asked), "_anchor", "left").where(
-            "asked OR kind != 'substring'"
-        )
-    probes, postings = _on_rarest_anchor(offers, postings.select("_anchor", "_row"))
-    probes = probes.join(searches.withColumnRenamed("scope", "_wanted_scope"), "_search")
+    # Substrings are most of the rows' anchors and few of the searches', so a filter of their own
+    # stays selective when there are too many anchors for one filter.
+    asked = probably_among(
+        postings.where("_kind = 'substring'"), offers.where("kind = 'substring'"), "_anchor"
+    )
+    postings = postings.where("_kind != 'substring'").union(asked).drop("_kind")
+    searches = searches.withColumnRenamed("scope", "_wanted_scope")
+    probes, postings = _on_rarest_anchor(searches, offers.select("_search", "_anchor"), postings)
     accepted = passes(F.col("filters"), F.col("_folded"), numbers, patterns)
     return (
         probes.join(postings, ["_anchor", "_lane"])
-        .join(rows, "_row")
         .where((F.col("scope") == F.col("_wanted_scope")) & accepted)
         .drop("_anchor", "_lane", "_search", "_row", "_folded", "_wanted_scope")
     )
 
 
-def _on_rarest_anchor(offers: DataFrame, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each search with its rarest anchor, and the postings, both with a `_lane` to meet in.
+def _on_rarest_anchor(
+    searches: DataFrame, offers: DataFrame, postings: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Each search with its rarest anchor, and those anchors' postings, with a `_lane` to meet in.
 
     The rows of a common anchor are dealt into lanes, and its searches are copied to each lane.
+    The postings are listed twice rather than stored: to count them, and to keep the chosen ones.
     """
-    postings, measured = settle(postings, n_postings=F.count("*"))
+    reach, measured = settle(
+        probably_among(postings, offers, "_anchor").groupBy("_anchor").count(),
+        n_postings=F.zeroifnull(F.sum("count")),
+    )
     # With lanes of this size, at most BROADCAST_ROWS anchors can need more than one.
     lane_size = max(ROWS_PER_LANE, measured["n_postings"] // BROADCAST_ROWS)
-    reach = postings.groupBy("_anchor").count()
-    reach = reach.withColumn("lanes", ceil_div(F.col("count"), lane_size))
-    laned = postings.join(F.broadcast(reach.where("lanes > 1")), "_anchor", "left").selectExpr(
-        "_anchor", "_row", "pmod(xxhash64(_row), coalesce(lanes, 1)) AS _lane"
-    )
-    probes = (
-        spread_join(offers.select("_search", "_anchor"), reach, ["_anchor"], ["_search"], "left")
+    reach = reach.withColumn("_lanes", ceil_div(F.col("count"), lane_size))
+    chosen = checkpoint(
+        spread_join(offers, reach, ["_anchor"], ["_search"], "left")
         .fillna(0)
         .groupBy("_search")
-        .agg(F.min_by("_anchor", "count").alias("_anchor"), F.min("lanes").alias("lanes"))
-        .where("lanes > 0")
-        .selectExpr("_search", "_anchor", "explode(sequence(0, lanes - 1)) AS _lane")
+        .agg(F.min_by("_anchor", "count").alias("_anchor"), F.min("_lanes").alias("_lanes"))
+        .where("_lanes > 0")
+        .join(searches, "_search")
+    )
+    common = chosen.where("_lanes > 1").select("_anchor", "_lanes").distinct()
+    laned = (
+        probably_among(postings, chosen, "_anchor")
+        .join(F.broadcast(common), "_anchor", "left")
+        .withColumn("_lane", F.expr("pmod(xxhash64(_row), coalesce(_lanes, 1))"))
     )
-    return probes, laned
+    probes = chosen.withColumn("_lane", F.expr("explode(sequence(0, _lanes - 1))"))
+    return probes.drop("_lanes"), laned.drop("_lanes")
 
 
 def _longest_allowed(text: Column, lengths: Sequence[int]) -> Column:
@@ -146,7 +152,8 @@ def _offers(searches: DataFrame, numbers: Sequence[str], patterns: Sequence[str]
         arguments.select("_search", "scope", "column", F.inline(offered))
         .where("text != ''")
         .fillna({"column": ""})
-        .selectExpr("*", "if(kind = 'whole', 0, length(text)) AS size", _ANCHOR)
+        .withColumn("size", F.expr("if(kind = 'whole', 0, length(text))"))
+        .withColumn("_anchor", F.xxhash64(F.xxhash64("scope", "column", "kind"), "text"))
         .drop("text")
     )
 
@@ -154,7 +161,7 @@ def _offers(searches: DataFrame, numbers: Sequence[str], patterns: Sequence[str]
 def _postings(
     rows: DataFrame, shapes: str, numbers: Sequence[str], patterns: Sequence[str]
 ) -> DataFrame:
-    """Each row's anchors of the `shapes` (sorted, as JSON) that some search offers, once each."""
+    """Each row once for each of its anchors of the offered `shapes` (sorted, as JSON)."""
     values = {name: f"string({name})" for name in numbers}
     values |= {name: f"_folded.{name}" for name in patterns}
     cases = " ".join(f"WHEN '{name}' THEN {value}" for name, value in values.items())
@@ -163,15 +170,20 @@ def _postings(
     own_shapes = F.try_element_at(F.from_json(F.lit(json.dumps(by_scope)), schema), F.col("scope"))
     return (
         rows.withColumn("_shape", F.explode(own_shapes))
-        .selectExpr("_row", "_shape.*", f"CASE _shape.column {cases} ELSE '*' END AS value")
-        .withColumn("last_start", F.expr("length(value) - size + 1"))
-        .where("last_start >= 1")
+        .withColumns({
+            "_kind": F.col("_shape.kind"),
+            "_size": F.col("_shape.size"),
+            "_shape_hash": F.xxhash64("scope", "_shape.column", "_shape.kind"),
+            "_value": F.expr(f"CASE _shape.column {cases} ELSE '*' END"),
+        })
+        .withColumn("_last_start", F.expr("length(_value) - _size + 1"))
+        .where("_last_start >= 1")
         .selectExpr(
             "*",
-            "explode(CASE kind WHEN 'substring' THEN sequence(1, last_start)"
-            " WHEN 'suffix' THEN array(last_start) ELSE array(1) END) AS start",
+            "explode(CASE _kind WHEN 'substring' THEN sequence(1, _last_start)"
+            " WHEN 'suffix' THEN array(_last_start) ELSE array(1) END) AS _start",
         )
-        .withColumn("text", F.expr("if(kind = 'whole', value, substring(value, start, size))"))
-        .where("kind != 'substring' OR instr(value, text) = start")
-        .selectExpr("_row", "kind", _ANCHOR)
+        .selectExpr("*", "if(_kind = 'whole', _value, substring(_value, _start, _size)) AS _text")
+        .where("_kind != 'substring' OR instr(_value, _text) = _start")
+        .select(*rows.columns, "_kind", F.xxhash64("_shape_hash", "_text").alias("_anchor"))
     )

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from orgatlas.functions.numbers import to_number
 from orgatlas.functions.patterns import matches
 from orgatlas.functions.text import fold_ascii
-from orgatlas.operators.joins import spread_join
+from orgatlas.operators.joins import split_by_keys, spread_join
 from orgatlas.operators.pattern_join import folded_values, passes, pattern_join
+from orgatlas.parallel import shuffle_partitions
 from orgatlas.schemas import DIRECTORY_COLUMNS
-from orgatlas.scratch import checkpoint, settle
+from orgatlas.scratch import settle
 
 # The numeric filters, and the lengths at which their arguments are taken into account.
 NUMBER_LENGTHS = {"postnummer": (1, 4), "identifier": (9, 9)}
@@ -117,12 +118,18 @@ def count_matches(requests: DataFrame, directory: DataFrame) -> DataFrame:
     Requests with equal filters are answered once, from a summary of the directory that keeps only
     what they look at. So a broad search meets a few weighted rows instead of all that it matches.
     """
-    requests = checkpoint(interpret(requests.select("request_id", *FILTERS).distinct()))
+    distinct = requests.select("request_id", *FILTERS).distinct()
+    requests, counted = settle(interpret(distinct), n_requests=F.count("*"))
     searches, targets = summarise_for(requests.where("NOT rejected"), directory)
     answers = pattern_join(searches, targets, NUMBERS, PATTERNS).groupBy("filters").agg(
         F.sum("n_rows").alias("n_rows"), F.min("min_identifier").alias("min_identifier")
     )
-    return spread_join(requests, answers, ["filters"], ["request_id"], "left").selectExpr(
+    # Salting shuffles the filters three more times, so it is kept for those that could skew a task.
+    per_task = counted["n_requests"] / shuffle_partitions(requests.sparkSession)
+    popular = searches.where(F.col("n_requests") > per_task / 4)
+    frequent, rare = split_by_keys(requests, popular, "filters")
+    spread = spread_join(frequent, answers, ["filters"], ["request_id"], "left")
+    return spread.unionByName(rare.join(answers, "filters", "left")).selectExpr(
         "request_id",
         "rejected",
         "if(rejected, NULL, coalesce(n_rows, 0)) AS n_rows",
@@ -131,7 +138,7 @@ def count_matches(requests: DataFrame, directory: DataFrame) -> DataFrame:
 
 
 def summarise_for(searches: DataFrame, directory: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct `filters` with their `scope`, and the directory counted for each scope.
+    """The distinct `filters` with `n_requests` and `scope`, and the directory counted by scope.
 
     A scope says for each filter what it needs of its column: nothing, the value, or just the length
     if it is a pattern of wildcards alone. Searches that have an identifier, or a name or street and
@@ -149,8 +156,9 @@ def summarise_for(searches: DataFrame, directory: DataFrame) -> tuple[DataFrame,
     is_narrow = (needs["identifier"] == _VALUE) | has_text & (n_active > 1)
     scope = F.when(is_narrow, _VALUE * len(FILTERS)).otherwise(F.concat(*needs.values()))
     wildcards = (F.when(needs[name] == _LENGTH, F.length(filters[name])) for name in PATTERNS)
+    distinct = searches.groupBy("filters").agg(F.count("*").alias("n_requests"))
     searches, measured = settle(
-        searches.select("filters").distinct().withColumn("scope", scope),
+        distinct.withColumn("scope", scope),
         scopes=F.array_join(F.collect_set("scope"), " "),
         longest=F.zeroifnull(F.max(F.greatest(*wildcards))),
     )

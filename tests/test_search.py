@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orgatlas.jobs.steps import join_directory, search_identifier, search_postnummer
 from orgatlas.operators import pattern_join
 from orgatlas.plans.search import (
+    FILTERS,
     RejectedSearch,
     count_matches,
     interpret,
@@ -15,7 +16,7 @@ from orgatlas.plans.search import (
 )
 from orgatlas.schemas import DIRECTORY_SCHEMA
 from orgatlas.sources.tables import read_table
-from tests.support import assert_rows, plan_of, rows_of
+from tests.support import assert_rows, largest_share, measured_work, plan_of, rows_of
 
 ROWS = [
     (100000001, "FJORD BYGG AS", "Kaia 1", 250, "OSLO", "NO", "Norge"),
@@ -99,6 +100,46 @@ def test_patterns_of_wildcards_are_counted_from_lengths(spark):
     assert summarise_for(interpret(requests), rows)[1].count() == 11
 
 
+def with_all_filters(requests):
+    absent = (name for name in FILTERS if name not in requests.columns)
+    return requests.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
+
+
+def test_pairs_of_searches_and_rows_are_not_shuffled(scattered, tmp_path):
+    # All 300 searches have the same anchor, the first 16 letters, and so have all 3,000 rows.
+    rows = scattered.range(3_000).selectExpr(
+        "id AS identifier", "concat('Fjord Bygg og Anlegg ', id % 300, '.', id) AS name",
+        "'Kaia 1' AS adresse", "250L AS postnummer", "'OSLO' AS poststed", "'NO' AS landkode",
+        "'Norge' AS land",
+    )
+    requests = scattered.range(300).selectExpr(
+        "id AS request_id", "concat('fjord bygg og anlegg ', id, '.%') AS name"
+    )
+    with measured_work(scattered, tmp_path / "work") as work:
+        counts = count_matches(with_all_filters(requests), rows)
+        assert_rows(counts, [(number, False, 10, number) for number in range(300)])
+    assert work["bytes_shuffled"] < 300 * 3_000
+
+
+def test_odd_requests_are_answered_and_popular_ones_spread(scattered):
+    rows = scattered.createDataFrame([*ROWS, ROWS[0]], DIRECTORY_SCHEMA)
+    odd = [
+        (-1, None, None), (-1, None, None), (-2, "", ""), (-3, "nobody", None), (-3, "NAME", None),
+        (-4, "%", "x"), (None, None, "250"),
+    ]
+    popular = [(number, "%", None) for number in range(2_000)]
+    requests = with_all_filters(
+        scattered.createDataFrame(odd + popular, "request_id long, name string, postnummer string")
+    )
+    counts = count_matches(requests, rows)
+    assert_rows(counts, [
+        (-1, False, 4, 100000001), (-2, False, 4, 100000001), (-3, False, 0, None),
+        (-3, False, 1, 100000002), (-4, True, None, None), (None, False, 3, 100000001),
+        *((number, False, 3, 100000001) for number in range(2_000)),
+    ])
+    assert largest_share(counts) < 0.5
+
+
 @pytest.mark.parametrize(
     ("data_set", "limit"), [("sample", 10**6), ("sample", 20), ("awkward", 10**6)]
 )
