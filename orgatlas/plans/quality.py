register_column_profile: keep bodies and times out of the shuffles

Symptom: For 30 MB of input the job wrote and read 96 MB of shuffle.
Evidence: Every body was shuffled to drop the 1% that are copies (44 MB), and every distinct value travelled with two timestamps and four other aggregates (51 MB).
Fix: Find copies by id and shuffle only the bodies that a bounded Bloom filter of those ids picks; reduce the times per header, apart from the values.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 352 -> 249 s, shuffle 0.95 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.57 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 352 -> 171 MB; at 6 GB of input CPU 1262 -> 1042 s, shuffle 5.72 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 3.42 GB, longest task 25 -> 36 s, peak JVM execution memory of a task 520 -> 447 MB; with hot keys, at 1 GB of input CPU 340 -> 305 s, shuffle 0.95 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.57 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 352 -> 171 MB.

@@ -8,7 +8,7 @@ from orgatlas.functions.numbers import has_nine_digits, passes_check_digit, to_n
 from orgatlas.functions.text import fold
 from orgatlas.operators.dedup import first_per_key
 from orgatlas.operators.documents import explode_records, field_value, split_documents
-from orgatlas.operators.joins import with_group_totals
+from orgatlas.operators.joins import split_by_keys, with_group_totals
 from orgatlas.plans.addresses import unit_address
 from orgatlas.plans.lookups import found
 from orgatlas.plans.participants import REQUIRED_HEADERS, identified, is_lacking
@@ -159,28 +159,42 @@ def integrity_issues(participants: DataFrame, addresses: DataFrame) -> DataFrame
     )
 
 
+def _without_copies(responses: DataFrame) -> DataFrame:
+    """Each response once. Copies are found by id, so hardly any other body is shuffled."""
+    repeated = responses.groupBy("response_id").count().where("count > 1")
+    suspects, singles = split_by_keys(responses, repeated, "response_id")
+    return singles.unionByName(first_per_key(suspects, ["response_id"], ["fetched_at"]))
+
+
 def column_profile(responses: DataFrame) -> DataFrame:
     """Every header name in the register's documents: when it was seen and how well it is filled."""
-    documents = first_per_key(found(responses), ["response_id"], ["fetched_at"])
+    documents = _without_copies(found(responses))
     split = split_documents(documents, "body").select("fetched_at", "header", "records")
+    # A record gives a row for each column, and one at index -1 for its header. Only that one has
+    # the time, so times are reduced per layout and not shuffled with every distinct value.
+    of_header = F.col("index") < 0
     cells = (
         explode_records(split, keep_empty=True)
-        .select("*", F.posexplode(F.coalesce("header", F.array())).alias("index", "raw_name"))
-        .where("array_position(header, raw_name) = index + 1")
-        .select(
-            undouble_quotes(F.col("raw_name")).alias("column_name"),
-            field_value(F.col("index")).alias("value"),
-            "fetched_at",
-            "record_no",
-        )
-    )
-    is_record = F.col("record_no") > 0
-    return cells.groupBy("column_name").agg(
-        F.count_if(F.col("record_no") <= 1).alias("n_documents"),
+        .withColumn("index", F.expr("explode(sequence(-1, array_size(header) - 1))"))
+        .withColumn("raw_name", F.get("header", "index"))
+        .where(of_header | F.expr("array_position(header, raw_name) = index + 1"))
+        .withColumns({name: F.when(of_header, F.col(name)) for name in ("header", "fetched_at")})
+        .withColumn("value", field_value(F.col("index")))
+    )
+    counted = cells.groupBy("header", "raw_name", "value").agg(
+        F.count_if(of_header & (F.col("record_no") <= 1)).alias("n_documents"),
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
-        F.count_if(is_record).alias("n_records"),
-        F.count_if(is_record & F.isnull("value")).alias("n_missing"),
-        F.count_distinct("value").alias("n_distinct"),
+        F.count_if(~of_header & (F.col("record_no") > 0)).alias("n_records"),
+    )
+    names = F.coalesce(F.array_distinct("header"), F.array("raw_name"))
+    by_name = counted.withColumn("raw_name", F.explode(names))
+    return by_name.groupBy(undouble_quotes(F.col("raw_name")).alias("column_name")).agg(
+        F.sum("n_documents").alias("n_documents"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("n_records").alias("n_records"),
+        F.sum(F.when(F.isnull("value"), F.col("n_records")).otherwise(0)).alias("n_missing"),
+        F.count("value").alias("n_distinct"),
         F.max(F.length("value")).cast("bigint").alias("max_length"),
     )

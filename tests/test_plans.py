@@ -7,9 +7,9 @@ import pytest
 from orgatlas.jobs import outreach, report, steps
 from orgatlas.operators import sampling
 from orgatlas.operators.joins import probably_among
-from orgatlas.plans import addresses, directory, lookups
+from orgatlas.plans import addresses, directory, lookups, quality
 from orgatlas.sources.tables import read_table
-from tests.support import largest_share, plan_of, rows_of
+from tests.support import assert_rows, largest_share, measured_work, plan_of, rows_of
 
 
 def columns_read(frame) -> set[str]:
@@ -43,6 +43,41 @@ def test_the_bloom_filter_keeps_every_key_and_few_others(spark):
     assert kept.where("id % 4 = 0").count() == 100_000 and kept.count() < 100_500
 
 
+def test_the_column_profile_shuffles_neither_all_bodies_nor_all_times(scattered, tmp_path):
+    # Made-up responses with bulky surplus fields and scattered times; 20 are delivered twice.
+    responses = scattered.range(20_020).selectExpr("id % 20000 AS id").selectExpr(
+        "id AS response_id",
+        "timestamp_micros(pmod(xxhash64(id), 1000000000000000)) AS fetched_at",
+        "200 AS status",
+        "concat('number\\n', id, ';', sha2(string(id), 512)) AS body",
+    )
+    with measured_work(scattered, tmp_path / "work") as work:
+        profile = quality.column_profile(responses).collect()
+    assert [(row.n_documents, row.n_distinct) for row in profile] == [(20_000, 20_000)]
+    assert work["bytes_shuffled"] < 25 * 20_000
+
+
+def test_the_column_profile_of_odd_and_repeated_responses(scattered):
+    # Made-up responses as (id, second, status, body); the one with id 5 is cut off on purpose.
+    rows = [
+        (1, 10, 200, "a;b;a\nx;NA;y\nxyz"), (1, 10, 200, "a;b;a\nx;NA;y\nxyz"),
+        (2, 20, 200, "a\nx"), (2, 90, 200, "later\nx"), (2, 5, 500, "failed\nx"),
+        (None, 30, 200, "b"), (None, 40, 200, "later\nx"),
+        (3, None, 200, "c\n z"), (4, 50, 200, None), (5, 60, 200, 'a\n"cut'), (6, 70, 200, ""),
+    ]
+    responses = scattered.createDataFrame(
+        rows, "response_id long, second int, status int, body string"
+    ).selectExpr("*", "timestamp_seconds(second) AS fetched_at")
+    profile = quality.column_profile(responses)
+    seconds = {name: profile[name].cast("bigint") for name in ("first_seen", "last_seen")}
+    assert_rows(profile.withColumns(seconds), [
+        ("a", 2, 10, 20, 3, 0, 2, 3),
+        ("b", 2, 10, 30, 2, 2, 0, None),
+        ("c", 1, None, None, 1, 0, 1, 2),
+    ])
+    assert quality.column_profile(responses.where("status = 404")).isEmpty()
+
+
 def test_a_large_draw_picks_the_same_rows_in_many_tasks(scattered, monkeypatch):
     gathered = sampling.draw(scattered.range(1_000), "id", 900)
     monkeypatch.setattr(sampling, "MAX_GATHERED_DRAW", 10)
