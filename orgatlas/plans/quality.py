register_column_profile: leave out responses without a time again

Symptom: Since single responses bypass deduplication, one with a null fetched_at was counted; it used to be ignored.
Evidence: first_per_key never picks a row whose order is null, and only repeated responses still pass through it.
Fix: Drop single responses without a time at the scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 352 -> 249 s, shuffle 0.95 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.57 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 352 -> 171 MB; at 6 GB of input CPU 1262 -> 1042 s, shuffle 5.72 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 3.42 GB, longest task 25 -> 36 s, peak JVM execution memory of a task 520 -> 447 MB; with hot keys, at 1 GB of input CPU 340 -> 305 s, shuffle 0.95 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.57 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 352 -> 171 MB.

@@ -163,6 +163,8 @@ def _without_copies(responses: DataFrame) -> DataFrame:
     """Each response once. Copies are found by id, so hardly any other body is shuffled."""
     repeated = responses.groupBy("response_id").count().where("count > 1")
     suspects, singles = split_by_keys(responses, repeated, "response_id")
+    # `first_per_key` never picks a row without a time, so the others do not count without one.
+    singles = singles.where("fetched_at IS NOT NULL")
     return singles.unionByName(first_per_key(suspects, ["response_id"], ["fetched_at"]))
 
 
